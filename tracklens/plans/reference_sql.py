@@ -1,10 +1,541 @@
 """Reference SQL (DuckDB dialect) stating what several jobs return.
 
-Each constant is a complete query over the input tables registered as views
-under their own names (``export_events``, ``web_events``, ``product_events``,
-``event_roles``, ``run_log``). The test suite runs them with DuckDB and
-compares the results with the Spark jobs. Rounding uses the same
-half-away-from-zero formula as the library.
+Each entry of ``QUERIES`` is a complete query over the input tables
+registered as views under their own names (``export_events``,
+``web_events``, ``product_events``, ``event_roles``, ``run_log``). The test
+suite runs them with DuckDB and compares the results with the Spark jobs.
+Rounding uses the same half-away-from-zero formula as the library, and
+divisions guard against zero with ``NULLIF``.
 """
 
-QUERIES: dict[str, str] = {}
+from __future__ import annotations
+
+
+def _param(key: str) -> str:
+    return f"list_filter(event_params, lambda p: p.key = '{key}')[1]"
+
+
+# Canonical rows of the nested export (one per input row, no window).
+CANONICAL_EXPORT = f"""
+ev AS (
+  SELECT
+    user_pseudo_id || '|' || CAST(event_timestamp AS VARCHAR) || '|' || event_name AS event_id,
+    make_timestamp(event_timestamp) AS ts,
+    CAST(make_timestamp(event_timestamp) AS DATE) AS event_day,
+    event_name AS event_type,
+    user_id,
+    user_pseudo_id AS pseudo_id,
+    coalesce(user_id, user_pseudo_id) AS actor_id,
+    user_pseudo_id || ':' || CAST({_param('ga_session_id')}.value.int_value AS VARCHAR) AS session_id,
+    {_param('page_location')}.value.string_value AS page,
+    device.web_info.browser AS browser,
+    traffic_source.source AS traffic_source,
+    geo.region AS state,
+    geo.country AS country,
+    device.category AS device_category,
+    platform,
+    CAST(len(items) AS INTEGER) AS n_items,
+    ecommerce.transaction_id AS transaction_id,
+    coalesce(CAST({_param('value')}.value.int_value AS DOUBLE), {_param('value')}.value.float_value,
+             {_param('value')}.value.double_value, event_value_in_usd) AS value
+  FROM export_events
+)"""
+
+WEB_STEPS = ("department", "product", "cart", "purchase")
+EXPORT_STEPS = ("view_item", "add_to_cart", "begin_checkout", "add_payment_info", "purchase")
+
+
+def _round(expr: str, digits: int) -> str:
+    scale = 10**digits
+    return f"(sign({expr}) * floor(abs({expr}) * {scale} + 0.5) / {scale} + 0.0)"
+
+
+def _web_sessions(dim: str | None = None) -> str:
+    flags = ",\n    ".join(f"MAX(CASE WHEN event_type = '{s}' THEN 1 ELSE 0 END) AS s_{s}" for s in WEB_STEPS)
+    seg = ""
+    if dim:
+        seg = (f"arg_min({dim}, (CASE WHEN {dim} IS NULL THEN 1 ELSE 0 END, created_at, "
+               f"CASE WHEN id IS NULL THEN 1 ELSE 0 END, id)) AS segment,\n    ")
+    return f"""
+sessions AS (
+  SELECT session_id, {seg}{flags}
+  FROM web_events
+  GROUP BY session_id
+)"""
+
+
+def _web_segment_rates(dim: str) -> str:
+    rates = ",\n  ".join(f"SUM(s_{s}) / COUNT(*) AS {s}_rate" for s in WEB_STEPS)
+    return f"""WITH {_web_sessions(dim)}
+SELECT segment, COUNT(*) AS sessions,
+  {rates}
+FROM sessions GROUP BY segment"""
+
+
+def _web_dropoff(dim: str) -> str:
+    cols = []
+    for a, b in zip(WEB_STEPS, WEB_STEPS[1:]):
+        r = f"(SUM(s_{b}) / NULLIF(SUM(s_{a}), 0))"
+        cols.append(f"{_round('100 * ' + r, 2)} AS {a}_to_{b}_conv_pct")
+        cols.append(f"{_round('100 * (1 - ' + r + ')', 2)} AS {a}_to_{b}_drop_pct")
+    body = ",\n  ".join(cols)
+    return f"""WITH {_web_sessions(dim)}
+SELECT segment, COUNT(*) AS sessions,
+  {body}
+FROM sessions GROUP BY segment"""
+
+
+def _export_session_steps(steps: tuple[str, ...], key: str = "session_id", where: str = "TRUE") -> str:
+    flags = ",\n    ".join(f"MAX(CASE WHEN event_type = '{s}' THEN 1 ELSE 0 END) AS f{i}" for i, s in enumerate(steps))
+    return f"""units AS (
+  SELECT {key} AS unit, {flags}
+  FROM ev WHERE {where} GROUP BY {key}
+)"""
+
+
+def _long_funnel(steps: tuple[str, ...], unit: str) -> str:
+    parts = []
+    for i, s in enumerate(steps):
+        prev = f"SUM(f{i - 1})" if i else "NULL"
+        parts.append(f"SELECT {i + 1} AS step_no, '{s}' AS step, CAST(SUM(f{i}) AS BIGINT) AS {unit}, "
+                     f"100.0 * SUM(f{i}) / NULLIF(COUNT(*), 0) AS {unit}_pct, "
+                     f"100.0 * SUM(f{i}) / NULLIF({prev}, 0) AS step_pct FROM units")
+    return "\nUNION ALL\n".join(parts)
+
+
+QUERIES: dict[str, str] = {
+    "event_inventory": f"""
+SELECT event_type, COUNT(*) AS n,
+  {_round('100.0 * COUNT(*) / SUM(COUNT(*)) OVER ()', 1)} AS pct
+FROM web_events GROUP BY event_type""",
+
+    "discover_steps": """
+WITH inv AS (SELECT event_type, COUNT(*) AS n FROM web_events WHERE event_type IS NOT NULL GROUP BY event_type),
+kept AS (SELECT * FROM inv WHERE event_type NOT IN ('home', 'page_view', 'session_start', 'user_engagement', 'first_visit')),
+chosen AS (SELECT * FROM kept UNION ALL SELECT * FROM inv WHERE (SELECT COUNT(*) FROM kept) = 0)
+SELECT CAST(row_number() OVER (ORDER BY n DESC, event_type) AS INTEGER) AS step_no, event_type AS step FROM chosen""",
+
+    "quality_gate": """
+SELECT COUNT(*) AS total_events,
+  COUNT(*) FILTER (WHERE id IS NULL) AS null_id,
+  COUNT(*) FILTER (WHERE session_id IS NULL OR session_id = '') AS null_session,
+  COUNT(*) FILTER (WHERE user_id IS NULL) AS null_user,
+  COUNT(DISTINCT id) AS distinct_ids,
+  (COUNT(*) - COUNT(DISTINCT id)) / NULLIF(COUNT(*), 0) AS dup_id_rate
+FROM web_events""",
+
+    "session_flags": f"""
+WITH {_web_sessions(None)},
+b AS (SELECT session_id,
+        arg_min(browser, (CASE WHEN browser IS NULL THEN 1 ELSE 0 END, created_at, CASE WHEN id IS NULL THEN 1 ELSE 0 END, id)) AS browser,
+        arg_min(traffic_source, (CASE WHEN traffic_source IS NULL THEN 1 ELSE 0 END, created_at, CASE WHEN id IS NULL THEN 1 ELSE 0 END, id)) AS traffic_source
+      FROM web_events GROUP BY session_id)
+SELECT s.session_id, b.browser, b.traffic_source,
+  CAST(s_department AS INTEGER) AS s_department, CAST(s_product AS INTEGER) AS s_product,
+  CAST(s_cart AS INTEGER) AS s_cart, CAST(s_purchase AS INTEGER) AS s_purchase
+FROM sessions s JOIN b ON s.session_id IS NOT DISTINCT FROM b.session_id""",
+
+    "baseline_funnel": f"""
+WITH {_web_sessions(None)}
+SELECT COUNT(*) AS total_sessions,
+  {", ".join(f"SUM(s_{s}) / NULLIF(COUNT(*), 0) AS {s}_rate" for s in WEB_STEPS)}
+FROM sessions""",
+
+    "pair_conversion": f"""
+WITH {_web_sessions(None)},
+t AS (SELECT SUM(s_department) AS d, SUM(s_product) AS p, SUM(s_cart) AS c, SUM(s_purchase) AS u FROM sessions)
+SELECT 'product' AS from_step, 'purchase' AS to_step, u / NULLIF(p, 0) AS conv_rate FROM t
+UNION ALL SELECT 'cart', 'purchase', u / NULLIF(c, 0) FROM t
+UNION ALL SELECT 'department', 'cart', c / NULLIF(d, 0) FROM t""",
+
+    "segment_browser": _web_segment_rates("browser"),
+    "segment_traffic": _web_segment_rates("traffic_source"),
+    "segment_state": _web_segment_rates("state") + """
+HAVING COUNT(*) >= 100 ORDER BY sessions DESC, segment ASC NULLS LAST LIMIT 15""",
+    "dropoff_browser": _web_dropoff("browser"),
+    "dropoff_traffic": _web_dropoff("traffic_source"),
+
+    "user_conv_traffic": """
+WITH u AS (SELECT traffic_source AS segment, user_id, MAX(CASE WHEN event_type = 'purchase' THEN 1 ELSE 0 END) AS c
+           FROM web_events WHERE user_id IS NOT NULL GROUP BY traffic_source, user_id)
+SELECT segment, COUNT(*) AS users, CAST(SUM(c) AS BIGINT) AS converters, SUM(c) / COUNT(*) AS conv_rate
+FROM u GROUP BY segment""",
+
+    "discovered_funnel_by_source": """
+WITH w AS (SELECT * FROM web_events WHERE CAST(created_at AS DATE) BETWEEN DATE '2025-09-01' AND DATE '2025-11-30'),
+inv AS (SELECT event_type, COUNT(*) AS n FROM w WHERE event_type IS NOT NULL GROUP BY event_type),
+kept AS (SELECT * FROM inv WHERE event_type NOT IN ('home', 'page_view', 'session_start', 'user_engagement', 'first_visit')),
+chosen AS (SELECT * FROM kept UNION ALL SELECT * FROM inv WHERE (SELECT COUNT(*) FROM kept) = 0),
+steps AS (SELECT CAST(row_number() OVER (ORDER BY n DESC, event_type) AS INTEGER) AS step_no, event_type AS step FROM chosen),
+sess AS (SELECT session_id,
+           arg_min(traffic_source, (CASE WHEN traffic_source IS NULL THEN 1 ELSE 0 END, created_at,
+                   CASE WHEN id IS NULL THEN 1 ELSE 0 END, id)) AS segment,
+           list(DISTINCT event_type) AS types
+         FROM w GROUP BY session_id),
+seg AS (SELECT segment, COUNT(*) AS sessions FROM sess GROUP BY segment),
+hits AS (SELECT segment, step, COUNT(*) AS n FROM sess, steps WHERE list_contains(types, step) GROUP BY segment, step)
+SELECT seg.segment, steps.step_no, steps.step, seg.sessions, coalesce(h.n, 0) / seg.sessions AS reach_rate
+FROM seg CROSS JOIN steps
+LEFT JOIN hits h ON h.segment IS NOT DISTINCT FROM seg.segment AND h.step = steps.step""",
+
+    "event_profile": f"""
+WITH {CANONICAL_EXPORT}
+SELECT event_type, COUNT(*) AS n, COUNT(DISTINCT actor_id) AS users, COUNT(DISTINCT page) AS pages
+FROM ev GROUP BY event_type""",
+
+    "event_page_map": f"""
+WITH {CANONICAL_EXPORT}
+SELECT event_type, page, COUNT(*) AS n, COUNT(*) / SUM(COUNT(*)) OVER (PARTITION BY event_type) AS share_rate
+FROM ev GROUP BY event_type, page""",
+
+    "assign_roles": f"""
+WITH {CANONICAL_EXPORT}
+SELECT e.event_type, e.n, coalesce(r.role, 'unmapped') AS role
+FROM (SELECT event_type, COUNT(*) AS n FROM ev GROUP BY event_type) e
+LEFT JOIN event_roles r ON r.event_name = e.event_type""",
+
+    "classify_events": f"""
+WITH {CANONICAL_EXPORT}
+SELECT e.event_type, e.n, coalesce(r.class, 'unknown') AS class, e.n < 0.001 * SUM(e.n) OVER () AS near_dead
+FROM (SELECT event_type, COUNT(*) AS n FROM ev GROUP BY event_type) e
+LEFT JOIN event_roles r ON r.event_name = e.event_type""",
+
+    "infer_property_type": """
+WITH m AS (SELECT DISTINCT r.role, r.property_type FROM (SELECT DISTINCT event_name FROM export_events) o
+           JOIN event_roles r ON r.event_name = o.event_name),
+c AS (SELECT COUNT(DISTINCT role) FILTER (WHERE property_type = 'ecommerce') AS e,
+             COUNT(DISTINCT role) FILTER (WHERE property_type = 'saas') AS s FROM m)
+SELECT CASE WHEN e = 0 AND s = 0 THEN 'unknown' WHEN e > s THEN 'ecommerce' WHEN e < s THEN 'saas' ELSE 'ecommerce' END
+         AS property_type, e AS ecommerce_roles, s AS saas_roles, TRUE AS inferred
+FROM c""",
+
+    "missing_events": """
+WITH m AS (SELECT DISTINCT r.role, r.property_type FROM (SELECT DISTINCT event_name FROM export_events) o
+           JOIN event_roles r ON r.event_name = o.event_name),
+c AS (SELECT COUNT(DISTINCT role) FILTER (WHERE property_type = 'ecommerce') AS e,
+             COUNT(DISTINCT role) FILTER (WHERE property_type = 'saas') AS s FROM m),
+t AS (SELECT CASE WHEN e = 0 AND s = 0 THEN 'unknown' WHEN e > s THEN 'ecommerce' WHEN e < s THEN 'saas'
+                  ELSE 'ecommerce' END AS pt FROM c)
+SELECT r.event_name AS event_type, r.role, r.stage FROM event_roles r, t
+WHERE r.property_type = t.pt AND r.event_name NOT IN (SELECT DISTINCT event_name FROM export_events)""",
+
+    "session_param_extract": f"""
+SELECT event_timestamp, user_pseudo_id, event_name,
+  {_param('ga_session_id')}.value.int_value AS ga_session_id,
+  {_param('page_location')}.value.string_value AS page_location
+FROM export_events""",
+
+    "purchase_values": f"""
+WITH p AS (SELECT event_timestamp, user_pseudo_id, {_param('transaction_id')}.value.string_value AS transaction_id,
+                  {_param('value')}.value AS v, event_value_in_usd AS usd
+           FROM export_events WHERE event_name = 'purchase')
+SELECT event_timestamp, user_pseudo_id, transaction_id,
+  coalesce(CAST(v.int_value AS DOUBLE), v.float_value, v.double_value, usd) AS value,
+  CASE WHEN v.int_value IS NOT NULL THEN 'int' WHEN v.float_value IS NOT NULL THEN 'float'
+       WHEN v.double_value IS NOT NULL THEN 'double' WHEN usd IS NOT NULL THEN 'usd' END AS value_source
+FROM p""",
+
+    "top_events": """
+SELECT event_name AS event_type, COUNT(*) AS n FROM export_events GROUP BY event_name
+ORDER BY n DESC, event_type LIMIT 10""",
+
+    "top_pages": f"""
+WITH {CANONICAL_EXPORT}
+SELECT page, COUNT(*) AS n FROM ev WHERE page IS NOT NULL GROUP BY page ORDER BY n DESC, page LIMIT 10""",
+
+    "key_value_coverage": f"""
+WITH k AS (SELECT event_name, len(list_filter(event_params, lambda p: p.key = 'transaction_id')) > 0 AS has_key,
+                  {_param('transaction_id')}.value.string_value AS v FROM export_events)
+SELECT event_name AS event_type, COUNT(*) AS n,
+  COUNT(*) FILTER (WHERE has_key) / COUNT(*) AS key_rate,
+  COUNT(*) FILTER (WHERE v IS NOT NULL) / COUNT(*) AS value_rate,
+  COUNT(*) FILTER (WHERE has_key AND v IS NULL) AS key_without_value
+FROM k GROUP BY event_name""",
+
+    "placeholder_check": """
+SELECT event_name AS event_type, COUNT(ecommerce.transaction_id) AS non_null,
+  COUNT(DISTINCT ecommerce.transaction_id) AS distinct_values,
+  COUNT(DISTINCT ecommerce.transaction_id) = 1 AND COUNT(ecommerce.transaction_id) > 1 AS is_placeholder
+FROM export_events GROUP BY event_name""",
+
+    "item_cardinality": """
+SELECT event_name AS event_type, COUNT(*) AS events_with_items, AVG(len(items)) AS avg_items,
+  CAST(MAX(len(items)) AS INTEGER) AS max_items
+FROM export_events WHERE len(items) > 0 GROUP BY event_name""",
+
+    "volume_ratio_check": """
+WITH t AS (SELECT COUNT(*) FILTER (WHERE r.role = 'item select') AS n, COUNT(*) FILTER (WHERE r.role = 'product view') AS v
+           FROM export_events e LEFT JOIN event_roles r ON r.event_name = e.event_name)
+SELECT n, v AS versus_n, n / NULLIF(v, 0) AS ratio,
+  CASE WHEN v = 0 THEN 'NOTE' WHEN n / v >= 0.10 THEN 'PASS' ELSE 'FAIL' END AS result FROM t""",
+
+    "acquisition_split": """
+WITH t AS (SELECT COUNT(*) FILTER (WHERE event_name = 'first_visit') AS nv,
+                  COUNT(*) FILTER (WHERE event_name = 'session_start') AS st FROM export_events)
+SELECT nv AS new_sessions, st - nv AS returning_sessions, 100.0 * nv / NULLIF(st, 0) AS new_pct FROM t""",
+
+    "session_integrity": f"""
+WITH {CANONICAL_EXPORT},
+s AS (SELECT session_id, COUNT(*) AS n FROM ev WHERE session_id IS NOT NULL GROUP BY session_id)
+SELECT COUNT(*) AS sessions,
+  COUNT(*) FILTER (WHERE n = 1) / NULLIF(COUNT(*), 0) AS single_event_rate,
+  COUNT(*) FILTER (WHERE n > 100) / NULLIF(COUNT(*), 0) AS over_100_rate,
+  MAX(n) AS max_events,
+  COUNT(*) FILTER (WHERE n = 1) / NULLIF(COUNT(*), 0) <= 0.10
+    AND COUNT(*) FILTER (WHERE n > 100) / NULLIF(COUNT(*), 0) <= 0.05 AS passed
+FROM s""",
+
+    "session_totals": f"""
+WITH {CANONICAL_EXPORT}
+SELECT COUNT(DISTINCT (session_id, event_day)) AS daily_sum, COUNT(DISTINCT session_id) AS unique_sessions,
+  COUNT(DISTINCT (session_id, event_day)) - COUNT(DISTINCT session_id) AS overcount
+FROM ev WHERE session_id IS NOT NULL""",
+
+    "funnel_steps": f"""
+WITH {CANONICAL_EXPORT},
+{_export_session_steps(EXPORT_STEPS)}
+{_long_funnel(EXPORT_STEPS, 'sessions')}""",
+
+    "user_funnel": f"""
+WITH {CANONICAL_EXPORT},
+{_export_session_steps(EXPORT_STEPS, 'actor_id', 'actor_id IS NOT NULL')}
+{_long_funnel(EXPORT_STEPS, 'users')}""",
+
+    "engagement_rate": f"""
+WITH {CANONICAL_EXPORT},
+s AS (SELECT session_id, bool_or(event_type IN (SELECT event_name FROM event_roles WHERE role = 'engagement')) AS e
+      FROM ev WHERE session_id IS NOT NULL GROUP BY session_id)
+SELECT COUNT(*) AS sessions, COUNT(*) FILTER (WHERE e) AS engaged_sessions,
+  COUNT(*) FILTER (WHERE e) / NULLIF(COUNT(*), 0) AS engagement_rate FROM s""",
+
+    "buyer_summary": f"""
+WITH {CANONICAL_EXPORT},
+u AS (SELECT actor_id, COUNT(DISTINCT CASE WHEN event_type = 'purchase' THEN event_id END) AS p
+      FROM ev WHERE actor_id IS NOT NULL GROUP BY actor_id)
+SELECT COUNT(*) AS users, COUNT(*) FILTER (WHERE p >= 1) AS buyers,
+  COUNT(*) FILTER (WHERE p >= 1) / NULLIF(COUNT(*), 0) AS buyer_rate,
+  COUNT(*) FILTER (WHERE p >= 2) AS repeat_buyers,
+  COUNT(*) FILTER (WHERE p >= 2) / NULLIF(COUNT(*) FILTER (WHERE p >= 1), 0) AS repeat_rate FROM u""",
+
+    "time_to_first_purchase": """
+WITH c AS (SELECT user_pseudo_id, coalesce(MIN(user_first_touch_timestamp), MIN(event_timestamp)) AS s,
+                  MIN(CASE WHEN event_name = 'purchase' THEN event_timestamp END) AS e
+           FROM export_events WHERE user_pseudo_id IS NOT NULL GROUP BY user_pseudo_id),
+d AS (SELECT (e - s) / 86400000000.0 AS days FROM c WHERE e IS NOT NULL)
+SELECT COUNT(*) AS buyers, median(days) AS median_days, AVG(days) AS avg_days FROM d""",
+
+    "orphan_events": f"""
+WITH {CANONICAL_EXPORT},
+st AS (SELECT DISTINCT session_id FROM ev WHERE event_type = 'session_start' AND session_id IS NOT NULL)
+SELECT event_type, COUNT(*) FILTER (WHERE session_id IS NULL) AS no_session,
+  COUNT(*) FILTER (WHERE session_id IS NOT NULL AND session_id NOT IN (SELECT session_id FROM st)) AS no_start
+FROM ev GROUP BY event_type""",
+
+    "column_completeness": f"""
+WITH {CANONICAL_EXPORT}
+SELECT c AS "column", nulls, 1 - nulls / NULLIF(rows, 0) AS populated_rate FROM (
+  SELECT COUNT(*) AS rows,
+    COUNT(*) FILTER (WHERE browser IS NULL) AS browser, COUNT(*) FILTER (WHERE traffic_source IS NULL) AS traffic_source,
+    COUNT(*) FILTER (WHERE state IS NULL) AS state, COUNT(*) FILTER (WHERE country IS NULL) AS country,
+    COUNT(*) FILTER (WHERE device_category IS NULL) AS device_category,
+    COUNT(*) FILTER (WHERE platform IS NULL) AS platform, COUNT(*) FILTER (WHERE page IS NULL) AS page,
+    COUNT(*) FILTER (WHERE user_id IS NULL) AS user_id FROM ev
+) UNPIVOT (nulls FOR c IN (browser, traffic_source, state, country, device_category, platform, page, user_id))""",
+
+    "transaction_duplicates": f"""
+WITH p AS (SELECT {_param('transaction_id')}.value.string_value AS tid, user_pseudo_id, event_timestamp
+           FROM export_events WHERE event_name = 'purchase')
+SELECT tid AS transaction_id, COUNT(*) AS events, COUNT(DISTINCT (user_pseudo_id, event_timestamp)) AS distinct_events,
+  COUNT(DISTINCT user_pseudo_id) AS cookies
+FROM p WHERE tid IS NOT NULL GROUP BY tid HAVING COUNT(*) >= 2""",
+
+    "active_users": f"""
+WITH {CANONICAL_EXPORT},
+cal AS (SELECT CAST(unnest(generate_series(MIN(event_day), MAX(event_day), INTERVAL 1 DAY)) AS DATE) AS as_of FROM ev),
+ud AS (SELECT DISTINCT actor_id, event_day FROM ev WHERE actor_id IS NOT NULL)
+SELECT as_of,
+  COUNT(DISTINCT actor_id) FILTER (WHERE event_day = as_of) AS dau,
+  COUNT(DISTINCT actor_id) FILTER (WHERE event_day > as_of - 7) AS wau,
+  COUNT(DISTINCT actor_id) AS mau
+FROM cal LEFT JOIN ud ON ud.event_day BETWEEN cal.as_of - 29 AND cal.as_of
+GROUP BY as_of""",
+
+    "daily_kpis": f"""
+WITH {CANONICAL_EXPORT},
+cal AS (SELECT CAST(unnest(generate_series(MIN(event_day), MAX(event_day), INTERVAL 1 DAY)) AS DATE) AS event_day FROM ev),
+t AS (SELECT ev.*, event_type IN (SELECT event_name FROM event_roles WHERE role = 'engagement') AS eng FROM ev),
+d AS (SELECT event_day, COUNT(DISTINCT actor_id) AS dau, COUNT(DISTINCT session_id) AS sessions,
+             COUNT(DISTINCT CASE WHEN eng THEN session_id END) AS engaged FROM t GROUP BY event_day)
+SELECT cal.event_day, coalesce(d.dau, 0) AS dau, coalesce(d.sessions, 0) AS sessions,
+  d.engaged / NULLIF(coalesce(d.sessions, 0), 0) AS engagement_rate
+FROM cal LEFT JOIN d ON d.event_day = cal.event_day""",
+
+    "stickiness": f"""
+WITH {CANONICAL_EXPORT},
+m AS (SELECT DISTINCT actor_id, event_day FROM ev
+      WHERE actor_id IS NOT NULL AND event_day BETWEEN DATE '2025-11-30' - 29 AND DATE '2025-11-30'),
+t AS (SELECT COUNT(DISTINCT actor_id) AS mau,
+             COUNT(DISTINCT actor_id) FILTER (WHERE event_day >= DATE '2025-11-30' - 6) AS wau,
+             COUNT(*) / 30.0 AS avg_dau FROM m)
+SELECT avg_dau, wau, mau, 100.0 * wau / NULLIF(mau, 0) AS wau_mau_pct, 100.0 * avg_dau / NULLIF(mau, 0) AS dau_mau_pct
+FROM t""",
+
+    "activation_rate": """
+WITH d AS (SELECT DISTINCT * FROM product_events),
+u AS (SELECT user_id, MIN(CASE WHEN event_type = 'signed_up' THEN created_at END) AS s,
+             MAX(CASE WHEN event_type = 'completed_tutorial' THEN created_at END) AS a
+      FROM d WHERE user_id IS NOT NULL GROUP BY user_id)
+SELECT COUNT(*) AS signups, COUNT(*) FILTER (WHERE a >= s) AS activated,
+  COUNT(*) FILTER (WHERE a >= s) / NULLIF(COUNT(*), 0) AS activation_rate
+FROM u WHERE s IS NOT NULL""",
+
+    "trial_to_paid": """
+WITH t AS (SELECT user_id, MIN(created_at) AS tr FROM product_events
+           WHERE user_id IS NOT NULL AND event_type = 'started_trial' GROUP BY user_id),
+n AS (SELECT t.user_id, t.tr, MIN(p.created_at) AS paid FROM t LEFT JOIN product_events p
+        ON p.user_id = t.user_id AND p.event_type = 'subscribed' AND p.created_at >= t.tr GROUP BY t.user_id, t.tr)
+SELECT COUNT(*) AS trials, COUNT(paid) AS converted, COUNT(paid) / NULLIF(COUNT(*), 0) AS conv_rate,
+  median(epoch_us(paid) - epoch_us(tr)) / 86400000000.0 AS median_days FROM n""",
+
+    "churn": """
+WITH e AS (SELECT MAX(created_at) AS m, COUNT(*) FILTER (WHERE event_type = 'cancelled_subscription') > 0 AS tracked
+           FROM product_events),
+u AS (SELECT user_id, MIN(CASE WHEN event_type = 'subscribed' THEN created_at END) AS paid,
+             MAX(CASE WHEN event_type = 'cancelled_subscription' THEN created_at END) AS cancel, MAX(created_at) AS last
+      FROM product_events WHERE user_id IS NOT NULL GROUP BY user_id)
+SELECT COUNT(*) AS paid_users, COUNT(*) FILTER (WHERE cancel >= paid) AS cancelled,
+  CASE WHEN ANY_VALUE(e.tracked) THEN COUNT(*) FILTER (WHERE cancel >= paid) / NULLIF(COUNT(*), 0) END AS cancel_rate,
+  COUNT(*) FILTER (WHERE last <= e.m - INTERVAL 14 DAY) AS inactive,
+  COUNT(*) FILTER (WHERE last <= e.m - INTERVAL 14 DAY) / NULLIF(COUNT(*), 0) AS inactive_rate,
+  coalesce(ANY_VALUE(e.tracked), FALSE) AS tracked
+FROM u, e WHERE u.paid IS NOT NULL""",
+
+    "saas_user_funnel": """
+WITH units AS (SELECT user_id AS unit,
+    MAX(CASE WHEN event_type = 'signed_up' THEN 1 ELSE 0 END) AS f0,
+    MAX(CASE WHEN event_type = 'completed_tutorial' THEN 1 ELSE 0 END) AS f1,
+    MAX(CASE WHEN event_type = 'started_trial' THEN 1 ELSE 0 END) AS f2,
+    MAX(CASE WHEN event_type = 'subscribed' THEN 1 ELSE 0 END) AS f3
+  FROM product_events WHERE user_id IS NOT NULL GROUP BY user_id)
+""" + _long_funnel(("signed_up", "completed_tutorial", "started_trial", "subscribed"), "users"),
+
+    "run_history": """
+WITH p AS (SELECT strptime(run_date, '%Y-%m-%d %H:%M:%S') AS run_ts, source, metric,
+                  MAX(TRY_CAST(trim(value) AS DOUBLE)) AS value FROM run_log GROUP BY ALL)
+SELECT run_ts, source, metric, value,
+  value - lag(value) OVER (PARTITION BY source, metric ORDER BY run_ts) AS delta FROM p""",
+
+    "ingest_web_events": """
+SELECT CAST(id AS VARCHAR) AS event_id, created_at AS ts, CAST(created_at AS DATE) AS event_day, event_type,
+  CAST(user_id AS VARCHAR) AS user_id, CAST(NULL AS VARCHAR) AS pseudo_id, CAST(user_id AS VARCHAR) AS actor_id,
+  session_id, uri AS page, browser, traffic_source, state
+FROM web_events""",
+
+    "ingest_product_events": """
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY received_at NULLS FIRST, created_at NULLS FIRST,
+             CAST(created_at AS DATE) NULLS FIRST, event_type NULLS FIRST, user_id NULLS FIRST,
+             anonymous_id NULLS FIRST, coalesce(user_id, anonymous_id) NULLS FIRST, session_id NULLS FIRST,
+             plan NULLS FIRST, reason NULLS FIRST, amount_usd NULLS FIRST) AS rn FROM product_events)
+SELECT id AS event_id, created_at AS ts, received_at, CAST(created_at AS DATE) AS event_day,
+  event_type, user_id, anonymous_id AS pseudo_id, coalesce(user_id, anonymous_id) AS actor_id, session_id, plan,
+  reason, amount_usd
+FROM r WHERE rn = 1""",
+
+    "ingest_export_shards": f"""
+WITH {CANONICAL_EXPORT.replace('FROM export_events', "FROM export_events WHERE event_date BETWEEN '20250901' AND '20251130'")}
+SELECT * FROM ev WHERE event_day BETWEEN DATE '2025-09-01' AND DATE '2025-11-30'""",
+
+    "param_map": """
+WITH r AS (SELECT event_name, event_params, list_distinct([p.key FOR p IN event_params]) AS keys FROM export_events),
+k AS (SELECT event_name, unnest(keys) AS key, event_params FROM r),
+f AS (SELECT event_name, key, list_filter(event_params, lambda p: p.key = key)[1].value AS v FROM k),
+tot AS (SELECT event_name, COUNT(*) AS n FROM export_events GROUP BY event_name)
+SELECT f.event_name AS event_type, f.key, COUNT(*) AS n_events, COUNT(*) / ANY_VALUE(tot.n) AS coverage_rate,
+  COUNT(*) FILTER (WHERE v.string_value IS NOT NULL) AS n_string, COUNT(*) FILTER (WHERE v.int_value IS NOT NULL) AS n_int,
+  COUNT(*) FILTER (WHERE v.float_value IS NOT NULL) AS n_float, COUNT(*) FILTER (WHERE v.double_value IS NOT NULL) AS n_double
+FROM f JOIN tot ON tot.event_name = f.event_name WHERE f.key IS NOT NULL GROUP BY f.event_name, f.key""",
+
+    "param_coverage": """
+WITH obs AS (SELECT event_name, COUNT(*) AS n FROM export_events GROUP BY event_name),
+exp AS (SELECT r.event_name, r.role, unnest(r.expected_params) AS param FROM event_roles r WHERE len(r.expected_params) > 0),
+pairs AS (SELECT exp.*, obs.n FROM exp JOIN obs ON obs.event_name = exp.event_name),
+hits AS (SELECT p.event_name, p.param, COUNT(e.event_name) AS h FROM pairs p LEFT JOIN export_events e
+           ON e.event_name = p.event_name AND (CASE WHEN p.param = 'items' THEN len(e.items) > 0
+                ELSE len(list_filter(e.event_params, lambda x: x.key = p.param)) > 0 END)
+         GROUP BY p.event_name, p.param)
+SELECT p.event_name AS event_type, p.role, p.param, coalesce(h.h, 0) / p.n AS coverage_rate,
+  coalesce(h.h, 0) / p.n < 0.95 AS defect
+FROM pairs p LEFT JOIN hits h ON h.event_name = p.event_name AND h.param = p.param""",
+
+    "volume_growth": """
+WITH w AS (SELECT CAST(date_trunc('week', CAST(make_timestamp(event_timestamp) AS DATE)) AS DATE) AS bucket_start
+           FROM export_events
+           WHERE CAST(make_timestamp(event_timestamp) AS DATE) BETWEEN DATE '2025-09-01' AND DATE '2025-11-30'),
+c AS (SELECT bucket_start, COUNT(*) AS events FROM w
+      WHERE bucket_start >= DATE '2025-09-01' AND bucket_start + 6 <= DATE '2025-11-30' GROUP BY bucket_start)
+SELECT bucket_start, events,
+  100.0 * events / lag(events) OVER (ORDER BY bucket_start) - 100 AS vs_previous_pct,
+  100.0 * events / first_value(events) OVER (ORDER BY bucket_start) - 100 AS vs_first_pct
+FROM c""",
+
+    "new_vs_returning_funnel": f"""
+WITH {CANONICAL_EXPORT},
+s AS (SELECT session_id, MAX(CASE WHEN event_type = 'first_visit' THEN 1 ELSE 0 END) AS fv,
+        MAX(CASE WHEN event_type = 'view_item' THEN 1 ELSE 0 END) AS a,
+        MAX(CASE WHEN event_type = 'add_to_cart' THEN 1 ELSE 0 END) AS b,
+        MAX(CASE WHEN event_type = 'purchase' THEN 1 ELSE 0 END) AS c FROM ev GROUP BY session_id)
+SELECT CASE WHEN session_id IS NOT NULL AND fv = 1 THEN 'new' ELSE 'returning' END AS segment, COUNT(*) AS sessions,
+  SUM(a) / COUNT(*) AS view_item_rate, SUM(b) / COUNT(*) AS add_to_cart_rate, SUM(c) / COUNT(*) AS purchase_rate
+FROM s GROUP BY 1""",
+
+    "segment_vs_baseline": f"""
+WITH {CANONICAL_EXPORT},
+s AS (SELECT session_id,
+        arg_min(device_category, (CASE WHEN device_category IS NULL THEN 1 ELSE 0 END, ts,
+                CASE WHEN event_id IS NULL THEN 1 ELSE 0 END, event_id)) AS segment,
+        MAX(CASE WHEN event_type = 'view_item' THEN 1 ELSE 0 END) AS v,
+        MAX(CASE WHEN event_type = 'purchase' THEN 1 ELSE 0 END) AS p FROM ev GROUP BY session_id),
+g AS (SELECT segment, COUNT(*) AS sessions, SUM(v) AS v, SUM(p) AS p FROM s GROUP BY segment),
+b AS (SELECT 100.0 * SUM(p) / SUM(sessions) AS r, 100.0 * SUM(p) / NULLIF(SUM(v), 0) AS c FROM g)
+SELECT segment, sessions, 100.0 * p / sessions AS reach_pct, 100.0 * p / sessions - b.r AS reach_vs_baseline_pp,
+  100.0 * p / NULLIF(v, 0) AS conv_pct, 100.0 * p / NULLIF(v, 0) - b.c AS conv_vs_baseline_pp FROM g, b""",
+
+    "weekly_funnel_trend": f"""
+WITH {CANONICAL_EXPORT},
+s AS (SELECT session_id, CAST(date_trunc('week', MIN(event_day)) AS DATE) AS bucket_start,
+        {", ".join(f"MAX(CASE WHEN event_type = '{x}' THEN 1 ELSE 0 END) AS f{i}" for i, x in enumerate(EXPORT_STEPS))}
+      FROM ev WHERE session_id IS NOT NULL GROUP BY session_id)
+""" + "\nUNION ALL\n".join(
+        f"SELECT bucket_start, '{x}' AS step, COUNT(*) AS sessions, 100.0 * SUM(f{i}) / COUNT(*) AS reach_pct "
+        f"FROM s GROUP BY bucket_start" for i, x in enumerate(EXPORT_STEPS)),
+
+    "session_shapes": f"""
+WITH {CANONICAL_EXPORT},
+r AS (SELECT session_id, event_type, row_number() OVER (PARTITION BY session_id ORDER BY ts, event_type) AS rn
+      FROM ev WHERE session_id IS NOT NULL),
+s AS (SELECT session_id, string_agg(event_type, ' > ' ORDER BY rn) AS shape FROM r WHERE rn <= 5 GROUP BY session_id),
+c AS (SELECT shape, COUNT(*) AS sessions FROM s GROUP BY shape)
+SELECT shape, sessions, sessions / SUM(sessions) OVER () AS share_rate FROM c
+ORDER BY sessions DESC, shape LIMIT 20""",
+
+    "identity_coverage": f"""
+WITH {CANONICAL_EXPORT},
+s AS (SELECT session_id, COUNT(*) AS n, COUNT(user_id) AS u, bool_or(event_type = 'purchase') AS buy
+      FROM ev GROUP BY session_id),
+m AS (SELECT r.role, r.property_type FROM (SELECT DISTINCT event_name FROM export_events) o
+      JOIN event_roles r ON r.event_name = o.event_name),
+c AS (SELECT COUNT(DISTINCT role) FILTER (WHERE property_type = 'ecommerce') AS e,
+             COUNT(DISTINCT role) FILTER (WHERE property_type = 'saas') AS s FROM m),
+t AS (SELECT CASE WHEN e = 0 AND s = 0 THEN 'unknown' WHEN e > s THEN 'ecommerce' WHEN e < s THEN 'saas'
+                  ELSE 'ecommerce' END AS pt FROM c),
+a AS (SELECT SUM(u) / NULLIF(SUM(n), 0) AS user_id_rate,
+        SUM(u) FILTER (WHERE session_id IS NOT NULL AND buy) / NULLIF(SUM(n) FILTER (WHERE session_id IS NOT NULL AND buy), 0)
+          AS buyer_id_rate,
+        SUM(u) FILTER (WHERE session_id IS NOT NULL AND NOT buy)
+          / NULLIF(SUM(n) FILTER (WHERE session_id IS NOT NULL AND NOT buy), 0) AS non_buyer_id_rate FROM s),
+md AS (SELECT a.*, CASE WHEN coalesce(user_id_rate, 0) = 0 THEN 'empty'
+                        WHEN buyer_id_rate > 0 AND non_buyer_id_rate = 0 THEN 'buyers_only' ELSE 'present' END AS mode
+       FROM a)
+SELECT md.*, CASE WHEN mode = 'present' THEN 'ok' WHEN t.pt = 'saas' THEN 'defect' ELSE 'note' END AS severity
+FROM md, t""",
+}

@@ -50,14 +50,16 @@ def latest_run(spark: SparkSession, store: str) -> DataFrame:
 
 
 def parse_run_log(log: DataFrame) -> DataFrame:
-    """``run_ts, source, metric, value`` from the text log; identical re-logged rows count once.
+    """``run_ts, source, metric, value`` from the text log, one row per run, source and metric.
 
-    Values are trimmed and parsed as doubles; empty or unparsable text is NULL.
+    Values are trimmed and parsed as doubles; empty or unparsable text is
+    NULL. Identical re-logged rows count once; if a run logged conflicting
+    values for one metric, the greatest parsed value is kept.
     """
-    distinct = log.select("run_date", "source", "metric", "value").distinct()
-    return distinct.select(
+    parsed = log.select(
         F.to_timestamp_ntz(F.col("run_date"), F.lit("yyyy-MM-dd HH:mm:ss")).alias("run_ts"), "source", "metric",
         F.expr("try_cast(trim(value) AS DOUBLE)").alias("value"))
+    return parsed.groupBy("run_ts", "source", "metric").agg(F.max("value").alias("value"))
 
 
 def run_history(log: DataFrame) -> DataFrame:
