@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracklens.functions.columns import pct, ratio, round_half_away
@@ -171,10 +171,24 @@ def new_vs_returning_lift(ev: DataFrame, final_step: str = "purchase", marker: s
                         .otherwise(F.try_divide(conv, F.when(new_conv != 0, new_conv))).alias("lift"))
 
 
+# Host part of an absolute URL: after the scheme and any user info, up to a port, path, query or fragment.
+URL_HOST_PATTERN = r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#]*@)?([^/?#:]*)"
+
+
+def url_host(url: Column | str) -> Column:
+    """Lower-cased host of an absolute URL; NULL when there is none.
+
+    A pattern match rather than a URI parser, so long or loosely encoded URLs
+    still yield their host.
+    """
+    u = F.col(url) if isinstance(url, str) else url
+    host = F.lower(F.regexp_extract(u, URL_HOST_PATTERN, 1))
+    return F.when(host != F.lit(""), host)
+
+
 def own_hosts(ev: DataFrame, page_col: str = "page") -> DataFrame:
     """Distinct lower-cased hosts of all page URLs: the property's own domains."""
-    host = F.lower(F.try_parse_url(F.col(page_col), F.lit("HOST")))
-    return ev.select(host.alias("host")).where(F.col("host").isNotNull()).distinct()
+    return ev.select(url_host(page_col).alias("host")).where(F.col("host").isNotNull()).distinct()
 
 
 def source_segments(ev: DataFrame, hosts: DataFrame | None = None, dim: str = "traffic_source",

@@ -539,3 +539,289 @@ md AS (SELECT a.*, CASE WHEN coalesce(user_id_rate, 0) = 0 THEN 'empty'
 SELECT md.*, CASE WHEN mode = 'present' THEN 'ok' WHEN t.pt = 'saas' THEN 'defect' ELSE 'note' END AS severity
 FROM md, t""",
 }
+
+
+def _week(expr: str) -> str:
+    return f"CAST(date_trunc('week', {expr}) AS DATE)"
+
+
+_EVENT_DAY = "CAST(make_timestamp(event_timestamp) AS DATE)"
+_SESSION = f"user_pseudo_id || ':' || CAST({_param('ga_session_id')}.value.int_value AS VARCHAR)"
+
+_EXPECTED = """exp AS (SELECT event_name, role, unnest(expected_params) AS param FROM event_roles WHERE len(expected_params) > 0)"""
+
+_HIT = ("(CASE WHEN x.param = 'items' THEN len(e.items) > 0 "
+        "ELSE len(list_filter(e.event_params, lambda q: q.key = x.param)) > 0 END)")
+
+_WEEKLY_COVERAGE = f"""
+w AS (SELECT *, {_week(_EVENT_DAY)} AS wk FROM export_events
+      WHERE {_EVENT_DAY} BETWEEN DATE '2025-09-01' AND DATE '2025-11-30'),
+{_EXPECTED},
+obs AS (SELECT wk, event_name, COUNT(*) AS n FROM w GROUP BY ALL),
+x AS (SELECT obs.wk, exp.event_name, exp.param, obs.n FROM exp JOIN obs ON obs.event_name = exp.event_name),
+hits AS (SELECT x.wk, x.event_name, x.param, COUNT(e.event_name) AS h FROM x LEFT JOIN w e
+           ON e.wk = x.wk AND e.event_name = x.event_name AND {_HIT} GROUP BY ALL),
+cov AS (SELECT x.wk, coalesce(hits.h, 0) / x.n AS c FROM x LEFT JOIN hits USING (wk, event_name, param)),
+health AS (SELECT wk, COUNT(*) FILTER (WHERE c >= 0.95) AS passed, COUNT(*) AS expected FROM cov GROUP BY wk),
+weeks AS (SELECT DISTINCT wk FROM w),
+health_weeks AS (SELECT weeks.wk AS bucket_start, coalesce(passed, 0) AS passed, coalesce(expected, 0) AS expected,
+                   100.0 * coalesce(passed, 0) / NULLIF(coalesce(expected, 0), 0) AS health_pct
+                 FROM weeks LEFT JOIN health USING (wk))"""
+
+_WEEKLY_QUALITY = f"""
+qw AS (SELECT *, {_week(_EVENT_DAY)} AS wk FROM export_events
+       WHERE {_EVENT_DAY} BETWEEN DATE '2025-09-01' AND DATE '2025-11-30'),
+qd AS (SELECT wk, COUNT(*) AS d FROM (SELECT DISTINCT * FROM qw) GROUP BY wk),
+quality AS (SELECT qw.wk AS bucket_start, COUNT(*) AS events, COUNT(*) - ANY_VALUE(qd.d) AS dups,
+        COUNT(*) FILTER (WHERE user_pseudo_id IS NULL) AS null_pseudo,
+        COUNT(*) FILTER (WHERE {_SESSION} IS NULL) AS null_session,
+        COUNT(*) FILTER (WHERE len(event_params) = 0) AS zero_param,
+        COUNT(DISTINCT event_name) AS event_types,
+        qw.wk < DATE '2025-09-01' OR qw.wk + 6 > DATE '2025-11-30' AS partial
+      FROM qw JOIN qd ON qd.wk = qw.wk GROUP BY qw.wk)"""
+
+_EXPORT_SESSIONS_DIMS = f"""
+s AS (SELECT session_id,
+        {", ".join(f"arg_min({d}, (CASE WHEN {d} IS NULL THEN 1 ELSE 0 END, ts, CASE WHEN event_id IS NULL THEN 1 ELSE 0 END, event_id)) AS {d}" for d in ("device_category", "traffic_source", "country", "platform"))},
+        {", ".join(f"MAX(CASE WHEN event_type = '{x}' THEN 1 ELSE 0 END) AS f{i}" for i, x in enumerate(EXPORT_STEPS))}
+      FROM ev GROUP BY session_id)"""
+
+_SOURCE_SEGMENTS = f"""
+ss AS (SELECT session_id,
+         arg_min(traffic_source, (CASE WHEN traffic_source IS NULL THEN 1 ELSE 0 END, ts,
+                 CASE WHEN event_id IS NULL THEN 1 ELSE 0 END, event_id)) AS segment,
+         MAX(CASE WHEN event_type = 'purchase' THEN 1 ELSE 0 END) AS p
+       FROM ev GROUP BY session_id),
+hosts AS (SELECT DISTINCT lower(regexp_extract(page, '^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*@)?([^/?#:]*)', 2)) AS host
+          FROM ev WHERE page IS NOT NULL),
+seg AS (SELECT segment, COUNT(*) AS sessions, SUM(p) AS reached FROM ss GROUP BY segment),
+art AS (SELECT seg.*, CASE WHEN segment IS NULL OR segment = '(not set)' THEN 'not_set'
+                          WHEN segment = '(data deleted)' THEN 'deleted' WHEN segment = '<Other>' THEN 'other'
+                          WHEN lower(segment) IN (SELECT host FROM hosts WHERE host <> '') THEN 'self_referral'
+                          ELSE 'none' END AS artifact_kind FROM seg)"""
+
+QUERIES.update({
+    "cohort_retention": f"""
+WITH c AS (SELECT user_pseudo_id, coalesce(MIN(user_first_touch_timestamp), MIN(event_timestamp)) AS ft
+           FROM export_events WHERE user_pseudo_id IS NOT NULL GROUP BY 1),
+co AS (SELECT user_pseudo_id, {_week('CAST(make_timestamp(ft) AS DATE)')} AS cohort FROM c),
+co2 AS (SELECT * FROM co WHERE cohort >= DATE '2025-09-01'),
+w AS (SELECT DISTINCT user_pseudo_id, {_week(_EVENT_DAY)} AS week FROM export_events WHERE user_pseudo_id IS NOT NULL),
+sizes AS (SELECT cohort, COUNT(*) AS size FROM co2 GROUP BY cohort),
+grid AS (SELECT cohort, size, unnest(range(0, 13)) AS period FROM sizes),
+act AS (SELECT co2.cohort, (w.week - co2.cohort) // 7 AS period, COUNT(*) AS a FROM co2 JOIN w USING (user_pseudo_id)
+        GROUP BY 1, 2)
+SELECT g.cohort, g.size, CAST(g.period AS INTEGER) AS period,
+  CASE WHEN g.cohort + CAST(7 * g.period AS INTEGER) <= DATE '2025-11-30' THEN coalesce(act.a, 0) END AS active,
+  CASE WHEN g.cohort + CAST(7 * g.period AS INTEGER) <= DATE '2025-11-30' THEN 100.0 * coalesce(act.a, 0) / g.size END
+    AS retention_pct
+FROM grid g LEFT JOIN act ON act.cohort = g.cohort AND act.period = g.period""",
+
+    "cohort_retention_by_source": f"""
+WITH c AS (SELECT user_pseudo_id, coalesce(MIN(user_first_touch_timestamp), MIN(event_timestamp)) AS ft,
+             arg_min_null(traffic_source.source, (event_timestamp, CASE WHEN traffic_source.source IS NULL THEN 1 ELSE 0 END,
+                          traffic_source.source)) AS segment
+           FROM export_events WHERE user_pseudo_id IS NOT NULL GROUP BY 1),
+co AS (SELECT user_pseudo_id, segment, {_week('CAST(make_timestamp(ft) AS DATE)')} AS cohort FROM c),
+co2 AS (SELECT * FROM co WHERE cohort >= DATE '2025-09-01'),
+w AS (SELECT DISTINCT user_pseudo_id, {_week(_EVENT_DAY)} AS week FROM export_events WHERE user_pseudo_id IS NOT NULL),
+grid AS (SELECT co2.*, unnest(range(0, 5)) AS period FROM co2),
+el AS (SELECT * FROM grid WHERE cohort + CAST(7 * period AS INTEGER) <= DATE '2025-11-30'),
+m AS (SELECT el.segment, el.period, COUNT(*) AS eligible, COUNT(w.week) AS active FROM el LEFT JOIN w
+        ON w.user_pseudo_id = el.user_pseudo_id AND w.week = el.cohort + CAST(7 * el.period AS INTEGER)
+      GROUP BY el.segment, el.period),
+segs AS (SELECT DISTINCT segment FROM co2),
+full_grid AS (SELECT segment, unnest(range(0, 5)) AS period FROM segs)
+SELECT f.segment, CAST(f.period AS INTEGER) AS period, coalesce(m.eligible, 0) AS eligible, coalesce(m.active, 0) AS active,
+  100.0 * coalesce(m.active, 0) / NULLIF(coalesce(m.eligible, 0), 0) AS retention_pct
+FROM full_grid f LEFT JOIN m ON m.segment IS NOT DISTINCT FROM f.segment AND m.period = f.period""",
+
+    "revenue_by_source": f"""
+WITH p AS (SELECT event_timestamp, user_pseudo_id, {_param('transaction_id')}.value.string_value AS tid,
+                  coalesce(CAST({_param('value')}.value.int_value AS DOUBLE), {_param('value')}.value.float_value,
+                           {_param('value')}.value.double_value, event_value_in_usd) AS value,
+                  traffic_source.source AS source
+           FROM export_events WHERE event_name = 'purchase'),
+o AS (SELECT MAX(value) AS value,
+        arg_min_null(source, (event_timestamp, CASE WHEN source IS NULL THEN 1 ELSE 0 END, source, user_pseudo_id)) AS source,
+        arg_min_null(user_pseudo_id, (event_timestamp, CASE WHEN source IS NULL THEN 1 ELSE 0 END, source, user_pseudo_id))
+          AS user_pseudo_id
+      FROM p WHERE tid IS NOT NULL GROUP BY tid
+      UNION ALL SELECT value, source, user_pseudo_id FROM p WHERE tid IS NULL)
+SELECT source AS segment, COUNT(*) AS orders, COUNT(DISTINCT user_pseudo_id) AS buyers,
+  coalesce(SUM(value), 0.0) AS revenue, COUNT(value) AS valued_orders FROM o GROUP BY source""",
+
+    "quality_checks": f"""
+WITH {CANONICAL_EXPORT},
+t AS (SELECT COUNT(*) AS n, COUNT(*) FILTER (WHERE user_pseudo_id IS NULL) AS nc,
+             COUNT(*) FILTER (WHERE {_SESSION} IS NULL) AS ns,
+             COUNT(*) FILTER (WHERE len(event_params) = 0) AS zp, COUNT(*) FILTER (WHERE user_id IS NULL) AS nu
+      FROM export_events),
+d AS (SELECT COUNT(*) AS d FROM (SELECT DISTINCT * FROM export_events)),
+s AS (SELECT session_id, COUNT(*) AS k FROM ev WHERE session_id IS NOT NULL GROUP BY session_id),
+si AS (SELECT COUNT(*) AS sessions, COUNT(*) FILTER (WHERE k = 1) AS single, COUNT(*) FILTER (WHERE k > 100) AS long FROM s),
+rows AS (
+  SELECT 'duplicate_rows' AS "check", t.n - d.d AS numerator, t.n AS denominator, 'FAIL' AS bad FROM t, d
+  UNION ALL SELECT 'null_cookie', nc, n, 'FAIL' FROM t
+  UNION ALL SELECT 'null_session', ns, n, 'FAIL' FROM t
+  UNION ALL SELECT 'zero_param', zp, n, 'FAIL' FROM t
+  UNION ALL SELECT 'empty_user_id', nu, n, 'NOTE' FROM t)
+SELECT "check", numerator, denominator, numerator / NULLIF(denominator, 0) AS rate,
+  CASE WHEN numerator / NULLIF(denominator, 0) > 0 THEN bad ELSE 'PASS' END AS result FROM rows
+UNION ALL
+SELECT 'session_integrity', single, sessions, single / NULLIF(sessions, 0),
+  CASE WHEN single / NULLIF(sessions, 0) <= 0.10 AND long / NULLIF(sessions, 0) <= 0.05 THEN 'PASS' ELSE 'FAIL' END FROM si""",
+
+    "quality_trend": f"""
+WITH {_WEEKLY_QUALITY.strip()}
+SELECT * FROM quality""",
+
+    "health_score": f"""
+WITH {_EXPECTED},
+obs AS (SELECT event_name, COUNT(*) AS n FROM export_events GROUP BY event_name),
+x AS (SELECT exp.event_name, exp.param, obs.n FROM exp JOIN obs ON obs.event_name = exp.event_name),
+hits AS (SELECT x.event_name, x.param, COUNT(e.event_name) AS h FROM x LEFT JOIN export_events e
+           ON e.event_name = x.event_name AND {_HIT} GROUP BY ALL),
+cov AS (SELECT coalesce(hits.h, 0) / x.n AS c FROM x LEFT JOIN hits USING (event_name, param))
+SELECT COUNT(*) FILTER (WHERE c >= 0.95) AS passed, COUNT(*) AS expected,
+  100.0 * COUNT(*) FILTER (WHERE c >= 0.95) / NULLIF(COUNT(*), 0) AS health_pct FROM cov""",
+
+    "health_trend": f"""
+WITH {_WEEKLY_COVERAGE.strip()}
+SELECT * FROM health_weeks""",
+
+    "regression_flags": f"""
+WITH {_WEEKLY_COVERAGE.strip()},
+{_WEEKLY_QUALITY.strip()},
+m AS (SELECT q.bucket_start, h.health_pct, 100.0 * q.dups / q.events AS dup_rate,
+             100.0 * q.null_session / q.events AS null_session_rate, 100.0 * q.zero_param / q.events AS zero_param_rate
+      FROM quality q JOIN health_weeks h ON h.bucket_start = q.bucket_start),
+l AS (SELECT bucket_start, metric, current FROM m
+      UNPIVOT INCLUDE NULLS (current FOR metric IN (health_pct, dup_rate, null_session_rate, zero_param_rate))),
+p AS (SELECT *, lag(current) OVER (PARTITION BY metric ORDER BY bucket_start) AS previous,
+             row_number() OVER (PARTITION BY metric ORDER BY bucket_start) AS rn FROM l)
+SELECT bucket_start, metric, previous, current,
+  coalesce(CASE WHEN metric = 'health_pct' THEN current - previous <= -5 ELSE current - previous >= 1 END, FALSE) AS flagged
+FROM p WHERE rn > 1""",
+
+    "segment_matrix": f"""
+WITH {CANONICAL_EXPORT},
+{_EXPORT_SESSIONS_DIMS.strip()},
+l AS (SELECT 'device_category' AS dim, device_category AS segment, * EXCLUDE (device_category, traffic_source, country, platform) FROM s
+      UNION ALL SELECT 'traffic_source', traffic_source, * EXCLUDE (device_category, traffic_source, country, platform) FROM s
+      UNION ALL SELECT 'country', country, * EXCLUDE (device_category, traffic_source, country, platform) FROM s
+      UNION ALL SELECT 'platform', platform, * EXCLUDE (device_category, traffic_source, country, platform) FROM s),
+g AS (SELECT dim, segment, COUNT(*) AS sessions, {", ".join(f"SUM(f{i}) AS f{i}" for i in range(5))} FROM l GROUP BY dim, segment),
+r AS (SELECT *, row_number() OVER (PARTITION BY dim ORDER BY sessions DESC, segment ASC NULLS LAST) AS rk FROM g),
+k AS (SELECT * FROM r WHERE dim <> 'country' OR rk <= 12)
+""" + "\nUNION ALL\n".join(f"SELECT dim, segment, '{x}' AS step, sessions, 100.0 * f{i} / sessions AS reach_pct FROM k"
+                           for i, x in enumerate(EXPORT_STEPS)),
+
+    "new_vs_returning_lift": f"""
+WITH {CANONICAL_EXPORT},
+cls AS (SELECT session_id, CASE WHEN session_id IS NOT NULL AND bool_or(event_type = 'first_visit') THEN 'new'
+                              ELSE 'returning' END AS segment FROM ev GROUP BY session_id),
+u AS (SELECT cls.segment, ev.actor_id, MAX(CASE WHEN ev.event_type = 'purchase' THEN 1 ELSE 0 END) AS c
+      FROM ev JOIN cls ON cls.session_id IS NOT DISTINCT FROM ev.session_id
+      WHERE ev.actor_id IS NOT NULL GROUP BY cls.segment, ev.actor_id),
+g AS (SELECT segment, COUNT(*) AS users, SUM(c) AS converters, SUM(c) / COUNT(*) AS conv_rate FROM u GROUP BY segment),
+n AS (SELECT MAX(conv_rate) FILTER (WHERE segment = 'new') AS nc FROM g)
+SELECT segment, users, converters, conv_rate,
+  CASE WHEN segment = 'new' THEN CASE WHEN nc IS NOT NULL AND nc <> 0 THEN 1.0 END ELSE conv_rate / NULLIF(nc, 0) END AS lift
+FROM g, n""",
+
+    "attribution_artifacts": f"""
+WITH {CANONICAL_EXPORT},
+{_SOURCE_SEGMENTS.strip()}
+SELECT segment, sessions, reached / sessions AS conv_rate, artifact_kind FROM art""",
+
+    "segment_verdict": f"""
+WITH {CANONICAL_EXPORT},
+{_SOURCE_SEGMENTS.strip()},
+b AS (SELECT 100.0 * SUM(reached) / SUM(sessions) AS base FROM art),
+r AS (SELECT segment, 100.0 * reached / sessions AS reach FROM art WHERE artifact_kind = 'none' AND sessions >= 100),
+best AS (SELECT segment, reach FROM r ORDER BY reach DESC, segment LIMIT 1),
+worst AS (SELECT segment, reach FROM r ORDER BY reach ASC, segment LIMIT 1),
+dev AS (SELECT MAX(abs(r.reach - b.base)) AS d FROM r, b)
+SELECT (SELECT segment FROM best) AS best, (SELECT segment FROM worst) AS worst,
+  (SELECT reach FROM best) - (SELECT reach FROM worst) AS spread_pp, dev.d AS max_abs_dev_pp, dev.d <= 2 AS is_flat
+FROM dev""",
+
+    "biggest_leak": f"""
+WITH {CANONICAL_EXPORT},
+{_export_session_steps(("view_item", "add_to_cart", "begin_checkout", "purchase"))},
+t AS (SELECT SUM(f0) AS a, SUM(f1) AS b, SUM(f2) AS c, SUM(f3) AS d FROM units),
+p AS (SELECT 0 AS i, 'view_item' AS from_step, 'add_to_cart' AS to_step, a AS x, b AS y FROM t
+      UNION ALL SELECT 1, 'add_to_cart', 'begin_checkout', b, c FROM t
+      UNION ALL SELECT 2, 'begin_checkout', 'purchase', c, d FROM t)
+SELECT from_step, to_step, 100.0 * y / x AS conv_pct, CAST(x - y AS BIGINT) AS lost_sessions FROM p WHERE x > 0
+ORDER BY conv_pct, i LIMIT 1""",
+
+    "step_through_flags": f"""
+WITH {CANONICAL_EXPORT},
+{_export_session_steps(EXPORT_STEPS)},
+f AS ({_long_funnel(EXPORT_STEPS, 'sessions')})
+SELECT step, step_pct, coalesce(step_pct > 90, FALSE) AS suspect, coalesce(step_pct > 100, FALSE) AS exceeds_previous FROM f""",
+
+    "period_deltas": f"""
+WITH {CANONICAL_EXPORT},
+sc AS (SELECT * FROM ev WHERE event_day BETWEEN DATE '2025-11-17' AND DATE '2025-11-30'),
+l AS (SELECT *, CASE WHEN event_day >= DATE '2025-11-24' THEN 'c' ELSE 'p' END AS per FROM sc),
+agg AS (SELECT per, COUNT(*) AS events, COUNT(DISTINCT actor_id) AS users, COUNT(DISTINCT session_id) AS sessions,
+               100.0 * COUNT(DISTINCT CASE WHEN event_type = 'purchase' THEN session_id END)
+                 / NULLIF(COUNT(DISTINCT session_id), 0) AS conv FROM l GROUP BY per),
+c AS (SELECT * FROM agg WHERE per = 'c'), p AS (SELECT * FROM agg WHERE per = 'p'),
+one AS (SELECT 1 AS k),
+m AS (
+  SELECT 'events' AS metric, CAST(c.events AS DOUBLE) AS current, CAST(p.events AS DOUBLE) AS previous, 'pct' AS unit
+    FROM one LEFT JOIN c ON TRUE LEFT JOIN p ON TRUE
+  UNION ALL SELECT 'users', c.users, p.users, 'pct' FROM one LEFT JOIN c ON TRUE LEFT JOIN p ON TRUE
+  UNION ALL SELECT 'sessions', c.sessions, p.sessions, 'pct' FROM one LEFT JOIN c ON TRUE LEFT JOIN p ON TRUE
+  UNION ALL SELECT 'purchase_conv_rate', c.conv, p.conv, 'pp' FROM one LEFT JOIN c ON TRUE LEFT JOIN p ON TRUE)
+SELECT metric, current, previous,
+  CASE WHEN previous IS NULL OR previous = 0 THEN NULL WHEN unit = 'pct' THEN 100.0 * (current / previous - 1)
+       ELSE current - previous END AS delta, unit FROM m""",
+
+    "kpi_snapshot": f"""
+WITH {CANONICAL_EXPORT},
+sc AS (SELECT *, event_type IN (SELECT event_name FROM event_roles WHERE role = 'engagement') AS eng FROM ev
+       WHERE event_day BETWEEN DATE '2025-11-30' - 36 AND DATE '2025-11-30'),
+wk AS (SELECT 'c' AS per, DATE '2025-11-30' AS last UNION ALL SELECT 'p', DATE '2025-11-23'),
+v AS (SELECT wk.per,
+        (SELECT COUNT(DISTINCT actor_id) FROM sc WHERE event_day = wk.last) AS dau,
+        (SELECT COUNT(DISTINCT actor_id) FROM sc WHERE event_day BETWEEN wk.last - 6 AND wk.last) AS wau,
+        (SELECT COUNT(DISTINCT actor_id) FROM sc WHERE event_day BETWEEN wk.last - 29 AND wk.last) AS mau,
+        (SELECT COUNT(DISTINCT session_id) FROM sc WHERE event_day BETWEEN wk.last - 6 AND wk.last) AS sessions,
+        (SELECT COUNT(DISTINCT CASE WHEN eng THEN session_id END) FROM sc WHERE event_day BETWEEN wk.last - 6 AND wk.last)
+          AS engaged,
+        (SELECT COUNT(DISTINCT CASE WHEN event_type = 'purchase' THEN session_id END) FROM sc
+          WHERE event_day BETWEEN wk.last - 6 AND wk.last) AS buyers,
+        (SELECT COUNT(*) FILTER (WHERE event_type = 'first_visit') FROM sc WHERE event_day BETWEEN wk.last - 6 AND wk.last)
+          AS nv,
+        (SELECT COUNT(*) FILTER (WHERE event_type = 'session_start') FROM sc WHERE event_day BETWEEN wk.last - 6 AND wk.last)
+          AS st
+      FROM wk),
+r AS (SELECT per, CAST(dau AS DOUBLE) AS dau, CAST(wau AS DOUBLE) AS wau, CAST(mau AS DOUBLE) AS mau,
+        100.0 * dau / NULLIF(mau, 0) AS dau_mau_pct, 100.0 * wau / NULLIF(mau, 0) AS wau_mau_pct,
+        CAST(sessions AS DOUBLE) AS sessions, engaged / NULLIF(sessions, 0) AS engagement_rate,
+        100.0 * nv / NULLIF(st, 0) AS new_pct, buyers / NULLIF(sessions, 0) AS purchase_conv_rate FROM v),
+l AS (SELECT per, metric, val FROM r UNPIVOT INCLUDE NULLS (val FOR metric IN
+        (dau, wau, mau, dau_mau_pct, wau_mau_pct, sessions, engagement_rate, new_pct, purchase_conv_rate)))
+SELECT c.metric, c.val AS value,
+  CASE WHEN c.metric IN ('dau', 'wau', 'mau', 'sessions') THEN 100.0 * (c.val / NULLIF(p.val, 0) - 1)
+       ELSE c.val - p.val END AS delta
+FROM l c JOIN l p ON p.metric = c.metric AND p.per = 'p' WHERE c.per = 'c'""",
+
+    "daily_extremes": f"""
+WITH {CANONICAL_EXPORT},
+cal AS (SELECT CAST(unnest(generate_series(MIN(event_day), MAX(event_day), INTERVAL 1 DAY)) AS DATE) AS event_day FROM ev),
+d AS (SELECT event_day, COUNT(DISTINCT actor_id) AS dau, COUNT(DISTINCT session_id) AS sessions FROM ev GROUP BY event_day),
+k AS (SELECT cal.event_day, CAST(coalesce(d.dau, 0) AS DOUBLE) AS dau, CAST(coalesce(d.sessions, 0) AS DOUBLE) AS sessions
+      FROM cal LEFT JOIN d USING (event_day)),
+l AS (SELECT event_day, metric, v FROM k UNPIVOT (v FOR metric IN (dau, sessions)))
+SELECT metric, MIN(v) AS "min", arg_min(event_day, (v, event_day)) AS min_date, MAX(v) AS "max",
+  arg_min(event_day, (-v, event_day)) AS max_date,
+  AVG(v) FILTER (WHERE dayofweek(event_day) NOT IN (0, 6)) AS weekday_avg,
+  AVG(v) FILTER (WHERE dayofweek(event_day) IN (0, 6)) AS weekend_avg
+FROM l GROUP BY metric""",
+})
