@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from tracklens.session import checkpoint_root
-from tracklens.sources.export import CANONICAL_NAMES, flatten_export, scan_export_shards
+from tracklens.sources.export import CANONICAL_COLUMNS, CANONICAL_NAMES, flatten_export, scan_export_shards
 
 
 def _paths(target: str) -> tuple[str, str, str]:
@@ -111,5 +111,9 @@ def merged_events(spark: SparkSession, target: str) -> DataFrame:
 
 
 def quarantined_events(spark: SparkSession, target: str) -> DataFrame:
-    """Rows without an event id, with the shard they came from."""
-    return spark.read.parquet(_paths(target)[1])
+    """Rows without an event id, with the shard they came from (empty if none were quarantined)."""
+    path = _paths(target)[1]
+    if _exists(spark, path):
+        return spark.read.parquet(path)
+    schema = ", ".join(f"{n} {t}" for n, t in CANONICAL_COLUMNS) + ", _shard string"
+    return spark.createDataFrame([], schema)
