@@ -25,7 +25,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
-from tracklens.session import checkpoint_root
 from tracklens.sources.export import CANONICAL_COLUMNS, CANONICAL_NAMES, flatten_export, scan_export_shards
 
 
@@ -57,34 +56,35 @@ def source_shards(spark: SparkSession, source: str) -> list[str]:
 
 
 def merge_shard(spark: SparkSession, source: str, target: str, shard: str) -> None:
-    """Upsert one shard into the target table; rerunning the same shard changes nothing."""
+    """Upsert one shard into the target table; rerunning the same shard changes nothing.
+
+    Only the target days the shard touches are read (a broadcast semi-join on
+    the partition column, whose size is bounded by the days in one shard,
+    lets Spark prune the other partitions) and only those days are rewritten.
+    Dynamic partition overwrite stages the new files and swaps partitions at
+    commit, so reading and replacing the same days in one job is safe, and a
+    failed job leaves the old partitions in place.
+    """
     events_path, quarantine_path, ledger_path = _paths(target)
     day = dt.datetime.strptime(shard, "%Y%m%d").date()
     raw = scan_export_shards(spark, source, None, None).where(F.col("event_date").cast("string") == F.lit(shard))
     rows = flatten_export(raw).withColumn("_shard", F.lit(shard))
+    payload = [F.col(c) for c in CANONICAL_NAMES if c != "event_id"] + [F.col("_shard")]
 
-    (rows.where(F.col("event_id").isNull())
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("_shard").parquet(quarantine_path))
-
-    incoming = (rows.where(F.col("event_id").isNotNull()).groupBy("event_id")
-                .agg(F.min_by(F.struct(*[F.col(c) for c in CANONICAL_NAMES if c != "event_id"], "_shard"),
-                              F.col("ts")).alias("_r"))
-                .select("event_id", "_r.*"))
-    days = [r["event_day"] for r in incoming.select("event_day").distinct().collect()]
+    incoming = rows.where(F.col("event_id").isNotNull()).select("event_id", F.struct(*payload).alias("_r"))
     combined = incoming
-    if days and _exists(spark, events_path):
-        existing = spark.read.parquet(events_path).where(F.col("event_day").isin(days)).select(*CANONICAL_NAMES, "_shard")
+    if _exists(spark, events_path):
+        days = F.broadcast(rows.select("event_day").distinct())
+        existing = (spark.read.parquet(events_path).join(days, "event_day", "left_semi")
+                    .select("event_id", F.struct(*payload).alias("_r")))
         combined = existing.unionByName(incoming)
-    latest = (combined.groupBy("event_id")
-              .agg(F.max_by(F.struct(*[F.col(c) for c in CANONICAL_NAMES if c != "event_id"], "_shard"),
-                            F.col("_shard")).alias("_r"))
+    latest = (combined.groupBy("event_id").agg(F.max_by(F.col("_r"), F.col("_r._shard")).alias("_r"))
               .select("event_id", "_r.*"))
-    checkpoint_root(spark)
-    materialized = latest.checkpoint(eager=True)
-    if days:
-        (materialized.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                     .partitionBy("event_day").parquet(events_path))
+    (latest.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+           .partitionBy("event_day").parquet(events_path))
+    (rows.where(F.col("event_id").isNull())
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("_shard").parquet(quarantine_path))
     spark.createDataFrame([(shard, day, dt.datetime.now())], "shard string, shard_day date, merged_at timestamp_ntz") \
         .write.mode("append").parquet(ledger_path)
 
