@@ -25,11 +25,11 @@ NEAR_DEAD_SHARE = 0.001
 def event_inventory(ev: DataFrame, type_col: str = "event_type") -> DataFrame:
     """``event_type, n, pct``: count and share (one decimal) per exact event name.
 
-    The total comes from a window over the grouped result, which has one row
-    per distinct name, not per event.
+    The total is a scalar subquery over the grouped counts, so no task has to
+    gather the per-name rows.
     """
     counts = ev.groupBy(F.col(type_col).alias("event_type")).agg(F.count(F.lit(1)).alias("n"))
-    total = F.sum("n").over(Window.partitionBy())
+    total = counts.agg(F.sum("n")).scalar()
     return (counts.select("event_type", "n", round_half_away(pct(F.col("n"), total), 1).alias("pct"))
             .orderBy(F.col("n").desc(), F.col("event_type").asc_nulls_last()))
 
@@ -67,10 +67,16 @@ def event_profile(ev: DataFrame, approximate: bool = False, rsd: float = 0.01) -
 
 
 def event_page_map(ev: DataFrame) -> DataFrame:
-    """``event_type, page, n, share_rate``: where each event fires; shares of an event sum to 1."""
+    """``event_type, page, n, share_rate``: where each event fires; shares of an event sum to 1.
+
+    Per-event totals are a second aggregation of the (event, page) counts
+    joined back, rather than a window per event: one event can fire on
+    millions of distinct URLs, and a window would put them all in one task.
+    """
     counts = ev.groupBy("event_type", "page").agg(F.count(F.lit(1)).alias("n"))
-    per_event = F.sum("n").over(Window.partitionBy("event_type"))
-    return counts.select("event_type", "page", "n", ratio(F.col("n"), per_event).alias("share_rate"))
+    totals = counts.groupBy(F.col("event_type").alias("_et")).agg(F.sum("n").alias("_total"))
+    joined = counts.join(totals, counts["event_type"].eqNullSafe(totals["_et"]), "inner")
+    return joined.select("event_type", "page", "n", ratio(F.col("n"), F.col("_total")).alias("share_rate"))
 
 
 def param_map(raw: DataFrame, type_col: str = "event_name") -> DataFrame:
@@ -143,7 +149,7 @@ def classify_events(ev: DataFrame, roles: DataFrame, near_dead_share: float = NE
     """``event_type, n, class, near_dead``: indicative, noise or unknown, and rare events."""
     vocab = small_lookup(roles.select(F.col("event_name").alias("event_type"), F.col("class").alias("_class")))
     counts = observed_names(ev, type_col).join(vocab, "event_type", "left")
-    total = F.sum("n").over(Window.partitionBy())
+    total = observed_names(ev, type_col).agg(F.sum("n")).scalar()
     return counts.select(
         "event_type", "n", F.coalesce("_class", F.lit("unknown")).alias("class"),
         (F.col("n") < F.lit(near_dead_share) * total).alias("near_dead"))

@@ -92,9 +92,8 @@ def segment_vs_baseline(ev: DataFrame, dim: str = "device_category", from_step:
     """
     sf = session_frame(ev, (from_step, to_step), (dim,), order=order)
     seg = reach_totals(sf.withColumnRenamed(dim, "segment"), 2, by=("segment",))
-    everything = Window.partitionBy()
-    total, total_from, total_to = (F.sum("sessions").over(everything), F.sum(flag_name(0)).over(everything),
-                                   F.sum(flag_name(1)).over(everything))
+    totals = seg.agg(F.sum("sessions"), F.sum(flag_name(0)), F.sum(flag_name(1)))
+    total, total_from, total_to = (totals.select(F.col(c)).scalar() for c in totals.columns)
     reach, conv = pct(F.col(flag_name(1)), F.col("sessions")), pct(F.col(flag_name(1)), F.col(flag_name(0)))
     return seg.select(
         "segment", "sessions", reach.alias("reach_pct"), (reach - pct(total_to, total)).alias("reach_vs_baseline_pp"),
@@ -157,11 +156,14 @@ def new_vs_returning_lift(ev: DataFrame, final_step: str = "purchase", marker: s
     A user counts in every class they have a session in; ``lift`` is relative
     to new visitors.
     """
-    per_pair = (ev.groupBy("session_id", identity)
-                .agg(F.max(F.when(F.col("event_type") == F.lit(marker), 1).otherwise(0)).alias("_m"),
-                     F.max(F.when(F.col("event_type") == F.lit(final_step), 1).otherwise(0)).alias("_c")))
-    is_new = F.col("session_id").isNotNull() & (F.max("_m").over(Window.partitionBy("session_id")) == 1)
-    labelled = per_pair.withColumn("segment", F.when(is_new, F.lit("new")).otherwise(F.lit("returning")))
+    per_pair = (ev.where(F.col(identity).isNotNull()).groupBy("session_id", identity)
+                .agg(F.max(F.when(F.col("event_type") == F.lit(final_step), 1).otherwise(0)).alias("_c")))
+    new_sessions = (ev.where(F.col("session_id").isNotNull()).groupBy("session_id")
+                    .agg(F.max(F.when(F.col("event_type") == F.lit(marker), 1).otherwise(0)).alias("_m"))
+                    .where(F.col("_m") == 1).select("session_id", F.lit("new").alias("_class")))
+    # The NULL session never joins, so it is returning; no task ever holds it whole.
+    labelled = (per_pair.join(new_sessions, "session_id", "left")
+                .withColumn("segment", F.coalesce(F.col("_class"), F.lit("returning"))))
     users = (labelled.where(F.col(identity).isNotNull()).groupBy("segment", identity).agg(F.max("_c").alias("_c"))
              .groupBy("segment").agg(F.count(F.lit(1)).alias("users"), F.sum("_c").cast("long").alias("converters")))
     conv = ratio(F.col("converters"), F.col("users"))
@@ -227,8 +229,7 @@ def segment_verdict(segments: DataFrame, min_sessions: int = 100, flat_pp: float
     over all its sessions, artifacts included. Flat means every kept segment
     is within ``flat_pp`` points of the baseline.
     """
-    everything = Window.partitionBy()
-    base = pct(F.sum("reached").over(everything), F.sum("sessions").over(everything))
+    base = segments.agg(pct(F.sum("reached"), F.sum("sessions"))).scalar()
     scored = segments.select("segment", "sessions", "artifact_kind",
                              pct(F.col("reached"), F.col("sessions")).alias("reach_pct"), base.alias("_base"))
     real = scored.where((F.col("artifact_kind") == "none") & (F.col("sessions") >= F.lit(min_sessions)))
