@@ -47,15 +47,17 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     checkpoint_root(spark)
     labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint(eager=True)
     for _ in range(max_rounds):
-        offers = edges.join(labels.withColumnRenamed("node", "dst"), "dst").select(F.col("src").alias("node"), "label")
-        best = offers.unionByName(labels).groupBy("node").agg(F.min("label").alias("label"))
+        offers = (edges.join(labels.withColumnRenamed("node", "dst"), "dst")
+                  .select(F.col("src").alias("node"), "label", F.lit(None).cast("string").alias("old")))
+        own = labels.select("node", "label", F.col("label").alias("old"))
+        best = offers.unionByName(own).groupBy("node").agg(F.min("label").alias("label"), F.max("old").alias("old"))
         parent = best.select(F.col("node").alias("label"), F.col("label").alias("grand"))
         jumped = (best.join(parent, "label", "left")
-                  .select("node", F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label"))
+                  .select("node", F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label"),
+                          "old")
                   .checkpoint(eager=True))
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "node")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
+        changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
+        labels = jumped.select("node", "label")
         if changed == 0:
             return labels
     raise RuntimeError(f"connected components did not converge within {max_rounds} rounds")

@@ -184,17 +184,17 @@ def period_deltas(ev: DataFrame, as_of: dt.date = DEFAULT_END, days: int = 7,
                 .agg(*_flags({"c": in_cur, "p": in_prev, "bc": in_cur & buy, "bp": in_prev & buy}))
                 .agg(F.sum("c").alias("c"), F.sum("p").alias("p"), F.sum("bc").alias("bc"), F.sum("bp").alias("bp")))
 
-    def row(frame: DataFrame, metric: str, cur: Column, prev: Column, unit: str) -> DataFrame:
-        return frame.select(F.lit(metric).alias("metric"), cur.cast("double").alias("current"),
+    def rows(frame: DataFrame, metrics: list[tuple[str, Column, Column, str]]) -> DataFrame:
+        structs = [F.struct(F.lit(m).alias("metric"), cur.cast("double").alias("current"),
                             prev.cast("double").alias("previous"), F.lit(unit).alias("unit"))
+                   for m, cur, prev, unit in metrics]
+        return frame.select(F.explode(F.array(*structs)).alias("r")).select("r.*")
 
-    parts = [row(events, "events", F.col("c"), F.col("p"), "pct"),
-             row(users, "users", F.col("c"), F.col("p"), "pct"),
-             row(sessions, "sessions", F.col("c"), F.col("p"), "pct"),
-             row(sessions, "purchase_conv_rate", pct(F.col("bc"), F.col("c")), pct(F.col("bp"), F.col("p")), "pp")]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    c = F.col
+    out = (rows(events, [("events", c("c"), c("p"), "pct")])
+           .unionByName(rows(users, [("users", c("c"), c("p"), "pct")]))
+           .unionByName(rows(sessions, [("sessions", c("c"), c("p"), "pct"),
+                                        ("purchase_conv_rate", pct(c("bc"), c("c")), pct(c("bp"), c("p")), "pp")])))
     kind = F.when(F.col("unit") == "pct", F.lit("count")).otherwise(F.lit("rate"))
     delta = F.when(F.col("previous").isNotNull() & (F.col("previous") != 0),
                    _delta(F.col("current"), F.col("previous"), kind))
@@ -232,23 +232,24 @@ def kpi_snapshot(ev: DataFrame, roles: DataFrame, as_of: dt.date = DEFAULT_END,
                          F.count_if(cur_week & (t == F.lit(start_marker))).alias("st_c"),
                          F.count_if(prev_week & (t == F.lit(start_marker))).alias("st_p"))
 
-    def row(frame: DataFrame, metric: str, cur: Column, prev: Column, kind: str) -> DataFrame:
-        return frame.select(F.lit(metric).alias("metric"), cur.cast("double").alias("value"),
+    def rows(frame: DataFrame, metrics: list[tuple[str, Column, Column, str]]) -> DataFrame:
+        structs = [F.struct(F.lit(m).alias("metric"), cur.cast("double").alias("value"),
                             prev.cast("double").alias("_prev"), F.lit(kind).alias("_kind"))
+                   for m, cur, prev, kind in metrics]
+        return frame.select(F.explode(F.array(*structs)).alias("r")).select("r.*")
 
     c = F.col
-    parts = [
-        row(users, "dau", c("dau_c"), c("dau_p"), "count"),
-        row(users, "wau", c("wau_c"), c("wau_p"), "count"),
-        row(users, "mau", c("mau_c"), c("mau_p"), "count"),
-        row(users, "dau_mau_pct", pct(c("dau_c"), c("mau_c")), pct(c("dau_p"), c("mau_p")), "rate"),
-        row(users, "wau_mau_pct", pct(c("wau_c"), c("mau_c")), pct(c("wau_p"), c("mau_p")), "rate"),
-        row(sessions, "sessions", c("s_c"), c("s_p"), "count"),
-        row(sessions, "engagement_rate", ratio(c("e_c"), c("s_c")), ratio(c("e_p"), c("s_p")), "rate"),
-        row(markers, "new_pct", pct(c("n_c"), c("st_c")), pct(c("n_p"), c("st_p")), "rate"),
-        row(sessions, "purchase_conv_rate", ratio(c("b_c"), c("s_c")), ratio(c("b_p"), c("s_p")), "rate"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    out = rows(users, [
+        ("dau", c("dau_c"), c("dau_p"), "count"),
+        ("wau", c("wau_c"), c("wau_p"), "count"),
+        ("mau", c("mau_c"), c("mau_p"), "count"),
+        ("dau_mau_pct", pct(c("dau_c"), c("mau_c")), pct(c("dau_p"), c("mau_p")), "rate"),
+        ("wau_mau_pct", pct(c("wau_c"), c("mau_c")), pct(c("wau_p"), c("mau_p")), "rate"),
+    ]).unionByName(rows(sessions, [
+        ("sessions", c("s_c"), c("s_p"), "count"),
+        ("engagement_rate", ratio(c("e_c"), c("s_c")), ratio(c("e_p"), c("s_p")), "rate"),
+        ("purchase_conv_rate", ratio(c("b_c"), c("s_c")), ratio(c("b_p"), c("s_p")), "rate"),
+    ])).unionByName(rows(markers, [
+        ("new_pct", pct(c("n_c"), c("st_c")), pct(c("n_p"), c("st_p")), "rate"),
+    ]))
     return out.select("metric", "value", _delta(F.col("value"), F.col("_prev"), F.col("_kind")).alias("delta"))

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklens.functions.dates import MICROS_PER_DAY, micros_to_ts
-from tracklens.functions.params import numeric_param, param_value
+from tracklens.functions.params import NUMERIC_SLOTS, param_entry, param_value
 from tracklens.sources.tables import has_field, require_columns
 
 REQUIRED_EXPORT_COLUMNS = ("event_date", "event_timestamp", "event_name", "event_params", "user_pseudo_id")
@@ -134,12 +134,23 @@ def flatten_export(
     """
     require_columns(raw, REQUIRED_EXPORT_COLUMNS, "export")
     p = {**DEFAULT_PATHS, **(paths or {})}
+    # Each parameter entry is looked up once per row; the outer projection reads its slots.
+    entries = raw.select("*", param_entry("value").alias("_pv"), param_entry("ga_session_id").alias("_pg"),
+                         param_entry("page_location").alias("_pp"))
     usd = _optional(raw, "event_value_in_usd", "double")
     user_id = _optional(raw, "user_id", "string")
     pseudo = F.col("user_pseudo_id").cast("string")
     items = (F.when(F.col("items").isNotNull(), F.size("items")).cast("int")
              if has_field(raw.schema, "items") else F.lit(None).cast("int"))
     ts = micros_to_ts("event_timestamp")
+    ga = F.col("_pg.value.int_value")
+    if session_key == "cookie":
+        session = F.concat(pseudo, F.lit(":"), ga.cast("string"))
+    elif session_key == "param_only":
+        session = ga.cast("string")
+    else:
+        raise ValueError("session_key must be 'cookie' or 'param_only'")
+    value = F.coalesce(*[F.col(f"_pv.value.{slot}").cast("double") for slot in NUMERIC_SLOTS], usd)
     cols = [
         F.concat(pseudo, F.lit("|"), F.col("event_timestamp").cast("string"), F.lit("|"), F.col("event_name")).alias("event_id"),
         ts.alias("ts"),
@@ -148,8 +159,8 @@ def flatten_export(
         user_id.alias("user_id"),
         pseudo.alias("pseudo_id"),
         F.coalesce(user_id, pseudo).alias("actor_id"),
-        session_id_column(session_key).alias("session_id"),
-        param_value("page_location", "string_value").alias("page"),
+        session.alias("session_id"),
+        F.col("_pp.value.string_value").alias("page"),
         _optional(raw, p["browser"], "string").alias("browser"),
         _optional(raw, p["traffic_source"], "string").alias("traffic_source"),
         _optional(raw, p["state"], "string").alias("state"),
@@ -158,9 +169,9 @@ def flatten_export(
         _optional(raw, p["platform"], "string").alias("platform"),
         items.alias("n_items"),
         _optional(raw, p["transaction_id"], "string").alias("transaction_id"),
-        numeric_param("value", fallback=usd).alias("value"),
+        value.alias("value"),
     ]
-    return raw.select(*cols, *[F.col(k) for k in keep])
+    return entries.select(*cols, *[F.col(k) for k in keep])
 
 
 def canonical_export(spark: SparkSession, path: str, start=None, end=None, keep: tuple[str, ...] = ()) -> DataFrame:
