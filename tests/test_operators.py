@@ -161,3 +161,19 @@ def test_funnel_steps_on_empty_input_reports_zero(spark):
     rows = funnel.funnel_steps(ev).collect()
     assert [r["sessions"] for r in rows] == [0, 0, 0, 0, 0]
     assert all(r["sessions_pct"] is None and r["step_pct"] is None for r in rows)
+
+
+@pytest.mark.parametrize("values", [[], [3.0], [5.0, 1.0], [1.0, 2.0, 2.0, 2.0, 9.0, None],
+                                    [float(i % 17) for i in range(1001)], [0.5 * i for i in range(2000)]])
+def test_exact_median_matches_sorting(spark, values):
+    from tracklens.functions.stats import exact_median
+
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    got = df.limit(1).select(exact_median(df, "x", accuracy=100)).collect()
+    vals = sorted(v for v in values if v is not None)
+    if not vals:
+        assert got == [] or got[0][0] is None
+        return
+    n = len(vals)
+    expected = (vals[(n - 1) // 2] + vals[n // 2]) / 2
+    assert got[0][0] == pytest.approx(expected)
