@@ -37,12 +37,15 @@ def round_half_away(c: Column | str, digits: int) -> Column:
 def first_non_null(value: Column | str, order: Sequence[Column | str]) -> Column:
     """Aggregate: the value of the earliest row whose value is not NULL.
 
-    Rows are ordered by ``order`` with NULLs last in every key; when no row
-    has a value the result is NULL. Deterministic, unlike ``any_value``.
+    Rows are ordered by ``order`` with NULLs last in every key; rows still
+    tied (the same event logged twice with different attributes) fall back to
+    the smallest value. When no row has a value the result is NULL.
+    Deterministic, unlike ``any_value``.
     """
     v = _col(value)
     key_parts: list[Column] = [v.isNull()]
     for o in order:
         oc = _col(o)
         key_parts.extend([oc.isNull(), oc])
+    key_parts.append(v)
     return F.min_by(v, F.struct(*key_parts))

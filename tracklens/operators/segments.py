@@ -276,3 +276,27 @@ def dropoff_long(ev: DataFrame, steps: Sequence[str], dim: str, order: Sequence[
                           F.lit(None).cast("double").alias("drop_pct")).where(F.lit(False))
     return seg.select("segment", "sessions", F.explode(F.array(*structs)).alias("r")).select(
         "segment", "sessions", "r.from_step", "r.to_step", "r.conv_pct", "r.drop_pct")
+
+
+# Path of a URL without scheme, host, query or fragment.
+URL_PATH_PATTERN = r"^(?:[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*)?([^?#]*)"
+
+
+def landing_page_funnel(ev: DataFrame, steps: Sequence[str], top: int = 20,
+                        order: Sequence[str] = DEFAULT_ORDER) -> DataFrame:
+    """``landing_page, sessions, step_no, step, reach_rate`` for the ``top`` landing pages.
+
+    A session's landing page is the path of its earliest page, query string
+    and fragment removed; sessions without a page form the NULL landing page.
+    Only the ranking of the per-page aggregate is limited; every session is
+    counted.
+    """
+    path = F.regexp_extract(F.col("page"), URL_PATH_PATTERN, 1)
+    with_path = ev.withColumn("_landing", F.when(F.col("page").isNotNull(), F.when(path == "", F.lit("/")).otherwise(path)))
+    sf = session_frame(with_path, steps, ("_landing",), order=order)
+    seg = reach_totals(sf.withColumnRenamed("_landing", "landing_page"), len(steps), by=("landing_page",))
+    kept = seg.orderBy(F.col("sessions").desc(), F.col("landing_page").asc_nulls_last()).limit(top)
+    structs = [F.struct(F.lit(i + 1).cast("int").alias("step_no"), F.lit(s).alias("step"),
+                        ratio(F.col(flag_name(i)), F.col("sessions")).alias("reach_rate")) for i, s in enumerate(steps)]
+    return (kept.select("landing_page", "sessions", F.explode(F.array(*structs)).alias("r"))
+            .select("landing_page", "sessions", "r.step_no", "r.step", "r.reach_rate"))

@@ -227,6 +227,17 @@ def dedupe_events(spark: SparkSession, root: str) -> DataFrame:
     return quality.dedupe_events(ev)
 
 
+def dedupe_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Rows before and after event deduplication of the export, and how many were dropped."""
+    ev = export_source.flatten_export(export_raw(spark, root), keep=("event_date",))
+    return quality.dedupe_summary(ev, quality.dedupe_events(ev))
+
+
+def landing_page_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Funnel reach of the export by the landing page of each session, for the 20 busiest landing pages."""
+    return segments.landing_page_funnel(export_events(spark, root), funnel.ECOMMERCE_STEPS)
+
+
 def identity_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Whether login ids are missing everywhere or present only in buying sessions."""
     ptype = discovery.infer_property_type(export_raw(spark, root), roles(spark, root), type_col="event_name")

@@ -824,4 +824,25 @@ SELECT metric, MIN(v) AS "min", arg_min(event_day, (v, event_day)) AS min_date,
   AVG(v) FILTER (WHERE dayofweek(event_day) NOT IN (0, 6)) AS weekday_avg,
   AVG(v) FILTER (WHERE dayofweek(event_day) IN (0, 6)) AS weekend_avg
 FROM l GROUP BY metric""",
+
+    "dedupe_summary": f"""
+WITH {CANONICAL_EXPORT.replace("FROM export_events", "FROM export_events")},
+k AS (SELECT COUNT(DISTINCT event_id) AS ids, COUNT(*) FILTER (WHERE event_id IS NULL) AS nulls, COUNT(*) AS n FROM ev)
+SELECT n AS rows_in, ids + nulls AS rows_out, n - ids - nulls AS dropped FROM k""",
+
+    "landing_page_funnel": f"""
+WITH {CANONICAL_EXPORT},
+l AS (SELECT *, CASE WHEN page IS NULL THEN NULL
+                     WHEN regexp_extract(page, '^([A-Za-z][A-Za-z0-9+.-]*://[^/?#]*)?([^?#]*)', 2) = '' THEN '/'
+                     ELSE regexp_extract(page, '^([A-Za-z][A-Za-z0-9+.-]*://[^/?#]*)?([^?#]*)', 2) END AS landing FROM ev),
+s AS (SELECT session_id,
+        arg_min(landing, (CASE WHEN landing IS NULL THEN 1 ELSE 0 END, ts, CASE WHEN event_id IS NULL THEN 1 ELSE 0 END,
+                event_id, landing)) AS landing_page,
+        {", ".join(f"MAX(CASE WHEN event_type = '{x}' THEN 1 ELSE 0 END) AS f{i}" for i, x in enumerate(EXPORT_STEPS))}
+      FROM l GROUP BY session_id),
+g AS (SELECT landing_page, COUNT(*) AS sessions, {", ".join(f"SUM(f{i}) AS f{i}" for i in range(5))} FROM s
+      GROUP BY landing_page ORDER BY sessions DESC, landing_page ASC NULLS LAST LIMIT 20)
+""" + "\nUNION ALL\n".join(
+        f"SELECT landing_page, sessions, {i + 1} AS step_no, '{x}' AS step, f{i} / sessions AS reach_rate FROM g"
+        for i, x in enumerate(EXPORT_STEPS)),
 })
