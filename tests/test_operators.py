@@ -177,3 +177,48 @@ def test_exact_median_matches_sorting(spark, values):
     n = len(vals)
     expected = (vals[(n - 1) // 2] + vals[n // 2]) / 2
     assert got[0][0] == pytest.approx(expected)
+
+
+def test_monthly_buckets_and_daily_cohorts(spark, tiny):
+    from tracklens.operators import retention, trend
+    from tracklens.plans.inputs import export_raw
+
+    raw = export_raw(spark, tiny)
+    months = trend.volume_growth(raw, bucket="month").collect()
+    assert [r["bucket_start"] for r in months] == [dt.date(2025, 9, 1), dt.date(2025, 10, 1), dt.date(2025, 11, 1)]
+    assert months[0]["vs_first_pct"] == 0.0 and months[0]["vs_previous_pct"] is None
+    q = {r["bucket_start"]: r for r in trend.quality_trend(raw, bucket="month").collect()}
+    assert sum(r["events"] for r in q.values()) == raw.where(
+        (F.col("event_timestamp") >= 1756684800000000) & (F.col("event_timestamp") < 1764547200000000)).count()
+    assert not any(r["partial"] for r in q.values())
+    daily = retention.cohort_retention(raw, periods=3, grain="day").collect()
+    assert all(r["period"] in (0, 1, 2, 3) for r in daily)
+    assert all(r["retention_pct"] == 100.0 for r in daily if r["period"] == 0 and r["size"] and r["active"] == r["size"])
+
+
+def test_first_session_fallback_without_marker(spark):
+    rows = [("u1", "s1", _t(0), "page_view"), ("u1", "s2", _t(60), "purchase"), ("u2", "s3", _t(5), "view_item"),
+            (None, None, _t(9), "page_view")]
+    ev = spark.createDataFrame(rows, "actor_id string, session_id string, ts timestamp_ntz, event_type string")
+    got = {r["segment"]: r for r in segments.new_vs_returning_funnel(ev).collect()}
+    assert got["new"]["sessions"] == 2 and got["returning"]["sessions"] == 2
+    assert got["returning"]["purchase_rate"] == 0.5
+
+
+def test_pair_conversion_by_segment(spark, web):
+    rows = funnel.pair_conversion(web, funnel.FLAT_STEPS, [("product", "purchase")], dim="traffic_source",
+                                  order=("created_at", "id")).collect()
+    got = {r["segment"]: r["conv_rate"] for r in rows}
+    assert got["Email"] == 1.0 and got[None] == 0.0
+
+
+def test_scan_daily_shards_reads_only_the_window(spark, workdir):
+    import os
+
+    schema = f"event_timestamp long, event_name string, event_params {PARAMS}, user_pseudo_id string"
+    for day in ("20250901", "20250902", "20250903"):
+        spark.createDataFrame([(1, "page_view", [], "c1")], schema).write.parquet(os.path.join(workdir, f"events_{day}"))
+    from tracklens.sources.export import scan_daily_shards
+
+    got = scan_daily_shards(spark, workdir, "2025-09-02", "2025-09-05").select("event_date").collect()
+    assert [r[0] for r in got] == ["20250902", "20250903"]

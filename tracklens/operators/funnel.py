@@ -78,18 +78,26 @@ def user_funnel(ev: DataFrame, steps: Sequence[str] = ECOMMERCE_STEPS, identity:
 
 
 def pair_conversion(ev: DataFrame, steps: Sequence[str], pairs: Sequence[tuple[str, str]],
-                    session_col: str = "session_id", type_col: str = "event_type") -> DataFrame:
+                    session_col: str = "session_id", type_col: str = "event_type", dim: str | None = None,
+                    order: Sequence[str] = ("ts", "event_id")) -> DataFrame:
     """``from_step, to_step, conv_rate``: sessions with ``to`` over sessions with ``from``.
 
-    Steps may be non-adjacent; each total is counted independently.
+    Steps may be non-adjacent; each total is counted independently. With
+    ``dim`` the ratio is computed per session segment and a leading
+    ``segment`` column is added.
     """
     needed = list(dict.fromkeys([s for p in pairs for s in p]))
-    sessions = session_frame(ev, needed, session_col=session_col, type_col=type_col, order=())
-    totals = reach_totals(sessions, len(needed))
+    dims = (dim,) if dim else ()
+    sessions = session_frame(ev, needed, dims, session_col=session_col, type_col=type_col, order=order if dim else ())
+    if dim:
+        sessions = sessions.withColumnRenamed(dim, "segment")
+    totals = reach_totals(sessions, len(needed), by=("segment",) if dim else ())
     pos = {s: i for i, s in enumerate(needed)}
     structs = [F.struct(F.lit(a).alias("from_step"), F.lit(b).alias("to_step"),
                         ratio(F.col(flag_name(pos[b])), F.col(flag_name(pos[a]))).alias("conv_rate"))
                for a, b in pairs]
+    if dim:
+        return totals.select("segment", F.explode(F.array(*structs)).alias("r")).select("segment", "r.*")
     return _explode_structs(totals, structs)
 
 

@@ -144,6 +144,12 @@ def top_values(df: DataFrame, col: str, k: int = 10, out_name: str | None = None
             .orderBy(F.col("n").desc(), F.col(name).asc()).limit(k))
 
 
+def top_pages(ev: DataFrame, k: int = 10, event: str | None = None) -> DataFrame:
+    """``page, n``: the ``k`` most frequent pages, over all events or one event name."""
+    src = ev if event is None else ev.where(F.col("event_type") == F.lit(event))
+    return top_values(src, "page", k)
+
+
 def daily_extremes(daily: DataFrame, metrics: Sequence[str] = ("dau", "sessions")) -> DataFrame:
     """``metric, min, min_date, max, max_date, weekday_avg, weekend_avg`` over a daily series."""
     long = daily.select("event_day", F.explode(F.array(*[

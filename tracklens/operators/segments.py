@@ -128,21 +128,41 @@ def segment_matrix(ev: DataFrame, dims: Sequence[str] = ("device_category", "tra
             .select("dim", "segment", "r.step", "sessions", "r.reach_pct"))
 
 
-def _visitor_sessions(ev: DataFrame, marker: str = "first_visit", extra_steps: Sequence[str] = ()) -> DataFrame:
+def _visitor_sessions(ev: DataFrame, marker: str = "first_visit", extra_steps: Sequence[str] = (),
+                      identity: str = "actor_id", fallback: bool = True) -> DataFrame:
     steps = (marker, *extra_steps)
     sf = session_frame(ev, steps, order=())
     label = F.when(F.col("session_id").isNotNull() & (F.col(flag_name(0)) == 1), F.lit("new")).otherwise(F.lit("returning"))
-    return sf.withColumn("segment", label)
+    # One cheap probe (it stops at the first marker row) decides whether the fallback join is needed.
+    if not fallback or ev.where(F.col("event_type") == F.lit(marker)).limit(1).count() > 0:
+        return sf.withColumn("segment", label)
+    firsts = first_sessions(ev, identity).select("session_id", F.lit(True).alias("_first"))
+    return (sf.join(firsts, "session_id", "left")
+            .withColumn("segment", F.when(F.col("_first"), F.lit("new")).otherwise(F.lit("returning")))
+            .drop("_first"))
+
+
+def first_sessions(ev: DataFrame, identity: str = "actor_id") -> DataFrame:
+    """``session_id``: each user's earliest session (by first row time, then id).
+
+    One aggregation per user with ``min_by``; no window holds a user's
+    sessions, however many a crawler has.
+    """
+    per_session = (ev.where(F.col("session_id").isNotNull() & F.col(identity).isNotNull())
+                   .groupBy(identity, "session_id").agg(F.min("ts").alias("_t")))
+    return (per_session.groupBy(identity).agg(F.min_by("session_id", F.struct("_t", "session_id")).alias("session_id"))
+            .select("session_id").distinct())
 
 
 def new_vs_returning_funnel(ev: DataFrame, steps: Sequence[str] = ("view_item", "add_to_cart", "purchase"),
-                            marker: str = "first_visit") -> DataFrame:
+                            marker: str = "first_visit", fallback: bool = True) -> DataFrame:
     """``segment, sessions, <step>_rate…`` for new and returning sessions.
 
     A session is new if it holds the first-visit marker event; the NULL
-    session is returning.
+    session is returning. Data without any marker event falls back to the
+    user's first session being new (``fallback``).
     """
-    sf = _visitor_sessions(ev, marker, steps)
+    sf = _visitor_sessions(ev, marker, steps, fallback=fallback)
     seg = sf.groupBy("segment").agg(F.count(F.lit(1)).alias("sessions"),
                                     *[F.sum(flag_name(i + 1)).alias(flag_name(i + 1)) for i in range(len(steps))])
     return seg.select("segment", "sessions",

@@ -201,7 +201,7 @@ def top_events(spark: SparkSession, root: str) -> DataFrame:
 
 def top_pages(spark: SparkSession, root: str) -> DataFrame:
     """The ten most frequent pages."""
-    return kpi.top_values(export_events(spark, root), "page", 10)
+    return kpi.top_pages(export_events(spark, root), 10)
 
 
 def identity_stitching(spark: SparkSession, root: str) -> DataFrame:

@@ -111,6 +111,41 @@ def scan_export_shards(
     return raw
 
 
+def scan_window(df: DataFrame, start: dt.date | str, end: dt.date | str, ts_col: str = "created_at") -> DataFrame:
+    """Rows whose calendar day of ``ts_col`` lies in ``[start, end]``, both ends inclusive.
+
+    Written as a half-open timestamp range so Parquet receives it as a pushed
+    filter instead of a per-row date conversion.
+    """
+    lo = dt.datetime.combine(_as_date(start), dt.time())
+    hi = dt.datetime.combine(_as_date(end) + dt.timedelta(days=1), dt.time())
+    t = F.col(ts_col)
+    dtype = dict(df.dtypes).get(ts_col, "timestamp_ntz")
+    return df.where((t >= F.lit(lo).cast(dtype)) & (t < F.lit(hi).cast(dtype)))
+
+
+def scan_daily_shards(spark: SparkSession, root: str, start: dt.date | str, end: dt.date | str,
+                      prefix: str = "events_") -> DataFrame:
+    """Read only the ``<prefix>YYYYMMDD`` shard folders of the window, as one frame.
+
+    The folder list is a glob of the window's dates, so shards outside the
+    window are never listed or opened; schemas of older and newer shards are
+    merged. The shard date becomes the ``event_date`` column when the files
+    do not carry it.
+    """
+    a, b = _as_date(start), _as_date(end)
+    days = [(a + dt.timedelta(days=i)).strftime("%Y%m%d") for i in range((b - a).days + 1)]
+    if not days:
+        raise ValueError("empty shard window")
+    pattern = f"{root.rstrip('/')}/{prefix}{{{','.join(days)}}}"
+    raw = spark.read.option("mergeSchema", "true").parquet(pattern)
+    if "event_date" not in raw.columns:
+        raw = raw.withColumn("event_date", F.regexp_extract(F.col("_metadata.file_path"),
+                                                            prefix + r"(\d{8})", 1))
+    require_columns(raw, REQUIRED_EXPORT_COLUMNS, "export")
+    return raw
+
+
 def session_id_column(session_key: str = "cookie") -> Column:
     """Session key: cookie-qualified (default) or the bare ``ga_session_id``."""
     ga = param_value("ga_session_id", "int_value")
