@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracklens.functions.columns import pct, ratio
-from tracklens.functions.params import has_param, param_keys, param_value
+from tracklens.functions.params import has_param, param_value
 from tracklens.operators.vocabulary import small_lookup
 from tracklens.sources.export import session_id_column
 
@@ -173,24 +173,6 @@ def column_completeness(ev: DataFrame, cols: Sequence[str] = ("browser", "traffi
     return agg.select(F.explode(F.array(*structs)).alias("r")).select("r.*")
 
 
-def presence_counts(raw: DataFrame, by: Sequence[Column] = (), type_col: str = "event_name") -> DataFrame:
-    """Rows per event plus rows carrying each parameter key or a non-empty ``items`` array.
-
-    Output ``event_type, <by>, kind, key, n``: kind 0 counts rows, kind 1 rows
-    with items, kind 2 rows with the key (a repeated key counts once).
-    """
-    entry = "struct<kind:int,key:string>"
-    marker = F.array(F.struct(F.lit(0).alias("kind"), F.lit(None).cast("string").alias("key")))
-    items = F.when(F.size("items") > 0, F.array(F.struct(F.lit(1).alias("kind"), F.lit(None).cast("string").alias("key")))
-                   ).otherwise(F.array().cast(f"array<{entry}>"))
-    keys = F.transform(param_keys(), lambda k: F.struct(F.lit(2).alias("kind"), k.alias("key")))
-    by_names = [f"_by{i}" for i in range(len(by))]
-    exploded = raw.select(F.col(type_col).alias("event_type"), *[b.alias(n) for b, n in zip(by, by_names)],
-                          F.explode(F.concat(marker, items, keys)).alias("e"))
-    return exploded.groupBy("event_type", *by_names, F.col("e.kind").alias("kind"), F.col("e.key").alias("key")).agg(
-        F.count(F.lit(1)).alias("n"))
-
-
 def expected_pairs(roles: DataFrame) -> DataFrame:
     """``event_type, role, stage, fix_route, param`` for every expected parameter of the vocabulary."""
     return (roles.where(F.size("expected_params") > 0)
@@ -198,28 +180,39 @@ def expected_pairs(roles: DataFrame) -> DataFrame:
                     F.explode("expected_params").alias("param")))
 
 
+def expected_keys(roles: DataFrame, max_keys: int = 10_000) -> list[str]:
+    """Distinct expected parameter names of the vocabulary (a small, bounded list)."""
+    keys = expected_pairs(roles).select("param").distinct().limit(max_keys + 1).collect()
+    if len(keys) > max_keys:
+        raise ValueError(f"vocabulary expects more than {max_keys} distinct parameters")
+    return sorted(r["param"] for r in keys)
+
+
 def param_coverage(raw: DataFrame, roles: DataFrame, by: Sequence[Column] = (), by_names: Sequence[str] = ()
                    ) -> DataFrame:
     """``event_type, role, param, coverage_rate, defect`` for observed events with expected parameters.
 
     Presence is by key (a NULL value still counts); ``items`` means a
-    non-empty items array. A key never seen gives 0.
+    non-empty items array. A key never seen gives 0. Only the vocabulary's
+    expected keys are counted, each with one conditional count in a single
+    aggregation per event (and bucket), so rows are never exploded.
     """
-    counts = presence_counts(raw, by)
+    keys = expected_keys(roles)
     inner = [f"_by{i}" for i in range(len(by))]
-    rows = counts.where(F.col("kind") == 0).select("event_type", *inner, F.col("n").alias("_rows"))
-    present = counts.where(F.col("kind") > 0).select("event_type", *inner, "kind", "key", F.col("n").alias("_has"))
-    pairs = rows.join(small_lookup(expected_pairs(roles)), "event_type", "inner")
-    pairs = pairs.withColumn("_kind", F.when(F.col("param") == "items", F.lit(1)).otherwise(F.lit(2))).withColumn(
-        "_key", F.when(F.col("param") == "items", F.lit(None).cast("string")).otherwise(F.col("param")))
-    cond = [pairs["event_type"] == present["event_type"], pairs["_kind"] == present["kind"],
-            pairs["_key"].eqNullSafe(present["key"])] + [pairs[c] == present[c] for c in inner]
-    joined = pairs.join(present, cond, "left")
-    cov = F.coalesce(ratio(present["_has"], pairs["_rows"]), F.lit(0.0))
-    out = joined.select(pairs["event_type"], *[pairs[c].alias(n) for c, n in zip(inner, by_names)], pairs["role"],
-                        pairs["param"], cov.alias("coverage_rate"), (cov < F.lit(COVERAGE_TARGET)).alias("defect"),
-                        pairs["stage"], pairs["fix_route"])
-    return out
+    present = {k: (F.size("items") > 0) if k == "items" else has_param(k) for k in keys}
+    counts = raw.groupBy(F.col("event_name").alias("event_type"), *[b.alias(n) for b, n in zip(by, inner)]).agg(
+        F.count(F.lit(1)).alias("_rows"), *[F.count_if(c).alias(f"_k{i}") for i, c in enumerate(present.values())])
+    if keys:
+        per_key = F.array(*[F.struct(F.lit(k).alias("param"), F.col(f"_k{i}").alias("_has")) for i, k in enumerate(keys)])
+        long = counts.select("event_type", *inner, "_rows", F.explode(per_key).alias("p")).select(
+            "event_type", *inner, "_rows", "p.param", "p._has")
+    else:
+        long = counts.select("event_type", *inner, "_rows", F.lit(None).cast("string").alias("param"),
+                             F.lit(None).cast("long").alias("_has")).where(F.lit(False))
+    pairs = long.join(small_lookup(expected_pairs(roles)), ["event_type", "param"], "inner")
+    cov = F.coalesce(ratio(F.col("_has"), F.col("_rows")), F.lit(0.0))
+    return pairs.select("event_type", *[F.col(c).alias(n) for c, n in zip(inner, by_names)], "role", "param",
+                        cov.alias("coverage_rate"), (cov < F.lit(COVERAGE_TARGET)).alias("defect"), "stage", "fix_route")
 
 
 def health_score(coverage: DataFrame, by: Sequence[str] = ()) -> DataFrame:
