@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,7 +51,11 @@ def save_result(df: DataFrame, store: str, name: str, run_ts: dt.datetime) -> st
 def _index(spark: SparkSession, saved: dict[str, str], run_ts: dt.datetime, section: dict[str, str]) -> DataFrame:
     parts = []
     for name, path in saved.items():
-        rows = spark.read.parquet(path).where(F.col("run_key").cast("string") == F.lit(run_key(run_ts)))
+        try:
+            rows = spark.read.parquet(path).where(F.col("run_key").cast("string") == F.lit(run_key(run_ts)))
+        except AnalysisException:
+            # An empty result writes no files; it is indexed with zero rows.
+            rows = spark.range(0)
         parts.append(rows.agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(run_ts).cast("timestamp_ntz").alias("run_id"), F.lit(section.get(name, "")).alias("section"),
             F.lit(name).alias("result"), "rows", F.lit(path).alias("path")))

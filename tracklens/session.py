@@ -26,7 +26,10 @@ def build_session(
 
     AQE coalesces the many small post-aggregation partitions and splits skewed
     join partitions (a crawler cookie or a NULL session can hold a large share
-    of all rows).
+    of all rows). Scans are split into 256 MB input partitions and shuffle
+    partitions are sized towards 128 MB after coalescing, so on a large
+    cluster ``shuffle_partitions`` should be set high (thousands) and AQE left
+    to merge what turns out small.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -38,6 +41,8 @@ def build_session(
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
+        "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
