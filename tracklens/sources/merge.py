@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
@@ -70,8 +70,11 @@ def merge_shard(spark: SparkSession, source: str, target: str, shard: str) -> No
     raw = scan_export_shards(spark, source, None, None).where(F.col("event_date").cast("string") == F.lit(shard))
     rows = flatten_export(raw).withColumn("_shard", F.lit(shard))
     payload = [F.col(c) for c in CANONICAL_NAMES if c != "event_id"] + [F.col("_shard")]
+    # Counts id-less rows while the upsert runs, so the quarantine is written only when needed.
+    seen = Observation(f"quarantine_{shard}")
+    observed = rows.observe(seen, F.count_if(F.col("event_id").isNull()).alias("without_id"))
 
-    incoming = rows.where(F.col("event_id").isNotNull()).select("event_id", F.struct(*payload).alias("_r"))
+    incoming = observed.where(F.col("event_id").isNotNull()).select("event_id", F.struct(*payload).alias("_r"))
     combined = incoming
     if _exists(spark, events_path):
         days = F.broadcast(rows.select("event_day").distinct())
@@ -82,9 +85,10 @@ def merge_shard(spark: SparkSession, source: str, target: str, shard: str) -> No
               .select("event_id", "_r.*"))
     (latest.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
            .partitionBy("event_day").parquet(events_path))
-    (rows.where(F.col("event_id").isNull())
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("_shard").parquet(quarantine_path))
+    if seen.get.get("without_id", 1) > 0:
+        (rows.where(F.col("event_id").isNull())
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("_shard").parquet(quarantine_path))
     spark.createDataFrame([(shard, day, dt.datetime.now())], "shard string, shard_day date, merged_at timestamp_ntz") \
         .write.mode("append").parquet(ledger_path)
 
