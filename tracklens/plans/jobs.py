@@ -98,11 +98,7 @@ def discovered_funnel_by_source(spark: SparkSession, root: str, start: dt.date =
     """
     from tracklens.plans.reports import audit_gate
 
-    web = web_raw(spark, root)
-    lo = dt.datetime.combine(start, dt.time())
-    hi = dt.datetime.combine(end + dt.timedelta(days=1), dt.time())
-    window = web.where((F.col("created_at") >= F.lit(lo).cast("timestamp_ntz"))
-                       & (F.col("created_at") < F.lit(hi).cast("timestamp_ntz")))
+    window = export_source.scan_window(web_raw(spark, root), start, end, "created_at")
     audit_gate(quality.quality_gate(window))
     steps = [r["step"] for r in discovery.discover_steps(discovery.event_inventory(window)).collect()]
     return segments.segment_reach_long(window, steps, "traffic_source", order=WEB_ORDER)

@@ -82,10 +82,7 @@ def flat_funnel_report(spark: SparkSession, root: str, start: dt.date = export_s
     """
     store = store or scratch_path(spark, "flat_funnel_report")
     run_ts = run_ts or dt.datetime.now().replace(microsecond=0)
-    lo, hi = dt.datetime.combine(start, dt.time()), dt.datetime.combine(end + dt.timedelta(days=1), dt.time())
-    web = web_raw(spark, root)
-    window = web.where((F.col("created_at") >= F.lit(lo).cast("timestamp_ntz"))
-                       & (F.col("created_at") < F.lit(hi).cast("timestamp_ntz")))
+    window = export_source.scan_window(web_raw(spark, root), start, end, "created_at")
     gate = quality.quality_gate(window)
     audit_gate(gate)
     inventory = discovery.event_inventory(window)
