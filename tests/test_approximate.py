@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from tracklens.plans import jobs
 from tracklens.operators import quality
 
@@ -45,3 +47,20 @@ def test_session_length_quantiles_rank_error(spark, odd):
         lo, hi = (q - 0.01) * n, (q + 0.01) * n
         ranks = [i + 1 for i, s in enumerate(sizes) if s == row["events"]]
         assert ranks and ranks[0] <= hi + 1 and ranks[-1] >= lo - 1, (q, row["events"])
+
+
+def test_session_duration_quantiles_rank_error(spark, odd):
+    from pyspark.sql import functions as F
+
+    from tracklens.plans.inputs import export_events
+
+    ev = export_events(spark, odd).where(F.col("session_id").isNotNull())
+    durs = sorted(r[1] for r in ev.groupBy("session_id").agg(
+        ((F.unix_micros(F.max("ts").cast("timestamp")) - F.unix_micros(F.min("ts").cast("timestamp"))) / 1e6)).collect())
+    got = {r["quantile"]: r for r in jobs.session_duration_quantiles(spark, odd).collect()}
+    n = len(durs)
+    assert got[1.0]["seconds"] == pytest.approx(durs[-1]) and all(r["sessions"] == n for r in got.values())
+    for q in (0.5, 0.9, 0.99):
+        v = got[q]["seconds"]
+        ranks = [i + 1 for i, d in enumerate(durs) if abs(d - v) < 1e-6]
+        assert ranks and ranks[0] <= (q + 0.01) * n + 1 and ranks[-1] >= (q - 0.01) * n - 1

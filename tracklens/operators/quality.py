@@ -368,3 +368,21 @@ def recommendations(missing: DataFrame, coverage: DataFrame, step_flags: DataFra
     return (joined.select("check", priority.cast("int").alias("priority"), "action", route.alias("route"),
                           "event_type", "param", "evidence")
             .orderBy("priority", "check", F.col("event_type").asc_nulls_last(), F.col("param").asc_nulls_last()))
+
+
+def session_duration_quantiles(ev: DataFrame, quantiles: Sequence[float] = (0.5, 0.9, 0.99),
+                               accuracy: int = 10_000) -> DataFrame:
+    """``quantile, seconds, sessions``: approximate percentiles of session duration, and the exact maximum.
+
+    Duration is the time from a session's first to its last row; one-row
+    sessions last 0 seconds. Very long sessions point at bots or at a session
+    key that does not reset.
+    """
+    per_session = (ev.where(F.col("session_id").isNotNull()).groupBy("session_id")
+                   .agg(F.timestamp_diff("MICROSECOND", F.min("ts"), F.max("ts")).alias("_us")))
+    secs = (F.col("_us") / F.lit(1_000_000.0))
+    agg = per_session.agg(F.percentile_approx(secs, list(quantiles), accuracy).alias("_q"), F.max(secs).alias("_max"),
+                          F.count(F.lit(1)).alias("sessions"))
+    structs = [F.struct(F.lit(float(q)).alias("quantile"), F.col("_q")[i].alias("seconds")) for i, q in enumerate(quantiles)]
+    structs.append(F.struct(F.lit(1.0).alias("quantile"), F.col("_max").alias("seconds")))
+    return agg.select(F.explode(F.array(*structs)).alias("r"), "sessions").select("r.quantile", "r.seconds", "sessions")

@@ -320,3 +320,20 @@ def landing_page_funnel(ev: DataFrame, steps: Sequence[str], top: int = 20,
                         ratio(F.col(flag_name(i)), F.col("sessions")).alias("reach_rate")) for i, s in enumerate(steps)]
     return (kept.select("landing_page", "sessions", F.explode(F.array(*structs)).alias("r"))
             .select("landing_page", "sessions", "r.step_no", "r.step", "r.reach_rate"))
+
+
+def checkout_abandonment(ev: DataFrame, dim: str = "traffic_source", cart: str = "add_to_cart",
+                         checkout: str = "begin_checkout", purchase: str = "purchase",
+                         order: Sequence[str] = DEFAULT_ORDER) -> DataFrame:
+    """``segment, cart_sessions, checkout_sessions, abandoned_sessions, abandonment_rate`` per segment.
+
+    A cart session added something to the cart; it is abandoned when it
+    never purchased. ``checkout_sessions`` are cart sessions that began
+    checkout, showing where abandoned carts stop.
+    """
+    sf = session_frame(ev, (cart, checkout, purchase), (dim,), order=order)
+    carts = sf.where(F.col(flag_name(0)) == 1).withColumnRenamed(dim, "segment")
+    agg = carts.groupBy("segment").agg(
+        F.count(F.lit(1)).alias("cart_sessions"), F.sum(flag_name(1)).cast("long").alias("checkout_sessions"),
+        F.count_if(F.col(flag_name(2)) == 0).alias("abandoned_sessions"))
+    return agg.select("*", ratio(F.col("abandoned_sessions"), F.col("cart_sessions")).alias("abandonment_rate"))

@@ -234,6 +234,16 @@ def landing_page_funnel(spark: SparkSession, root: str) -> DataFrame:
     return segments.landing_page_funnel(export_events(spark, root), funnel.ECOMMERCE_STEPS)
 
 
+def checkout_abandonment(spark: SparkSession, root: str) -> DataFrame:
+    """Cart sessions that never purchase, per traffic source of the session."""
+    return segments.checkout_abandonment(export_events(spark, root))
+
+
+def session_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate percentiles of session duration in seconds, with the exact longest session."""
+    return quality.session_duration_quantiles(export_events(spark, root))
+
+
 def identity_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Whether login ids are missing everywhere or present only in buying sessions."""
     ptype = discovery.infer_property_type(export_raw(spark, root), roles(spark, root), type_col="event_name")

@@ -845,4 +845,16 @@ g AS (SELECT landing_page, COUNT(*) AS sessions, {", ".join(f"SUM(f{i}) AS f{i}"
 """ + "\nUNION ALL\n".join(
         f"SELECT landing_page, sessions, {i + 1} AS step_no, '{x}' AS step, f{i} / sessions AS reach_rate FROM g"
         for i, x in enumerate(EXPORT_STEPS)),
+
+    "checkout_abandonment": f"""
+WITH {CANONICAL_EXPORT},
+s AS (SELECT session_id,
+        arg_min(traffic_source, (CASE WHEN traffic_source IS NULL THEN 1 ELSE 0 END, ts,
+                CASE WHEN event_id IS NULL THEN 1 ELSE 0 END, event_id, traffic_source)) AS segment,
+        MAX(CASE WHEN event_type = 'add_to_cart' THEN 1 ELSE 0 END) AS c,
+        MAX(CASE WHEN event_type = 'begin_checkout' THEN 1 ELSE 0 END) AS k,
+        MAX(CASE WHEN event_type = 'purchase' THEN 1 ELSE 0 END) AS p FROM ev GROUP BY session_id)
+SELECT segment, COUNT(*) AS cart_sessions, SUM(k) AS checkout_sessions, COUNT(*) FILTER (WHERE p = 0) AS abandoned_sessions,
+  COUNT(*) FILTER (WHERE p = 0) / COUNT(*) AS abandonment_rate
+FROM s WHERE c = 1 GROUP BY segment""",
 })
