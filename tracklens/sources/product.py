@@ -71,9 +71,12 @@ def dedupe_product_events(rows: DataFrame) -> DataFrame:
 
 
 def ingest_product_events(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
-    """Load product events, drop redelivered copies and optionally write the canonical table."""
+    """Load product events, drop redelivered copies and optionally write the canonical table.
+
+    ``output`` must not exist yet; existing data is never replaced.
+    """
     ev = dedupe_product_events(product_rows(spark.read.parquet(path)))
     if output is None:
         return ev
-    ev.write.mode("overwrite").parquet(output)
+    ev.write.mode("errorifexists").parquet(output)
     return spark.read.parquet(output)

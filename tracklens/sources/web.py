@@ -77,10 +77,11 @@ def ingest_web_events(spark: SparkSession, path: str, output: str | None = None,
     """Read a flat clickstream, map it to canonical columns and optionally write it.
 
     Validation happens before anything is written, so a missing required
-    column leaves no partial output behind.
+    column leaves no partial output behind. ``output`` must not exist yet;
+    existing data is never replaced.
     """
     ev = adapt_web(spark.read.parquet(path), mapping)
     if output is None:
         return ev
-    ev.write.mode("overwrite").parquet(output)
+    ev.write.mode("errorifexists").parquet(output)
     return spark.read.parquet(output)
