@@ -11,6 +11,7 @@ from tracklens.functions.dates import (
     micros_to_ts,
     week_start,
 )
+from tracklens.functions.stats import exact_median
 from tracklens.functions.params import (
     has_param,
     numeric_param,
@@ -21,6 +22,7 @@ from tracklens.functions.params import (
 
 __all__ = [
     "day_of_micros",
+    "exact_median",
     "first_non_null",
     "has_param",
     "micros_to_ts",
