@@ -93,25 +93,41 @@ def quality_checks(raw: DataFrame, session_col: str = "session_id") -> DataFrame
     are over all rows; session_integrity compares one-event sessions with all
     sessions. A missing login id is only a NOTE.
     """
-    counts = _export_defect_counts(whole_row_groups(raw))
-    rows = F.col("events")
+    w = F.col("_copies")
+    session = session_id_column()
+    # One chain: exact duplicate groups, then per-session sums of every defect count, then one
+    # global row. The export is read and shuffled once for all six checks.
+    per_session = whole_row_groups(raw).groupBy(session.alias(session_col)).agg(
+        F.sum(w).alias("size"), F.sum(w - F.lit(1)).alias("dups"),
+        F.sum(F.when(F.col("user_pseudo_id").isNull(), w).otherwise(0)).alias("null_pseudo"),
+        F.sum(F.when(F.size("event_params") == 0, w).otherwise(0)).alias("zero_param"),
+        F.sum(F.when(F.col("user_id").isNull(), w).otherwise(0)).alias("null_user"))
+    known = F.col(session_col).isNotNull()
+    counts = per_session.agg(
+        F.sum("size").cast("long").alias("events"), F.sum("dups").cast("long").alias("dups"),
+        F.sum("null_pseudo").cast("long").alias("null_pseudo"),
+        F.coalesce(F.sum(F.when(~known, F.col("size"))), F.lit(0)).cast("long").alias("null_session"),
+        F.sum("zero_param").cast("long").alias("zero_param"), F.sum("null_user").cast("long").alias("null_user"),
+        F.count_if(known).alias("sessions"), F.count_if(known & (F.col("size") == 1)).alias("single"),
+        F.count_if(known & (F.col("size") > LONG_SESSION_EVENTS)).alias("long"))
+    rows = F.coalesce(F.col("events"), F.lit(0))
 
     def check(name: str, numerator: str, note: bool = False) -> Column:
-        rate = ratio(F.col(numerator), rows)
+        num = F.coalesce(F.col(numerator), F.lit(0)).cast("long")
+        rate = ratio(num, rows)
         bad = F.lit("NOTE") if note else F.lit("FAIL")
-        return F.struct(F.lit(name).alias("check"), F.col(numerator).alias("numerator"), rows.alias("denominator"),
+        return F.struct(F.lit(name).alias("check"), num.alias("numerator"), rows.cast("long").alias("denominator"),
                         rate.alias("rate"), F.when(rate > 0, bad).otherwise(F.lit("PASS")).alias("result"))
 
-    row_checks = counts.select(F.explode(F.array(
+    single_rate, long_rate = ratio(F.col("single"), F.col("sessions")), ratio(F.col("long"), F.col("sessions"))
+    passed = (single_rate <= F.lit(SINGLE_EVENT_LIMIT)) & (long_rate <= F.lit(LONG_SESSION_LIMIT))
+    integrity = F.struct(F.lit("session_integrity").alias("check"), F.col("single").cast("long").alias("numerator"),
+                         F.col("sessions").cast("long").alias("denominator"), single_rate.alias("rate"),
+                         F.when(passed, F.lit("PASS")).otherwise(F.lit("FAIL")).alias("result"))
+    return counts.select(F.explode(F.array(
         check("duplicate_rows", "dups"), check("null_cookie", "null_pseudo"), check("null_session", "null_session"),
-        check("zero_param", "zero_param"), check("empty_user_id", "null_user", note=True))).alias("r")).select("r.*")
-    sessions = session_integrity(raw.select(session_id_column().alias(session_col)), session_col)
-    integrity = sessions.select(
-        F.lit("session_integrity").alias("check"), F.col("single_sessions").cast("long").alias("numerator"),
-        F.col("sessions").cast("long").alias("denominator"),
-        ratio(F.col("single_sessions"), F.col("sessions")).alias("rate"),
-        F.when(F.col("passed"), F.lit("PASS")).otherwise(F.lit("FAIL")).alias("result"))
-    return row_checks.unionByName(integrity)
+        check("zero_param", "zero_param"), check("empty_user_id", "null_user", note=True), integrity)).alias("r")
+    ).select("r.*")
 
 
 def dedupe_events(ev: DataFrame, shard_col: str = "event_date", id_col: str = "event_id") -> DataFrame:
