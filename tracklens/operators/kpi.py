@@ -162,8 +162,32 @@ def daily_extremes(daily: DataFrame, metrics: Sequence[str] = ("dau", "sessions"
         F.avg(F.when(~weekend, F.col("v"))).alias("weekday_avg"), F.avg(F.when(weekend, F.col("v"))).alias("weekend_avg"))
 
 
-def _flags(conds: dict[str, Column]) -> list[Column]:
-    return [F.max(c.cast("int")).alias(n) for n, c in conds.items()]
+def _one_pass_totals(scoped: DataFrame, user_flags: dict[str, Column], session_flags: dict[str, Column],
+                     row_counts: dict[str, Column]) -> DataFrame:
+    """One row of totals from a single scan: distinct users and sessions per flag, and row counts.
+
+    Every row becomes a user entry, a session entry and a row entry; one
+    aggregation keyed by (kind, key) turns flags into "any row of this user
+    or session", and a global aggregation adds them up. Row entries share
+    the NULL key, so they combine map-side into one partial row per task.
+    """
+    def entry(kind: str, key: Column, flags: dict[str, Column], counts: dict[str, Column]) -> Column:
+        fields = [F.lit(kind).alias("kind"), key.cast("string").alias("key")]
+        fields += [(flags[n] if n in flags else F.lit(False)).cast("int").alias(n) for n in all_flags]
+        fields += [(counts[n] if n in counts else F.lit(False)).cast("long").alias(n) for n in all_counts]
+        return F.struct(*fields)
+
+    all_flags, all_counts = list(user_flags) + list(session_flags), list(row_counts)
+    entries = F.array(entry("u", F.col("actor_id"), user_flags, {}), entry("s", F.col("session_id"), session_flags, {}),
+                      entry("r", F.lit(None), {}, row_counts))
+    tagged = scoped.select(F.explode(entries).alias("e")).select("e.*").where(
+        (F.col("kind") == "r") | F.col("key").isNotNull())
+    per_key = tagged.groupBy("kind", "key").agg(*[F.max(n).alias(n) for n in all_flags],
+                                                *[F.sum(n).alias(n) for n in all_counts])
+    aggs = [F.coalesce(F.sum(F.when(F.col("kind") == "u", F.col(n))), F.lit(0)).alias(n) for n in user_flags]
+    aggs += [F.coalesce(F.sum(F.when(F.col("kind") == "s", F.col(n))), F.lit(0)).alias(n) for n in session_flags]
+    aggs += [F.coalesce(F.sum(F.when(F.col("kind") == "r", F.col(n))), F.lit(0)).alias(n) for n in row_counts]
+    return per_key.agg(*aggs)
 
 
 def _delta(current: Column, previous: Column, kind: Column) -> Column:
@@ -176,31 +200,23 @@ def period_deltas(ev: DataFrame, as_of: dt.date = DEFAULT_END, days: int = 7,
     """``metric, current, previous, delta, unit``: this period against the one before.
 
     Counts change in percent (``pct``), the conversion rate (a percentage) in
-    points (``pp``). Per-user and per-session flags are one aggregation each.
+    points (``pp``). Users, sessions and rows are counted in one scan.
     """
     cur_lo, prev_lo = as_of - dt.timedelta(days=days - 1), as_of - dt.timedelta(days=2 * days - 1)
     scoped = _day_range(ev, prev_lo, as_of)
     in_cur = F.col("event_day") >= F.lit(cur_lo)
     in_prev = ~in_cur
     buy = F.col("event_type") == F.lit(purchase)
-    events = scoped.agg(F.count_if(in_cur).alias("c"), F.count_if(in_prev).alias("p"))
-    users = (scoped.where(F.col("actor_id").isNotNull()).groupBy("actor_id").agg(*_flags({"c": in_cur, "p": in_prev}))
-             .agg(F.sum("c").alias("c"), F.sum("p").alias("p")))
-    sessions = (scoped.where(F.col("session_id").isNotNull()).groupBy("session_id")
-                .agg(*_flags({"c": in_cur, "p": in_prev, "bc": in_cur & buy, "bp": in_prev & buy}))
-                .agg(F.sum("c").alias("c"), F.sum("p").alias("p"), F.sum("bc").alias("bc"), F.sum("bp").alias("bp")))
-
-    def rows(frame: DataFrame, metrics: list[tuple[str, Column, Column, str]]) -> DataFrame:
-        structs = [F.struct(F.lit(m).alias("metric"), cur.cast("double").alias("current"),
-                            prev.cast("double").alias("previous"), F.lit(unit).alias("unit"))
-                   for m, cur, prev, unit in metrics]
-        return frame.select(F.explode(F.array(*structs)).alias("r")).select("r.*")
-
+    totals = _one_pass_totals(scoped, {"uc": in_cur, "up": in_prev},
+                              {"sc": in_cur, "sp": in_prev, "bc": in_cur & buy, "bp": in_prev & buy},
+                              {"ec": in_cur, "ep": in_prev})
     c = F.col
-    out = (rows(events, [("events", c("c"), c("p"), "pct")])
-           .unionByName(rows(users, [("users", c("c"), c("p"), "pct")]))
-           .unionByName(rows(sessions, [("sessions", c("c"), c("p"), "pct"),
-                                        ("purchase_conv_rate", pct(c("bc"), c("c")), pct(c("bp"), c("p")), "pp")])))
+    metrics = [("events", c("ec"), c("ep"), "pct"), ("users", c("uc"), c("up"), "pct"),
+               ("sessions", c("sc"), c("sp"), "pct"),
+               ("purchase_conv_rate", pct(c("bc"), c("sc")), pct(c("bp"), c("sp")), "pp")]
+    structs = [F.struct(F.lit(m).alias("metric"), cur.cast("double").alias("current"),
+                        prev.cast("double").alias("previous"), F.lit(unit).alias("unit")) for m, cur, prev, unit in metrics]
+    out = totals.select(F.explode(F.array(*structs)).alias("r")).select("r.*")
     kind = F.when(F.col("unit") == "pct", F.lit("count")).otherwise(F.lit("rate"))
     delta = F.when(F.col("previous").isNotNull() & (F.col("previous") != 0),
                    _delta(F.col("current"), F.col("previous"), kind))
@@ -225,37 +241,26 @@ def kpi_snapshot(ev: DataFrame, roles: DataFrame, as_of: dt.date = DEFAULT_END,
         "wau_c": cur_week, "wau_p": prev_week,
         "mau_c": day >= F.lit(d(29)), "mau_p": day.between(F.lit(d(36)), F.lit(d(7))),
     }
-    users = (scoped.where(F.col("actor_id").isNotNull()).groupBy("actor_id").agg(*_flags(user_flags))
-             .agg(*[F.sum(n).alias(n) for n in user_flags]))
     buy, eng = F.col("event_type") == F.lit(purchase), F.col("_engaged")
     session_flags = {"s_c": cur_week, "s_p": prev_week, "e_c": cur_week & eng, "e_p": prev_week & eng,
                      "b_c": cur_week & buy, "b_p": prev_week & buy}
-    sessions = (scoped.where(F.col("session_id").isNotNull()).groupBy("session_id").agg(*_flags(session_flags))
-                .agg(*[F.sum(n).alias(n) for n in session_flags]))
     t = F.col("event_type")
-    markers = scoped.agg(F.count_if(cur_week & (t == F.lit(new_marker))).alias("n_c"),
-                         F.count_if(prev_week & (t == F.lit(new_marker))).alias("n_p"),
-                         F.count_if(cur_week & (t == F.lit(start_marker))).alias("st_c"),
-                         F.count_if(prev_week & (t == F.lit(start_marker))).alias("st_p"))
-
-    def rows(frame: DataFrame, metrics: list[tuple[str, Column, Column, str]]) -> DataFrame:
-        structs = [F.struct(F.lit(m).alias("metric"), cur.cast("double").alias("value"),
-                            prev.cast("double").alias("_prev"), F.lit(kind).alias("_kind"))
-                   for m, cur, prev, kind in metrics]
-        return frame.select(F.explode(F.array(*structs)).alias("r")).select("r.*")
-
+    row_counts = {"n_c": cur_week & (t == F.lit(new_marker)), "n_p": prev_week & (t == F.lit(new_marker)),
+                  "st_c": cur_week & (t == F.lit(start_marker)), "st_p": prev_week & (t == F.lit(start_marker))}
+    totals = _one_pass_totals(scoped, user_flags, session_flags, row_counts)
     c = F.col
-    out = rows(users, [
+    metrics = [
         ("dau", c("dau_c"), c("dau_p"), "count"),
         ("wau", c("wau_c"), c("wau_p"), "count"),
         ("mau", c("mau_c"), c("mau_p"), "count"),
         ("dau_mau_pct", pct(c("dau_c"), c("mau_c")), pct(c("dau_p"), c("mau_p")), "rate"),
         ("wau_mau_pct", pct(c("wau_c"), c("mau_c")), pct(c("wau_p"), c("mau_p")), "rate"),
-    ]).unionByName(rows(sessions, [
         ("sessions", c("s_c"), c("s_p"), "count"),
         ("engagement_rate", ratio(c("e_c"), c("s_c")), ratio(c("e_p"), c("s_p")), "rate"),
-        ("purchase_conv_rate", ratio(c("b_c"), c("s_c")), ratio(c("b_p"), c("s_p")), "rate"),
-    ])).unionByName(rows(markers, [
         ("new_pct", pct(c("n_c"), c("st_c")), pct(c("n_p"), c("st_p")), "rate"),
-    ]))
+        ("purchase_conv_rate", ratio(c("b_c"), c("s_c")), ratio(c("b_p"), c("s_p")), "rate"),
+    ]
+    structs = [F.struct(F.lit(m).alias("metric"), cur.cast("double").alias("value"),
+                        prev.cast("double").alias("_prev"), F.lit(kind).alias("_kind")) for m, cur, prev, kind in metrics]
+    out = totals.select(F.explode(F.array(*structs)).alias("r")).select("r.*")
     return out.select("metric", "value", _delta(F.col("value"), F.col("_prev"), F.col("_kind")).alias("delta"))
