@@ -55,7 +55,13 @@ def source_shards(spark: SparkSession, source: str) -> list[str]:
     return sorted(r["s"] for r in shards.collect())
 
 
-def merge_shard(spark: SparkSession, source: str, target: str, shard: str) -> None:
+def canonical_source(spark: SparkSession, source: str) -> DataFrame:
+    """Canonical rows of the whole source export with the shard each came from (lazy)."""
+    return flatten_export(scan_export_shards(spark, source, None, None), keep=("event_date",))
+
+
+def merge_shard(spark: SparkSession, source: str, target: str, shard: str, target_exists: bool | None = None,
+                canonical: DataFrame | None = None) -> None:
     """Upsert one shard into the target table; rerunning the same shard changes nothing.
 
     Only the target days the shard touches are read (a broadcast semi-join on
@@ -67,8 +73,9 @@ def merge_shard(spark: SparkSession, source: str, target: str, shard: str) -> No
     """
     events_path, quarantine_path, ledger_path = _paths(target)
     day = dt.datetime.strptime(shard, "%Y%m%d").date()
-    raw = scan_export_shards(spark, source, None, None).where(F.col("event_date").cast("string") == F.lit(shard))
-    rows = flatten_export(raw).withColumn("_shard", F.lit(shard))
+    flat = canonical if canonical is not None else canonical_source(spark, source)
+    rows = (flat.where(F.col("event_date").cast("string") == F.lit(shard))
+            .drop("event_date").withColumn("_shard", F.lit(shard)))
     payload = [F.col(c) for c in CANONICAL_NAMES if c != "event_id"] + [F.col("_shard")]
     # Counts id-less rows while the upsert runs, so the quarantine is written only when needed.
     seen = Observation(f"quarantine_{shard}")
@@ -76,7 +83,7 @@ def merge_shard(spark: SparkSession, source: str, target: str, shard: str) -> No
 
     incoming = observed.where(F.col("event_id").isNotNull()).select("event_id", F.struct(*payload).alias("_r"))
     combined = incoming
-    if _exists(spark, events_path):
+    if target_exists if target_exists is not None else _exists(spark, events_path):
         days = F.broadcast(rows.select("event_day").distinct())
         existing = (spark.read.parquet(events_path).join(days, "event_day", "left_semi")
                     .select("event_id", F.struct(*payload).alias("_r")))
@@ -104,8 +111,11 @@ def merge_shards(spark: SparkSession, source: str, target: str, shards: list[str
     todo = [s for s in (shards if shards is not None else source_shards(spark, source)) if s not in done]
     if limit is not None:
         todo = todo[:limit]
+    exists = _exists(spark, _paths(target)[0])
+    flat = canonical_source(spark, source)
     for shard in todo:
-        merge_shard(spark, source, target, shard)
+        merge_shard(spark, source, target, shard, target_exists=exists, canonical=flat)
+        exists = exists or _exists(spark, _paths(target)[0])
     return todo
 
 
