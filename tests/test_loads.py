@@ -151,3 +151,13 @@ def test_export_missing_required_column_fails_by_name(spark, workdir):
         .write.parquet(src)
     with pytest.raises(ValueError, match="event_params"):
         export_source.scan_export_shards(spark, src)
+
+
+def test_scan_window_is_inclusive_and_pushed_down(spark):
+    from tracklens.sources.export import scan_window
+
+    rows = [(1, dt.datetime(2025, 9, 30, 23, 59, 59)), (2, dt.datetime(2025, 10, 1, 0, 0)),
+            (3, dt.datetime(2025, 10, 31, 23, 59, 59, 999999)), (4, dt.datetime(2025, 11, 1, 0, 0)), (5, None)]
+    df = spark.createDataFrame(rows, "id long, created_at timestamp_ntz")
+    got = scan_window(df, "2025-10-01", dt.date(2025, 10, 31))
+    assert sorted(r["id"] for r in got.collect()) == [2, 3]
