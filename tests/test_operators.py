@@ -22,6 +22,7 @@ def _t(minutes: int) -> dt.datetime:
 
 @pytest.fixture()
 def web(spark):
+    # Made-up clickstream rows for the test, with a NULL session, an empty one, a NULL id and a repeat.
     rows = [
         (1, 10, "s1", _t(0), None, "Email", "Ohio", "home"),
         (2, 10, "s1", _t(1), "Chrome", "Email", "Ohio", "product"),
@@ -117,6 +118,7 @@ def test_param_helpers_take_the_first_entry(spark):
 
 
 def test_active_users_matches_brute_force(spark):
+    # Made-up activity days for the test.
     days = [dt.date(2025, 9, 1) + dt.timedelta(days=i) for i in range(60)]
     rows = []
     for u, active in {"a": [0, 1, 2, 40], "b": [5, 35], "c": [59], None: [3]}.items():
