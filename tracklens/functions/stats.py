@@ -24,8 +24,8 @@ def exact_median(df: DataFrame, col: str, accuracy: int = DEFAULT_ACCURACY) -> C
     eps = 3.0 / accuracy
     bounds = values.agg(F.count(F.lit(1)).alias("n"),
                         F.percentile_approx("v", [max(0.0, 0.5 - eps), min(1.0, 0.5 + eps)], accuracy).alias("b"))
-    n = bounds.select("n").scalar()
-    lo, hi = bounds.select(F.col("b")[0]).scalar(), bounds.select(F.col("b")[1]).scalar()
+    packed = bounds.select(F.struct(F.col("n").alias("n"), F.col("b")[0].alias("lo"), F.col("b")[1].alias("hi"))).scalar()
+    n, lo, hi = packed["n"], packed["lo"], packed["hi"]
     below = values.where(F.col("v") < lo).agg(F.count(F.lit(1))).scalar()
     bracket = (values.where((F.col("v") >= lo) & (F.col("v") <= hi)).groupBy("v").agg(F.count(F.lit(1)).alias("c")))
     running = F.sum("c").over(Window.orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow))

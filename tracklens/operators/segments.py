@@ -92,8 +92,9 @@ def segment_vs_baseline(ev: DataFrame, dim: str = "device_category", from_step:
     """
     sf = session_frame(ev, (from_step, to_step), (dim,), order=order)
     seg = reach_totals(sf.withColumnRenamed(dim, "segment"), 2, by=("segment",))
-    totals = seg.agg(F.sum("sessions"), F.sum(flag_name(0)), F.sum(flag_name(1)))
-    total, total_from, total_to = (totals.select(F.col(c)).scalar() for c in totals.columns)
+    totals = seg.agg(F.struct(F.sum("sessions").alias("n"), F.sum(flag_name(0)).alias("a"),
+                              F.sum(flag_name(1)).alias("b"))).scalar()
+    total, total_from, total_to = totals["n"], totals["a"], totals["b"]
     reach, conv = pct(F.col(flag_name(1)), F.col("sessions")), pct(F.col(flag_name(1)), F.col(flag_name(0)))
     return seg.select(
         "segment", "sessions", reach.alias("reach_pct"), (reach - pct(total_to, total)).alias("reach_vs_baseline_pp"),
