@@ -224,3 +224,14 @@ def test_scan_daily_shards_reads_only_the_window(spark, workdir):
 
     got = scan_daily_shards(spark, workdir, "2025-09-02", "2025-09-05").select("event_date").collect()
     assert [r[0] for r in got] == ["20250902", "20250903"]
+
+
+def test_exact_median_by_groups_with_null_keys(spark):
+    from tracklens.functions.stats import exact_median_by
+
+    rows = [("a", float(v)) for v in (5, 1, 3, 2)] + [(None, 7.0), (None, None), ("b", 4.0)]
+    rows += [("c", float(i % 11)) for i in range(501)]
+    df = spark.createDataFrame(rows, "g string, x double")
+    got = {r["g"]: r["median"] for r in exact_median_by(df, ["g"], "x", accuracy=50).collect()}
+    c_vals = sorted(float(i % 11) for i in range(501))
+    assert got == {"a": 2.5, None: 7.0, "b": 4.0, "c": c_vals[250]}

@@ -150,3 +150,27 @@ def weekly_funnel_trend(ev: DataFrame, steps: Sequence[str] = ECOMMERCE_STEPS, s
                for i, s in enumerate(steps)]
     return (weekly.select("bucket_start", "sessions", F.explode(F.array(*structs)).alias("r"))
             .select("bucket_start", "r.step", "sessions", "r.reach_pct"))
+
+
+def funnel_time_to_convert(ev: DataFrame, steps: Sequence[str] = ECOMMERCE_STEPS, session_col: str = "session_id",
+                           type_col: str = "event_type") -> DataFrame:
+    """``step_no, step, sessions, median_minutes, avg_minutes``: time from a session's start to each step.
+
+    For every non-NULL session reaching a step, the minutes from its first
+    row to its first row of that step. Medians are exact and computed per
+    step without gathering a step's sessions into one task.
+    """
+    from tracklens.functions.stats import exact_median_by
+
+    per_session = (ev.where(F.col(session_col).isNotNull()).groupBy(session_col)
+                   .agg(F.min("ts").alias("_start"),
+                        *[F.min(F.when(F.col(type_col) == F.lit(s), F.col("ts"))).alias(flag_name(i))
+                          for i, s in enumerate(steps)]))
+    structs = [F.struct(F.lit(i + 1).cast("int").alias("step_no"), F.lit(s).alias("step"),
+                        (F.timestamp_diff("MICROSECOND", F.col("_start"), F.col(flag_name(i))).cast("double")
+                         / F.lit(60_000_000.0)).alias("minutes")) for i, s in enumerate(steps)]
+    long = (per_session.select(F.explode(F.array(*structs)).alias("r")).select("r.*")
+            .where(F.col("minutes").isNotNull()))
+    stats = long.groupBy("step_no", "step").agg(F.count(F.lit(1)).alias("sessions"), F.avg("minutes").alias("avg_minutes"))
+    medians = exact_median_by(long, ["step_no"], "minutes").withColumnRenamed("median", "median_minutes")
+    return stats.join(medians, "step_no", "left").select("step_no", "step", "sessions", "median_minutes", "avg_minutes")

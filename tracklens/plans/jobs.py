@@ -337,6 +337,11 @@ def step_through_flags(spark: SparkSession, root: str) -> DataFrame:
     return funnel.step_through_flags(_step_table(spark, root))
 
 
+def funnel_time_to_convert(spark: SparkSession, root: str) -> DataFrame:
+    """Minutes from session start to each funnel step, median and mean, for sessions reaching it."""
+    return funnel.funnel_time_to_convert(export_events(spark, root))
+
+
 def user_funnel(spark: SparkSession, root: str) -> DataFrame:
     """The export funnel counted per user."""
     return funnel.user_funnel(export_events(spark, root))

@@ -857,4 +857,15 @@ s AS (SELECT session_id,
 SELECT segment, COUNT(*) AS cart_sessions, SUM(k) AS checkout_sessions, COUNT(*) FILTER (WHERE p = 0) AS abandoned_sessions,
   COUNT(*) FILTER (WHERE p = 0) / COUNT(*) AS abandonment_rate
 FROM s WHERE c = 1 GROUP BY segment""",
+
+    "funnel_time_to_convert": f"""
+WITH {CANONICAL_EXPORT},
+s AS (SELECT session_id, MIN(ts) AS st,
+        {", ".join(f"MIN(CASE WHEN event_type = '{x}' THEN ts END) AS t{i}" for i, x in enumerate(EXPORT_STEPS))}
+      FROM ev WHERE session_id IS NOT NULL GROUP BY session_id),
+l AS (""" + "\nUNION ALL\n".join(
+        f"SELECT {i + 1} AS step_no, '{x}' AS step, (epoch_us(t{i}) - epoch_us(st)) / 60000000.0 AS minutes FROM s "
+        f"WHERE t{i} IS NOT NULL" for i, x in enumerate(EXPORT_STEPS)) + """)
+SELECT step_no, step, COUNT(*) AS sessions, median(minutes) AS median_minutes, AVG(minutes) AS avg_minutes
+FROM l GROUP BY step_no, step""",
 })
