@@ -7,8 +7,9 @@ exactly-once across restarts:
 * row sinks write each micro-batch into its own ``batch_id`` partition with
   dynamic overwrite, so a batch replayed after a failure replaces its own
   output instead of adding to it;
-* aggregate sinks write the complete result as a new snapshot version per
-  batch, and readers take the newest version.
+* aggregate sinks run in update mode and upsert the changed groups into a
+  table partitioned by day: only the days a batch touched are rewritten, and
+  a replayed batch writes the same values again.
 
 Late rows (an event landing in a later shard) are credited to their own day:
 the event time is the event timestamp, and the watermark delay is longer than
@@ -17,6 +18,7 @@ the lateness the export allows, so late copies are still deduplicated.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -44,17 +46,37 @@ def _batch_writer(target: str, partition: str = "batch_id"):
     return write
 
 
-def _snapshot_writer(target: str):
+def _upsert_by_day_writer(target: str, keys: list[str]):
+    """Sink for update-mode aggregates keyed by ``event_day`` (plus ``keys``).
+
+    The batch carries the new totals of the groups it changed. Existing rows
+    of the touched days are read back (a broadcast semi-join on the partition
+    column, bounded by the days in one batch), the batch's rows win, and the
+    touched day partitions are replaced in one commit.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{target.rstrip('/')}/version={batch_id:012d}")
+        spark = batch.sparkSession
+        fresh = batch.withColumn("_fresh", F.lit(1))
+        combined = fresh
+        try:
+            old = spark.read.parquet(target)
+            days = F.broadcast(batch.select("event_day").distinct())
+            combined = fresh.unionByName(old.join(days, "event_day", "left_semi").select(*batch.columns)
+                                         .withColumn("_fresh", F.lit(0)))
+        except AnalysisException:
+            pass
+        group = ["event_day", *keys]
+        values = [c for c in batch.columns if c not in group]
+        latest = (combined.groupBy(*group).agg(F.max_by(F.struct(*values), F.col("_fresh")).alias("_r"))
+                  .select(*group, "_r.*"))
+        (latest.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+               .partitionBy("event_day").parquet(target))
     return write
 
 
 def latest_snapshot(spark: SparkSession, target: str) -> DataFrame:
-    """The newest complete result written by a snapshot sink."""
-    versions = spark.read.parquet(target).withColumn("version", F.col("version").cast("long"))
-    newest = versions.agg(F.max("version")).scalar()
-    return versions.where(F.col("version") == newest).drop("version")
+    """The current result of an aggregate stream (one row per day and key)."""
+    return spark.read.parquet(target)
 
 
 def stream_shard_ingest(spark: SparkSession, landing: str, target: str, checkpoint: str,
@@ -85,13 +107,14 @@ def stream_daily_event_counts(spark: SparkSession, landing: str, target: str, ch
     """Events per UTC day and event name, each event id counted once.
 
     Deduplication state per event id lives until the watermark passes it;
-    the count state is one row per (day, event name).
+    the count state is one row per (day, event name), and each batch upserts
+    only the counts it changed.
     """
     raw = export_stream(spark, landing, max_files_per_trigger=max_files_per_trigger)
     ev = flatten_export(raw.withColumn("_et", _event_time()), keep=("_et",)).where(F.col("pseudo_id").isNotNull())
     deduped = ev.withWatermark("_et", lateness).dropDuplicates(["event_id", "_et"])
     counts = deduped.groupBy("event_day", "event_type").agg(F.count(F.lit(1)).alias("events"))
-    writer = (counts.writeStream.outputMode("complete").foreachBatch(_snapshot_writer(target))
+    writer = (counts.writeStream.outputMode("update").foreachBatch(_upsert_by_day_writer(target, ["event_type"]))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -115,7 +138,7 @@ def stream_daily_kpis(spark: SparkSession, landing: str, target: str, checkpoint
     deduped = pairs.withWatermark("_et", lateness).dropDuplicates(["kind", "key", "_et"])
     counts = deduped.groupBy("event_day").agg(F.count_if(F.col("kind") == "u").alias("dau"),
                                               F.count_if(F.col("kind") == "s").alias("sessions"))
-    writer = (counts.writeStream.outputMode("complete").foreachBatch(_snapshot_writer(target))
+    writer = (counts.writeStream.outputMode("update").foreachBatch(_upsert_by_day_writer(target, []))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
