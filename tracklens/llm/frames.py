@@ -89,7 +89,8 @@ class Dealer:
     """Collects keyed arrays in a task and hands them out as one row for each shard.
 
     A row holds the values of a shard as packed bytes, in the order they came.
-    ``merge`` may combine what has gathered (such as equal keys) before it leaves.
+    ``merge`` may combine what has gathered (such as equal keys) before it leaves, and
+    add ``route``, hashes that decide the shard in place of the first column.
     """
 
     def __init__(self, shards: int, kinds: Mapping[str, str], limit: int = 2_000_000, merge: Callable | None = None):
@@ -108,14 +109,14 @@ class Dealer:
             yield from self.flush()
 
     def flush(self) -> Iterator[pa.RecordBatch]:
-        """The first column is the key that decides the shard."""
+        """The rows for what has gathered, one for each shard."""
         if not self.size:
             return
         columns = {k: np.concatenate([h[k] for h in self.held]) for k in self.kinds}
         self.held, self.size = [], 0
         if self.merge:
             columns = self.merge(**columns)
-        shard = shard_of(next(iter(columns.values())), self.shards)
+        shard = shard_of(columns.pop("route", next(iter(columns.values()))), self.shards)
         order = np.argsort(shard, kind="stable")
         present, at = np.unique(shard[order], return_index=True)
         ends = np.append(at[1:], len(order))
@@ -155,3 +156,28 @@ def gathered(batches: Iterable[pa.RecordBatch], kinds: Mapping[str, str]) -> Ite
 def by_shard(df: DataFrame, shards: int) -> DataFrame:
     """All rows of a shard together in one task, one shard in each."""
     return df.repartitionById(shards, F.col("shard")).sortWithinPartitions("shard")
+
+
+def by_document(doc_ids: np.ndarray, values: np.ndarray, name: str) -> Iterator[pa.RecordBatch]:
+    """One row (doc_id, packed values) for each document id."""
+    order = np.argsort(doc_ids, kind="stable")
+    ids, at = np.unique(doc_ids[order], return_index=True)
+    packed, ends = values[order], np.append(at[1:], len(order))
+    for a in range(0, len(ids), 10_000):
+        cuts = zip(at[a : a + 10_000], ends[a : a + 10_000])
+        yield pa.RecordBatch.from_arrays([pa.array(ids[a : a + 10_000]), pa.array([packed[x:y].tobytes() for x, y in cuts], pa.binary())], names=["doc_id", name])
+
+
+def with_notes(docs: DataFrame, notes: DataFrame, column: str, how: str = "left") -> DataFrame:
+    """Documents with a column of what ``notes`` (doc_id, packed values) says of them."""
+    own, name = free_name(docs, "noted_doc"), notes.columns[1]
+    grouped = notes.groupBy("doc_id").agg(F.collect_list(name).alias(column)).withColumnRenamed("doc_id", own)
+    return docs.join(grouped, F.col("doc_id").cast("long") == F.col(own), how).drop(own)
+
+
+def noted(column: pa.Array, kind: str) -> tuple[np.ndarray, np.ndarray]:
+    """The values of all rows of a column made by `with_notes`, and the row of each."""
+    lists = column.to_pylist()
+    parts = [b"".join(x) if x else b"" for x in lists]
+    size = np.dtype(kind).itemsize
+    return np.frombuffer(b"".join(parts), kind), np.repeat(np.arange(len(parts)), [len(x) // size for x in parts])
