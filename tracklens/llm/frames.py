@@ -7,11 +7,12 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tracklens.llm.textarrays import Block, blocks
+from tracklens.llm.textarrays import Block, blocks, ragged
 from tracklens.session import checkpoint_root
 
 ARROW_BATCH_BYTES = 16 << 20
@@ -62,11 +63,14 @@ def text_columns(
     fields: Mapping[str, str],
     compute: Callable[[Block], Mapping[str, object]],
     drop: Iterable[str] = (),
+    notes: DataFrame | None = None,
+    kinds: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Add columns computed from blocks of texts.
 
     ``fields`` maps new column names to Spark types; columns of the same name are
-    replaced, the others pass through, less those in ``drop``.
+    replaced, the others pass through, less those in ``drop``. With ``notes``, packed
+    arrays of ``kinds`` by document, a block has those of its rows.
     """
     bounded_batches(docs.sparkSession)
     gone = {n.lower() for n in (*fields, *drop)}
@@ -76,13 +80,13 @@ def text_columns(
     kept_names = [f.name for f in kept]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches):
+        for block in noted_blocks(batches, kinds) if kinds else blocks(batches):
             made = compute(block)
             columns = [block.rows.column(n) for n in kept_names]
             columns += [v if isinstance(v, pa.Array) else pa.array(v) for v in (made[n] for n in fields)]
             yield pa.RecordBatch.from_arrays(columns, names=[*kept_names, *fields])
 
-    return docs.mapInArrow(run, schema)
+    return (with_notes(docs, notes) if kinds else docs).mapInArrow(run, schema)
 
 
 class Dealer:
@@ -158,26 +162,57 @@ def by_shard(df: DataFrame, shards: int) -> DataFrame:
     return df.repartitionById(shards, F.col("shard")).sortWithinPartitions("shard")
 
 
-def by_document(doc_ids: np.ndarray, values: np.ndarray, name: str) -> Iterator[pa.RecordBatch]:
-    """One row (doc_id, packed values) for each document id."""
-    order = np.argsort(doc_ids, kind="stable")
-    ids, at = np.unique(doc_ids[order], return_index=True)
-    packed, ends = values[order], np.append(at[1:], len(order))
-    for a in range(0, len(ids), 10_000):
-        cuts = zip(at[a : a + 10_000], ends[a : a + 10_000])
-        yield pa.RecordBatch.from_arrays([pa.array(ids[a : a + 10_000]), pa.array([packed[x:y].tobytes() for x, y in cuts], pa.binary())], names=["doc_id", name])
+_SPREAD = 2654435761
 
 
-def with_notes(docs: DataFrame, notes: DataFrame, column: str, how: str = "left") -> DataFrame:
-    """Documents with a column of what ``notes`` (doc_id, packed values) says of them."""
-    own, name = free_name(docs, "noted_doc"), notes.columns[1]
-    grouped = notes.groupBy("doc_id").agg(F.collect_list(name).alias(column)).withColumnRenamed("doc_id", own)
-    return docs.join(grouped, F.col("doc_id").cast("long") == F.col(own), how).drop(own)
+def _document_shard(doc_ids: np.ndarray, shards: int) -> np.ndarray:
+    return (doc_ids % (1 << 31) * _SPREAD >> 16) % shards
 
 
-def noted(column: pa.Array, kind: str) -> tuple[np.ndarray, np.ndarray]:
-    """The values of all rows of a column made by `with_notes`, and the row of each."""
-    lists = column.to_pylist()
-    parts = [b"".join(x) if x else b"" for x in lists]
-    size = np.dtype(kind).itemsize
-    return np.frombuffer(b"".join(parts), kind), np.repeat(np.arange(len(parts)), [len(x) // size for x in parts])
+def note_rows(kinds: Mapping[str, str], shards: int, **columns: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """What a task has to tell documents (``doc`` and more), as `Dealer` rows by document."""
+    if len(columns["doc"]):
+        shard = _document_shard(columns["doc"], shards).astype(np.uint64) << np.uint64(32)
+        dealer = Dealer(shards, kinds, limit=1 << 62, merge=lambda **x: {**x, "route": shard})
+        yield from dealer.add(**columns)
+        yield from dealer.flush()
+
+
+def with_notes(docs: DataFrame, notes: DataFrame) -> DataFrame:
+    """Documents and the notes for them in the same tasks, the notes first.
+
+    Read with `noted_blocks`. Notes carry no text and arrive packed, so only the
+    documents' own rows are exchanged, once.
+    """
+    shards = n_shards(docs.sparkSession)
+    spread = F.shiftright(F.pmod(F.col("doc_id").cast("long"), F.lit(1 << 31)) * F.lit(_SPREAD), 16)
+    shard = F.pmod(F.coalesce(spread, F.xxhash64("text")), F.lit(shards)).cast("int")
+    told = notes.select(*[F.col(c).alias(f"__{c}") for c in notes.columns])
+    both = docs.withColumn("__shard", shard).unionByName(told, allowMissingColumns=True)
+    first = F.col(f"__{notes.columns[1]}").isNull()
+    return both.repartitionById(shards, F.col("__shard")).sortWithinPartitions(first)
+
+
+def noted_blocks(batches: Iterable[pa.RecordBatch], kinds: Mapping[str, str]) -> Iterator[Block]:
+    """Blocks of documents with ``notes``: the row of each note and its values."""
+    held: dict[str, list] = {k: [] for k in kinds}
+    notes: dict[str, np.ndarray] = {}
+    first = f"__{next(iter(kinds))}"
+    for batch in batches:
+        told = len(batch) - batch.column(first).null_count
+        for k in kinds:
+            held[k] += batch.column(f"__{k}").slice(0, told).to_pylist()
+        if told == len(batch):
+            continue
+        if not notes:
+            notes = {k: np.frombuffer(b"".join(v), kinds[k]) for k, v in held.items()}
+            order = np.argsort(notes["doc"], kind="stable")
+            notes = {k: v[order] for k, v in notes.items()}
+        for block in blocks([batch.slice(told)]):
+            ids = block.rows.column("doc_id")
+            doc = pc.fill_null(ids.cast(pa.int64()), 0).to_numpy(zero_copy_only=False)
+            low = np.searchsorted(notes["doc"], doc)
+            sizes = np.where(ids.is_valid().to_numpy(zero_copy_only=False), np.searchsorted(notes["doc"], doc, side="right") - low, 0)
+            at = ragged(low, sizes)
+            block.notes = {k: v[at] for k, v in notes.items()} | {"row": np.repeat(np.arange(len(doc)), sizes)}
+            yield block

@@ -78,12 +78,18 @@ class Block:
     rows: pa.RecordBatch
     data: np.ndarray
     offsets: np.ndarray
+    notes: dict[str, np.ndarray] | None = None
 
     @cached_property
     def lowered(self) -> np.ndarray:
         """The bytes with A-Z in lower case."""
         return _LOWER[self.data]
 
+    @cached_property
+    def byte_hash(self) -> RollingHash:
+        """Hashes of any byte spans."""
+        return RollingHash(_BYTE_CODES[0][self.data])
+
     @cached_property
     def words(self) -> Words:
         """Runs of bytes other than ASCII white space."""
