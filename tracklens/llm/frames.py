@@ -125,10 +125,10 @@ class Dealer:
         present, at = np.unique(shard[order], return_index=True)
         ends = np.append(at[1:], len(order))
         arrays = [pa.array(present.astype(np.int32))]
-        for k in self.kinds:
+        for k in columns:
             values = columns[k][order]
             arrays.append(pa.array([values[a:b].tobytes() for a, b in zip(at, ends)], pa.binary()))
-        yield pa.RecordBatch.from_arrays(arrays, names=["shard", *self.kinds])
+        yield pa.RecordBatch.from_arrays(arrays, names=["shard", *columns])
 
 
 def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
@@ -152,7 +152,7 @@ def gathered(batches: Iterable[pa.RecordBatch], kinds: Mapping[str, str]) -> Ite
                     yield shard, joined()
                 shard, held = s, {k: [] for k in kinds}
             for k, values in zip(kinds, columns):
-                held[k].append(values[i])
+                held[k].append(values[i] or b"")
     if shard is not None:
         yield shard, joined()
 
