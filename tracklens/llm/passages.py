@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklens.llm.frames import (
-    Dealer, bounded_batches, by_document, by_shard, documents, free_name, gathered, n_shards, noted, text_columns, with_notes,
+    Dealer, bounded_batches, by_shard, documents, gathered, n_shards, note_rows, noted_blocks, text_columns, with_notes,
 )
 from tracklens.llm.textarrays import Block, RollingHash, blocks, mix, ragged, strings
 
@@ -27,6 +27,8 @@ COVER = (1, 5, 11, 24, 25, 27)
 
 _ANCHORS = {"key": "u8", "doc": "i8", "known": "u1"}
 _WINDOWS = {"key": "u8", "doc": "i8", "at": "i4", "known": "u1"}
+_SHARED = {"doc": "i8", "key": "u8"}
+_REPEATED = {"doc": "i8", "at": "i4"}
 
 
 def _doc_ids(block: Block) -> np.ndarray:
@@ -86,7 +88,7 @@ def _ask_windows(key: np.ndarray, doc: np.ndarray, at: np.ndarray, known: np.nda
 
 
 def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """(doc_id, starts): word positions of windows that a smaller document id has."""
+    """Notes (doc, at): word positions of windows that a smaller document id has."""
     spark = docs.sparkSession
     bounded_batches(spark)
     shards = n_shards(spark)
@@ -108,18 +110,18 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             _, group = _groups(key)
             shared = np.bincount(group, asked)[group] > 1
             tell = (known == 2) | (shared & (known == 0))
-            yield from by_document(doc[tell], key[tell], "anchors")
+            yield from note_rows(_SHARED, shards, doc=doc[tell], key=key[tell])
 
     dealt = docs.mapInArrow(anchors, Dealer.schema(_ANCHORS))
-    shared = by_shard(dealt, shards).mapInArrow(share, "doc_id long, anchors binary")
-    suspects = with_notes(docs, shared, "anchors", "inner")
+    shared = by_shard(dealt, shards).mapInArrow(share, Dealer.schema(_SHARED))
+    suspects = with_notes(docs, shared)
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         dealer = Dealer(shards, _WINDOWS, merge=_ask_windows)
-        for block in blocks(batches):
+        for block in noted_blocks(batches, _SHARED):
             words, doc = block.words, _doc_ids(block)
             at, keys = _anchors(block, window)
-            told, rows = noted(block.rows.column("anchors"), "u8")
+            told, rows = block.notes["key"], block.notes["row"]
             salt = mix(np.arange(len(doc), dtype=np.uint64), 1)
             at = at[np.isin(keys ^ salt[words.owners[at]], told ^ salt[rows])]
             near = np.zeros(len(words.starts) + 1, np.int32)
@@ -139,10 +141,10 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             key, doc, at, known = (x[n][order] for n in _WINDOWS)
             starts, group = _groups(key)
             gone = (known == 2) | (doc > doc[starts][group])
-            yield from by_document(doc[gone], at[gone], "starts")
+            yield from note_rows(_REPEATED, shards, doc=doc[gone], at=at[gone])
 
     dealt = suspects.mapInArrow(windows, Dealer.schema(_WINDOWS))
-    return by_shard(dealt, shards).mapInArrow(compare, "doc_id long, starts binary")
+    return by_shard(dealt, shards).mapInArrow(compare, Dealer.schema(_REPEATED))
 
 
 def drop_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -153,12 +155,9 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     back empty. Rows without ``doc_id`` keep their words and are not compared; rows that
     share an id are one document.
     """
-    name = free_name(docs, "repeated_starts")
-    joined = with_notes(docs, repeated_windows(docs, window), name)
-
     def clean(block: Block) -> dict[str, object]:
         words = block.words
-        at, rows = noted(block.rows.column(name), "i4")
+        at, rows = block.notes["at"], block.notes["row"]
         covered = np.zeros(len(words.starts) + window + 1, np.int32)
         # Rows that share an id may differ in length: a position past a text's end is not its own.
         first = words.offsets[rows] + at
@@ -181,7 +180,9 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             "n_removed": np.bincount(owners[gone], minlength=len(words.counts)),
         }
 
-    return text_columns(joined, {"text": "string", "n_words": "long", "n_removed": "long"}, clean, drop=[name])
+    return text_columns(
+        docs, {"text": "string", "n_words": "long", "n_removed": "long"}, clean, notes=repeated_windows(docs, window), kinds=_REPEATED
+    )
 
 
 def document_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
