@@ -24,6 +24,8 @@ GRAM = 20
 #: Grams in a string; strings that belong to one gram start within as many bytes.
 REACH = LENGTH - GRAM + 1
 _STRETCH = LENGTH + REACH - 1
+#: Stretches sorted at a time, which bounds memory whatever a shard holds.
+SORTED_STRETCHES = 8_000
 
 _GRAMS = {"key": "u8", "doc": "i8", "known": "u1"}
 _SHARED = {"doc": "i8", "key": "u8"}
@@ -83,6 +85,19 @@ def _once(gram: np.ndarray, key: np.ndarray, doc: np.ndarray, at: np.ndarray, si
     return {"gram": gram, "key": key, "doc": doc, "at": at, "size": size, "text": text, "route": gram}
 
 
+def _repeated_in(text: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For each string start in stretches (rows of ``text``): does the string occur again?"""
+    # Stretches in a row, each ended by a zero; stored bytes are one up, so none is zero.
+    ends = np.cumsum(sizes + LENGTH)
+    starts = ends - sizes - LENGTH
+    joined = np.zeros(int(ends[-1]), np.uint8)
+    joined[ragged(starts, sizes + LENGTH - 1)] = text.ravel()[ragged(np.arange(len(text)) * _STRETCH, sizes + LENGTH - 1)]
+    at = ragged(starts, sizes)
+    valid = np.zeros(len(joined), dtype=bool)
+    valid[at] = True
+    return repeated_starts(joined, valid, LENGTH)[at]
+
+
 def _sort_stretches(x: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(doc, at, size) of the runs of repeated string starts in all stretches of a shard."""
     text = x["text"].view(np.uint8).reshape(-1, _STRETCH)
@@ -93,25 +108,30 @@ def _sort_stretches(x: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray, n
     group = np.cumsum(heads) - 1
     own = order[heads]
     sizes = x["size"][own].astype(np.int64)
-    # Stretches in a row, each ended by a zero; stored bytes are one up, so none is zero.
-    ends = np.cumsum(sizes + LENGTH)
-    starts = ends - sizes - LENGTH
-    flat = text[own].ravel()[ragged(np.arange(len(own)) * _STRETCH, sizes + LENGTH - 1)]
-    joined = np.zeros(int(ends[-1]), np.uint8)
-    joined[ragged(starts, sizes + LENGTH - 1)] = flat
-    valid = np.zeros(len(joined), dtype=bool)
-    valid[ragged(starts, sizes)] = True
-    found = repeated_starts(joined, valid, LENGTH)
-    found[ragged(starts, np.where(np.bincount(group) > 1, sizes, 0))] = True
+    first = np.cumsum(sizes) - sizes
+    found = np.repeat(np.bincount(group) > 1, sizes)
+    # Equal strings have one gram: a stretch alone with its gram has nothing to be sorted with.
+    _, gram, rivals = np.unique(x["gram"][own], return_inverse=True, return_counts=True)
+    rows = np.flatnonzero(rivals[gram] > 1)
+    rows = rows[np.argsort(gram[rows], kind="stable")]
+    while len(rows):
+        # Whole grams, some megabytes of text at a time.
+        end = np.searchsorted(gram[rows], gram[rows[min(SORTED_STRETCHES, len(rows)) - 1]], side="right")
+        part, rows = rows[:end], rows[end:]
+        found[ragged(first[part], sizes[part])] |= _repeated_in(text[own[part]], sizes[part])
     # Runs of repeated starts in each distinct stretch, then in each place it occurs.
-    edge = np.diff(np.concatenate([[False], found & valid, [False]]).astype(np.int8))
-    low, high = np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)
-    whose = np.searchsorted(ends, low, side="right")
-    first = np.searchsorted(whose, np.arange(len(own)))
-    runs = np.diff(np.append(first, len(low)))
-    each = ragged(first[group], runs[group])
+    rises, falls = found.copy(), found.copy()
+    rises[1:] &= ~found[:-1]
+    rises[first] = found[first]
+    falls[:-1] &= ~found[1:]
+    falls[first + sizes - 1] = found[first + sizes - 1]
+    low, high = np.flatnonzero(rises), np.flatnonzero(falls) + 1
+    whose = np.searchsorted(first, low, side="right") - 1
+    begin = np.searchsorted(whose, np.arange(len(own)))
+    runs = np.diff(np.append(begin, len(low)))
+    each = ragged(begin[group], runs[group])
     places = np.repeat(order, runs[group])
-    return x["doc"][places], x["at"][places] + low[each] - starts[whose[each]], (high - low)[each]
+    return x["doc"][places], x["at"][places] + low[each] - first[whose[each]], (high - low)[each]
 
 
 def repeated_strings(docs: DataFrame) -> DataFrame:
