@@ -19,7 +19,8 @@ def ratio(numerator: Column | str, denominator: Column | str) -> Column:
 
 def pct(numerator: Column | str, denominator: Column | str) -> Column:
     """``100 * numerator / denominator``; NULL when the denominator is 0 or NULL."""
-    return F.lit(100.0) * ratio(numerator, denominator)
+    # Multiplied first, so that whole percentages come out exact.
+    return ratio(F.lit(100.0) * _col(numerator).cast("double"), denominator)
 
 
 def round_half_away(c: Column | str, digits: int) -> Column:

@@ -1,17 +1,8 @@
 """Identity stitching: cookies and login ids that belong to one person.
 
 Cookies and logins are nodes of an undirected graph; a row carrying both
-links them. People are the connected components. Components are found by
-min-label propagation with pointer jumping, all as DataFrame joins and
-aggregations:
-
-1. every node takes the smallest label among itself and its neighbours;
-2. every node then takes the label of its label (pointer jumping), which
-   roughly halves the remaining distance each round.
-
-Each round is checkpointed to the shared checkpoint folder, so the lineage
-stays short and a lost executor only repeats the current round. The loop runs
-until no label changes; it has no cut-off that could leave a wrong answer.
+links them. People are the connected components. The distinct links are written
+once, so the rounds that find the components never read the export again.
 """
 
 from __future__ import annotations
@@ -19,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracklens.session import checkpoint_root
+from tracklens.operators.components import connected_components
 
 COOKIE, LOGIN = "c", "u"
 
@@ -28,39 +19,10 @@ def _node(kind: str, value) -> F.Column:
     return F.concat(F.lit(kind + ":"), value)
 
 
-def link_edges(raw: DataFrame, cookie_col: str = "user_pseudo_id", login_col: str = "user_id") -> DataFrame:
-    """Distinct undirected ``(src, dst)`` node pairs; repeated rows collapse before any join."""
-    pairs = (raw.where(F.col(cookie_col).isNotNull() & F.col(login_col).isNotNull())
-             .select(_node(COOKIE, F.col(cookie_col)).alias("a"), _node(LOGIN, F.col(login_col)).alias("b")).distinct())
-    return pairs.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
-        pairs.select(F.col("b").alias("src"), F.col("a").alias("dst")))
-
-
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """``node, label``: the smallest node id of each node's component.
-
-    ``nodes`` has a ``node`` column; ``edges`` has ``src``/``dst`` in both
-    directions. Raises if the labels still change after ``max_rounds`` rounds,
-    rather than returning a partial answer.
-    """
-    spark = nodes.sparkSession
-    checkpoint_root(spark)
-    labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint(eager=True)
-    for _ in range(max_rounds):
-        offers = (edges.join(labels.withColumnRenamed("node", "dst"), "dst")
-                  .select(F.col("src").alias("node"), "label", F.lit(None).cast("string").alias("old")))
-        own = labels.select("node", "label", F.col("label").alias("old"))
-        best = offers.unionByName(own).groupBy("node").agg(F.min("label").alias("label"), F.max("old").alias("old"))
-        parent = best.select(F.col("node").alias("label"), F.col("label").alias("grand"))
-        jumped = (best.join(parent, "label", "left")
-                  .select("node", F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label"),
-                          "old")
-                  .checkpoint(eager=True))
-        changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped.select("node", "label")
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"connected components did not converge within {max_rounds} rounds")
+def links(raw: DataFrame, cookie_col: str = "user_pseudo_id", login_col: str = "user_id") -> DataFrame:
+    """Distinct ``(a, b)`` pairs of a cookie and a login seen in one row."""
+    both = raw.where(F.col(cookie_col).isNotNull() & F.col(login_col).isNotNull())
+    return both.select(_node(COOKIE, F.col(cookie_col)).alias("a"), _node(LOGIN, F.col(login_col)).alias("b")).distinct()
 
 
 def identity_stitching(raw: DataFrame, cookie_col: str = "user_pseudo_id", login_col: str = "user_id") -> DataFrame:
@@ -69,10 +31,11 @@ def identity_stitching(raw: DataFrame, cookie_col: str = "user_pseudo_id", login
     ``person_key`` is the smallest login id of the component (byte order), or
     the cookie itself when the component has no login.
     """
-    edges = link_edges(raw, cookie_col, login_col)
     cookies = raw.where(F.col(cookie_col).isNotNull()).select(_node(COOKIE, F.col(cookie_col)).alias("node"))
     logins = raw.where(F.col(login_col).isNotNull()).select(_node(LOGIN, F.col(login_col)).alias("node"))
-    labels = connected_components(cookies.unionByName(logins), edges)
+    found = connected_components(links(raw, cookie_col, login_col))
+    labels = (cookies.unionByName(logins).distinct().join(found, "node", "left")
+              .select("node", F.coalesce("component", "node").alias("label")))
     kind = F.substring("node", 1, 1)
     value = F.expr("substring(node, 3)")
     per_component = labels.groupBy("label").agg(

@@ -196,36 +196,30 @@ def expected_pairs(roles: DataFrame) -> DataFrame:
                     F.explode("expected_params").alias("param")))
 
 
-def expected_keys(roles: DataFrame, max_keys: int = 10_000) -> list[str]:
-    """Distinct expected parameter names of the vocabulary (a small, bounded list)."""
-    keys = expected_pairs(roles).select("param").distinct().limit(max_keys + 1).collect()
-    if len(keys) > max_keys:
-        raise ValueError(f"vocabulary expects more than {max_keys} distinct parameters")
-    return sorted(r["param"] for r in keys)
-
-
 def param_coverage(raw: DataFrame, roles: DataFrame, by: Sequence[Column] = (), by_names: Sequence[str] = ()
                    ) -> DataFrame:
     """``event_type, role, param, coverage_rate, defect`` for observed events with expected parameters.
 
     Presence is by key (a NULL value still counts); ``items`` means a
-    non-empty items array. A key never seen gives 0. Only the vocabulary's
-    expected keys are counted, each with one conditional count in a single
-    aggregation per event (and bucket), so rows are never exploded.
+    non-empty items array. A key never seen gives 0. Each row's distinct keys
+    are matched with the vocabulary and counted, so it may expect any number
+    of parameters.
     """
-    keys = expected_keys(roles)
     inner = [f"_by{i}" for i in range(len(by))]
-    present = {k: (F.size("items") > 0) if k == "items" else has_param(k) for k in keys}
-    counts = raw.groupBy(F.col("event_name").alias("event_type"), *[b.alias(n) for b, n in zip(by, inner)]).agg(
-        F.count(F.lit(1)).alias("_rows"), *[F.count_if(c).alias(f"_k{i}") for i, c in enumerate(present.values())])
-    if keys:
-        per_key = F.array(*[F.struct(F.lit(k).alias("param"), F.col(f"_k{i}").alias("_has")) for i, k in enumerate(keys)])
-        long = counts.select("event_type", *inner, "_rows", F.explode(per_key).alias("p")).select(
-            "event_type", *inner, "_rows", "p.param", "p._has")
-    else:
-        long = counts.select("event_type", *inner, "_rows", F.lit(None).cast("string").alias("param"),
-                             F.lit(None).cast("long").alias("_has")).where(F.lit(False))
-    pairs = long.join(small_lookup(expected_pairs(roles)), ["event_type", "param"], "inner")
+    keys = F.filter(F.transform("event_params", lambda p: p["key"]), lambda k: k != F.lit("items"))
+    items = F.when(F.size("items") > 0, F.array(F.lit("items"))).otherwise(F.array().cast("array<string>"))
+    sent = F.array_distinct(F.concat(F.coalesce(keys, F.array().cast("array<string>")), items))
+    events = raw.select(F.col("event_name").alias("event_type"), *[b.alias(n) for b, n in zip(by, inner)], sent.alias("_sent"))
+    expected = expected_pairs(roles)
+    rows = events.groupBy("event_type", *inner).agg(F.count(F.lit(1)).alias("_rows"))
+    wanted = small_lookup(expected.select("event_type", "param").distinct())
+    has = (events.select("event_type", *inner, F.explode("_sent").alias("param")).join(wanted, ["event_type", "param"])
+           .groupBy("event_type", *[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(f"{c}_k") for c in inner], "param")
+           .agg(F.count(F.lit(1)).alias("_has")))
+    pairs = rows.join(small_lookup(expected), "event_type")
+    for c in inner:
+        pairs = pairs.withColumn(f"{c}_k", F.coalesce(F.col(c).cast("string"), F.lit("")))
+    pairs = pairs.join(has, ["event_type", "param", *[f"{c}_k" for c in inner]], "left")
     cov = F.coalesce(ratio(F.col("_has"), F.col("_rows")), F.lit(0.0))
     return pairs.select("event_type", *[F.col(c).alias(n) for c, n in zip(inner, by_names)], "role", "param",
                         cov.alias("coverage_rate"), (cov < F.lit(COVERAGE_TARGET)).alias("defect"), "stage", "fix_route")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tracklens.sources.export import flatten_export, scan_export_shards
-from tracklens.sources.product import product_rows
+from tracklens.sources.product import dedupe_product_events, product_rows
 from tracklens.sources.tables import read_table, table_path
 
 
@@ -24,9 +24,9 @@ def web_raw(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "web_events")
 
 
-def product_delivered(spark: SparkSession, root: str) -> DataFrame:
-    """Canonical columns of every delivered product event copy."""
-    return product_rows(read_table(spark, root, "product_events"))
+def product_events(spark: SparkSession, root: str) -> DataFrame:
+    """Canonical product events, each message once however often it was delivered."""
+    return dedupe_product_events(product_rows(read_table(spark, root, "product_events")))
 
 
 def roles(spark: SparkSession, root: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tracklens.functions.params import numeric_param, numeric_param_source, param_value
 from tracklens.operators import discovery, funnel, identity, kpi, quality, retention, segments, trend
-from tracklens.plans.inputs import export_events, export_raw, product_delivered, roles, web_raw
+from tracklens.plans.inputs import export_events, export_raw, product_events, roles, web_raw
 from tracklens.sources import export as export_source
 from tracklens.sources import product as product_source
 from tracklens.sources import web as web_source
@@ -364,7 +364,7 @@ def segment_matrix(spark: SparkSession, root: str) -> DataFrame:
 
 def new_vs_returning_funnel(spark: SparkSession, root: str) -> DataFrame:
     """Funnel reach of new against returning sessions."""
-    return segments.new_vs_returning_funnel(export_events(spark, root))
+    return segments.new_vs_returning_funnel(export_events(spark, root), fallback=False)
 
 
 def new_vs_returning_lift(spark: SparkSession, root: str) -> DataFrame:
@@ -429,22 +429,22 @@ def time_to_first_purchase(spark: SparkSession, root: str) -> DataFrame:
 
 def activation_rate(spark: SparkSession, root: str) -> DataFrame:
     """Signed-up users completing the tutorial after signing up."""
-    return retention.activation_rate(product_delivered(spark, root))
+    return retention.activation_rate(product_events(spark, root))
 
 
 def trial_to_paid(spark: SparkSession, root: str) -> DataFrame:
     """Trial users who go on to pay, and how fast."""
-    return retention.trial_to_paid(product_delivered(spark, root))
+    return retention.trial_to_paid(product_events(spark, root))
 
 
 def churn(spark: SparkSession, root: str) -> DataFrame:
     """Cancellations and inactivity among paying users."""
-    return retention.churn(product_delivered(spark, root))
+    return retention.churn(product_events(spark, root))
 
 
 def saas_user_funnel(spark: SparkSession, root: str) -> DataFrame:
     """Signup, activation, trial and paid funnel of the subscription app, per user."""
-    return funnel.user_funnel(product_delivered(spark, root), funnel.SAAS_STEPS, identity="user_id")
+    return funnel.user_funnel(product_events(spark, root), funnel.SAAS_STEPS, identity="user_id")
 
 
 # KPIs --------------------------------------------------------------------

@@ -381,7 +381,7 @@ SELECT avg_dau, wau, mau, 100.0 * wau / NULLIF(mau, 0) AS wau_mau_pct, 100.0 * a
 FROM t""",
 
     "activation_rate": """
-WITH d AS (SELECT DISTINCT * FROM product_events),
+WITH d AS (SELECT DISTINCT * FROM (SELECT * FROM product_events QUALIFY row_number() OVER (PARTITION BY id ORDER BY received_at NULLS FIRST, created_at NULLS FIRST, event_type NULLS FIRST, user_id NULLS FIRST) = 1)),
 u AS (SELECT user_id, MIN(CASE WHEN event_type = 'signed_up' THEN created_at END) AS s,
              MAX(CASE WHEN event_type = 'completed_tutorial' THEN created_at END) AS a
       FROM d WHERE user_id IS NOT NULL GROUP BY user_id)
@@ -390,19 +390,19 @@ SELECT COUNT(*) AS signups, COUNT(*) FILTER (WHERE a >= s) AS activated,
 FROM u WHERE s IS NOT NULL""",
 
     "trial_to_paid": """
-WITH t AS (SELECT user_id, MIN(created_at) AS tr FROM product_events
+WITH t AS (SELECT user_id, MIN(created_at) AS tr FROM (SELECT * FROM product_events QUALIFY row_number() OVER (PARTITION BY id ORDER BY received_at NULLS FIRST, created_at NULLS FIRST, event_type NULLS FIRST, user_id NULLS FIRST) = 1)
            WHERE user_id IS NOT NULL AND event_type = 'started_trial' GROUP BY user_id),
-n AS (SELECT t.user_id, t.tr, MIN(p.created_at) AS paid FROM t LEFT JOIN product_events p
+n AS (SELECT t.user_id, t.tr, MIN(p.created_at) AS paid FROM t LEFT JOIN (SELECT * FROM product_events QUALIFY row_number() OVER (PARTITION BY id ORDER BY received_at NULLS FIRST, created_at NULLS FIRST, event_type NULLS FIRST, user_id NULLS FIRST) = 1) p
         ON p.user_id = t.user_id AND p.event_type = 'subscribed' AND p.created_at >= t.tr GROUP BY t.user_id, t.tr)
 SELECT COUNT(*) AS trials, COUNT(paid) AS converted, COUNT(paid) / NULLIF(COUNT(*), 0) AS conv_rate,
   median(epoch_us(paid) - epoch_us(tr)) / 86400000000.0 AS median_days FROM n""",
 
     "churn": """
 WITH e AS (SELECT MAX(created_at) AS m, COUNT(*) FILTER (WHERE event_type = 'cancelled_subscription') > 0 AS tracked
-           FROM product_events),
+           FROM (SELECT * FROM product_events QUALIFY row_number() OVER (PARTITION BY id ORDER BY received_at NULLS FIRST, created_at NULLS FIRST, event_type NULLS FIRST, user_id NULLS FIRST) = 1)),
 u AS (SELECT user_id, MIN(CASE WHEN event_type = 'subscribed' THEN created_at END) AS paid,
              MAX(CASE WHEN event_type = 'cancelled_subscription' THEN created_at END) AS cancel, MAX(created_at) AS last
-      FROM product_events WHERE user_id IS NOT NULL GROUP BY user_id)
+      FROM (SELECT * FROM product_events QUALIFY row_number() OVER (PARTITION BY id ORDER BY received_at NULLS FIRST, created_at NULLS FIRST, event_type NULLS FIRST, user_id NULLS FIRST) = 1) WHERE user_id IS NOT NULL GROUP BY user_id)
 SELECT COUNT(*) AS paid_users, COUNT(*) FILTER (WHERE cancel >= paid) AS cancelled,
   CASE WHEN ANY_VALUE(e.tracked) THEN COUNT(*) FILTER (WHERE cancel >= paid) / NULLIF(COUNT(*), 0) END AS cancel_rate,
   COUNT(*) FILTER (WHERE last <= e.m - INTERVAL 14 DAY) AS inactive,
@@ -416,7 +416,7 @@ WITH units AS (SELECT user_id AS unit,
     MAX(CASE WHEN event_type = 'completed_tutorial' THEN 1 ELSE 0 END) AS f1,
     MAX(CASE WHEN event_type = 'started_trial' THEN 1 ELSE 0 END) AS f2,
     MAX(CASE WHEN event_type = 'subscribed' THEN 1 ELSE 0 END) AS f3
-  FROM product_events WHERE user_id IS NOT NULL GROUP BY user_id)
+  FROM (SELECT * FROM product_events QUALIFY row_number() OVER (PARTITION BY id ORDER BY received_at NULLS FIRST, created_at NULLS FIRST, event_type NULLS FIRST, user_id NULLS FIRST) = 1) WHERE user_id IS NOT NULL GROUP BY user_id)
 """ + _long_funnel(("signed_up", "completed_tutorial", "started_trial", "subscribed"), "users"),
 
     "run_history": """

@@ -234,5 +234,6 @@ def ingest_export_shards(
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy("event_day")
        .parquet(output))
-    written = spark.read.parquet(output)
+    # The output may hold days of earlier loads; return those of this window.
+    written = spark.read.parquet(output).where(F.col("event_day").between(F.lit(str(start)).cast("date"), F.lit(str(end)).cast("date")))
     return written.select(*[F.col(n).cast(t).alias(n) for n, t in CANONICAL_COLUMNS])
