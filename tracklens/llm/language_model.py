@@ -29,6 +29,10 @@ from tracklens.llm.trie import BigramTrie
 DISCOUNT = 0.75
 #: A word is frequent with at least one in so many tokens; there are no more such words.
 FREQUENT = 1 << 20
+#: Shards for each shuffle partition, as a row is dealt out for every token.
+SPLIT = 4
+#: Tokens of a shard that are looked up in one trie.
+PAIRS_AT_ONCE = 400_000
 _START, _END = np.uint64(0x1234567890ABCDEF), np.uint64(0xFEDCBA0987654321)
 _NO_ID = -(1 << 63)
 _LOW = np.uint64(0xFFFFFFFF)
@@ -85,7 +89,7 @@ def _summed(key: np.ndarray, n: np.ndarray) -> dict[str, np.ndarray]:
 
 def count_words(docs: DataFrame) -> DataFrame:
     """Packed (key, n) of all words and ends by shard, with their totals."""
-    shards = n_shards(docs.sparkSession)
+    shards = SPLIT * n_shards(docs.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         dealer = Dealer(shards, _COUNTS, merge=_summed)
@@ -147,7 +151,7 @@ def score_documents(docs: DataFrame, learn: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     bounded_batches(spark)
-    shards = n_shards(spark)
+    shards = SPLIT * n_shards(spark)
     counts = stored(count_words(learn), "word-counts")
     known = frequent_words(counts)
     shared = spark.sparkContext.broadcast(known)
@@ -184,7 +188,7 @@ def score_documents(docs: DataFrame, learn: DataFrame) -> DataFrame:
             yield from sums(x["doc"], n > 0, shared.value.base(n), np.zeros(len(n)))
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        dealer = Dealer(shards, {"route": "u8", **_PAIRS}, merge=lambda **x: x)
+        dealer = Dealer(shards, {"route": "u8", **_PAIRS}, limit=1_000_000, merge=lambda **x: x)
         for block in blocks(batches):
             keys, rows = _tokens(block)
             context = np.concatenate([[_START], keys[:-1]])
@@ -198,8 +202,14 @@ def score_documents(docs: DataFrame, learn: DataFrame) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, x in gathered(batches, _PAIRS):
-            found = _pair_scores(x)
-            yield from sums(x["doc"], np.zeros(len(found)), np.zeros(len(found)), found)
+            # A context's tokens stay together; some contexts at a time bound the memory.
+            parts = len(x["low"]) // PAIRS_AT_ONCE + 1
+            turn = (mix(x["low"].astype(np.uint64)) % np.uint64(parts)).astype(np.uint16)
+            for part in range(parts):
+                own = np.flatnonzero(turn == part)
+                if len(own):
+                    found = _pair_scores({k: v[own] for k, v in x.items()})
+                    yield from sums(x["doc"][own], np.zeros(len(own)), np.zeros(len(own)), found)
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, x in gathered(batches, _SUMS):

@@ -127,7 +127,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(part), pa.array(ragged(base, sizes))], names=[*names, "part", "rank"])
 
     order = [c for c in ("length", "doc_id", "piece") if c in names]
-    ordered = pieces.select(*names).repartitionByRange(*order).sortWithinPartitions(*order)
+    # Range sorting reads its input twice, so what it reads is written first.
+    ordered = stored(pieces.select(*names), "pieces").repartitionByRange(*order).sortWithinPartitions(*order)
     ranked = stored(ordered.mapInArrow(rank, f"{fields}, part long, rank long"), "ranked-pieces")
 
     # Sorted by length, the parts have about one row for each of them and each length.
