@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import random
+from collections import Counter
 
 import pytest
 
@@ -82,3 +84,29 @@ def test_packing_leaves_no_gap_and_keeps_all_ids(docs):
     for i, t, *_ in _rows():
         ids = [x for r in sorted((r for r in packed if r["doc_id"] == i), key=lambda r: r["piece"]) for x in r["ids"]]
         assert bpe.decode(ids[:-1]) == (t or "") and ids[-1] == packing.END_ID
+
+
+@pytest.mark.parametrize("share", [language_model.FREQUENT, 1])
+def test_scores_match_the_formula(spark, share):
+    # Made-up texts; with a share of 1 no word is frequent, so each context has one shard.
+    texts = ["a b a b a b c", "b c a b", "A b\n c c", None, "", "a b new words a b"]
+    learnt = [1, 1, 1, 1, 0, 0]
+    docs = spark.createDataFrame([(i, t, bool(x)) for i, (t, x) in enumerate(zip(texts, learnt))], "doc_id long, text string, learn boolean")
+    tokens = [["<", *(t or "").lower().split(), ">"] for t in texts]
+    train = [t for t, x in zip(tokens, learnt) if x]
+    counts = Counter(w for t in train for w in t[1:])
+    pairs = Counter(p for t in train for p in zip(t, t[1:]))
+    contexts = Counter(w for t in train for w in t[:-1])
+    total = sum(counts.values())
+
+    def chance(word):
+        return 1 / (len(counts) + 1) if share == 1 else max(counts[word], 1) / (total + 1)
+
+    got = {r["doc_id"]: r for r in language_model.score_documents(docs, docs.filter("learn"), share).collect()}
+    prior = language_model.PRIOR
+    for i, t in enumerate(tokens):
+        base = sum(math.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in t[1:])
+        score = sum(math.log10((pairs[c, w] + prior * chance(w)) / (contexts[c] + prior)) for c, w in zip(t, t[1:]))
+        assert (got[i]["n_tokens"], got[i]["train_tokens"]) == (len(t) - 1, total)
+        assert got[i]["base_score"] == pytest.approx(base, abs=1e-9)
+        assert got[i]["score"] == pytest.approx(score, abs=0.001 * len(t))

@@ -2,12 +2,13 @@
 
 Word counts are summed by shards of the vocabulary. Frequent words, of which there can
 only be so many, are known to every task; rare ones are asked from their shard. For
-bigrams, every token goes to the shard of its context, where the training tokens build
-a trie and all tokens are looked up in it. What comes back is summed by document, so
-neither the model nor a text ever has to be in one place.
+bigrams, tokens go to a shard where those to learn from build a trie and all are looked
+up in it. A rare context has one shard; a frequent one, whose count every task knows,
+is spread over all shards by the word that follows. What comes back is summed by
+document, so neither the model nor a text ever has to be in one place.
 
-Seen pairs have an absolute discount; the mass that frees goes to unseen words in
-proportion to their own probability, in which all rare words are alike.
+P(word | context) = (pair count + PRIOR * P(word)) / (context count + PRIOR), where all
+rare words have the same P(word).
 """
 
 from __future__ import annotations
@@ -24,9 +25,10 @@ from pyspark.sql import functions as F
 from tracklens.llm.frames import Dealer, bounded_batches, by_shard, documents, gathered, n_shards, note_rows, stored
 from tracklens.llm.sampling import id_remainder
 from tracklens.llm.textarrays import Block, blocks, mix
-from tracklens.llm.trie import BigramTrie
+from tracklens.llm.trie import BigramTrie, packed_logs, unpacked
 
-DISCOUNT = 0.75
+#: How many tokens a word's own probability weighs in each context.
+PRIOR = 500.0
 #: A word is frequent with at least one in so many tokens; there are no more such words.
 FREQUENT = 1 << 20
 #: Shards for each shuffle partition, as a row is dealt out for every token.
@@ -39,7 +41,7 @@ _LOW = np.uint64(0xFFFFFFFF)
 
 _COUNTS = {"key": "u8", "n": "i8"}
 _RARE = {"key": "u8", "doc": "i8"}
-_PAIRS = {"low": "u4", "word": "u4", "chance": "f4", "doc": "i8", "learn": "u1"}
+_PAIRS = {"low": "u4", "word": "u4", "chance": "i2", "total": "i2", "doc": "i8", "n": "u4", "learn": "u1"}
 _SUMS = {"doc": "i8", "tokens": "i4", "known": "i4", "base": "f8", "score": "f8"}
 
 
@@ -111,13 +113,13 @@ def count_words(docs: DataFrame) -> DataFrame:
     return by_shard(dealt, shards).mapInArrow(total, f"{Dealer.schema(_COUNTS)}, words long, tokens long")
 
 
-def frequent_words(counts: DataFrame) -> Frequent:
-    """The words with at least one in `FREQUENT` tokens, at most as many."""
+def frequent_words(counts: DataFrame, share: int = FREQUENT) -> Frequent:
+    """The words with at least one in ``share`` tokens, at most as many."""
     tokens, words = counts.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("words"), F.lit(0))).first()
 
     def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, x in gathered(batches, _COUNTS):
-            keep = x["n"] * FREQUENT >= tokens
+            keep = x["n"] * share >= tokens
             yield pa.RecordBatch.from_arrays([pa.array([x[k][keep].tobytes()], pa.binary()) for k in _COUNTS], names=list(_COUNTS))
 
     rows = counts.mapInArrow(frequent, "key binary, n binary").collect()
@@ -126,34 +128,46 @@ def frequent_words(counts: DataFrame) -> Frequent:
     return Frequent(keys[order], found[order], int(tokens), int(words))
 
 
+def _same_pairs(route: np.ndarray, **x: np.ndarray) -> dict[str, np.ndarray]:
+    """One entry for each pair of words in a document, however often it is there."""
+    pair = mix(route, 2) ^ mix((x["low"].astype(np.uint64) << np.uint64(32)) | x["word"], 3) ^ mix(x["doc"].view(np.uint64), 4)
+    codes, _ = pd.factorize(pair)
+    n = np.bincount(codes)
+    first = np.empty(len(n), np.int64)
+    first[codes[::-1]] = np.arange(len(codes))[::-1]
+    return {"route": route[first], **{k: v[first] for k, v in x.items()}, "n": n.astype(np.uint32)}
+
+
 def _pair_scores(x: dict[str, np.ndarray]) -> np.ndarray:
-    """log10 probabilities of all tokens of a shard, from a trie of those to learn."""
-    context, word = x["low"].astype(np.uint64), x["word"].astype(np.uint64)
-    learn = x["learn"] > 0
-    pairs, first, counts = np.unique((context[learn] << np.uint64(32)) | word[learn], return_index=True, return_counts=True)
-    heads = np.flatnonzero(np.concatenate([[True], (pairs[1:] >> np.uint64(32)) != (pairs[:-1] >> np.uint64(32))])[: len(pairs)])
-    kinds = np.diff(np.append(heads, len(pairs)))
-    node = np.repeat(np.arange(len(heads)), kinds)
-    totals = np.bincount(node, counts, minlength=len(heads))
-    covered = np.bincount(node, 10.0 ** x["chance"][learn][first], minlength=len(heads))
-    seen = np.log10((counts - DISCOUNT) / totals[node])
-    backoff = np.log10(DISCOUNT * kinds / totals / np.maximum(1 - covered, 1e-9))
-    trie = BigramTrie(pairs[heads] >> np.uint64(32), (node.astype(np.uint64) << np.uint64(32)) | (pairs & _LOW), seen, backoff)
-    return trie.score(context, word, x["chance"])
-
-
-def score_documents(docs: DataFrame, learn: DataFrame) -> DataFrame:
+    """log10 probabilities of tokens, from a trie of those to learn.
+
+    The count of a frequent context comes with its tokens; all tokens of a rare one are here.
+    """
+    context, word, chance = x["low"].astype(np.uint64), x["word"].astype(np.uint64), unpacked(x["chance"])
+    contexts, first, node = np.unique(context, return_index=True, return_inverse=True)
+    learn = np.flatnonzero(x["learn"])
+    here = np.bincount(node[learn], x["n"][learn], minlength=len(contexts))
+    totals = np.where(x["total"][first] > 0, 10.0 ** unpacked(x["total"][first]), here)
+    pairs, at, codes = np.unique((node[learn].astype(np.uint64) << np.uint64(32)) | word[learn], return_index=True, return_inverse=True)
+    counts = np.bincount(codes, x["n"][learn], minlength=len(pairs))
+    seen = np.log10((counts + PRIOR * 10.0 ** chance[learn][at]) / (totals[node[learn][at]] + PRIOR))
+    trie = BigramTrie(contexts, pairs, seen, np.log10(PRIOR / (totals + PRIOR)))
+    return trie.score(context, word, chance)
+
+
+def score_documents(docs: DataFrame, learn: DataFrame, share: int = FREQUENT) -> DataFrame:
     """(doc_id, n_tokens, n_known, train_tokens, base_score, score) of each document.
 
     ``learn`` has the ids and texts to learn from. Scores are log10 probabilities of the
     whole text and its end; a null text is only an end. Rows that share an id are one
-    document, and so are those without id.
+    document, and so are those without id. Words with at least one in ``share`` tokens
+    count as frequent.
     """
     spark = docs.sparkSession
     bounded_batches(spark)
     shards = SPLIT * n_shards(spark)
     counts = stored(count_words(learn), "word-counts")
-    known = frequent_words(counts)
+    known = frequent_words(counts, share)
     shared = spark.sparkContext.broadcast(known)
     docs = docs.select(F.col("doc_id").cast("long"), "text", "learn")
 
@@ -188,28 +202,36 @@ def score_documents(docs: DataFrame, learn: DataFrame) -> DataFrame:
             yield from sums(x["doc"], n > 0, shared.value.base(n), np.zeros(len(n)))
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        dealer = Dealer(shards, {"route": "u8", **_PAIRS}, limit=1_000_000, merge=lambda **x: x)
+        dealer = Dealer(shards, {"route": "u8", **_PAIRS}, limit=1_000_000, merge=_same_pairs)
         for block in blocks(batches):
             keys, rows = _tokens(block)
             context = np.concatenate([[_START], keys[:-1]])
-            context[np.flatnonzero(np.diff(rows, prepend=-1))] = _START
+            starts = np.flatnonzero(np.diff(rows, prepend=-1))
+            context[starts] = _START
+            found = shared.value.lookup(keys)
+            # A word has as many successors as it has tokens, and each text has one start and one end.
+            total = np.concatenate([[0], found[:-1]])
+            total[starts] = shared.value.lookup(np.array([_END]))
+            route = np.where(total > 0, mix(context ^ mix(keys, 1)), context)
             learnt = block.rows.column("learn").to_numpy(zero_copy_only=False)[rows]
             yield from dealer.add(
-                route=context, low=context & _LOW, word=mix(keys) & _LOW, chance=shared.value.chance(shared.value.lookup(keys)),
-                doc=_doc_ids(block)[rows], learn=learnt,
+                route=route, low=context & _LOW, word=mix(keys) & _LOW, chance=packed_logs(shared.value.chance(found)),
+                total=np.where(total > 0, np.maximum(packed_logs(np.log10(np.maximum(total, 1))), 1), 0),
+                doc=_doc_ids(block)[rows], n=np.ones(len(keys)), learn=learnt,
             )
         yield from dealer.flush()
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, x in gathered(batches, _PAIRS):
-            # A context's tokens stay together; some contexts at a time bound the memory.
+            # The tokens of a rare context stay together, those of a frequent one only by word.
             parts = len(x["low"]) // PAIRS_AT_ONCE + 1
-            turn = (mix(x["low"].astype(np.uint64)) % np.uint64(parts)).astype(np.uint16)
+            apart = np.where(x["total"] > 0, x["word"], 0).astype(np.uint64)
+            turn = (mix((apart << np.uint64(32)) | x["low"]) % np.uint64(parts)).astype(np.uint32)
             for part in range(parts):
                 own = np.flatnonzero(turn == part)
                 if len(own):
                     found = _pair_scores({k: v[own] for k, v in x.items()})
-                    yield from sums(x["doc"][own], np.zeros(len(own)), np.zeros(len(own)), found)
+                    yield from sums(x["doc"][own], np.zeros(len(own)), np.zeros(len(own)), found * x["n"][own])
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, x in gathered(batches, _SUMS):

@@ -44,6 +44,19 @@ class EliasFano:
         return np.where(hit, low, -1)
 
 
+#: Quantised logarithms have this step and reach 16 digits.
+STEP = 1 / 2000
+
+
+def packed_logs(logs: np.ndarray) -> np.ndarray:
+    """Decimal logarithms in two bytes each."""
+    return np.clip(np.rint(logs / STEP), -32000, 32000).astype(np.int16)
+
+
+def unpacked(codes: np.ndarray) -> np.ndarray:
+    return codes * STEP
+
+
 class BigramTrie:
     """Contexts and, below each, its successors with quantised log10 probabilities.
 
@@ -51,15 +64,10 @@ class BigramTrie:
     holds all of them and a search stays within the context.
     """
 
-    STEP = 1 / 3000
-
     def __init__(self, contexts: np.ndarray, successors: np.ndarray, seen: np.ndarray, backoff: np.ndarray):
         """``successors`` are sorted (context number, word) codes; the rest are log10."""
         self.contexts, self.successors = EliasFano(contexts), EliasFano(successors)
-        self.seen, self.backoff = self._quantised(seen), self._quantised(backoff)
-
-    def _quantised(self, logs: np.ndarray) -> np.ndarray:
-        return np.clip(np.rint(-logs / self.STEP), -32000, 32000).astype(np.int16)
+        self.seen, self.backoff = packed_logs(seen), packed_logs(backoff)
 
     def score(self, context: np.ndarray, word: np.ndarray, lower: np.ndarray) -> np.ndarray:
         """log10 P(word | context); ``lower`` is that of the word alone, for unseen pairs."""
@@ -68,7 +76,7 @@ class BigramTrie:
         at = np.full(len(node), -1, np.int64)
         at[known] = self.successors.find((node[known].astype(np.uint64) << np.uint64(32)) | word[known])
         logs = lower.astype(np.float64)
-        logs[known] -= self.backoff[node[known]] * self.STEP
+        logs[known] += unpacked(self.backoff[node[known]])
         seen = at >= 0
-        logs[seen] = -self.seen[at[seen]] * self.STEP
+        logs[seen] = unpacked(self.seen[at[seen]])
         return logs
