@@ -25,23 +25,22 @@ from pyspark.sql import functions as F
 from tracklens.llm.frames import Dealer, bounded_batches, by_shard, documents, gathered, n_shards, note_rows, stored
 from tracklens.llm.sampling import id_remainder
 from tracklens.llm.textarrays import Block, blocks, mix
-from tracklens.llm.trie import BigramTrie, packed_logs, unpacked
+from tracklens.llm.trie import BigramTrie
 
 #: How many tokens a word's own probability weighs in each context.
 PRIOR = 500.0
 #: A word is frequent with at least one in so many tokens; there are no more such words.
 FREQUENT = 1 << 20
-#: Shards for each shuffle partition, as a row is dealt out for every token.
-SPLIT = 4
 #: Tokens of a shard that are looked up in one trie.
 PAIRS_AT_ONCE = 400_000
-_START, _END = np.uint64(0x1234567890ABCDEF), np.uint64(0xFEDCBA0987654321)
+_END = np.uint64(0xFEDCBA0987654321)
 _NO_ID = -(1 << 63)
-_LOW = np.uint64(0xFFFFFFFF)
+#: Codes of rare words have this bit and a hash; those of frequent words are their numbers.
+_RARE_BIT = np.uint32(1 << 31)
 
 _COUNTS = {"key": "u8", "n": "i8"}
 _RARE = {"key": "u8", "doc": "i8"}
-_PAIRS = {"low": "u4", "word": "u4", "chance": "i2", "total": "i2", "doc": "i8", "n": "u4", "learn": "u1"}
+_PAIRS = {"context": "u4", "word": "u4", "doc": "i8", "n": "u4", "learn": "u1"}
 _SUMS = {"doc": "i8", "tokens": "i4", "known": "i4", "base": "f8", "score": "f8"}
 
 
@@ -61,6 +60,22 @@ class Frequent:
         found = np.where(self.keys[at] == distinct, self.counts[at], 0) if len(self.keys) else np.zeros(len(distinct), np.int64)
         return found[codes]
 
+    def codes(self, keys: np.ndarray) -> np.ndarray:
+        """A number of 32 bits for each word, from which `count` tells its count."""
+        codes, distinct = pd.factorize(keys)
+        found = (mix(distinct) & np.uint64(0x7FFFFFFF)).astype(np.uint32) | _RARE_BIT
+        at = np.minimum(np.searchsorted(self.keys, distinct), max(len(self.keys) - 1, 0))
+        if len(self.keys):
+            found = np.where(self.keys[at] == distinct, at.astype(np.uint32), found)
+        return found[codes]
+
+    def count(self, codes: np.ndarray) -> np.ndarray:
+        """The count of each frequent word by its code, 0 for others."""
+        counts = np.zeros(len(codes), np.int64)
+        frequent = codes < _RARE_BIT
+        counts[frequent] = self.counts[codes[frequent]]
+        return counts
+
     def base(self, counts: np.ndarray) -> np.ndarray:
         return np.log10((counts + 1) / (self.tokens + self.words + 1))
 
@@ -91,7 +106,7 @@ def _summed(key: np.ndarray, n: np.ndarray) -> dict[str, np.ndarray]:
 
 def count_words(docs: DataFrame) -> DataFrame:
     """Packed (key, n) of all words and ends by shard, with their totals."""
-    shards = SPLIT * n_shards(docs.sparkSession)
+    shards = n_shards(docs.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         dealer = Dealer(shards, _COUNTS, merge=_summed)
@@ -128,9 +143,14 @@ def frequent_words(counts: DataFrame, share: int = FREQUENT) -> Frequent:
     return Frequent(keys[order], found[order], int(tokens), int(words))
 
 
+def _together(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """What has to stay in one place: all tokens of a rare context, or one pair of a frequent one."""
+    return (context.astype(np.uint64) << np.uint64(32)) | np.where(context < _RARE_BIT, word, 0).astype(np.uint64)
+
+
 def _same_pairs(route: np.ndarray, **x: np.ndarray) -> dict[str, np.ndarray]:
     """One entry for each pair of words in a document, however often it is there."""
-    pair = mix(route, 2) ^ mix((x["low"].astype(np.uint64) << np.uint64(32)) | x["word"], 3) ^ mix(x["doc"].view(np.uint64), 4)
+    pair = mix(route, 2) ^ mix((x["context"].astype(np.uint64) << np.uint64(32)) | x["word"], 3) ^ mix(x["doc"].view(np.uint64), 4)
     codes, _ = pd.factorize(pair)
     n = np.bincount(codes)
     first = np.empty(len(n), np.int64)
@@ -138,16 +158,16 @@ def _same_pairs(route: np.ndarray, **x: np.ndarray) -> dict[str, np.ndarray]:
     return {"route": route[first], **{k: v[first] for k, v in x.items()}, "n": n.astype(np.uint32)}
 
 
-def _pair_scores(x: dict[str, np.ndarray]) -> np.ndarray:
+def _pair_scores(x: dict[str, np.ndarray], known: Frequent) -> np.ndarray:
     """log10 probabilities of tokens, from a trie of those to learn.
 
-    The count of a frequent context comes with its tokens; all tokens of a rare one are here.
+    The count of a frequent context is known; all tokens of a rare one are here.
     """
-    context, word, chance = x["low"].astype(np.uint64), x["word"].astype(np.uint64), unpacked(x["chance"])
-    contexts, first, node = np.unique(context, return_index=True, return_inverse=True)
+    context, word, chance = x["context"].astype(np.uint64), x["word"].astype(np.uint64), known.chance(known.count(x["word"]))
+    contexts, node = np.unique(context, return_inverse=True)
     learn = np.flatnonzero(x["learn"])
     here = np.bincount(node[learn], x["n"][learn], minlength=len(contexts))
-    totals = np.where(x["total"][first] > 0, 10.0 ** unpacked(x["total"][first]), here)
+    totals = np.where(contexts < _RARE_BIT, known.count(contexts), here)
     pairs, at, codes = np.unique((node[learn].astype(np.uint64) << np.uint64(32)) | word[learn], return_index=True, return_inverse=True)
     counts = np.bincount(codes, x["n"][learn], minlength=len(pairs))
     seen = np.log10((counts + PRIOR * 10.0 ** chance[learn][at]) / (totals[node[learn][at]] + PRIOR))
@@ -165,7 +185,7 @@ def score_documents(docs: DataFrame, learn: DataFrame, share: int = FREQUENT) ->
     """
     spark = docs.sparkSession
     bounded_batches(spark)
-    shards = SPLIT * n_shards(spark)
+    shards = n_shards(spark)
     counts = stored(count_words(learn), "word-counts")
     known = frequent_words(counts, share)
     shared = spark.sparkContext.broadcast(known)
@@ -205,33 +225,26 @@ def score_documents(docs: DataFrame, learn: DataFrame, share: int = FREQUENT) ->
         dealer = Dealer(shards, {"route": "u8", **_PAIRS}, limit=1_000_000, merge=_same_pairs)
         for block in blocks(batches):
             keys, rows = _tokens(block)
-            context = np.concatenate([[_START], keys[:-1]])
-            starts = np.flatnonzero(np.diff(rows, prepend=-1))
-            context[starts] = _START
-            found = shared.value.lookup(keys)
-            # A word has as many successors as it has tokens, and each text has one start and one end.
-            total = np.concatenate([[0], found[:-1]])
-            total[starts] = shared.value.lookup(np.array([_END]))
-            route = np.where(total > 0, mix(context ^ mix(keys, 1)), context)
+            word = shared.value.codes(keys)
+            # The first word of a text follows the end of another; so all words have as many successors as tokens.
+            context = np.concatenate([word[:1], word[:-1]])
+            context[np.flatnonzero(np.diff(rows, prepend=-1))] = shared.value.codes(np.array([_END]))
             learnt = block.rows.column("learn").to_numpy(zero_copy_only=False)[rows]
-            yield from dealer.add(
-                route=route, low=context & _LOW, word=mix(keys) & _LOW, chance=packed_logs(shared.value.chance(found)),
-                total=np.where(total > 0, np.maximum(packed_logs(np.log10(np.maximum(total, 1))), 1), 0),
-                doc=_doc_ids(block)[rows], n=np.ones(len(keys)), learn=learnt,
-            )
+            route = mix(_together(context, word), 1)
+            yield from dealer.add(route=route, context=context, word=word, doc=_doc_ids(block)[rows], n=np.ones(len(keys)), learn=learnt)
         yield from dealer.flush()
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, x in gathered(batches, _PAIRS):
-            # The tokens of a rare context stay together, those of a frequent one only by word.
-            parts = len(x["low"]) // PAIRS_AT_ONCE + 1
-            apart = np.where(x["total"] > 0, x["word"], 0).astype(np.uint64)
-            turn = (mix((apart << np.uint64(32)) | x["low"]) % np.uint64(parts)).astype(np.uint32)
+            # Some contexts at a time bound the memory.
+            parts = len(x["doc"]) // PAIRS_AT_ONCE + 1
+            turn = (mix(_together(x["context"], x["word"]), 2) % np.uint64(parts)).astype(np.uint32)
+            found = np.zeros(len(turn))
             for part in range(parts):
                 own = np.flatnonzero(turn == part)
                 if len(own):
-                    found = _pair_scores({k: v[own] for k, v in x.items()})
-                    yield from sums(x["doc"][own], np.zeros(len(own)), np.zeros(len(own)), found * x["n"][own])
+                    found[own] = _pair_scores({k: v[own] for k, v in x.items()}, shared.value)
+            yield from sums(x["doc"], np.zeros(len(turn)), np.zeros(len(turn)), found * x["n"])
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, x in gathered(batches, _SUMS):
