@@ -89,6 +89,22 @@ def text_columns(
     return (with_notes(docs, notes) if kinds else docs).mapInArrow(run, schema)
 
 
+def in_planes(values: np.ndarray) -> bytes:
+    """The bytes of an array, first those lowest in each number: high ones compress well."""
+    if values.dtype.kind == "V" or values.itemsize == 1:
+        return values.tobytes()
+    return np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def from_planes(packed: Iterable[bytes], kind: str) -> np.ndarray:
+    """One array of all that `in_planes` packed."""
+    dtype = np.dtype(kind)
+    if dtype.kind == "V" or dtype.itemsize == 1:
+        return np.frombuffer(b"".join(packed), dtype)
+    parts = [np.frombuffer(x, np.uint8).reshape(dtype.itemsize, -1).T for x in packed if x]
+    return np.ascontiguousarray(np.concatenate(parts)).view(dtype).ravel() if parts else np.empty(0, dtype)
+
+
 class Dealer:
     """Collects keyed arrays in a task and hands them out as one row for each shard.
 
@@ -127,7 +143,7 @@ class Dealer:
         arrays = [pa.array(present.astype(np.int32))]
         for k in columns:
             values = columns[k][order]
-            arrays.append(pa.array([values[a:b].tobytes() for a, b in zip(at, ends)], pa.binary()))
+            arrays.append(pa.array([in_planes(values[a:b]) for a, b in zip(at, ends)], pa.binary()))
         yield pa.RecordBatch.from_arrays(arrays, names=["shard", *columns])
 
 
@@ -142,7 +158,7 @@ def gathered(batches: Iterable[pa.RecordBatch], kinds: Mapping[str, str]) -> Ite
     shard, held = None, {k: [] for k in kinds}
 
     def joined() -> dict[str, np.ndarray]:
-        return {k: np.frombuffer(b"".join(v), dtype=kinds[k]) for k, v in held.items()}
+        return {k: from_planes(v, kinds[k]) for k, v in held.items()}
 
     for batch in batches:
         columns = [batch.column(k).to_pylist() for k in kinds]
@@ -157,6 +173,13 @@ def gathered(batches: Iterable[pa.RecordBatch], kinds: Mapping[str, str]) -> Ite
         yield shard, joined()
 
 
+def widened(batches: Iterable[pa.RecordBatch], kinds: Mapping[str, str]) -> Iterator[pa.RecordBatch]:
+    """`Dealer` rows with all columns of ``kinds``, so that one exchange can carry several sorts of them."""
+    for batch in batches:
+        columns = [batch.column(k) if k in batch.schema.names else pa.nulls(len(batch), pa.binary()) for k in kinds]
+        yield pa.RecordBatch.from_arrays([batch.column("shard"), *columns], names=["shard", *kinds])
+
+
 def by_shard(df: DataFrame, shards: int) -> DataFrame:
     """All rows of a shard together in one task, one shard in each."""
     return df.repartitionById(shards, F.col("shard")).sortWithinPartitions("shard")
@@ -205,7 +228,7 @@ def noted_blocks(batches: Iterable[pa.RecordBatch], kinds: Mapping[str, str]) ->
         if told == len(batch):
             continue
         if not notes:
-            notes = {k: np.frombuffer(b"".join(v), kinds[k]) for k, v in held.items()}
+            notes = {k: from_planes(v, kinds[k]) for k, v in held.items()}
             order = np.argsort(notes["doc"], kind="stable")
             notes = {k: v[order] for k, v in notes.items()}
         for block in blocks([batch.slice(told)]):

@@ -22,7 +22,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklens.llm.frames import Dealer, bounded_batches, by_shard, documents, gathered, n_shards, note_rows, stored
+from tracklens.llm.frames import (
+    Dealer, bounded_batches, by_shard, documents, from_planes, gathered, in_planes, n_shards, note_rows, stored, widened,
+)
 from tracklens.llm.sampling import id_remainder
 from tracklens.llm.textarrays import Block, blocks, mix
 from tracklens.llm.trie import BigramTrie
@@ -39,9 +41,11 @@ _NO_ID = -(1 << 63)
 _RARE_BIT = np.uint32(1 << 31)
 
 _COUNTS = {"key": "u8", "n": "i8"}
-_RARE = {"key": "u8", "doc": "i8"}
-_PAIRS = {"context": "u4", "word": "u4", "doc": "i8", "n": "u4", "learn": "u1"}
+_RARE = {"rare": "u8", "asker": "i8"}
+_PAIRS = {"context": "u4", "word": "u4", "owner": "i8", "n": "u4", "learn": "u1"}
 _SUMS = {"doc": "i8", "tokens": "i4", "known": "i4", "base": "f8", "score": "f8"}
+#: All that goes to the shards at once: rare words and their counts, pairs, and sums to pass on.
+_SENT = {**_RARE, "counted": "u8", "count": "i8", **_PAIRS, **_SUMS}
 
 
 @dataclass
@@ -53,12 +57,10 @@ class Frequent:
     tokens: int
     words: int
 
-    def lookup(self, keys: np.ndarray) -> np.ndarray:
-        """The count of each frequent word, 0 for others."""
-        codes, distinct = pd.factorize(keys)
-        at = np.minimum(np.searchsorted(self.keys, distinct), max(len(self.keys) - 1, 0))
-        found = np.where(self.keys[at] == distinct, self.counts[at], 0) if len(self.keys) else np.zeros(len(distinct), np.int64)
-        return found[codes]
+    def __post_init__(self) -> None:
+        # Numbers start with the most frequent word: small ones compress best.
+        self._by_number = np.argsort(-self.counts, kind="stable")
+        self._numbers = np.argsort(self._by_number).astype(np.uint32)
 
     def codes(self, keys: np.ndarray) -> np.ndarray:
         """A number of 32 bits for each word, from which `count` tells its count."""
@@ -66,14 +68,14 @@ class Frequent:
         found = (mix(distinct) & np.uint64(0x7FFFFFFF)).astype(np.uint32) | _RARE_BIT
         at = np.minimum(np.searchsorted(self.keys, distinct), max(len(self.keys) - 1, 0))
         if len(self.keys):
-            found = np.where(self.keys[at] == distinct, at.astype(np.uint32), found)
+            found = np.where(self.keys[at] == distinct, self._numbers[at], found)
         return found[codes]
 
     def count(self, codes: np.ndarray) -> np.ndarray:
         """The count of each frequent word by its code, 0 for others."""
         counts = np.zeros(len(codes), np.int64)
         frequent = codes < _RARE_BIT
-        counts[frequent] = self.counts[codes[frequent]]
+        counts[frequent] = self.counts[self._by_number[codes[frequent]]]
         return counts
 
     def base(self, counts: np.ndarray) -> np.ndarray:
@@ -119,7 +121,7 @@ def count_words(docs: DataFrame) -> DataFrame:
         for shard, x in gathered(batches, _COUNTS):
             x = _summed(**x)
             order = np.argsort(x["key"])
-            packed = [pa.array([x[k][order].tobytes()], pa.binary()) for k in _COUNTS]
+            packed = [pa.array([in_planes(x[k][order])], pa.binary()) for k in _COUNTS]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([shard], pa.int32()), *packed, pa.array([len(order)]), pa.array([int(x["n"].sum())])], names=["shard", *_COUNTS, "words", "tokens"]
             )
@@ -135,10 +137,10 @@ def frequent_words(counts: DataFrame, share: int = FREQUENT) -> Frequent:
     def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, x in gathered(batches, _COUNTS):
             keep = x["n"] * share >= tokens
-            yield pa.RecordBatch.from_arrays([pa.array([x[k][keep].tobytes()], pa.binary()) for k in _COUNTS], names=list(_COUNTS))
+            yield pa.RecordBatch.from_arrays([pa.array([in_planes(x[k][keep])], pa.binary()) for k in _COUNTS], names=list(_COUNTS))
 
     rows = counts.mapInArrow(frequent, "key binary, n binary").collect()
-    keys, found = (np.frombuffer(b"".join(bytes(r[i]) for r in rows), kind) for i, kind in enumerate(_COUNTS.values()))
+    keys, found = (from_planes((bytes(r[i]) for r in rows), kind) for i, kind in enumerate(_COUNTS.values()))
     order = np.argsort(keys)
     return Frequent(keys[order], found[order], int(tokens), int(words))
 
@@ -150,7 +152,7 @@ def _together(context: np.ndarray, word: np.ndarray) -> np.ndarray:
 
 def _same_pairs(route: np.ndarray, **x: np.ndarray) -> dict[str, np.ndarray]:
     """One entry for each pair of words in a document, however often it is there."""
-    pair = mix(route, 2) ^ mix((x["context"].astype(np.uint64) << np.uint64(32)) | x["word"], 3) ^ mix(x["doc"].view(np.uint64), 4)
+    pair = mix(route, 2) ^ mix((x["context"].astype(np.uint64) << np.uint64(32)) | x["word"], 3) ^ mix(x["owner"].view(np.uint64), 4)
     codes, _ = pd.factorize(pair)
     n = np.bincount(codes)
     first = np.empty(len(n), np.int64)
@@ -191,24 +193,30 @@ def score_documents(docs: DataFrame, learn: DataFrame, share: int = FREQUENT) ->
     shared = spark.sparkContext.broadcast(known)
     docs = docs.select(F.col("doc_id").cast("long"), "text", "learn")
 
-    def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rare = Dealer(shards, _RARE)
+        pairs = Dealer(shards, {"route": "u8", **_PAIRS}, limit=1_000_000, merge=_same_pairs)
+        end = shared.value.codes(np.array([_END]))
         for block in blocks(batches):
             keys, rows = _tokens(block)
-            found = shared.value.lookup(keys)
-            n = block.rows.num_rows
-            base = np.where(found > 0, shared.value.base(found), 0)
+            doc, n = _doc_ids(block), block.rows.num_rows
+            word = shared.value.codes(keys)
+            counts = shared.value.count(word)
+            base = np.where(counts > 0, shared.value.base(counts), 0)
             yield from note_rows(
-                _SUMS, shards, doc=_doc_ids(block), tokens=np.bincount(rows, minlength=n), known=np.bincount(rows, found > 0, minlength=n),
+                _SUMS, shards, doc=doc, tokens=np.bincount(rows, minlength=n), known=np.bincount(rows, counts > 0, minlength=n),
                 base=np.bincount(rows, base, minlength=n), score=np.zeros(n),
             )
-
-    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        dealer = Dealer(shards, _RARE)
-        for block in blocks(batches):
-            keys, rows = _tokens(block)
-            asked = shared.value.lookup(keys) == 0
-            yield from dealer.add(key=keys[asked], doc=_doc_ids(block)[rows[asked]])
-        yield from dealer.flush()
+            unknown = counts == 0
+            yield from rare.add(rare=keys[unknown], asker=doc[rows[unknown]])
+            # The first word of a text follows the end of another; so all words have as many successors as tokens.
+            context = np.concatenate([word[:1], word[:-1]])
+            context[np.flatnonzero(np.diff(rows, prepend=-1))] = end
+            learnt = block.rows.column("learn").to_numpy(zero_copy_only=False)[rows]
+            route = mix(_together(context, word), 1)
+            yield from pairs.add(route=route, context=context, word=word, owner=doc[rows], n=np.ones(len(keys)), learn=learnt)
+        yield from rare.flush()
+        yield from pairs.flush()
 
     def sums(doc: np.ndarray, known: np.ndarray, base: np.ndarray, score: np.ndarray) -> Iterator[pa.RecordBatch]:
         codes, ids = pd.factorize(doc)
@@ -216,35 +224,20 @@ def score_documents(docs: DataFrame, learn: DataFrame, share: int = FREQUENT) ->
         yield from note_rows(_SUMS, shards, doc=ids, tokens=np.zeros(len(ids)), known=known, base=base, score=score)
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, x in gathered(batches, {**_RARE, "n": "i8", "word": "u8"}):
-            at = np.minimum(np.searchsorted(x["word"], x["key"]), max(len(x["word"]) - 1, 0))
-            n = np.where(x["word"][at] == x["key"], x["n"][at], 0) if len(x["word"]) else np.zeros(len(at))
-            yield from sums(x["doc"], n > 0, shared.value.base(n), np.zeros(len(n)))
-
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        dealer = Dealer(shards, {"route": "u8", **_PAIRS}, limit=1_000_000, merge=_same_pairs)
-        for block in blocks(batches):
-            keys, rows = _tokens(block)
-            word = shared.value.codes(keys)
-            # The first word of a text follows the end of another; so all words have as many successors as tokens.
-            context = np.concatenate([word[:1], word[:-1]])
-            context[np.flatnonzero(np.diff(rows, prepend=-1))] = shared.value.codes(np.array([_END]))
-            learnt = block.rows.column("learn").to_numpy(zero_copy_only=False)[rows]
-            route = mix(_together(context, word), 1)
-            yield from dealer.add(route=route, context=context, word=word, doc=_doc_ids(block)[rows], n=np.ones(len(keys)), learn=learnt)
-        yield from dealer.flush()
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, x in gathered(batches, _PAIRS):
+        for _, x in gathered(batches, _SENT):
+            yield from note_rows(_SUMS, shards, **{k: x[k] for k in _SUMS})
+            at = np.minimum(np.searchsorted(x["counted"], x["rare"]), max(len(x["counted"]) - 1, 0))
+            n = np.where(x["counted"][at] == x["rare"], x["count"][at], 0) if len(x["counted"]) else np.zeros(len(at))
+            yield from sums(x["asker"], n > 0, shared.value.base(n), np.zeros(len(n)))
             # Some contexts at a time bound the memory.
-            parts = len(x["doc"]) // PAIRS_AT_ONCE + 1
+            parts = len(x["owner"]) // PAIRS_AT_ONCE + 1
             turn = (mix(_together(x["context"], x["word"]), 2) % np.uint64(parts)).astype(np.uint32)
             found = np.zeros(len(turn))
             for part in range(parts):
                 own = np.flatnonzero(turn == part)
                 if len(own):
-                    found[own] = _pair_scores({k: v[own] for k, v in x.items()}, shared.value)
-            yield from sums(x["doc"], np.zeros(len(turn)), np.zeros(len(turn)), found * x["n"])
+                    found[own] = _pair_scores({k: x[k][own] for k in _PAIRS}, shared.value)
+            yield from sums(x["owner"], np.zeros(len(turn)), np.zeros(len(turn)), found * x["n"])
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, x in gathered(batches, _SUMS):
@@ -256,13 +249,10 @@ def score_documents(docs: DataFrame, learn: DataFrame, share: int = FREQUENT) ->
                 names=["doc_id", "n_tokens", "n_known", "base_score", "score"],
             )
 
-    asked = docs.mapInArrow(rare, Dealer.schema(_RARE)).unionByName(
-        counts.select("shard", "n", F.col("key").alias("word")), allowMissingColumns=True
-    )
-    local = docs.mapInArrow(frequent, Dealer.schema(_SUMS))
-    answered = by_shard(asked, shards).mapInArrow(answer, Dealer.schema(_SUMS))
-    scored = by_shard(docs.mapInArrow(pairs, Dealer.schema(_PAIRS)), shards).mapInArrow(score, Dealer.schema(_SUMS))
-    every = by_shard(local.unionByName(answered).unionByName(scored), shards)
+    asked = docs.mapInArrow(lambda batches: widened(ask(batches), _SENT), Dealer.schema(_SENT))
+    counted = counts.select("shard", F.col("key").alias("counted"), F.col("n").alias("count"))
+    sent = by_shard(asked.unionByName(counted, allowMissingColumns=True), shards)
+    every = by_shard(sent.mapInArrow(answer, Dealer.schema(_SUMS)), shards)
     found = every.mapInArrow(finish, "doc_id long, n_tokens long, n_known long, base_score double, score double")
     return found.withColumn("train_tokens", F.lit(known.tokens).cast("long"))
 
