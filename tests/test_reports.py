@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from tracklens.plans import reports
+from tracklens.plans import jobs, reports
 from tracklens.sources import runs
 
 
@@ -32,4 +32,14 @@ def test_export_report_and_audit_suite_index(spark, tiny, workdir):
     suite = reports.audit_suite_report(spark, tiny, store=os.path.join(workdir, "suite")).collect()
     sections = [r["section"] for r in suite]
     assert sections.index("audit") < sections.index("trend") < sections.index("kpi") < sections.index("recommendations")
-    assert all(r["rows"] >= 0 for r in suite)
+    rows = {r["result"]: r for r in suite}
+    assert rows["health_score"]["rows"] == rows["kpi_snapshot"]["rows"] == 1
+    saved = spark.read.parquet(rows["funnel_steps"]["path"]).drop("run_key")
+    assert sorted(saved.collect()) == sorted(jobs.funnel_steps(spark, tiny).collect())
+
+
+def test_a_rerun_replaces_a_result_that_became_empty(spark, workdir):
+    run_ts = dt.datetime(2025, 12, 1)
+    for rows in (3, 0):
+        path = reports.save_result(spark.range(rows), os.path.join(workdir, "empties"), "made_up", run_ts)
+        assert spark.read.parquet(path).count() == rows

@@ -62,15 +62,30 @@ def test_shard_ingest_and_counts_survive_restart(spark, tiny, workdir):
 
     expected_counts = (batch.where(F.col("pseudo_id").isNotNull()).groupBy("event_day", "event_type")
                        .agg(F.count_distinct("event_id").alias("events")))
-    got_counts = shard_streaming.latest_snapshot(spark, count_t).select("event_day", "event_type", "events")
+    got_counts = shard_streaming.daily_event_counts(spark, count_t)
     assert sorted(got_counts.collect()) == sorted(expected_counts.collect())
 
     expected_kpis = batch.groupBy("event_day").agg(F.count_distinct("actor_id").alias("dau"),
                                                    F.count_distinct("session_id").alias("sessions"))
-    got_kpis = shard_streaming.latest_snapshot(spark, kpi_t).select("event_day", "dau", "sessions")
+    got_kpis = shard_streaming.daily_kpis(spark, kpi_t)
     assert sorted(got_kpis.collect()) == sorted(expected_kpis.collect())
 
 
+def test_rows_of_any_lateness_count_towards_their_day(spark, tiny, workdir):
+    raw = read_table(spark, tiny, "export_events")
+    shards = _shards(spark, tiny)
+    landing, target, ck = (os.path.join(workdir, n) for n in ("late", "late_kpis", "late_ck"))
+    # The newest shard arrives first, so all others are late, by up to three months; one row is made up to lie far ahead.
+    ahead = raw.limit(1).withColumn("event_timestamp", F.col("event_timestamp") + F.lit(400 * 86_400_000_000))
+    for part in (raw.where(F.col("event_date") == shards[-1]).unionByName(ahead), raw.where(F.col("event_date") != shards[-1])):
+        part.write.mode("append").parquet(landing)
+        shard_streaming.stream_daily_kpis(spark, landing, target, ck, max_files_per_trigger=16).awaitTermination()
+    expected = export_events(spark, tiny).groupBy("event_day").agg(
+        F.count_distinct("actor_id").alias("dau"), F.count_distinct("session_id").alias("sessions")).collect()
+    got = shard_streaming.daily_kpis(spark, target).collect()
+    assert set(map(tuple, expected)) < set(map(tuple, got)) and len(got) == len(expected) + 1
+
+
 def test_product_dedupe_stream_keeps_first_copy(spark, odd, workdir):
     raw = read_table(spark, odd, "product_events").withColumn("received_day", F.date_format("received_at", "yyyyMMdd"))
     days = sorted(r[0] for r in raw.select("received_day").distinct().collect())

@@ -75,7 +75,7 @@ def event_page_map(ev: DataFrame) -> DataFrame:
     """
     counts = ev.groupBy("event_type", "page").agg(F.count(F.lit(1)).alias("n"))
     totals = counts.groupBy(F.col("event_type").alias("_et")).agg(F.sum("n").alias("_total"))
-    joined = counts.join(totals, counts["event_type"].eqNullSafe(totals["_et"]), "inner")
+    joined = counts.join(small_lookup(totals), counts["event_type"].eqNullSafe(totals["_et"]), "inner")
     return joined.select("event_type", "page", "n", ratio(F.col("n"), F.col("_total")).alias("share_rate"))
 
 

@@ -182,8 +182,10 @@ def new_vs_returning_lift(ev: DataFrame, final_step: str = "purchase", marker: s
     new_sessions = (ev.where(F.col("session_id").isNotNull()).groupBy("session_id")
                     .agg(F.max(F.when(F.col("event_type") == F.lit(marker), 1).otherwise(0)).alias("_m"))
                     .where(F.col("_m") == 1).select("session_id", F.lit("new").alias("_class")))
-    # The NULL session never joins, so it is returning; no task ever holds it whole.
-    labelled = (per_pair.join(new_sessions, "session_id", "left")
+    # The NULL session is returning: a key per user, which no session has, spreads its rows over the tasks.
+    spread = F.coalesce(F.col("session_id").cast("string"), F.concat(F.lit("\0"), F.col(identity).cast("string")))
+    labelled = (per_pair.withColumn("_key", spread)
+                .join(new_sessions.select(F.col("session_id").cast("string").alias("_key"), "_class"), "_key", "left")
                 .withColumn("segment", F.coalesce(F.col("_class"), F.lit("returning"))))
     users = (labelled.where(F.col(identity).isNotNull()).groupBy("segment", identity).agg(F.max("_c").alias("_c"))
              .groupBy("segment").agg(F.count(F.lit(1)).alias("users"), F.sum("_c").cast("long").alias("converters")))

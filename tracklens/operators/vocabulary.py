@@ -21,8 +21,3 @@ def small_lookup(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFram
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
-
-
-def roles_for(roles: DataFrame, role: str) -> DataFrame:
-    """Event names carrying ``role``."""
-    return roles.where(F.col("role") == F.lit(role)).select("event_name")

@@ -546,11 +546,18 @@ def save_run_results(spark: SparkSession, root: str, store: str | None = None,
     return runs.latest_run(spark, store)
 
 
-def run_history(spark: SparkSession, root: str) -> DataFrame:
-    """Numeric run history with each metric's change since the previous run of its source."""
+def run_history(spark: SparkSession, root: str, log_path: str | None = None) -> DataFrame:
+    """Numeric history of past runs, each metric with its change since the run before.
+
+    The baseline funnel of this run is appended to the log at ``log_path``, where
+    later runs find it; it is not part of the history returned.
+    """
+    from tracklens.session import scratch_path
     from tracklens.sources import runs
     from tracklens.sources.tables import read_table
 
+    baseline = runs.to_long(baseline_funnel(spark, root), "baseline_funnel")
+    runs.append_run_metrics(spark, log_path or scratch_path(spark, "run_log"), dt.datetime.now(), "web_events", baseline)
     return runs.run_history(read_table(spark, root, "run_log"))
 
 

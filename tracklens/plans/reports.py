@@ -12,7 +12,6 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,21 +40,16 @@ def audit_gate(gate: DataFrame, max_dup_rate: float | None = None) -> Row:
 
 
 def save_result(df: DataFrame, store: str, name: str, run_ts: dt.datetime) -> str:
-    """Write one result table under the run id, replacing only that run's partition."""
+    """Write one result table under the run id, replacing only that run's, also by an empty one."""
     path = f"{store.rstrip('/')}/{name}"
-    (df.withColumn("run_key", F.lit(run_key(run_ts)))
-       .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_key").parquet(path))
+    df.write.mode("overwrite").parquet(f"{path}/run_key={run_key(run_ts)}")
     return path
 
 
 def _index(spark: SparkSession, saved: dict[str, str], run_ts: dt.datetime, section: dict[str, str]) -> DataFrame:
     parts = []
     for name, path in saved.items():
-        try:
-            rows = spark.read.parquet(path).where(F.col("run_key").cast("string") == F.lit(run_key(run_ts)))
-        except AnalysisException:
-            # An empty result writes no files; it is indexed with zero rows.
-            rows = spark.range(0)
+        rows = spark.read.parquet(path).where(F.col("run_key").cast("string") == F.lit(run_key(run_ts)))
         parts.append(rows.agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(run_ts).cast("timestamp_ntz").alias("run_id"), F.lit(section.get(name, "")).alias("section"),
             F.lit(name).alias("result"), "rows", F.lit(path).alias("path")))
@@ -97,7 +91,8 @@ def flat_funnel_report(spark: SparkSession, root: str, start: dt.date = export_s
         ("segments", "segment_browser", segments.segment_reach_long(window, steps, "browser", order=WEB_ORDER)),
         ("segments", "segment_traffic", segments.segment_reach_long(window, steps, "traffic_source", order=WEB_ORDER)),
         ("segments", "segment_state", segments.segment_reach_long(
-            window, steps, "state", order=WEB_ORDER).join(state_top, "segment", "left_semi")),
+            window, steps, "state", order=WEB_ORDER).alias("s").join(
+                state_top.alias("t"), F.col("s.segment").eqNullSafe(F.col("t.segment")), "left_semi")),
         ("segments", "dropoff_browser", segments.dropoff_long(window, steps, "browser", order=WEB_ORDER)),
         ("segments", "dropoff_traffic", segments.dropoff_long(window, steps, "traffic_source", order=WEB_ORDER)),
         ("segments", "user_conv_traffic", segments.user_conversion_by_segment(

@@ -209,11 +209,6 @@ def flatten_export(
     return entries.select(*cols, *[F.col(k) for k in keep])
 
 
-def canonical_export(spark: SparkSession, path: str, start=None, end=None, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Canonical rows of the export; no window unless ``start`` and ``end`` are given."""
-    return flatten_export(scan_export_shards(spark, path, start, end), keep=keep)
-
-
 def ingest_export_shards(
     spark: SparkSession,
     path: str,

@@ -23,9 +23,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from tracklens.sources.export import CANONICAL_COLUMNS, CANONICAL_NAMES, flatten_export, scan_export_shards
+from tracklens.sources.tables import read_if_written
 
 
 def _paths(target: str) -> tuple[str, str, str]:
@@ -34,11 +34,7 @@ def _paths(target: str) -> tuple[str, str, str]:
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-    except AnalysisException:
-        return False
-    return True
+    return read_if_written(spark, path) is not None
 
 
 def merged_shards(spark: SparkSession, target: str) -> list[str]:
@@ -76,7 +72,8 @@ def merge_shard(spark: SparkSession, source: str, target: str, shard: str, targe
     flat = canonical if canonical is not None else canonical_source(spark, source)
     rows = (flat.where(F.col("event_date").cast("string") == F.lit(shard))
             .drop("event_date").withColumn("_shard", F.lit(shard)))
-    payload = [F.col(c) for c in CANONICAL_NAMES if c != "event_id"] + [F.col("_shard")]
+    # The shard comes first, so the greatest row is one of the latest shard, and ties are always settled alike.
+    payload = [F.col("_shard")] + [F.col(c) for c in CANONICAL_NAMES if c != "event_id"]
     # Counts id-less rows while the upsert runs, so the quarantine is written only when needed.
     seen = Observation(f"quarantine_{shard}")
     observed = rows.observe(seen, F.count_if(F.col("event_id").isNull()).alias("without_id"))
@@ -88,7 +85,7 @@ def merge_shard(spark: SparkSession, source: str, target: str, shard: str, targe
         existing = (spark.read.parquet(events_path).join(days, "event_day", "left_semi")
                     .select("event_id", F.struct(*payload).alias("_r")))
         combined = existing.unionByName(incoming)
-    latest = (combined.groupBy("event_id").agg(F.max_by(F.col("_r"), F.col("_r._shard")).alias("_r"))
+    latest = (combined.groupBy("event_id").agg(F.max("_r").alias("_r"))
               .select("event_id", "_r.*"))
     (latest.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
            .partitionBy("event_day").parquet(events_path))

@@ -11,13 +11,13 @@ overwrites its own partition, so nothing is lost or doubled.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tracklens.sources.product import dedupe_product_events, product_rows
+from tracklens.sources.tables import read_if_written
 
 OUTPUT_COLUMNS = ("event_id", "ts", "received_at", "event_type", "user_id", "pseudo_id")
 
@@ -32,11 +32,10 @@ def product_stream(spark: SparkSession, landing: str, schema: StructType | None
 def _dedupe_writer(spark: SparkSession, target: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         firsts = dedupe_product_events(product_rows(batch)).select(*OUTPUT_COLUMNS)
-        try:
-            seen = spark.read.parquet(target).where(F.col("batch_id") < F.lit(batch_id)).select("event_id")
+        written = read_if_written(spark, target)
+        if written is not None:
+            seen = written.where(F.col("batch_id") < F.lit(batch_id)).select("event_id")
             firsts = firsts.join(seen, "event_id", "left_anti")
-        except AnalysisException:
-            pass
         (firsts.withColumn("batch_id", F.lit(batch_id))
                .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                .partitionBy("batch_id").parquet(target))

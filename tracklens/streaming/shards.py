@@ -7,18 +7,17 @@ exactly-once across restarts:
 * row sinks write each micro-batch into its own ``batch_id`` partition with
   dynamic overwrite, so a batch replayed after a failure replaces its own
   output instead of adding to it;
-* aggregate sinks run in update mode and upsert the changed groups into a
-  table partitioned by day: only the days a batch touched are rewritten, and
-  a replayed batch writes the same values again.
+* daily counts keep the distinct keys they count, each batch's in its own
+  partition of the day, and are counted when read. Nothing written before is
+  read or replaced, so a stop at any moment loses nothing.
 
-Late rows (an event landing in a later shard) are credited to their own day:
-the event time is the event timestamp, and the watermark delay is longer than
-the lateness the export allows, so late copies are still deduplicated.
+Late rows (an event landing in a later shard) are credited to their own day,
+however late: no watermark drops them, and no row with a date in the future
+can shut out others.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,9 +25,6 @@ from pyspark.sql.types import StructType
 
 from tracklens.sources.export import CANONICAL_NAMES, flatten_export
 
-# Shards may arrive this late; state for deduplication is kept this long in event time.
-DEFAULT_LATENESS = "5 days"
-
 
 def export_stream(spark: SparkSession, landing: str, schema: StructType | None = None,
                   max_files_per_trigger: int = 1) -> DataFrame:
@@ -38,45 +34,18 @@ def export_stream(spark: SparkSession, landing: str, schema: StructType | None =
             .parquet(landing))
 
 
-def _batch_writer(target: str, partition: str = "batch_id"):
+def _batch_writer(target: str, *partitions: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn(partition, F.lit(batch_id))
+        (batch.withColumn("batch_id", F.lit(batch_id))
               .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-              .partitionBy(partition).parquet(target))
+              .partitionBy(*partitions, "batch_id").parquet(target))
     return write
 
 
-def _upsert_by_day_writer(target: str, keys: list[str]):
-    """Sink for update-mode aggregates keyed by ``event_day`` (plus ``keys``).
-
-    The batch carries the new totals of the groups it changed. Existing rows
-    of the touched days are read back (a broadcast semi-join on the partition
-    column, bounded by the days in one batch), the batch's rows win, and the
-    touched day partitions are replaced in one commit.
-    """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        fresh = batch.withColumn("_fresh", F.lit(1))
-        combined = fresh
-        try:
-            old = spark.read.parquet(target)
-            days = F.broadcast(batch.select("event_day").distinct())
-            combined = fresh.unionByName(old.join(days, "event_day", "left_semi").select(*batch.columns)
-                                         .withColumn("_fresh", F.lit(0)))
-        except AnalysisException:
-            pass
-        group = ["event_day", *keys]
-        values = [c for c in batch.columns if c not in group]
-        latest = (combined.groupBy(*group).agg(F.max_by(F.struct(*values), F.col("_fresh")).alias("_r"))
-                  .select(*group, "_r.*"))
-        (latest.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-               .partitionBy("event_day").parquet(target))
-    return write
-
-
-def latest_snapshot(spark: SparkSession, target: str) -> DataFrame:
-    """The current result of an aggregate stream (one row per day and key)."""
-    return spark.read.parquet(target)
+def _key_writer(target: str):
+    """Sink for the distinct keys of each day in a batch."""
+    write = _batch_writer(target, "event_day")
+    return lambda batch, batch_id: write(batch.distinct(), batch_id)
 
 
 def stream_shard_ingest(spark: SparkSession, landing: str, target: str, checkpoint: str,
@@ -97,48 +66,33 @@ def ingested_events(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.parquet(target).select(*CANONICAL_NAMES)
 
 
-def _event_time() -> F.Column:
-    return F.timestamp_micros(F.col("event_timestamp"))
-
-
 def stream_daily_event_counts(spark: SparkSession, landing: str, target: str, checkpoint: str,
-                              lateness: str = DEFAULT_LATENESS, max_files_per_trigger: int = 1,
-                              available_now: bool = True) -> StreamingQuery:
-    """Events per UTC day and event name, each event id counted once.
-
-    Deduplication state per event id lives until the watermark passes it;
-    the count state is one row per (day, event name), and each batch upserts
-    only the counts it changed.
-    """
-    raw = export_stream(spark, landing, max_files_per_trigger=max_files_per_trigger)
-    ev = flatten_export(raw.withColumn("_et", _event_time()), keep=("_et",)).where(F.col("pseudo_id").isNotNull())
-    deduped = ev.withWatermark("_et", lateness).dropDuplicates(["event_id", "_et"])
-    counts = deduped.groupBy("event_day", "event_type").agg(F.count(F.lit(1)).alias("events"))
-    writer = (counts.writeStream.outputMode("update").foreachBatch(_upsert_by_day_writer(target, ["event_type"]))
-              .option("checkpointLocation", checkpoint))
+                              max_files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
+    """Keep the event ids of each UTC day and event name, to be counted by ``daily_event_counts``."""
+    ev = flatten_export(export_stream(spark, landing, max_files_per_trigger=max_files_per_trigger))
+    keys = ev.where(F.col("pseudo_id").isNotNull()).select("event_day", "event_type", "event_id")
+    writer = keys.writeStream.foreachBatch(_key_writer(target)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def stream_daily_kpis(spark: SparkSession, landing: str, target: str, checkpoint: str,
-                      lateness: str = DEFAULT_LATENESS, max_files_per_trigger: int = 1,
-                      available_now: bool = True) -> StreamingQuery:
-    """Distinct active users and sessions per UTC day as shards arrive.
+def daily_event_counts(spark: SparkSession, target: str) -> DataFrame:
+    """``event_day, event_type, events``: distinct event ids so far; a filter on days reads only those."""
+    keys = spark.read.parquet(target)
+    return keys.groupBy("event_day", "event_type").agg(F.count_distinct("event_id").alias("events"))
 
-    Streaming has no distinct count, so each row contributes a (kind, day,
-    key) pair; pairs are deduplicated within the watermark and then counted.
-    """
-    raw = export_stream(spark, landing, max_files_per_trigger=max_files_per_trigger)
-    ev = flatten_export(raw)
-    pairs = ev.select(F.explode(F.array(
-        F.struct(F.lit("u").alias("kind"), F.col("event_day").alias("event_day"), F.col("actor_id").alias("key")),
-        F.struct(F.lit("s").alias("kind"), F.col("event_day").alias("event_day"), F.col("session_id").alias("key")),
-    )).alias("p")).select("p.*").where(F.col("key").isNotNull())
-    pairs = pairs.withColumn("_et", F.to_timestamp(F.col("event_day")))
-    deduped = pairs.withWatermark("_et", lateness).dropDuplicates(["kind", "key", "_et"])
-    counts = deduped.groupBy("event_day").agg(F.count_if(F.col("kind") == "u").alias("dau"),
-                                              F.count_if(F.col("kind") == "s").alias("sessions"))
-    writer = (counts.writeStream.outputMode("update").foreachBatch(_upsert_by_day_writer(target, []))
-              .option("checkpointLocation", checkpoint))
+
+def stream_daily_kpis(spark: SparkSession, landing: str, target: str, checkpoint: str,
+                      max_files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
+    """Keep the pairs of user and session of each UTC day, to be counted by ``daily_kpis``."""
+    ev = flatten_export(export_stream(spark, landing, max_files_per_trigger=max_files_per_trigger))
+    keys = ev.select("event_day", "actor_id", "session_id")
+    writer = keys.writeStream.foreachBatch(_key_writer(target)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
+
+
+def daily_kpis(spark: SparkSession, target: str) -> DataFrame:
+    """``event_day, dau, sessions``: distinct users and sessions so far; a filter on days reads only those."""
+    return spark.read.parquet(target).groupBy("event_day").agg(
+        F.count_distinct("actor_id").alias("dau"), F.count_distinct("session_id").alias("sessions"))
