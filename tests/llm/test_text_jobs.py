@@ -88,7 +88,7 @@ def test_packing_leaves_no_gap_and_keeps_all_ids(docs):
 
 @pytest.mark.parametrize("share", [language_model.FREQUENT, 1])
 def test_scores_match_the_formula(spark, share):
-    # Made-up texts; with a share of 1 no word is frequent, so each context has one shard.
+    # Made-up texts; with a share of 1 no word is frequent, which must not change a score.
     texts = ["a b a b a b c", "b c a b", "A b\n c c", None, "", "a b new words a b"]
     learnt = [1, 1, 1, 1, 0, 0]
     docs = spark.createDataFrame([(i, t, bool(x)) for i, (t, x) in enumerate(zip(texts, learnt))], "doc_id long, text string, learn boolean")
@@ -100,7 +100,7 @@ def test_scores_match_the_formula(spark, share):
     total = sum(counts.values())
 
     def chance(word):
-        return 1 / (len(counts) + 1) if share == 1 else max(counts[word], 1) / (total + 1)
+        return max(counts[word], 1) / (total + 1)
 
     got = {r["doc_id"]: r for r in language_model.score_documents(docs, docs.filter("learn"), share).collect()}
     prior = language_model.PRIOR

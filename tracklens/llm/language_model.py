@@ -1,14 +1,15 @@
 """Score documents by a word bigram model of the whole corpus.
 
 Word counts are summed by shards of the vocabulary. Frequent words, of which there can
-only be so many, are known to every task; rare ones are asked from their shard. For
-bigrams, tokens go to a shard where those to learn from build a trie and all are looked
-up in it. A rare context has one shard; a frequent one, whose count every task knows,
-is spread over all shards by the word that follows. What comes back is summed by
-document, so neither the model nor a text ever has to be in one place.
-
-P(word | context) = (pair count + PRIOR * P(word)) / (context count + PRIOR), where all
-rare words have the same P(word).
+only be so many, are known to every task. For bigrams, tokens go to a shard where those
+to learn from build a trie and all are looked up in it. A rare word's tokens go to the
+shard that has its count; those of a frequent one, whose count every task knows, are
+spread over all shards by the word before. What comes back is summed by document, so
+neither the model nor a text ever has to be in one place.
+
+P(word | context) = (pair count + PRIOR * P(word)) / (context count + PRIOR). Each word of
+a text, its end included, is the context of one other, so the divisors of a text are
+those of its words and need no count of a context where the pair is.
 """
 
 from __future__ import annotations
@@ -35,17 +36,16 @@ PRIOR = 500.0
 FREQUENT = 1 << 20
 #: Tokens of a shard that are looked up in one trie.
 PAIRS_AT_ONCE = 400_000
-_END = np.uint64(0xFEDCBA0987654321)
+_END = np.uint64(0x7EDCBA0987654321)
 _NO_ID = -(1 << 63)
-#: Codes of rare words have this bit and a hash; those of frequent words are their numbers.
-_RARE_BIT = np.uint32(1 << 31)
+#: Codes of rare words have this bit and their key; those of frequent words are their numbers.
+_RARE_BIT = np.uint64(1 << 63)
 
 _COUNTS = {"key": "u8", "n": "i8"}
-_RARE = {"rare": "u8", "asker": "i8"}
-_PAIRS = {"context": "u4", "word": "u4", "owner": "i8", "n": "u4", "learn": "u1"}
+_PAIRS = {"context": "u4", "word": "u8", "owner": "i8", "n": "u4", "learn": "u1"}
 _SUMS = {"doc": "i8", "tokens": "i4", "known": "i4", "base": "f8", "score": "f8"}
-#: All that goes to the shards at once: rare words and their counts, pairs, and sums to pass on.
-_SENT = {**_RARE, "counted": "u8", "count": "i8", **_PAIRS, **_SUMS}
+#: All that goes to the shards at once: counts of words, pairs, and sums to pass on.
+_SENT = {"counted": "u8", "count": "i8", **_PAIRS, **_SUMS}
 
 
 @dataclass
@@ -60,12 +60,12 @@ class Frequent:
     def __post_init__(self) -> None:
         # Numbers start with the most frequent word: small ones compress best.
         self._by_number = np.argsort(-self.counts, kind="stable")
-        self._numbers = np.argsort(self._by_number).astype(np.uint32)
+        self._numbers = np.argsort(self._by_number).astype(np.uint64)
 
     def codes(self, keys: np.ndarray) -> np.ndarray:
-        """A number of 32 bits for each word, from which `count` tells its count."""
+        """A number for each word: a small one, from which `count` tells its count, or that of a rare word."""
         codes, distinct = pd.factorize(keys)
-        found = (mix(distinct) & np.uint64(0x7FFFFFFF)).astype(np.uint32) | _RARE_BIT
+        found = distinct | _RARE_BIT
         at = np.minimum(np.searchsorted(self.keys, distinct), max(len(self.keys) - 1, 0))
         if len(self.keys):
             found = np.where(self.keys[at] == distinct, self._numbers[at], found)
@@ -82,15 +82,19 @@ class Frequent:
         return np.log10((counts + 1) / (self.tokens + self.words + 1))
 
     def chance(self, counts: np.ndarray) -> np.ndarray:
-        """log10 of a word's own probability; rare and unknown words share what is left."""
-        rare = (self.tokens - self.counts.sum() + 1) / (self.words - len(self.keys) + 1)
-        return np.log10(np.where(counts > 0, counts, rare) / (self.tokens + 1))
+        """A word's own probability; an unknown one counts as seen once."""
+        return np.maximum(counts, 1) / (self.tokens + 1)
+
+
+def _short(codes: np.ndarray) -> np.ndarray:
+    """Codes in 32 bits, with a hash for rare words."""
+    return np.where(codes < _RARE_BIT, codes, mix(codes) & np.uint64(0x7FFFFFFF) | np.uint64(1 << 31)).astype(np.uint32)
 
 
 def _tokens(block: Block) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the words of each text and of its end, and the row of each."""
+    """Keys of 63 bits for the words of each text and its end, and the row of each."""
     words, rows = block.words, block.rows.num_rows
-    codes = block.span_hashes(words.starts, words.ends, lower=True)
+    codes = block.span_hashes(words.starts, words.ends, lower=True) >> np.uint64(1)
     owners = words.owners
     keys = np.full(len(codes) + rows, _END)
     keys[np.arange(len(codes)) + owners] = codes
@@ -145,14 +149,14 @@ def frequent_words(counts: DataFrame, share: int = FREQUENT) -> Frequent:
     return Frequent(keys[order], found[order], int(tokens), int(words))
 
 
-def _together(context: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """What has to stay in one place: all tokens of a rare context, or one pair of a frequent one."""
-    return (context.astype(np.uint64) << np.uint64(32)) | np.where(context < _RARE_BIT, word, 0).astype(np.uint64)
+def _route(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """What has to stay in one place: all tokens of a rare word, with its count, or one pair of a frequent one."""
+    return np.where(word < _RARE_BIT, mix(word, 1) ^ mix(context.astype(np.uint64), 2), word ^ _RARE_BIT)
 
 
 def _same_pairs(route: np.ndarray, **x: np.ndarray) -> dict[str, np.ndarray]:
     """One entry for each pair of words in a document, however often it is there."""
-    pair = mix(route, 2) ^ mix((x["context"].astype(np.uint64) << np.uint64(32)) | x["word"], 3) ^ mix(x["owner"].view(np.uint64), 4)
+    pair = mix(x["context"].astype(np.uint64), 2) ^ mix(x["word"], 3) ^ mix(x["owner"].view(np.uint64), 4)
     codes, _ = pd.factorize(pair)
     n = np.bincount(codes)
     first = np.empty(len(n), np.int64)
@@ -160,21 +164,28 @@ def _same_pairs(route: np.ndarray, **x: np.ndarray) -> dict[str, np.ndarray]:
     return {"route": route[first], **{k: v[first] for k, v in x.items()}, "n": n.astype(np.uint32)}
 
 
-def _pair_scores(x: dict[str, np.ndarray], known: Frequent) -> np.ndarray:
-    """log10 probabilities of tokens, from a trie of those to learn.
-
-    The count of a frequent context is known; all tokens of a rare one are here.
-    """
-    context, word, chance = x["context"].astype(np.uint64), x["word"].astype(np.uint64), known.chance(known.count(x["word"]))
-    contexts, node = np.unique(context, return_inverse=True)
-    learn = np.flatnonzero(x["learn"])
-    here = np.bincount(node[learn], x["n"][learn], minlength=len(contexts))
-    totals = np.where(contexts < _RARE_BIT, known.count(contexts), here)
-    pairs, at, codes = np.unique((node[learn].astype(np.uint64) << np.uint64(32)) | word[learn], return_index=True, return_inverse=True)
+def _word_counts(x: dict[str, np.ndarray], known: Frequent) -> np.ndarray:
+    """The count of the word of each pair; those of rare words came to the same shard."""
+    counts = known.count(x["word"])
+    rare = np.flatnonzero(x["word"] >= _RARE_BIT)
+    if len(x["counted"]):
+        keys = x["word"][rare] ^ _RARE_BIT
+        at = np.minimum(np.searchsorted(x["counted"], keys), len(x["counted"]) - 1)
+        counts[rare] = np.where(x["counted"][at] == keys, x["count"][at], 0)
+    return counts
+
+
+def _pair_weights(x: dict[str, np.ndarray], chance: np.ndarray) -> np.ndarray:
+    """log10(pair count + PRIOR * P(word)) of tokens, from a trie of those to learn."""
+    context, word, learn = x["context"].astype(np.uint64), x["word"], np.flatnonzero(x["learn"])
+    words, node = np.unique(word, return_inverse=True)
+    contexts, before = np.unique(context, return_inverse=True)
+    pairs, at, codes = np.unique(
+        (node[learn].astype(np.uint64) << np.uint64(32)) | before[learn].astype(np.uint64), return_index=True, return_inverse=True
+    )
     counts = np.bincount(codes, x["n"][learn], minlength=len(pairs))
-    seen = np.log10((counts + PRIOR * 10.0 ** chance[learn][at]) / (totals[node[learn][at]] + PRIOR))
-    trie = BigramTrie(contexts, pairs, seen, np.log10(PRIOR / (totals + PRIOR)))
-    return trie.score(context, word, chance)
+    trie = BigramTrie(words, contexts, pairs, np.log10(counts + PRIOR * chance[learn][at]))
+    return trie.weights(context, word, np.log10(PRIOR * chance))
 
 
 def score_documents(docs: DataFrame, learn: DataFrame, share: int = FREQUENT) -> DataFrame:
@@ -194,7 +205,6 @@ def score_documents(docs: DataFrame, learn: DataFrame, share: int = FREQUENT) ->
     docs = docs.select(F.col("doc_id").cast("long"), "text", "learn")
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rare = Dealer(shards, _RARE)
         pairs = Dealer(shards, {"route": "u8", **_PAIRS}, limit=1_000_000, merge=_same_pairs)
         end = shared.value.codes(np.array([_END]))
         for block in blocks(batches):
@@ -202,42 +212,40 @@ def score_documents(docs: DataFrame, learn: DataFrame, share: int = FREQUENT) ->
             doc, n = _doc_ids(block), block.rows.num_rows
             word = shared.value.codes(keys)
             counts = shared.value.count(word)
-            base = np.where(counts > 0, shared.value.base(counts), 0)
+            frequent = counts > 0
+            base, divisor = (np.where(frequent, v, 0) for v in (shared.value.base(counts), np.log10(counts + PRIOR)))
             yield from note_rows(
-                _SUMS, shards, doc=doc, tokens=np.bincount(rows, minlength=n), known=np.bincount(rows, counts > 0, minlength=n),
-                base=np.bincount(rows, base, minlength=n), score=np.zeros(n),
+                _SUMS, shards, doc=doc, tokens=np.bincount(rows, minlength=n), known=np.bincount(rows, frequent, minlength=n),
+                base=np.bincount(rows, base, minlength=n), score=-np.bincount(rows, divisor, minlength=n),
             )
-            unknown = counts == 0
-            yield from rare.add(rare=keys[unknown], asker=doc[rows[unknown]])
             # The first word of a text follows the end of another; so all words have as many successors as tokens.
             context = np.concatenate([word[:1], word[:-1]])
             context[np.flatnonzero(np.diff(rows, prepend=-1))] = end
+            context = _short(context)
             learnt = block.rows.column("learn").to_numpy(zero_copy_only=False)[rows]
-            route = mix(_together(context, word), 1)
-            yield from pairs.add(route=route, context=context, word=word, owner=doc[rows], n=np.ones(len(keys)), learn=learnt)
-        yield from rare.flush()
+            yield from pairs.add(route=_route(context, word), context=context, word=word, owner=doc[rows], n=np.ones(len(keys)), learn=learnt)
         yield from pairs.flush()
 
-    def sums(doc: np.ndarray, known: np.ndarray, base: np.ndarray, score: np.ndarray) -> Iterator[pa.RecordBatch]:
-        codes, ids = pd.factorize(doc)
-        known, base, score = (np.bincount(codes, x, minlength=len(ids)) for x in (known, base, score))
-        yield from note_rows(_SUMS, shards, doc=ids, tokens=np.zeros(len(ids)), known=known, base=base, score=score)
-
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, x in gathered(batches, _SENT):
             yield from note_rows(_SUMS, shards, **{k: x[k] for k in _SUMS})
-            at = np.minimum(np.searchsorted(x["counted"], x["rare"]), max(len(x["counted"]) - 1, 0))
-            n = np.where(x["counted"][at] == x["rare"], x["count"][at], 0) if len(x["counted"]) else np.zeros(len(at))
-            yield from sums(x["asker"], n > 0, shared.value.base(n), np.zeros(len(n)))
-            # Some contexts at a time bound the memory.
-            parts = len(x["owner"]) // PAIRS_AT_ONCE + 1
-            turn = (mix(_together(x["context"], x["word"]), 2) % np.uint64(parts)).astype(np.uint32)
+            counts, n, rare = _word_counts(x, shared.value), x["n"], x["word"] >= _RARE_BIT
+            chance = shared.value.chance(counts)
+            # Some words at a time bound the memory.
+            parts = len(n) // PAIRS_AT_ONCE + 1
+            turn = (mix(_route(x["context"], x["word"]), 2) % np.uint64(parts)).astype(np.uint32)
             found = np.zeros(len(turn))
             for part in range(parts):
                 own = np.flatnonzero(turn == part)
                 if len(own):
-                    found[own] = _pair_scores({k: x[k][own] for k in _PAIRS}, shared.value)
-            yield from sums(x["owner"], np.zeros(len(turn)), np.zeros(len(turn)), found * x["n"])
+                    found[own] = _pair_weights({k: x[k][own] for k in _PAIRS}, chance[own])
+            # What documents could not know of rare words is added here.
+            found -= np.where(rare, np.log10(counts + PRIOR), 0)
+            codes, ids = pd.factorize(x["owner"])
+            known, base, score = (
+                np.bincount(codes, v * n, minlength=len(ids)) for v in (rare & (counts > 0), np.where(rare, shared.value.base(counts), 0), found)
+            )
+            yield from note_rows(_SUMS, shards, doc=ids, tokens=np.zeros(len(ids)), known=known, base=base, score=score)
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, x in gathered(batches, _SUMS):

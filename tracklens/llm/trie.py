@@ -58,25 +58,22 @@ def unpacked(codes: np.ndarray) -> np.ndarray:
 
 
 class BigramTrie:
-    """Contexts and, below each, its successors with quantised log10 probabilities.
+    """Words and, below each, the words before it with quantised log10 weights.
 
-    A successor is stored as context number * 2**32 + word, so one monotone sequence
-    holds all of them and a search stays within the context.
+    A pair is stored as word number * 2**32 + context number, so one monotone sequence
+    holds all of them and a search stays below the word.
     """
 
-    def __init__(self, contexts: np.ndarray, successors: np.ndarray, seen: np.ndarray, backoff: np.ndarray):
-        """``successors`` are sorted (context number, word) codes; the rest are log10."""
-        self.contexts, self.successors = EliasFano(contexts), EliasFano(successors)
-        self.seen, self.backoff = packed_logs(seen), packed_logs(backoff)
-
-    def score(self, context: np.ndarray, word: np.ndarray, lower: np.ndarray) -> np.ndarray:
-        """log10 P(word | context); ``lower`` is that of the word alone, for unseen pairs."""
-        node = self.contexts.find(context)
-        known = node >= 0
-        at = np.full(len(node), -1, np.int64)
-        at[known] = self.successors.find((node[known].astype(np.uint64) << np.uint64(32)) | word[known])
-        logs = lower.astype(np.float64)
-        logs[known] += unpacked(self.backoff[node[known]])
-        seen = at >= 0
-        logs[seen] = unpacked(self.seen[at[seen]])
+    def __init__(self, words: np.ndarray, contexts: np.ndarray, pairs: np.ndarray, seen: np.ndarray):
+        """``words``, ``contexts`` and ``pairs`` are sorted; ``seen`` has the weight of each pair."""
+        self.words, self.contexts, self.pairs = EliasFano(words), EliasFano(contexts), EliasFano(pairs)
+        self.seen = packed_logs(seen)
+
+    def weights(self, context: np.ndarray, word: np.ndarray, unseen: np.ndarray) -> np.ndarray:
+        """The weight of each pair, or its value in ``unseen``."""
+        node, before = self.words.find(word), self.contexts.find(context)
+        known = np.flatnonzero((node >= 0) & (before >= 0))
+        at = self.pairs.find((node[known].astype(np.uint64) << np.uint64(32)) | before[known].astype(np.uint64))
+        logs, seen = unseen.astype(np.float64), at >= 0
+        logs[known[seen]] = unpacked(self.seen[at[seen]])
         return logs
