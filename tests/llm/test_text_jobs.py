@@ -6,9 +6,11 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from tracklens.llm import decontamination, language_model, lines, neardup, packing, passages, quality, substrings
+from tracklens.llm.textarrays import mix
 from tracklens.llm.tokens import PieceTokenizer, tokenizer_folder
 
 SCHEMA = "doc_id long, text string, key string, n_words string, row int"
@@ -110,3 +112,11 @@ def test_scores_match_the_formula(spark, share):
         assert (got[i]["n_tokens"], got[i]["train_tokens"]) == (len(t) - 1, total)
         assert got[i]["base_score"] == pytest.approx(base, abs=1e-9)
         assert got[i]["score"] == pytest.approx(score, abs=0.001 * len(t))
+
+
+def test_rare_contexts_are_told_apart():
+    # Made-up keys; so many hashes of 31 bits would have some in common.
+    keys = mix(np.arange(1_000_000, dtype=np.uint64)) >> np.uint64(1)
+    none_frequent = language_model.Frequent(np.empty(0, np.uint64), np.empty(0, np.int64), len(keys), len(keys))
+    codes = none_frequent.codes(keys)
+    assert len(np.unique(codes.astype(language_model._PAIRS["context"]))) == len(keys)

@@ -42,7 +42,7 @@ _NO_ID = -(1 << 63)
 _RARE_BIT = np.uint64(1 << 63)
 
 _COUNTS = {"key": "u8", "n": "i8"}
-_PAIRS = {"context": "u4", "word": "u8", "owner": "i8", "n": "u4", "learn": "u1"}
+_PAIRS = {"context": "u8", "word": "u8", "owner": "i8", "n": "u4", "learn": "u1"}
 _SUMS = {"doc": "i8", "tokens": "i4", "known": "i4", "base": "f8", "score": "f8"}
 #: All that goes to the shards at once: counts of words, pairs, and sums to pass on.
 _SENT = {"counted": "u8", "count": "i8", **_PAIRS, **_SUMS}
@@ -86,11 +86,6 @@ class Frequent:
         return np.maximum(counts, 1) / (self.tokens + 1)
 
 
-def _short(codes: np.ndarray) -> np.ndarray:
-    """Codes in 32 bits, with a hash for rare words."""
-    return np.where(codes < _RARE_BIT, codes, mix(codes) & np.uint64(0x7FFFFFFF) | np.uint64(1 << 31)).astype(np.uint32)
-
-
 def _tokens(block: Block) -> tuple[np.ndarray, np.ndarray]:
     """Keys of 63 bits for the words of each text and its end, and the row of each."""
     words, rows = block.words, block.rows.num_rows
@@ -151,12 +146,12 @@ def frequent_words(counts: DataFrame, share: int = FREQUENT) -> Frequent:
 
 def _route(context: np.ndarray, word: np.ndarray) -> np.ndarray:
     """What has to stay in one place: all tokens of a rare word, with its count, or one pair of a frequent one."""
-    return np.where(word < _RARE_BIT, mix(word, 1) ^ mix(context.astype(np.uint64), 2), word ^ _RARE_BIT)
+    return np.where(word < _RARE_BIT, mix(word, 1) ^ mix(context, 2), word ^ _RARE_BIT)
 
 
 def _same_pairs(route: np.ndarray, **x: np.ndarray) -> dict[str, np.ndarray]:
     """One entry for each pair of words in a document, however often it is there."""
-    pair = mix(x["context"].astype(np.uint64), 2) ^ mix(x["word"], 3) ^ mix(x["owner"].view(np.uint64), 4)
+    pair = mix(x["context"], 2) ^ mix(x["word"], 3) ^ mix(x["owner"].view(np.uint64), 4)
     codes, _ = pd.factorize(pair)
     n = np.bincount(codes)
     first = np.empty(len(n), np.int64)
@@ -177,7 +172,7 @@ def _word_counts(x: dict[str, np.ndarray], known: Frequent) -> np.ndarray:
 
 def _pair_weights(x: dict[str, np.ndarray], chance: np.ndarray) -> np.ndarray:
     """log10(pair count + PRIOR * P(word)) of tokens, from a trie of those to learn."""
-    context, word, learn = x["context"].astype(np.uint64), x["word"], np.flatnonzero(x["learn"])
+    context, word, learn = x["context"], x["word"], np.flatnonzero(x["learn"])
     words, node = np.unique(word, return_inverse=True)
     contexts, before = np.unique(context, return_inverse=True)
     pairs, at, codes = np.unique(
@@ -221,7 +216,6 @@ def score_documents(docs: DataFrame, learn: DataFrame, share: int = FREQUENT) ->
             # The first word of a text follows the end of another; so all words have as many successors as tokens.
             context = np.concatenate([word[:1], word[:-1]])
             context[np.flatnonzero(np.diff(rows, prepend=-1))] = end
-            context = _short(context)
             learnt = block.rows.column("learn").to_numpy(zero_copy_only=False)[rows]
             yield from pairs.add(route=_route(context, word), context=context, word=word, owner=doc[rows], n=np.ones(len(keys)), learn=learnt)
         yield from pairs.flush()
