@@ -7,10 +7,11 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from tracklens.llm import decontamination, language_model, lines, neardup, packing, passages, quality, substrings
-from tracklens.llm.textarrays import mix
+from tracklens.llm import decontamination, language_model, lines, neardup, packing, passages, quality, substrings, toxicity
+from tracklens.llm.textarrays import blocks, mix
 from tracklens.llm.tokens import PieceTokenizer, tokenizer_folder
 
 SCHEMA = "doc_id long, text string, key string, n_words string, row int"
@@ -120,3 +121,23 @@ def test_rare_contexts_are_told_apart():
     none_frequent = language_model.Frequent(np.empty(0, np.uint64), np.empty(0, np.int64), len(keys), len(keys))
     codes = none_frequent.codes(keys)
     assert len(np.unique(codes.astype(language_model._PAIRS["context"]))) == len(keys)
+
+
+def test_fifty_labels_are_enough_to_find_toxic_texts():
+    # Made-up texts of random syllables; the toxic ones have some of ten insults among them.
+    rng = random.Random(8)
+    insults = "clown scum trash idiot moron loser stupid pathetic worthless disgusting".split()
+
+    def text(toxic):
+        words = ["".join(rng.choice(["the", "er", "an", "in", "ho", "st", "re", "ti"]) for _ in range(rng.randint(1, 4))) for _ in range(rng.randint(50, 600))]
+        for _ in range(rng.randint(2, 6) * toxic):
+            words[rng.randrange(len(words))] = rng.choice(insults)
+        return " ".join(words)
+
+    labels = [int(i % 7 == 0) for i in range(700)]
+    table = pa.table({"text": [text(x) for x in labels], "label": [str(x) for x in labels]})
+    model = toxicity.train(table.slice(0, 350))
+    scores = np.concatenate([model.scores(toxicity.subwords(b), model.gram_scores) for b in blocks(table.slice(350).to_batches())])
+    toxic = np.array(labels[350:]) == 1
+    assert (scores[toxic] >= 0.5).mean() > 0.9
+    assert (scores[~toxic] >= 0.5).mean() < 0.02

@@ -27,6 +27,16 @@ PASSAGE = 32
 GAIN = 32.0
 SAMPLE_ROWS = {1: 1500, 0: 3000}
 SAMPLE_CHARS = 20_000
+#: Texts in an update of the model, so that few labels still make many updates.
+BATCH_TEXTS = 16
+#: N-grams that tell less of the label are not learnt from, or few labels would be learnt
+#: by heart. Chance alone brings about one of all `BUCKETS` over it.
+EVIDENCE = 20.0
+#: One in so many texts of each label is kept aside to tell when to stop.
+KEPT_ASIDE = 5
+#: Training stops after so many epochs in which the loss on those texts fell by less than this share.
+PATIENCE = 3
+LEAST_FALL = 0.005
 
 _EDGE = np.zeros(256, dtype=bool)
 _EDGE[list(b".,;:!?\"'()[]{}-_*#$%&|<>/")] = True
@@ -106,44 +116,124 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(most, -30, 30)))
 
 
-def train(table: pa.Table, epochs: int = 12, damping: float = 1.0, decay: float = 1e-4) -> ToxicityModel:
+@dataclass
+class Batch:
+    """Texts with their labels; ``bag.grams`` are places in ``touched``, the n-grams they have."""
+
+    bag: Bag
+    touched: np.ndarray
+    labels: np.ndarray
+
+
+def _batches(table: pa.Table) -> list[Batch]:
+    found = []
+    for block in blocks(table.combine_chunks().to_batches(max_chunksize=BATCH_TEXTS)):
+        bag = subwords(block)
+        touched, bag.grams = np.unique(bag.grams, return_inverse=True)
+        found.append(Batch(bag, touched, np.array([float(x) for x in block.rows.column("label").to_pylist()])))
+    return found
+
+
+def _evidence(batches: list[Batch]) -> np.ndarray:
+    """How far each n-gram's share of toxic texts is from chance: twice the log likelihood ratio."""
+    texts = np.zeros((2, BUCKETS))
+    for x in batches:
+        grams = np.diff(x.bag.gram_offsets)[x.bag.words]
+        text = np.repeat(np.repeat(x.bag.owners, np.diff(x.bag.passages)), grams)
+        gram = x.bag.grams[ragged(x.bag.gram_offsets[:-1][x.bag.words], grams)]
+        text, gram = np.divmod(np.unique(text * len(x.touched) + gram), max(len(x.touched), 1))
+        for label in (0, 1):
+            texts[label, x.touched] += np.bincount(gram[x.labels[text] == label], minlength=len(x.touched))
+    labels = np.bincount(np.concatenate([x.labels for x in batches]).astype(np.int64), minlength=2)[:, None]
+    with_it, every = texts.sum(axis=0), labels.sum()
+    ratio = 0.0
+    for seen, of in ((texts, with_it), (labels - texts, every - with_it)):
+        expected = of * labels / every
+        ratio = ratio + 2 * (seen * np.log(np.where(seen > 0, seen, 1) / np.where(seen > 0, expected, 1))).sum(axis=0)
+    return ratio
+
+
+def _telling_words(x: Batch, telling: np.ndarray) -> Batch:
+    """The batch less words without any ``telling`` n-gram, which add nothing to a score."""
+    bag, sizes = x.bag, np.diff(x.bag.gram_offsets)
+    keep = np.bincount(np.repeat(np.arange(len(sizes)), sizes), telling[x.touched][bag.grams], minlength=len(sizes)) > 0
+    touched, grams = np.unique(x.touched[bag.grams[ragged(bag.gram_offsets[:-1][keep], sizes[keep])]], return_inverse=True)
+    inside = keep[bag.words]
+    offsets, passages = np.concatenate([[0], np.cumsum(sizes[keep])]), np.concatenate([[0], np.cumsum(inside)])[bag.passages]
+    return Batch(Bag(grams, offsets, (np.cumsum(keep) - 1)[bag.words[inside]], passages, bag.owners), touched, x.labels)
+
+
+def _loss(model: ToxicityModel, batches: list[Batch]) -> float:
+    """The mean log loss of texts."""
+    losses = []
+    for x in batches:
+        right = np.abs(model.scores(x.bag, model.vectors[x.touched] @ model.softmax) - 1 + x.labels)
+        losses.append(-np.log(np.maximum(right, 1e-12)))
+    return float(np.concatenate(losses).mean())
+
+
+def _learn(
+    model: ToxicityModel, batches: list[Batch], telling: np.ndarray, rng: np.random.Generator, every: bool, damping: float = 0.2, decay: float = 1e-4
+) -> None:
+    """One epoch for the ``telling`` n-grams, from all passages or else from each text's most toxic one.
+
+    Each n-gram's step is its gradient over a bound of its curvature, so frequent words
+    do not overshoot; ``damping`` slows down rare ones.
+    """
+    for i in rng.permutation(len(batches)):
+        bag, touched, labels = batches[i].bag, batches[i].touched, batches[i].labels
+        vectors = model.vectors[touched]
+        logits = model.passages(bag, (vectors * model.softmax).sum(axis=1))
+        chosen = np.arange(len(logits))
+        if not every:
+            order = np.lexsort((-logits, bag.owners))
+            chosen = order[np.unique(bag.owners[order], return_index=True)[1]]
+        error = 1 / (1 + np.exp(-np.clip(logits[chosen], -30, 30))) - labels[bag.owners[chosen]]
+        # Back from passages over words to n-grams, for the gradient and the curvature.
+        sizes = bag.passages[chosen + 1] - bag.passages[chosen]
+        words = bag.words[ragged(bag.passages[chosen], sizes)]
+        grams = np.diff(bag.gram_offsets)
+        slope, curve = (
+            np.bincount(bag.grams, np.repeat(np.bincount(words, np.repeat(x, sizes), minlength=len(grams)) / grams, grams), minlength=len(touched))
+            for x in (error, sizes / 4)
+        )
+        step = slope / (curve + damping) * telling[touched]
+        model.vectors[touched] = (1 - decay) * vectors - step[:, None] * model.softmax / (model.softmax**2).sum()
+        model.softmax -= 0.01 * (slope[:, None] * vectors).sum(axis=0) / len(chosen)
+        model.bias -= 0.5 * error.mean()
+
+
+def _kept_aside(labels: np.ndarray) -> np.ndarray:
+    """One in `KEPT_ASIDE` texts of each label."""
+    aside = np.zeros(len(labels), dtype=bool)
+    for label in np.unique(labels):
+        aside[np.flatnonzero(labels == label)[KEPT_ASIDE - 1 :: KEPT_ASIDE]] = True
+    return aside
+
+
+def train(table: pa.Table) -> ToxicityModel:
     """Fit a model to a table of ``text`` and ``label`` (0 or 1).
 
     The first epoch learns from all passages, the later ones from each text's most
-    toxic passage, as only that one decides. Each n-gram's step is its gradient over a
-    bound of its curvature, so frequent words do not overshoot, and ``damping`` keeps
-    words seen once from being learnt by heart.
+    toxic passage, as only that one decides. Training ends when the loss on texts kept
+    aside no longer falls, and the model with the least loss is taken.
     """
     rng = np.random.default_rng(5)
     model = ToxicityModel(rng.normal(0, 0.01, (BUCKETS, SIZE)), rng.normal(0, 1, SIZE), -1.0)
-    batches = []
-    for block in blocks(table.to_batches(), limit=1 << 18):
-        bag = subwords(block)
-        touched, bag.grams = np.unique(bag.grams, return_inverse=True)
-        batches.append((bag, touched, np.array([float(x) for x in block.rows.column("label").to_pylist()])))
-    for epoch in range(epochs):
-        for i in rng.permutation(len(batches)):
-            bag, touched, labels = batches[i]
-            vectors = model.vectors[touched]
-            logits = model.passages(bag, (vectors * model.softmax).sum(axis=1))
-            chosen = np.arange(len(logits))
-            if epoch:
-                order = np.lexsort((-logits, bag.owners))
-                chosen = order[np.unique(bag.owners[order], return_index=True)[1]]
-            error = 1 / (1 + np.exp(-np.clip(logits[chosen], -30, 30))) - labels[bag.owners[chosen]]
-            # Back from passages over words to n-grams, for the gradient and the curvature.
-            sizes = bag.passages[chosen + 1] - bag.passages[chosen]
-            words = bag.words[ragged(bag.passages[chosen], sizes)]
-            grams = np.diff(bag.gram_offsets)
-            slope, curve = (
-                np.bincount(bag.grams, np.repeat(np.bincount(words, np.repeat(x, sizes), minlength=len(grams)) / grams, grams), minlength=len(touched))
-                for x in (error, sizes / 4)
-            )
-            step = slope / (curve + damping)
-            model.vectors[touched] = (1 - decay) * vectors - step[:, None] * model.softmax / (model.softmax**2).sum()
-            model.softmax -= 0.01 * (slope[:, None] * vectors).sum(axis=0) / len(chosen)
-            model.bias -= 0.5 * error.mean()
-    return model
+    aside = _kept_aside(np.array(table.column("label").to_pylist()))
+    batches, kept = _batches(table.filter(pa.array(~aside))), _batches(table.filter(pa.array(aside)))
+    if batches:
+        telling = _evidence(batches) > EVIDENCE
+        model.vectors[~telling] = 0
+        batches, kept = ([_telling_words(x, telling) for x in part] for part in (batches, kept))
+    best, least, waited, every = model, np.inf, 0, True
+    while batches and waited < PATIENCE:
+        _learn(model, batches, telling, rng, every)
+        every, loss = False, _loss(model, kept) if kept else 0.0
+        waited += 1
+        if loss < least * (1 - LEAST_FALL):
+            best, least, waited = ToxicityModel(model.vectors.copy(), model.softmax.copy(), model.bias), loss, 0
+    return best
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
