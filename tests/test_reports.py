@@ -33,7 +33,10 @@ def test_export_report_and_audit_suite_index(spark, tiny, workdir):
     sections = [r["section"] for r in suite]
     assert sections.index("audit") < sections.index("trend") < sections.index("kpi") < sections.index("recommendations")
     rows = {r["result"]: r for r in suite}
-    assert rows["health_score"]["rows"] == rows["kpi_snapshot"]["rows"] == 1
+    assert rows["health_score"]["rows"] == 1
+    assert rows["kpi_snapshot"]["rows"] == jobs.kpi_snapshot(spark, tiny).count() > 1
+    stored = spark.read.parquet(os.path.join(workdir, "suite", "canonical"))
+    assert stored.count() == spark.read.parquet(os.path.join(tiny, "export_events.parquet")).count()
     saved = spark.read.parquet(rows["funnel_steps"]["path"]).drop("run_key")
     assert sorted(saved.collect()) == sorted(jobs.funnel_steps(spark, tiny).collect())
 

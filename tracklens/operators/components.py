@@ -29,7 +29,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     spark = links.sparkSession
     root = f"{checkpoint_root(spark)}/components-{uuid.uuid4().hex[:12]}"
-    usable = links.select("a", "b").filter("a IS NOT NULL AND b IS NOT NULL")
+    # All that follows starts from this copy, so that the links are worked out once.
+    usable = _written(links.select("a", "b").filter("a IS NOT NULL AND b IS NOT NULL"), f"{root}/links")
     alone = usable.filter("a = b").select("a").distinct()
     down = usable.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     down, before, turn = _written(down, f"{root}/0"), None, 0

@@ -212,12 +212,13 @@ def flatten_export(
 def ingest_export_shards(
     spark: SparkSession,
     path: str,
-    start: dt.date | str = DEFAULT_START,
-    end: dt.date | str = DEFAULT_END,
+    start: dt.date | str | None = DEFAULT_START,
+    end: dt.date | str | None = DEFAULT_END,
     output: str | None = None,
 ) -> DataFrame:
     """Prune shards to the window, validate, flatten and (optionally) write by ``event_day``.
 
+    ``start``/``end`` of None load everything.
     With ``output`` the canonical rows are written as Parquet partitioned by
     ``event_day`` (only the days present are replaced) and the written table is
     returned; otherwise the lazy canonical frame is returned.
@@ -229,6 +230,8 @@ def ingest_export_shards(
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy("event_day")
        .parquet(output))
-    # The output may hold days of earlier loads; return those of this window.
-    written = spark.read.parquet(output).where(F.col("event_day").between(F.lit(str(start)).cast("date"), F.lit(str(end)).cast("date")))
+    written = spark.read.parquet(output)
+    if start is not None and end is not None:
+        # The output may hold days of earlier loads; return those of this window.
+        written = written.where(F.col("event_day").between(F.lit(str(start)).cast("date"), F.lit(str(end)).cast("date")))
     return written.select(*[F.col(n).cast(t).alias(n) for n, t in CANONICAL_COLUMNS])
