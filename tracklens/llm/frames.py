@@ -58,6 +58,27 @@ def without(df: DataFrame, names: Iterable[str]) -> DataFrame:
     return df.select(*[F.col(f"`{c}`") for c in df.columns if c.lower() not in gone])
 
 
+_BITMAP = 32_768  # bits in what bitmap_construct_agg makes
+_BITMAPS = 2048
+
+
+def likely_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Add ``__likely``: false where a document's id surely isn't in ``ids`` (doc_id).
+
+    Ids are hashed to 2**26 bits, which are broadcast as 8 MB at most. Texts of other
+    documents then need no exchange. Many millions of ids fill the bits and make more
+    documents likely, but never lose one.
+    """
+    bit = lambda: F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(_BITMAP * _BITMAPS))
+    maps = ids.select(bit().alias("bit")).groupBy(F.floor(F.col("bit") / _BITMAP).alias("__map")).agg(F.bitmap_construct_agg(F.col("bit") % _BITMAP).alias("__bits"))
+    placed = docs.withColumn("__bit", bit()).withColumn("__map", F.floor(F.col("__bit") / _BITMAP))
+    place = F.col("__bit") % _BITMAP
+    byte = F.conv(F.hex(F.substring("__bits", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = F.expr("shiftright(__byte, cast(__bit % 8 as int)) & 1") == 1
+    found = placed.join(F.broadcast(maps), "__map", "left").withColumn("__byte", byte)
+    return found.withColumn("__likely", F.coalesce(marked, F.lit(False))).drop("__bit", "__map", "__bits", "__byte")
+
+
 def text_columns(
     docs: DataFrame,
     fields: Mapping[str, str],

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklens.llm.frames import Dealer, bounded_batches, by_shard, documents, gathered, n_shards, stored
+from tracklens.llm.frames import Dealer, bounded_batches, by_shard, documents, gathered, likely_among, n_shards, stored
 from tracklens.llm.shingles import shingles
 from tracklens.llm.textarrays import Block, blocks, mix
 from tracklens.operators.components import connected_components
@@ -187,7 +187,9 @@ def confirmed_links(docs: DataFrame, clusters: DataFrame) -> DataFrame:
             names = ["doc_id", "cluster", "block", "blocks"]
             yield pa.RecordBatch.from_arrays([*(block.rows.column(n) for n in names), packed], names=[*names, "shingles"])
 
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(placed, "doc_id")
+    # Only texts that are likely in a cluster are exchanged.
+    likely = likely_among(docs.select(F.col("doc_id").cast("long"), "text"), clusters).filter("__likely").drop("__likely")
+    texts = likely.join(placed, "doc_id")
     full = texts.mapInArrow(sets, "doc_id long, cluster long, block int, blocks int, shingles binary")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     met = full.withColumn("other", other).select(
@@ -216,8 +218,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     Two documents are linked if their sets of five-word shingles (A-Z in lower case)
     have a Jaccard similarity of 0.75 or more. Null and wordless texts have no links.
-    Of rows that share an id, that with the most shingles stands for it; a row without
-    id has no component.
+    Each row of a repeated id has the component of its own text; a row without id has the
+    one of its text, or none.
     """
     found = stored(signatures(docs), "signatures")
     with_set = found.filter("signature IS NOT NULL AND doc_id IS NOT NULL")
@@ -225,7 +227,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         with_set.groupBy("set_key", "n_shingles").agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature")), "shingle-sets"
     )
     clusters = connected_components(similar_signatures(classes.select("doc_id", "signature")))
-    members = classes.join(clusters, classes["doc_id"] == clusters["node"]).select("doc_id", "n_shingles", F.col("component").alias("cluster"))
+    members = stored(classes.join(clusters, classes["doc_id"] == clusters["node"]).select("doc_id", "n_shingles", F.col("component").alias("cluster")), "clusters")
     components = connected_components(confirmed_links(docs, members))
     merged = classes.join(components, classes["doc_id"] == components["node"], "left").select(
         "set_key", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
@@ -237,8 +239,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """One document of each group of near-duplicates: that with the least id."""
-    gone = near_duplicates(docs).filter("component_id < doc_id").select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    gone = stored(near_duplicates(docs).filter("component_id < doc_id").select("doc_id"), "near-duplicates")
+    marked = likely_among(docs, gone)
+    kept = marked.filter("__likely").join(gone, "doc_id", "left_anti").select(*docs.columns)
+    return marked.filter("NOT __likely").select(*docs.columns).unionByName(kept)
 
 
 def document_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
