@@ -301,6 +301,50 @@ def dropoff_long(ev: DataFrame, steps: Sequence[str], dim: str, order: Sequence[
         "segment", "sessions", "r.from_step", "r.to_step", "r.conv_pct", "r.drop_pct")
 
 
+def sessions_by_dimension(ev: DataFrame, steps: Sequence[str], dims: Sequence[str], order: Sequence[str] = DEFAULT_ORDER) -> DataFrame:
+    """``dim, segment, step_no, step, sessions, reached`` for every step, in long form.
+
+    A session has one row for each dimension and step it reaches, not a column per step,
+    so an export polluted with many event names only makes more rows. All dimensions come
+    from one pass over the events; unreached steps have 0.
+    """
+    names = F.array(*[F.struct(F.lit(i + 1).alias("step_no"), F.lit(s).alias("step")) for i, s in enumerate(steps)])
+    values = lambda: F.explode(F.array(*[F.struct(F.lit(d).alias("dim"), F.col(d).alias("segment")) for d in dims])).alias("d")
+    per_session = session_frame(ev, (), dims, order=order)
+    totals = per_session.select(values()).groupBy("d.dim", "d.segment").agg(F.count(F.lit(1)).alias("sessions"))
+    pairs = ev.select("session_id", F.col("event_type").alias("step")).distinct().alias("p")
+    joined = pairs.join(per_session.alias("s"), F.col("p.session_id").eqNullSafe(F.col("s.session_id")))
+    reached = joined.select("step", values()).groupBy("step", "d.dim", "d.segment").agg(F.count(F.lit(1)).alias("reached"))
+    grid = totals.select("dim", "segment", "sessions", F.inline(names)).alias("g")
+    same = (F.col("g.dim") == F.col("r.dim")) & F.col("g.segment").eqNullSafe(F.col("r.segment")) & (F.col("g.step") == F.col("r.step"))
+    return grid.join(reached.alias("r"), same, "left").select(
+        "g.dim", "g.segment", "g.step_no", "g.step", "g.sessions", F.coalesce("r.reached", F.lit(0).cast("long")).alias("reached"))
+
+
+def reach_by_dimension(ev: DataFrame, steps: Sequence[str], dims: Sequence[str]) -> DataFrame:
+    """``dim, segment, step_no, step, sessions, reach_rate``: share of sessions reaching each step."""
+    found = sessions_by_dimension(ev, steps, dims)
+    return found.select("dim", "segment", "step_no", "step", "sessions", ratio("reached", "sessions").alias("reach_rate"))
+
+
+def dropoff_by_dimension(ev: DataFrame, steps: Sequence[str], dims: Sequence[str]) -> DataFrame:
+    """Sessions of each step and the next per dimension and segment, with conversion and drop-off in per cent.
+
+    Per cents are worked out in whole numbers, so that halves round away from zero exactly.
+    """
+    by_step = Window.partitionBy("dim", "segment").orderBy("step_no")
+    pairs = sessions_by_dimension(ev, steps, dims).select(
+        "dim", "segment", "step_no", F.col("step").alias("from_step"), F.lead("step").over(by_step).alias("to_step"),
+        F.col("reached").alias("from_sessions"), F.lead("reached").over(by_step).alias("to_sessions")).where("to_step IS NOT NULL")
+
+    def rounded(part: F.Column) -> F.Column:
+        # |x| / from * 10,000 to the nearest whole number, halves up, then the sign.
+        whole = F.floor((F.abs(part) * 20_000 + F.col("from_sessions")) / (F.col("from_sessions") * 2))
+        return F.when(F.col("from_sessions") > 0, F.when(part < 0, -whole).otherwise(whole) / 100)
+
+    return pairs.withColumn("conv_pct", rounded(F.col("to_sessions"))).withColumn("drop_pct", rounded(F.col("from_sessions") - F.col("to_sessions")))
+
+
 # Path of a URL without scheme, host, query or fragment.
 URL_PATH_PATTERN = r"^(?:[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*)?([^?#]*)"
 

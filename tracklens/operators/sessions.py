@@ -57,3 +57,30 @@ def reach_totals(sessions: DataFrame, n_steps: int, by: Sequence[str] = ()) -> D
     if by:
         return sessions.groupBy(*by).agg(*aggs)
     return sessions.agg(*aggs)
+
+
+def session_table(ev: DataFrame) -> DataFrame:
+    """One row per session: times, landing and exit page, source, device, purchases, revenue.
+
+    Rows that share an event id are one event, worth the greatest of their values. Rows
+    are first combined by event and then by session, so repeats change nothing and a
+    session with very many rows is combined before it meets in one task.
+    """
+    is_type = lambda name: F.col("event_type") == name
+    events = ev.where(F.col("session_id").isNotNull()).groupBy("session_id", "event_id").agg(
+        F.max("pseudo_id").alias("pseudo_id"), F.min("ts").alias("ts"), F.max("event_type").alias("event_type"),
+        F.min("page").alias("_first_page"), F.max("page").alias("_last_page"), F.min("traffic_source").alias("_source"),
+        F.min("device_category").alias("_device"), F.max("value").alias("value"))
+    at = F.struct("ts", "event_id")
+    first = lambda c: F.min_by(c, F.when(F.col(c).isNotNull(), at))
+    sessions = events.groupBy("session_id").agg(
+        F.max("pseudo_id").alias("pseudo_id"), F.min("ts").alias("started_at"), F.max("ts").alias("ended_at"),
+        F.count(F.lit(1)).alias("events"), F.count_if(is_type("page_view")).alias("page_views"),
+        first("_first_page").alias("landing_page"),
+        F.max_by("_last_page", F.when(F.col("_last_page").isNotNull(), at)).alias("exit_page"),
+        first("_source").alias("traffic_source"), first("_device").alias("device_category"),
+        F.max(is_type("first_visit")).alias("is_new"), F.count_if(is_type("purchase")).alias("purchases"),
+        F.coalesce(F.sum(F.when(is_type("purchase"), F.col("value"))), F.lit(0.0)).alias("revenue"))
+    return sessions.select("session_id", "pseudo_id", F.to_date("started_at").alias("start_day"), "started_at", "ended_at",
+                           "events", "page_views", "landing_page", "exit_page", "traffic_source", "device_category",
+                           "is_new", "purchases", "revenue")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tracklens.sources.export import flatten_export, scan_export_shards
-from tracklens.sources.product import dedupe_product_events, product_rows
+from tracklens.sources.product import dedupe_product_events
 from tracklens.sources.tables import read_table, table_path
 
 
@@ -26,7 +26,7 @@ def web_raw(spark: SparkSession, root: str) -> DataFrame:
 
 def product_events(spark: SparkSession, root: str) -> DataFrame:
     """Canonical product events, each message once however often it was delivered."""
-    return dedupe_product_events(product_rows(read_table(spark, root, "product_events")))
+    return dedupe_product_events(read_table(spark, root, "product_events"))
 
 
 def roles(spark: SparkSession, root: str) -> DataFrame:

@@ -7,20 +7,29 @@ scan) and returns a lazy DataFrame with a fixed set of columns.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklens.functions.params import numeric_param, numeric_param_source, param_value
-from tracklens.operators import discovery, funnel, identity, kpi, quality, retention, segments, trend
+from tracklens.operators import (
+    discovery, funnel, identity, journeys, kpi, products, propensity, quality, releases, retention, segments, sessions, trend,
+)
 from tracklens.plans.inputs import export_events, export_raw, product_events, roles, web_raw
 from tracklens.sources import export as export_source
 from tracklens.sources import product as product_source
+from tracklens.session import lasting_path
+from tracklens.sources import runs, versions
 from tracklens.sources import web as web_source
-from tracklens.sources.tables import table_path
+from tracklens.sources.tables import read_table, table_path
 
 WEB_ORDER = ("created_at", "id")
 AS_OF = dt.date(2025, 11, 30)
+RUN_TS = dt.datetime(2026, 6, 1)
+PROPENSITY_AS_OF = dt.date(2025, 11, 16)
+
+log = logging.getLogger(__name__)
 
 
 # Flat clickstream -------------------------------------------------------
@@ -218,8 +227,13 @@ def session_integrity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dedupe_events(spark: SparkSession, root: str) -> DataFrame:
-    """Canonical export rows with one row per event id (earliest shard) and all id-less rows."""
+    """Canonical export rows with one row per event id (earliest shard) and all id-less rows.
+
+    How many rows were dropped is logged.
+    """
     ev = export_source.flatten_export(export_raw(spark, root), keep=("event_date",))
+    keyed = ev.agg(F.count("event_id").alias("rows"), F.count_distinct("event_id").alias("kept")).first()
+    log.info("deduplication dropped %d of %d rows with an id", keyed["rows"] - keyed["kept"], keyed["rows"])
     return quality.dedupe_events(ev)
 
 
@@ -382,6 +396,55 @@ def segment_verdict(spark: SparkSession, root: str) -> DataFrame:
     return segments.segment_verdict(segments.source_segments(export_events(spark, root)))
 
 
+def session_table(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """One row per export session, written as a lasting table that other reports start from.
+
+    Each run writes a new version and then makes it current, so that a rerun or a stop
+    leaves one row per session.
+    """
+    table = table or lasting_path(spark, "sessions", root)
+    versions.write_version(sessions.session_table(export_events(spark, root)), table)
+    return versions.read_versions(spark, table)
+
+
+def ordered_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Users who go through the purchase steps in order within seven days."""
+    return journeys.ordered_funnel(export_events(spark, root))
+
+
+def source_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """Purchase revenue credited to the sources of each buyer's sessions over thirty days."""
+    ev = export_events(spark, root)
+    return journeys.source_attribution(sessions.session_table(ev), ev)
+
+
+def item_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Listings, views, cart additions, purchases and revenue per product."""
+    return products.item_performance(export_raw(spark, root))
+
+
+def purchase_propensity(spark: SparkSession, root: str, as_of: dt.date = PROPENSITY_AS_OF) -> DataFrame:
+    """Each recent visitor's chance of buying in the two weeks after ``as_of``."""
+    return propensity.purchase_propensity(export_events(spark, root), as_of)
+
+
+def _discovered_steps(ev: DataFrame) -> list[str]:
+    """Step names, most frequent first: one per distinct event type that isn't a marker."""
+    return [r["step"] for r in discovery.discover_steps(discovery.event_inventory(ev)).collect()]
+
+
+def segment_reach_long(spark: SparkSession, root: str) -> DataFrame:
+    """Share of sessions reaching each discovered step, per browser, device category and state."""
+    ev = export_events(spark, root)
+    return segments.reach_by_dimension(ev, _discovered_steps(ev), ("browser", "device_category", "state"))
+
+
+def dropoff_long(spark: SparkSession, root: str) -> DataFrame:
+    """Conversion from each discovered step to the next, per browser, source, device category and state."""
+    ev = export_events(spark, root)
+    return segments.dropoff_by_dimension(ev, _discovered_steps(ev), ("browser", "traffic_source", "device_category", "state"))
+
+
 # Nested export: trends -----------------------------------------------------
 
 def quality_trend(spark: SparkSession, root: str) -> DataFrame:
@@ -405,6 +468,17 @@ def volume_growth(spark: SparkSession, root: str) -> DataFrame:
     return trend.volume_growth(export_raw(spark, root))
 
 
+def event_share_breaks(spark: SparkSession, root: str, start: dt.date = export_source.DEFAULT_START,
+                       end: dt.date = export_source.DEFAULT_END) -> DataFrame:
+    """Events whose share of a day's traffic falls far below their usual share."""
+    return trend.event_share_breaks(export_events(spark, root), start, end)
+
+
+def release_regressions(spark: SparkSession, root: str) -> DataFrame:
+    """Events and properties that a release of the mobile app lost, per operating system."""
+    return releases.release_regressions(read_table(spark, root, "app_events"))
+
+
 # Retention ---------------------------------------------------------------
 
 def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
@@ -442,6 +516,11 @@ def churn(spark: SparkSession, root: str) -> DataFrame:
     return retention.churn(product_events(spark, root))
 
 
+def cancel_reasons(spark: SparkSession, root: str) -> DataFrame:
+    """Cancellations per plan and stated reason, and how long subscribers had been paying."""
+    return retention.cancel_reasons(product_events(spark, root))
+
+
 def saas_user_funnel(spark: SparkSession, root: str) -> DataFrame:
     """Signup, activation, trial and paid funnel of the subscription app, per user."""
     return funnel.user_funnel(product_events(spark, root), funnel.SAAS_STEPS, identity="user_id")
@@ -536,7 +615,6 @@ def save_run_results(spark: SparkSession, root: str, store: str | None = None,
                      run_ts: dt.datetime | None = None) -> DataFrame:
     """Save the quality gate and baseline funnel of the clickstream under a run id; return the newest run."""
     from tracklens.session import scratch_path
-    from tracklens.sources import runs
 
     store = store or scratch_path(spark, "run_results")
     run_ts = run_ts or dt.datetime.now().replace(microsecond=0)
@@ -546,18 +624,27 @@ def save_run_results(spark: SparkSession, root: str, store: str | None = None,
     return runs.latest_run(spark, store)
 
 
-def run_history(spark: SparkSession, root: str, log_path: str | None = None) -> DataFrame:
-    """Numeric history of past runs, each metric with its change since the run before.
+def append_run_metrics(spark: SparkSession, root: str, run_ts: dt.datetime = RUN_TS, source: str = "web_events",
+                       log_path: str | None = None) -> DataFrame:
+    """This run's baseline funnel metrics against those of the previous run.
 
-    The baseline funnel of this run is appended to the log at ``log_path``, where
-    later runs find it; it is not part of the history returned.
+    They are appended to the log at ``log_path``, which lasts from run to run and continues
+    the dataset's ``run_log``. Running the same ``run_ts`` again leaves one copy.
     """
-    from tracklens.session import scratch_path
-    from tracklens.sources import runs
-    from tracklens.sources.tables import read_table
+    log_path = log_path or lasting_path(spark, "run_log", root)
+    metrics = runs.baseline_metrics(web_raw(spark, root))
+    runs.append_run_metrics(spark, log_path, run_ts, source, metrics)
+    log = read_table(spark, root, "run_log").unionByName(spark.read.parquet(log_path), allowMissingColumns=True)
+    return runs.against_previous(metrics, log, run_ts, source)
 
-    baseline = runs.to_long(baseline_funnel(spark, root), "baseline_funnel")
-    runs.append_run_metrics(spark, log_path or scratch_path(spark, "run_log"), dt.datetime.now(), "web_events", baseline)
+
+def run_history(spark: SparkSession, root: str, log_path: str | None = None, run_ts: dt.datetime = RUN_TS) -> DataFrame:
+    """Numeric history of past runs, each metric with its change since the run before.
+
+    The baseline metrics of this run are appended to the log as `append_run_metrics` does;
+    they are not part of the history returned.
+    """
+    append_run_metrics(spark, root, run_ts, log_path=log_path)
     return runs.run_history(read_table(spark, root, "run_log"))
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zlib
 
 from pyspark.sql import SparkSession
 
@@ -83,3 +84,8 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     if root.startswith("file:"):
         root = root[len("file:"):]
     return os.path.join(root, "tracklens", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def lasting_path(spark: SparkSession, name: str, root: str) -> str:
+    """The folder under the shared checkpoint root where a dataset's ``name`` table lives on from run to run."""
+    return f"{checkpoint_root(spark)}/tracklens/{name}-{zlib.crc32(root.rstrip('/').encode()):08x}"

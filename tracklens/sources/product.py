@@ -55,19 +55,22 @@ def product_rows(df: DataFrame) -> DataFrame:
     )
 
 
-def dedupe_product_events(rows: DataFrame) -> DataFrame:
-    """One row per ``event_id``: the copy with the earliest ``received_at``.
+def first_copies(messages: DataFrame) -> DataFrame:
+    """One delivered row per ``id``, kept whole: the copy with the earliest ``received_at``.
 
-    A single aggregation keyed by message id; ``min`` over a struct led by
-    ``received_at`` picks the first copy deterministically and combines
-    map-side, so redelivery storms shrink before the shuffle.
+    Copies received at once are compared column by column in the table's order, NULL
+    first. A single aggregation keyed by message id; ``min`` over a struct led by
+    ``received_at`` combines map-side, so redelivery storms shrink before the shuffle.
     """
-    others = [c for c in rows.columns if c not in ("event_id", "received_at")]
-    first = F.min(F.struct(F.col("received_at"), *[F.col(c) for c in others])).alias("r")
-    out = rows.groupBy("event_id").agg(first)
-    return out.select("event_id", *[F.col(f"r.{c}").alias(c) for c in ["received_at", *others]]).select(
-        *[n for n, _ in PRODUCT_CANONICAL]
-    )
+    others = [c for c in messages.columns if c not in ("id", "received_at")]
+    first = F.min(F.struct("received_at", *[F.col(f"`{c}`") for c in others])).alias("r")
+    return messages.groupBy("id").agg(first).select("id", *[F.col(f"r.`{c}`") for c in messages.columns if c != "id"])
+
+
+def dedupe_product_events(messages: DataFrame) -> DataFrame:
+    """Canonical rows of delivered messages, each message once."""
+    require_columns(messages, REQUIRED_PRODUCT_COLUMNS, "product events")
+    return product_rows(first_copies(messages))
 
 
 def ingest_product_events(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
@@ -75,7 +78,7 @@ def ingest_product_events(spark: SparkSession, path: str, output: str | None = N
 
     ``output`` must not exist yet; existing data is never replaced.
     """
-    ev = dedupe_product_events(product_rows(spark.read.parquet(path)))
+    ev = dedupe_product_events(spark.read.parquet(path))
     if output is None:
         return ev
     ev.write.mode("errorifexists").parquet(output)

@@ -13,6 +13,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tracklens.functions.columns import ratio
+from tracklens.sources.tables import read_if_written
+
 RUN_KEY_FORMAT = "%Y%m%d%H%M%S"
 
 
@@ -74,9 +77,35 @@ def append_run_metrics(spark: SparkSession, log_path: str, run_ts: dt.datetime,
     """Append a run's baseline metrics (``metric, value`` rows) to a text run log.
 
     The log keeps the text layout of past runs (``run_date, source, metric,
-    value`` as strings), so old and new runs parse the same way.
+    value`` as strings), so old and new runs parse the same way. What the log
+    already has of this run stays as it is, so running it again adds nothing.
     """
     rows = metrics.select(F.lit(run_ts.strftime("%Y-%m-%d %H:%M:%S")).alias("run_date"), F.lit(source).alias("source"),
                           F.col("metric").cast("string").alias("metric"),
                           F.coalesce(F.col("value").cast("string"), F.lit("")).alias("value"))
+    logged = read_if_written(spark, log_path)
+    if logged is not None:
+        rows = rows.join(logged, ["run_date", "source", "metric"], "left_anti")
     rows.write.mode("append").parquet(log_path)
+
+
+def baseline_metrics(web: DataFrame) -> DataFrame:
+    """``metric, value``: sessions of the clickstream and the shares that reach each kind of event.
+
+    A NULL session id counts as one session. Rates over no sessions are NULL.
+    """
+    names = {"product": "product_view_rate", "cart": "cart_rate", "purchase": "purchase_rate", "cancel": "cancel_rate"}
+    reached = web.groupBy("session_id").agg(*[F.max(F.coalesce(F.col("event_type") == n, F.lit(False))).alias(n) for n in names])
+    totals = reached.agg(F.count(F.lit(1)).alias("sessions"), *[F.count_if(n).alias(n) for n in names])
+    rates = {"sessions": F.col("sessions").cast("double"), **{out: ratio(n, "sessions") for n, out in names.items()},
+             "cart_to_purchase_rate": ratio("purchase", "cart"), "product_to_purchase_rate": ratio("purchase", "product")}
+    return totals.select(F.explode(F.array(*[F.struct(F.lit(n).alias("metric"), c.alias("value")) for n, c in rates.items()])).alias("m")).select("m.*")
+
+
+def against_previous(metrics: DataFrame, log: DataFrame, run_ts: dt.datetime, source: str) -> DataFrame:
+    """``run_ts, source, metric, value, previous, delta``: a run's metrics against the run before it."""
+    at = F.lit(run_ts).cast("timestamp_ntz")
+    earlier = (parse_run_log(log).where((F.col("source") == source) & (F.col("run_ts") < at)).groupBy("metric")
+               .agg(F.max_by("value", "run_ts").alias("previous")))
+    return metrics.join(earlier, "metric", "left").select(
+        at.alias("run_ts"), F.lit(source).alias("source"), "metric", "value", "previous", (F.col("value") - F.col("previous")).alias("delta"))

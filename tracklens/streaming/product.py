@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tracklens.sources.product import dedupe_product_events, product_rows
+from tracklens.sources.product import dedupe_product_events
 from tracklens.sources.tables import read_if_written
 
 OUTPUT_COLUMNS = ("event_id", "ts", "received_at", "event_type", "user_id", "pseudo_id")
@@ -31,7 +31,7 @@ def product_stream(spark: SparkSession, landing: str, schema: StructType | None
 
 def _dedupe_writer(spark: SparkSession, target: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        firsts = dedupe_product_events(product_rows(batch)).select(*OUTPUT_COLUMNS)
+        firsts = dedupe_product_events(batch).select(*OUTPUT_COLUMNS)
         written = read_if_written(spark, target)
         if written is not None:
             seen = written.where(F.col("batch_id") < F.lit(batch_id)).select("event_id")
