@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-TABLES = ("export_events", "web_events", "product_events", "event_roles", "run_log")
+TABLES = ("export_events", "web_events", "product_events", "event_roles", "run_log", "app_events")
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

@@ -50,3 +50,9 @@ def first_non_null(value: Column | str, order: Sequence[Column | str]) -> Column
         key_parts.extend([oc.isNull(), oc])
     key_parts.append(v)
     return F.min_by(v, F.struct(*key_parts))
+
+
+def typed_text(c: Column | str) -> Column:
+    """Text in lower case with single spaces, however it was typed; NULL when nothing is left."""
+    spaced = F.trim(F.regexp_replace(F.lower(_col(c)), r"[ \t\n\x0B\f\r]+", " "))
+    return F.when(spaced != "", spaced)

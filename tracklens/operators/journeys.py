@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracklens.functions.columns import pct
+from tracklens.functions.columns import pct, ratio, typed_text
 from tracklens.functions.dates import MICROS_PER_DAY
 
 PURCHASE_STEPS = ("view_item", "add_to_cart", "begin_checkout", "purchase")
@@ -103,3 +103,68 @@ def source_attribution(sessions: DataFrame, ev: DataFrame, within_days: int = 30
     without = paths.where("last = before").select(F.lit(None).cast("string").alias("segment"), *[revenue.alias(c) for c in ("first", "last", "non_direct", "linear")])
     return on_path.unionByName(without).groupBy("segment").agg(
         *[F.coalesce(F.sum(c), zero).alias(n) for c, n in (("first", "first_revenue"), ("last", "last_revenue"), ("non_direct", "last_non_direct_revenue"), ("linear", "linear_revenue"))])
+
+
+def account_visits(web: DataFrame, app: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """``user_id, visit_no, started_at, ended_at, web_events, app_events``: visits across devices.
+
+    ``web`` are canonical product events, ``app`` raw events of the mobile client. A visit
+    ends where nothing follows for ``gap_minutes``. Events are first joined to stretches
+    within a day and then stretches to visits, so an account with very many events is
+    spread over its days.
+    """
+    from_web = web.where("session_id IS NOT NULL AND user_id IS NOT NULL").select("user_id", "ts", F.lit(1).alias("web"), F.lit(0).alias("app"))
+    from_app = (app.where("user_id IS NOT NULL").select("event_id", "user_id", F.col("created_at").cast("timestamp_ntz").alias("ts")).distinct()
+                .select("user_id", "ts", F.lit(0).alias("web"), F.lit(1).alias("app")))
+    moments = from_web.unionByName(from_app).groupBy("user_id", "ts").agg(F.sum("web").alias("web"), F.sum("app").alias("app"))
+    stretches = moments.select("user_id", F.to_date("ts").alias("_day"), F.col("ts").alias("started_at"), F.col("ts").alias("ended_at"), "web", "app")
+    for keys in (["user_id", "_day"], ["user_id"]):
+        by_time = Window.partitionBy(*keys).orderBy("started_at")
+        gap = F.timestamp_diff("MICROSECOND", F.lag("ended_at").over(by_time), F.col("started_at"))
+        opens = F.coalesce(gap > gap_minutes * 60_000_000, F.lit(True)).cast("int")
+        numbered = stretches.withColumn("_opens", opens).withColumn("visit_no", F.sum("_opens").over(by_time))
+        stretches = numbered.groupBy(*keys, "visit_no").agg(
+            F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), F.sum("web").alias("web"), F.sum("app").alias("app"))
+    return stretches.select("user_id", "visit_no", "started_at", "ended_at", F.col("web").alias("web_events"), F.col("app").alias("app_events"))
+
+
+def page_paths(ev: DataFrame) -> DataFrame:
+    """``from_path, to_path, moves, share_rate``: steps from page to page, with entries and exits.
+
+    NULL as ``from_path`` is an entry, as ``to_path`` an exit. Query strings are left out.
+    """
+    path = F.regexp_extract("page", r"^[^?#]*", 0)
+    views = (ev.where((F.col("event_type") == "page_view") & F.col("session_id").isNotNull() & F.col("page").isNotNull())
+             .groupBy("session_id", "ts").agg(F.min(path).alias("path")))
+    by_time = Window.partitionBy("session_id").orderBy("ts")
+    onward = F.struct(F.col("path").alias("from_path"), F.lead("path").over(by_time).alias("to_path"))
+    entry = F.when(F.row_number().over(by_time) == 1, F.struct(F.lit(None).cast("string").alias("from_path"), F.col("path").alias("to_path")))
+    steps = views.select(onward.alias("onward"), entry.alias("entry")).select(F.explode(F.array("onward", "entry")).alias("m")).where("m IS NOT NULL")
+    moves = steps.groupBy("m.from_path", "m.to_path").agg(F.count(F.lit(1)).alias("moves"))
+    # Joined, not windowed: all entries share one from_path.
+    totals = moves.groupBy(F.col("from_path").alias("_from")).agg(F.sum("moves").alias("_all"))
+    return moves.join(totals, F.col("from_path").eqNullSafe(F.col("_from"))).select("from_path", "to_path", "moves", (F.col("moves") / F.col("_all")).alias("share_rate"))
+
+
+def search_terms(ev: DataFrame, search: str = "view_search_results") -> DataFrame:
+    """What visitors search for, and whether they then view, buy or search for something else.
+
+    ``ev`` are canonical rows with the ``search_term`` typed. Sessions are summed up to the
+    last time of each kind of event and compared with the first search for a term.
+    """
+    rows = ev.select("pseudo_id", "session_id", "ts", "event_type", typed_text("search_term").alias("term"))
+    searches = rows.where(F.col("event_type") == search)
+    counts = searches.select("term", "pseudo_id", "ts").distinct().groupBy("term").agg(F.count(F.lit(1)).alias("searches"))
+    per_term = searches.where("session_id IS NOT NULL").groupBy("session_id", "term").agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
+    others = Window.partitionBy("session_id").orderBy(F.col("term").asc_nulls_first())
+    before, after = others.rowsBetween(Window.unboundedPreceding, -1), others.rowsBetween(1, Window.unboundedFollowing)
+    per_term = per_term.withColumn("other", F.greatest(F.max("last").over(before), F.max("last").over(after)))
+    last = lambda name: F.max(F.when(F.col("event_type") == name, F.col("ts"))).alias(name)
+    later = rows.where(F.col("session_id").isNotNull() & F.col("event_type").isin("view_item", "purchase")).groupBy("session_id").agg(last("view_item"), last("purchase"))
+    found = per_term.join(later, "session_id", "left").groupBy("term").agg(
+        F.count(F.lit(1)).alias("sessions"), F.count_if(F.col("view_item") > F.col("first")).alias("viewed"),
+        F.count_if(F.col("purchase") > F.col("first")).alias("bought"), F.count_if(F.col("other") > F.col("first")).alias("searched_again"))
+    found = found.withColumnRenamed("term", "_term")
+    none = F.lit(0).cast("long")
+    joined = counts.join(found, F.col("term").eqNullSafe(F.col("_term")), "left")
+    return joined.select("term", "searches", *[F.coalesce(c, none).alias(c) for c in ("sessions", "viewed", "bought", "searched_again")], ratio("bought", "sessions").alias("buy_rate"))

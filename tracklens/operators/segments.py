@@ -308,7 +308,7 @@ def sessions_by_dimension(ev: DataFrame, steps: Sequence[str], dims: Sequence[st
     so an export polluted with many event names only makes more rows. All dimensions come
     from one pass over the events; unreached steps have 0.
     """
-    names = F.array(*[F.struct(F.lit(i + 1).alias("step_no"), F.lit(s).alias("step")) for i, s in enumerate(steps)])
+    names = F.array(*[F.struct(F.lit(i + 1).alias("step_no"), F.lit(s).alias("step")) for i, s in enumerate(steps)]).cast("array<struct<step_no:int,step:string>>")
     values = lambda: F.explode(F.array(*[F.struct(F.lit(d).alias("dim"), F.col(d).alias("segment")) for d in dims])).alias("d")
     per_session = session_frame(ev, (), dims, order=order)
     totals = per_session.select(values()).groupBy("d.dim", "d.segment").agg(F.count(F.lit(1)).alias("sessions"))

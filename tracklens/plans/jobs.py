@@ -418,6 +418,32 @@ def source_attribution(spark: SparkSession, root: str) -> DataFrame:
     return journeys.source_attribution(sessions.session_table(ev), ev)
 
 
+def page_paths(spark: SparkSession, root: str) -> DataFrame:
+    """Where visitors enter, where they go from each page and where they leave."""
+    return journeys.page_paths(export_events(spark, root))
+
+
+def search_terms(spark: SparkSession, root: str) -> DataFrame:
+    """What visitors search for, and whether they then view or buy something."""
+    raw = export_raw(spark, root).withColumn("search_term", param_value("search_term", "string_value"))
+    return journeys.search_terms(export_source.flatten_export(raw, keep=("search_term",)))
+
+
+def person_table(spark: SparkSession, root: str) -> DataFrame:
+    """One row per person, across their cookies and logins."""
+    return identity.person_table(export_events(spark, root))
+
+
+def account_visits(spark: SparkSession, root: str) -> DataFrame:
+    """Visits of each account across web and mobile app."""
+    return journeys.account_visits(product_events(spark, root), read_table(spark, root, "app_events"))
+
+
+def subscription_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each account's subscription over time, as periods without gaps."""
+    return retention.subscription_history(product_events(spark, root))
+
+
 def item_performance(spark: SparkSession, root: str) -> DataFrame:
     """Listings, views, cart additions, purchases and revenue per product."""
     return products.item_performance(export_raw(spark, root))

@@ -869,3 +869,187 @@ l AS (""" + "\nUNION ALL\n".join(
 SELECT step_no, step, COUNT(*) AS sessions, median(minutes) AS median_minutes, AVG(minutes) AS avg_minutes
 FROM l GROUP BY step_no, step""",
 })
+
+_SESSIONS = """
+rows_of AS (SELECT session_id, event_id, ts, event_type, pseudo_id, page, traffic_source, device_category, value FROM ev WHERE session_id IS NOT NULL),
+worth AS (SELECT session_id, event_id, any_value(event_type) AS event_type, MAX(value) AS value FROM rows_of GROUP BY session_id, event_id),
+sums AS (SELECT session_id, COUNT(*) AS events, COUNT(*) FILTER (WHERE event_type = 'page_view') AS page_views,
+    COUNT(*) FILTER (WHERE event_type = 'purchase') AS purchases, coalesce(SUM(value) FILTER (WHERE event_type = 'purchase'), 0.0) AS revenue
+  FROM worth GROUP BY session_id),
+s AS (SELECT session_id, any_value(pseudo_id) AS pseudo_id, MIN(ts) AS started_at, MAX(ts) AS ended_at,
+    first(page ORDER BY ts, event_id, page) FILTER (WHERE page IS NOT NULL) AS landing_page,
+    last(page ORDER BY ts, event_id, page) FILTER (WHERE page IS NOT NULL) AS exit_page,
+    first(traffic_source ORDER BY ts, event_id, traffic_source) FILTER (WHERE traffic_source IS NOT NULL) AS traffic_source,
+    first(device_category ORDER BY ts, event_id, device_category) FILTER (WHERE device_category IS NOT NULL) AS device_category,
+    bool_or(event_type = 'first_visit') AS is_new
+  FROM rows_of GROUP BY session_id)"""
+
+_LONG_SEGMENTS = f"""
+WITH {CANONICAL_EXPORT},
+inv AS (SELECT event_type, COUNT(*) AS n FROM ev WHERE event_type IS NOT NULL GROUP BY event_type),
+kept AS (SELECT * FROM inv WHERE event_type NOT IN ('home', 'page_view', 'session_start', 'user_engagement', 'first_visit')),
+steps AS (SELECT CAST(row_number() OVER (ORDER BY n DESC, event_type) AS INTEGER) AS step_no, event_type AS step
+  FROM (SELECT * FROM kept UNION ALL SELECT * FROM inv WHERE (SELECT COUNT(*) FROM kept) = 0)),
+sess AS (SELECT session_id, list(DISTINCT event_type) AS seen, """ + ", ".join(
+    f"first({d} ORDER BY ts, event_id NULLS LAST, {d}) FILTER (WHERE {d} IS NOT NULL) AS {d}"
+    for d in ("browser", "device_category", "state", "traffic_source")) + """ FROM ev GROUP BY session_id),
+d AS (""" + " UNION ALL ".join(
+    f"SELECT '{d}' AS dim, {d} AS segment, seen FROM sess" for d in ("browser", "device_category", "state", "traffic_source")) + """),
+reach AS (SELECT dim, segment, step_no, step, COUNT(*) AS sessions, COUNT(*) FILTER (WHERE list_contains(seen, step)) AS reached
+  FROM d, steps GROUP BY dim, segment, step_no, step)"""
+
+
+def _exact_pct(part: str) -> str:
+    """100 * part / a, halves away from zero, from whole numbers."""
+    return f"CASE WHEN a > 0 THEN sign({part}) * ((abs({part}) * 20000 + a) // (2 * a)) / 100.0 END"
+
+
+QUERIES.update({
+    "session_table": f"""
+WITH {CANONICAL_EXPORT}, {_SESSIONS}
+SELECT session_id, pseudo_id, CAST(started_at AS DATE) AS start_day, started_at, ended_at, events, page_views, landing_page, exit_page,
+  traffic_source, device_category, is_new, purchases, revenue FROM s JOIN sums USING (session_id)""",
+
+    # Every chain of rows is listed.
+    "ordered_funnel": f"""
+WITH {CANONICAL_EXPORT},
+r AS (SELECT DISTINCT actor_id, event_type, ts FROM ev WHERE actor_id IS NOT NULL),
+c1 AS (SELECT actor_id, ts AS a, ts AS z FROM r WHERE event_type = 'view_item'),
+c2 AS (SELECT DISTINCT actor_id, a, ts AS z FROM c1 JOIN r USING (actor_id) WHERE event_type = 'add_to_cart' AND ts >= z AND ts <= a + INTERVAL 7 DAY),
+c3 AS (SELECT DISTINCT actor_id, a, ts AS z FROM c2 JOIN r USING (actor_id) WHERE event_type = 'begin_checkout' AND ts >= z AND ts <= a + INTERVAL 7 DAY),
+c4 AS (SELECT DISTINCT actor_id, a, ts AS z FROM c3 JOIN r USING (actor_id) WHERE event_type = 'purchase' AND ts >= z AND ts <= a + INTERVAL 7 DAY),
+n AS (SELECT 1 AS step_no, 'view_item' AS step, COUNT(DISTINCT actor_id) AS users FROM c1
+  UNION ALL SELECT 2, 'add_to_cart', COUNT(DISTINCT actor_id) FROM c2
+  UNION ALL SELECT 3, 'begin_checkout', COUNT(DISTINCT actor_id) FROM c3
+  UNION ALL SELECT 4, 'purchase', COUNT(DISTINCT actor_id) FROM c4)
+SELECT step_no, step, users, 100.0 * users / NULLIF(first_value(users) OVER (ORDER BY step_no), 0) AS users_pct,
+  100.0 * users / NULLIF(lag(users) OVER (ORDER BY step_no), 0) AS step_pct FROM n""",
+
+    # Every order is joined with each session on its path.
+    "source_attribution": f"""
+WITH {CANONICAL_EXPORT}, {_SESSIONS},
+o AS (SELECT event_id, any_value(pseudo_id) AS pseudo_id, MIN(ts) AS ts, coalesce(MAX(value), 0.0) AS revenue
+  FROM ev WHERE event_type = 'purchase' AND event_id IS NOT NULL GROUP BY event_id),
+p AS (SELECT o.event_id, o.revenue, s.session_id, s.traffic_source AS segment, s.session_id IS NOT NULL AS on_path,
+    row_number() OVER w AS k, COUNT(*) OVER (PARTITION BY o.event_id) AS n,
+    last_value(CASE WHEN coalesce(s.traffic_source, '') <> '(direct)' THEN s.session_id END IGNORE NULLS) OVER (
+      PARTITION BY o.event_id ORDER BY s.started_at, s.session_id ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS other
+  FROM o LEFT JOIN s ON s.pseudo_id = o.pseudo_id AND s.started_at <= o.ts AND s.started_at >= o.ts - INTERVAL 30 DAY
+  WINDOW w AS (PARTITION BY o.event_id ORDER BY s.started_at, s.session_id))
+SELECT segment, SUM(CASE WHEN k = 1 THEN revenue ELSE 0 END) AS first_revenue, SUM(CASE WHEN k = n THEN revenue ELSE 0 END) AS last_revenue,
+  SUM(CASE WHEN session_id = other OR (other IS NULL OR NOT on_path) AND k = n THEN revenue ELSE 0 END) AS last_non_direct_revenue,
+  SUM(revenue / n) AS linear_revenue FROM p GROUP BY segment""",
+
+    "item_performance": """
+WITH r AS (SELECT row_number() OVER () AS row_id, event_name, items,
+    coalesce(user_pseudo_id || '|' || CAST(event_timestamp AS VARCHAR) || '|' || event_name, 'row ' || CAST(row_number() OVER () AS VARCHAR)) AS event
+  FROM export_events),
+i AS (SELECT row_id, event, event_name, unnest(items) AS i FROM r),
+per_row AS (SELECT row_id, event, event_name, i.item_id AS item_id, MAX(i.item_name) AS item_name, SUM(coalesce(i.price * i.quantity, 0.0)) AS revenue
+  FROM i WHERE i.item_id IS NOT NULL GROUP BY ALL),
+e AS (SELECT event, event_name, item_id, MAX(item_name) AS item_name, MAX(revenue) AS revenue FROM per_row GROUP BY ALL),
+t AS (SELECT item_id, MAX(item_name) AS item_name, COUNT(*) FILTER (WHERE event_name = 'view_item_list') AS list_views,
+    COUNT(*) FILTER (WHERE event_name = 'view_item') AS views, COUNT(*) FILTER (WHERE event_name = 'add_to_cart') AS cart_adds,
+    COUNT(*) FILTER (WHERE event_name = 'purchase') AS purchases, coalesce(SUM(revenue) FILTER (WHERE event_name = 'purchase'), 0.0) AS revenue
+  FROM e GROUP BY item_id)
+SELECT *, purchases / NULLIF(views, 0) AS buy_rate FROM t""",
+
+    "release_regressions": r"""
+WITH a AS (SELECT os, app_version AS v, event_name, list_distinct(list_transform(properties, lambda p: p.key)) AS keys
+  FROM app_events WHERE regexp_full_match(app_version, '(0|[1-9][0-9]*)\.(0|[1-9][0-9]*)\.(0|[1-9][0-9]*)')),
+rel AS (SELECT os, v, lag(v) OVER (PARTITION BY os ORDER BY CAST(split_part(v, '.', 1) AS BIGINT), CAST(split_part(v, '.', 2) AS BIGINT),
+  CAST(split_part(v, '.', 3) AS BIGINT)) AS prev FROM (SELECT DISTINCT os, v FROM a)),
+c AS (SELECT os, v, event_name, NULL AS property, COUNT(*) AS n FROM a GROUP BY ALL
+  UNION ALL SELECT os, v, event_name, property, COUNT(*) FROM (SELECT os, v, event_name, unnest(keys) AS property FROM a) WHERE property IS NOT NULL GROUP BY ALL),
+grid AS (SELECT DISTINCT rel.os, rel.v, rel.prev, c.event_name, c.property FROM rel JOIN c ON c.os = rel.os AND (c.v = rel.v OR c.v = rel.prev) WHERE prev IS NOT NULL),
+g AS (SELECT grid.*, coalesce((SELECT n FROM c WHERE c.os = grid.os AND c.v = grid.v AND c.event_name = grid.event_name AND property IS NULL), 0) AS events,
+    coalesce((SELECT n FROM c WHERE c.os = grid.os AND c.v = grid.prev AND c.event_name = grid.event_name AND property IS NULL), 0) AS previous_events,
+    coalesce((SELECT n FROM c WHERE c.os = grid.os AND c.v = grid.v AND c.event_name = grid.event_name AND c.property = grid.property), 0) AS k,
+    coalesce((SELECT n FROM c WHERE c.os = grid.os AND c.v = grid.prev AND c.event_name = grid.event_name AND c.property = grid.property), 0) AS pk FROM grid),
+q AS (SELECT *, CASE WHEN property IS NOT NULL THEN k / NULLIF(events, 0) END AS rate, CASE WHEN property IS NOT NULL THEN pk / NULLIF(previous_events, 0) END AS prate FROM g)
+SELECT os, v AS app_version, event_name, property, events, previous_events, rate AS coverage_rate, prate AS previous_rate,
+  CASE WHEN events = 0 THEN 'lost event' WHEN prate >= 0.95 AND rate < 0.95 THEN 'lost property' ELSE 'ok' END AS finding FROM q""",
+
+    "event_share_breaks": f"""
+WITH {CANONICAL_EXPORT},
+w AS (SELECT event_day, event_type FROM ev WHERE event_day BETWEEN DATE '2025-09-01' AND DATE '2025-11-30'),
+d AS (SELECT event_day, COUNT(*) AS rows FROM w GROUP BY event_day),
+g AS (SELECT d.event_day, t.event_type, d.rows, (SELECT COUNT(*) FROM w WHERE w.event_day = d.event_day AND w.event_type = t.event_type) AS events
+  FROM d, (SELECT DISTINCT event_type FROM w) t),
+u AS (SELECT g.*, events / rows AS share, (SELECT median(b.events / b.rows) FROM g b WHERE b.event_type = g.event_type
+    AND b.event_day BETWEEN g.event_day - 28 AND g.event_day - 1) AS usual_share FROM g)
+SELECT event_day, event_type, events, share, usual_share, coalesce(share < usual_share / 2 AND usual_share * rows >= 20, FALSE) AS broken
+FROM u WHERE event_day >= DATE '2025-09-29'""",
+
+    "cancel_reasons": """
+WITH m AS (SELECT * FROM product_events QUALIFY row_number() OVER (PARTITION BY id ORDER BY received_at, created_at, anonymous_id, user_id NULLS FIRST,
+    session_id NULLS FIRST, event_type, plan NULLS FIRST, reason NULLS FIRST, amount_usd NULLS FIRST) = 1),
+c AS (SELECT plan, NULLIF(trim(regexp_replace(lower(reason), '[ \\t\\n\\r]+', ' ', 'g')), '') AS reason, user_id, created_at,
+    (SELECT MIN(created_at) FROM m s WHERE s.event_type = 'subscribed' AND s.user_id = m.user_id) AS paid FROM m WHERE event_type = 'cancelled_subscription')
+SELECT plan, reason, COUNT(*) AS cancellations, COUNT(DISTINCT user_id) AS users,
+  median((epoch_us(created_at) - epoch_us(paid)) / 86400000000.0) FILTER (WHERE paid <= created_at) AS median_days FROM c GROUP BY plan, reason""",
+
+    "append_run_metrics": """
+WITH s AS (SELECT session_id, bool_or(event_type = 'product') AS p, bool_or(event_type = 'cart') AS c, bool_or(event_type = 'purchase') AS b,
+    bool_or(event_type = 'cancel') AS x FROM web_events GROUP BY session_id),
+t AS (SELECT COUNT(*) AS n, count_if(p) AS p, count_if(c) AS c, count_if(b) AS b, count_if(x) AS x FROM s),
+m AS (SELECT 'sessions' AS metric, CAST(n AS DOUBLE) AS value FROM t UNION ALL SELECT 'product_view_rate', p / NULLIF(n, 0) FROM t
+  UNION ALL SELECT 'cart_rate', c / NULLIF(n, 0) FROM t UNION ALL SELECT 'purchase_rate', b / NULLIF(n, 0) FROM t
+  UNION ALL SELECT 'cancel_rate', x / NULLIF(n, 0) FROM t UNION ALL SELECT 'cart_to_purchase_rate', b / NULLIF(c, 0) FROM t
+  UNION ALL SELECT 'product_to_purchase_rate', b / NULLIF(p, 0) FROM t),
+h AS (SELECT CAST(run_date AS TIMESTAMP) AS run_ts, metric, MAX(TRY_CAST(trim(value) AS DOUBLE)) AS value FROM run_log
+  WHERE source = 'web_events' AND CAST(run_date AS TIMESTAMP) < TIMESTAMP '2026-06-01' GROUP BY ALL),
+l AS (SELECT metric, value AS previous FROM h QUALIFY row_number() OVER (PARTITION BY metric ORDER BY run_ts DESC) = 1)
+SELECT TIMESTAMP '2026-06-01' AS run_ts, 'web_events' AS source, metric, value, previous, value - previous AS delta FROM m LEFT JOIN l USING (metric)""",
+
+    "segment_reach_long": _LONG_SEGMENTS + """
+SELECT dim, segment, step_no, step, sessions, reached / sessions AS reach_rate FROM reach WHERE dim <> 'traffic_source'""",
+
+    "dropoff_long": _LONG_SEGMENTS + f"""
+, pairs AS (SELECT dim, segment, step_no, step AS from_step, lead(step) OVER w AS to_step, reached AS a, lead(reached) OVER w AS b
+  FROM reach WINDOW w AS (PARTITION BY dim, segment ORDER BY step_no))
+SELECT dim, segment, step_no, from_step, to_step, a AS from_sessions, b AS to_sessions, {_exact_pct('b')} AS conv_pct, {_exact_pct('(a - b)')} AS drop_pct
+FROM pairs WHERE to_step IS NOT NULL""",
+})
+
+_MESSAGES = """
+m AS (SELECT * FROM product_events QUALIFY row_number() OVER (PARTITION BY id ORDER BY received_at, created_at, anonymous_id, user_id NULLS FIRST,
+    session_id NULLS FIRST, event_type, plan NULLS FIRST, reason NULLS FIRST, amount_usd NULLS FIRST) = 1)"""
+
+QUERIES.update({
+    "account_visits": f"""
+WITH {_MESSAGES},
+a AS (SELECT user_id, created_at AS ts, 1 AS web, 0 AS app FROM m WHERE session_id IS NOT NULL AND user_id IS NOT NULL
+  UNION ALL SELECT user_id, created_at, 0, 1 FROM (SELECT DISTINCT event_id, user_id, created_at FROM app_events WHERE user_id IS NOT NULL)),
+g AS (SELECT *, CASE WHEN ts <= lag(ts) OVER (PARTITION BY user_id ORDER BY ts) + INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS opens FROM a),
+v AS (SELECT *, SUM(opens) OVER (PARTITION BY user_id ORDER BY ts, opens DESC ROWS UNBOUNDED PRECEDING) AS visit_no FROM g)
+SELECT user_id, CAST(visit_no AS BIGINT) AS visit_no, MIN(ts), MAX(ts), SUM(web), SUM(app) FROM v GROUP BY user_id, visit_no""",
+
+    "page_paths": f"""
+WITH {CANONICAL_EXPORT},
+v AS (SELECT session_id, ts, MIN(regexp_extract(page, '^[^?#]*')) AS path FROM ev
+  WHERE event_type = 'page_view' AND session_id IS NOT NULL AND page IS NOT NULL GROUP BY session_id, ts),
+n AS (SELECT path AS f, lead(path) OVER (PARTITION BY session_id ORDER BY ts) AS t FROM v
+  UNION ALL SELECT NULL, arg_min(path, ts) FROM v GROUP BY session_id)
+SELECT f, t, COUNT(*), COUNT(*) / SUM(COUNT(*)) OVER (PARTITION BY f) FROM n GROUP BY f, t""",
+
+    "search_terms": f"""
+WITH {CANONICAL_EXPORT.replace("FROM export_events", f", NULLIF(trim(regexp_replace(lower({_param('search_term')}.value.string_value), '[ \\t\\n\\r]+', ' ', 'g')), '') AS term FROM export_events")},
+q AS (SELECT *, coalesce(term, '<none>') AS k FROM ev WHERE event_type = 'view_search_results'),
+f AS (SELECT session_id, k, MIN(ts) AS ts FROM q WHERE session_id IS NOT NULL GROUP BY session_id, k),
+s AS (SELECT k, COUNT(*) AS sessions,
+    COUNT(*) FILTER (WHERE EXISTS (SELECT 1 FROM ev WHERE ev.session_id = f.session_id AND event_type = 'view_item' AND ev.ts > f.ts)) AS viewed,
+    COUNT(*) FILTER (WHERE EXISTS (SELECT 1 FROM ev WHERE ev.session_id = f.session_id AND event_type = 'purchase' AND ev.ts > f.ts)) AS bought,
+    COUNT(*) FILTER (WHERE EXISTS (SELECT 1 FROM q WHERE q.session_id = f.session_id AND q.k <> f.k AND q.ts > f.ts)) AS again FROM f GROUP BY k)
+SELECT NULLIF(k, '<none>') AS term, searches, coalesce(sessions, 0), coalesce(viewed, 0), coalesce(bought, 0), coalesce(again, 0), bought / NULLIF(sessions, 0)
+FROM (SELECT k, COUNT(DISTINCT (coalesce(pseudo_id, '<none>'), ts)) AS searches FROM q GROUP BY k) LEFT JOIN s USING (k)""",
+
+    "subscription_history": f"""
+WITH {_MESSAGES},
+r AS (SELECT user_id, created_at AS ts, id, plan, list_position(['signed_up', 'started_trial', 'subscribed', 'cancelled_subscription'], event_type) AS k
+  FROM m WHERE user_id IS NOT NULL AND event_type IN ('signed_up', 'started_trial', 'subscribed', 'cancelled_subscription')
+  QUALIFY row_number() OVER (PARTITION BY user_id, created_at ORDER BY k DESC, id DESC) = 1),
+c AS (SELECT *, lag(k) OVER w IS DISTINCT FROM k OR lag(plan) OVER w IS DISTINCT FROM plan AS starts FROM r WINDOW w AS (PARTITION BY user_id ORDER BY ts))
+SELECT user_id, row_number() OVER w AS period_no, ['free', 'trial', 'paid', 'cancelled'][k] AS status, plan, ts AS valid_from, lead(ts) OVER w AS valid_to
+FROM c WHERE starts WINDOW w AS (PARTITION BY user_id ORDER BY ts)""",
+})

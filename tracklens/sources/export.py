@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -146,6 +147,36 @@ def scan_daily_shards(spark: SparkSession, root: str, start: dt.date | str, end:
     return raw
 
 
+def backfill_daily_tables(spark: SparkSession, root: str, output: str, start: dt.date, end: dt.date,
+                          prefix: str = "events_") -> DataFrame:
+    """Load the window's daily folders as canonical rows, and say what each day held.
+
+    Writes every row of the folders in ``[start, end]`` to ``output``, partitioned by
+    ``shard_day``, whatever its event time. Columns that older folders lack are NULL.
+    ``output`` must not exist yet. Returns one row per calendar day: ``shard_day, found,
+    loaded_rows, late_rows, null_ids``; days without a folder are listed, not an error.
+    """
+    days = spark.sql(f"SELECT explode(sequence(DATE '{_as_date(start)}', DATE '{_as_date(end)}')) AS shard_day")
+    empty = days.select("shard_day", F.lit(False).alias("found"), *[F.lit(0).cast("long").alias(c) for c in ("loaded_rows", "late_rows", "null_ids")])
+    try:
+        raw = scan_daily_shards(spark, root, start, end, prefix)
+    except AnalysisException as fault:
+        if fault.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return empty
+    # The folder says which day a row belongs to; a folder can have files without rows.
+    day_of = lambda path: F.to_date(F.regexp_extract(path, prefix + r"(\d{8})/", 1), "yyyyMMdd")
+    files = spark.createDataFrame([(f,) for f in raw.inputFiles()], "path string")
+    found = files.select(day_of(F.col("path")).alias("shard_day"), F.lit(True).alias("found")).distinct()
+    loaded = flatten_export(raw.withColumn("shard_day", day_of(F.col("_metadata.file_path"))), keep=("shard_day",))
+    loaded.write.mode("errorifexists").partitionBy("shard_day").parquet(output)
+    counts = (spark.read.schema(loaded.schema).parquet(output).groupBy("shard_day").agg(
+        F.count(F.lit(1)).alias("loaded_rows"), F.count_if(F.col("event_day") < F.col("shard_day")).alias("late_rows"),
+        F.count_if(F.col("event_id").isNull()).alias("null_ids")))
+    return (days.join(found, "shard_day", "left").join(counts, "shard_day", "left")
+            .fillna(False, ["found"]).fillna(0, ["loaded_rows", "late_rows", "null_ids"]))
+
+
 def session_id_column(session_key: str = "cookie") -> Column:
     """Session key: cookie-qualified (default) or the bare ``ga_session_id``."""
     ga = param_value("ga_session_id", "int_value")
