@@ -23,6 +23,9 @@ BUCKETS = 1 << 16
 ORDERS = (1, 2, 3)
 SAMPLE_ROWS = 3000
 SAMPLE_CHARS = 50_000
+#: Lengths of the snippets that calibrate scores, and the temperatures to choose from.
+SNIPPETS = (8, 16, 32)
+TEMPERATURES = np.geomspace(0.2, 5, 40)
 UNKNOWN = "und"
 
 
@@ -107,15 +110,21 @@ def softmax(logits: np.ndarray) -> np.ndarray:
 
 
 def train(table: pa.Table, epochs: int = 4, alpha: float = 1.0, beta: float = 1.0, l1: float = 0.002, l2: float = 0.002) -> LanguageModel:
-    """Fit a model to a table of ``text`` and ``label``; every fifth row calibrates it."""
+    """Fit a model to a table of ``text`` and ``label``; every fifth row calibrates it.
+
+    Whole texts are hardly ever mistaken, and would make the model sure of everything. So
+    it is calibrated on snippets of them, on which it does err.
+    """
     languages = sorted(set(table["label"].to_pylist()))
     index = {name: k for k, name in enumerate(languages)}
     examples: list[tuple[np.ndarray, np.ndarray, int]] = []
+    texts: list[str] = []
     for block in blocks(table.to_batches()):
         grams = char_grams(block)
         cuts = np.searchsorted(grams.rows, np.arange(len(grams.lettered) + 1))
         labels = block.rows.column("label").to_pylist()
         examples += [(grams.grams[a:b], grams.counts[a:b], index[y]) for a, b, y in zip(cuts, cuts[1:], labels) if b > a]
+        texts += [t for a, b, t in zip(cuts, cuts[1:], block.rows.column("text").to_pylist()) if b > a]
     order = np.random.default_rng(7).permutation(len(examples))
     held, learn = order[::5], np.setdiff1d(order, order[::5] if len(order) >= 20 else [], assume_unique=True)
     seen = np.bincount(np.concatenate([examples[i][0] for i in learn]), minlength=BUCKETS) if len(learn) else np.zeros(BUCKETS)
@@ -141,10 +150,14 @@ def train(table: pa.Table, epochs: int = 4, alpha: float = 1.0, beta: float = 1.
     model.weights = -(z - np.sign(z) * l1) / ((beta + np.sqrt(n)) / alpha + l2)
     model.weights[np.abs(z) <= l1] = 0
 
-    if len(held) and languages:
-        logits = np.concatenate([model.logits(example(i)) for i in held])
-        truth = np.array([examples[i][2] for i in held])
-        losses = {t: -np.log(softmax(logits / t)[np.arange(len(truth)), truth] + 1e-12).mean() for t in np.geomspace(0.05, 20, 60)}
+    middles = [len(texts[i]) // 2 for i in held]
+    snippets = pa.record_batch({"text": [texts[i][m : m + n] for i, m in zip(held, middles) for n in SNIPPETS]})
+    found = [char_grams(block) for block in blocks([snippets])]
+    lettered = np.concatenate([np.empty(0, bool), *(grams.lettered for grams in found)])
+    if lettered.any():
+        logits = np.concatenate([model.logits(grams) for grams in found])[lettered]
+        truth = np.repeat([examples[i][2] for i in held], len(SNIPPETS))[lettered]
+        losses = {t: -np.log(softmax(logits / t)[np.arange(len(truth)), truth] + 1e-12).mean() for t in TEMPERATURES}
         model.temperature = min(losses, key=losses.get)
     return model
 
