@@ -141,3 +141,27 @@ def test_fifty_labels_are_enough_to_find_toxic_texts():
     toxic = np.array(labels[350:]) == 1
     assert (scores[toxic] >= 0.5).mean() > 0.9
     assert (scores[~toxic] >= 0.5).mean() < 0.02
+
+
+def test_a_passage_of_very_many_documents_is_compared_once_a_task():
+    # Made-up stretches: one passage in 5000 documents, the others different.
+    n, told = 6000, substrings.Dealer(4, substrings._TOLD, limit=1 << 62)
+    key = np.where(np.arange(n) < 5000, 7, np.arange(n)).astype(np.uint64)
+    columns = {"gram": key, "key": key, "doc": np.arange(n), "at": np.arange(n), "size": np.full(n, 9)}
+    once, _ = substrings._once(columns, told)
+    assert len(once["key"]) == 1001 and told.size == 5000
+
+
+def test_a_hot_passage_is_removed_everywhere(spark):
+    # Made-up texts; a third of them share a passage, some of it only in part.
+    rng = random.Random(9)
+    noise = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    hot = noise(700)
+    texts = [noise(300) + (hot[rng.choice([0, 0, 0, 150]) :] if i % 3 == 0 else "") + noise(100) for i in range(600)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    cut = {r["doc_id"]: bytes(r["kept"]).decode() for r in substrings.drop_repeated_strings(docs).collect()}
+    starts = Counter(text[k : k + 200] for text in texts for k in range(len(text) - 199))
+    for i, text in enumerate(texts):
+        lost = {j for k in range(len(text) - 199) if starts[text[k : k + 200]] > 1 for j in range(k, k + 200)}
+        assert cut[i] == "".join(c for j, c in enumerate(text) if j not in lost)
+        assert bool(lost) == (i % 3 == 0)

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklens.llm.frames import Dealer, bounded_batches, by_shard, documents, gathered, n_shards, note_rows, noted_blocks, text_columns, with_notes
+from tracklens.llm.frames import Dealer, bounded_batches, by_shard, documents, gathered, n_shards, note_rows, noted_blocks, text_columns, widened, with_notes
 from tracklens.llm.suffixes import repeated_starts
 from tracklens.llm.textarrays import Block, blocks, mix, ragged
 
@@ -31,6 +31,8 @@ _GRAMS = {"key": "u8", "doc": "i8", "known": "u1"}
 _SHARED = {"doc": "i8", "key": "u8"}
 _STRETCHES = {"gram": "u8", "key": "u8", "doc": "i8", "at": "i4", "size": "u2", "text": f"V{_STRETCH}"}
 _SPANS = {"doc": "i8", "at": "i4", "size": "u2"}
+#: Runs known to repeat before they are compared; they travel with the stretches, by document.
+_TOLD = {"told_doc": "i8", "told_at": "i4", "told_size": "u2"}
 
 
 def _stretches(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -76,13 +78,16 @@ def _ask(key: np.ndarray, doc: np.ndarray, known: np.ndarray) -> dict[str, np.nd
     }
 
 
-def _once(gram: np.ndarray, key: np.ndarray, doc: np.ndarray, at: np.ndarray, size: np.ndarray, text: np.ndarray) -> dict[str, np.ndarray]:
-    """Leave the text out of all but the first of equal stretches."""
-    blank = np.ones(len(key), dtype=bool)
-    blank[np.unique(key, return_index=True)[1]] = False
-    text = text.copy()
-    text[blank] = np.zeros(1, text.dtype)
-    return {"gram": gram, "key": key, "doc": doc, "at": at, "size": size, "text": text, "route": gram}
+def _once(columns: dict[str, np.ndarray], told: Dealer) -> tuple[dict[str, np.ndarray], list[pa.RecordBatch]]:
+    """Only the first of equal stretches, and what is to be told of all that have an equal.
+
+    All strings in such a stretch occur again, so there is nothing left to compare it for,
+    and a passage of very many documents comes to its gram's task once for each batch.
+    """
+    _, first, group, copies = np.unique(columns["key"], return_index=True, return_inverse=True, return_counts=True)
+    again = copies[group] > 1
+    tell = list(told.add(**{f"told_{k}": columns[k][again] for k in _SPANS}))
+    return {k: v[first] for k, v in columns.items()}, tell
 
 
 def _repeated_in(text: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -101,8 +106,7 @@ def _repeated_in(text: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 def _sort_stretches(x: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(doc, at, size) of the runs of repeated string starts in all stretches of a shard."""
     text = x["text"].view(np.uint8).reshape(-1, _STRETCH)
-    # Among equal stretches the one that still has its text comes first.
-    order = np.lexsort((text[:, 0] == 0, x["key"]))
+    order = np.argsort(x["key"], kind="stable")
     key = x["key"][order]
     heads = np.concatenate([[True], key[1:] != key[:-1]])
     group = np.cumsum(heads) - 1
@@ -159,7 +163,17 @@ def repeated_strings(docs: DataFrame) -> DataFrame:
     shared = by_shard(docs.mapInArrow(grams, Dealer.schema(_GRAMS)), shards).mapInArrow(share, Dealer.schema(_SHARED))
 
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        dealer = Dealer(shards, _STRETCHES, limit=60_000, merge=_once)
+        dealer = Dealer(shards, _STRETCHES, limit=1)
+        told = Dealer(shards, _TOLD, merge=lambda **x: {**x, "route": mix(x["told_doc"].astype(np.uint64))})
+        held: list[dict[str, np.ndarray]] = []
+
+        def settled() -> Iterator[pa.RecordBatch]:
+            if held:
+                once, tell = _once({k: np.concatenate([h[k] for h in held]) for k in _STRETCHES}, told)
+                held.clear()
+                yield from tell
+                yield from dealer.add(**once)
+
         for block in noted_blocks(batches, _SHARED):
             first, counts, keys, rows = _stretches(block)
             salt = mix(np.arange(block.rows.num_rows, dtype=np.uint64), 1)
@@ -171,18 +185,23 @@ def repeated_strings(docs: DataFrame) -> DataFrame:
                 text = np.zeros((len(at), _STRETCH), np.uint8)
                 # UTF-8 has no byte 255, so one can be added to each.
                 text.ravel()[ragged(np.arange(len(at)) * _STRETCH, sizes)] = block.data[ragged(at, sizes)] + np.uint8(1)
-                yield from dealer.add(
-                    gram=keys[part], key=block.byte_hash.spans(at, at + sizes), doc=block.rows.column("doc_id").to_numpy()[rows[part]],
-                    at=at - block.offsets[rows[part]], size=counts[part], text=text.view(f"V{_STRETCH}").ravel(),
-                )
-        yield from dealer.flush()
+                held.append({
+                    "gram": keys[part], "key": block.byte_hash.spans(at, at + sizes), "doc": block.rows.column("doc_id").to_numpy()[rows[part]],
+                    "at": at - block.offsets[rows[part]], "size": counts[part], "text": text.view(f"V{_STRETCH}").ravel(),
+                })
+                if sum(len(h["key"]) for h in held) >= 60_000:
+                    yield from settled()
+        yield from settled()
+        yield from told.flush()
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, x in gathered(batches, _STRETCHES):
-            doc, at, size = _sort_stretches(x)
+        for _, x in gathered(batches, both):
+            found = _sort_stretches(x) if len(x["key"]) else [np.empty(0, np.int64)] * 3
+            doc, at, size = (np.concatenate([x[f"told_{k}"], v]) for k, v in zip(_SPANS, found))
             yield from note_rows(_SPANS, shards, doc=doc, at=at, size=size)
 
-    dealt = with_notes(docs, shared).mapInArrow(stretches, Dealer.schema(_STRETCHES))
+    both = {**_STRETCHES, **_TOLD}
+    dealt = with_notes(docs, shared).mapInArrow(lambda batches: widened(stretches(batches), both), Dealer.schema(both))
     return by_shard(dealt, shards).mapInArrow(compare, Dealer.schema(_SPANS))
 
 
