@@ -71,11 +71,13 @@ def event_page_map(ev: DataFrame) -> DataFrame:
 
     Per-event totals are a second aggregation of the (event, page) counts
     joined back, rather than a window per event: one event can fire on
-    millions of distinct URLs, and a window would put them all in one task.
+    millions of distinct URLs, and a window would put them all in one task. Both sides
+    come from one shuffle of the export, and the few totals are broadcast once their size
+    is known at run time.
     """
     counts = ev.groupBy("event_type", "page").agg(F.count(F.lit(1)).alias("n"))
     totals = counts.groupBy(F.col("event_type").alias("_et")).agg(F.sum("n").alias("_total"))
-    joined = counts.join(small_lookup(totals), counts["event_type"].eqNullSafe(totals["_et"]), "inner")
+    joined = counts.join(totals, counts["event_type"].eqNullSafe(totals["_et"]), "inner")
     return joined.select("event_type", "page", "n", ratio(F.col("n"), F.col("_total")).alias("share_rate"))
 
 
