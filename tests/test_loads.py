@@ -14,9 +14,10 @@ from tracklens.plans import jobs
 from tracklens.plans.inputs import export_raw
 from tracklens.plans.reference_sql import QUERIES
 from tracklens.sources import export as export_source
-from tracklens.sources import merge, runs
+from tracklens.sources import merge, runs, versions
 from tracklens.sources.export import CANONICAL_NAMES
 from tracklens.sources.tables import table_path
+from tracklens.sources.versions import read_versions
 from tracklens.sources.web import ingest_web_events
 
 
@@ -95,6 +96,29 @@ def test_incremental_merge_any_order_rerun_and_resume(spark, tiny, workdir):
     assert merge.quarantined_events(spark, target).count() == nulls
 
 
+def test_a_merge_that_stops_before_its_log_entry_changes_nothing(spark, tiny, workdir, monkeypatch):
+    source, target = table_path(tiny, "export_events"), os.path.join(workdir, "stopped")
+    shards = merge.source_shards(spark, source)[:3]
+    # The first shards of the export also hold late events of the same days, so a merge rewrites days of the one before.
+    merge.merge_shards(spark, source, target, shards=shards[:2])
+    before = sorted(merge.merged_events(spark, target).collect(), key=repr)
+    files = {os.path.join(d, f) for d, _, names in os.walk(target) for f in names}
+
+    def stop(*_):
+        raise RuntimeError("stopped for the test")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(versions, "enter", stop)
+        with pytest.raises(RuntimeError, match="stopped for the test"):
+            merge.merge_shards(spark, source, target, shards=shards)
+    assert sorted(merge.merged_events(spark, target).collect(), key=repr) == before
+    assert merge.merge_shards(spark, source, target, shards=shards) == shards[2:]
+    ids = {r["event_id"] for r in merge.merged_events(spark, target).collect()}
+    wanted = merge.canonical_source(spark, source).where(F.col("event_date").isin(shards) & F.col("event_id").isNotNull())
+    assert ids == {r["event_id"] for r in wanted.select("event_id").distinct().collect()}
+    assert all(os.path.exists(f) for f in files)
+
+
 def test_save_run_results_replaces_same_run_and_keeps_newest(spark, tiny, workdir):
     store = os.path.join(workdir, "runs")
     t1, t0 = dt.datetime(2025, 12, 1, 8), dt.datetime(2025, 11, 1, 8)
@@ -103,8 +127,8 @@ def test_save_run_results_replaces_same_run_and_keeps_newest(spark, tiny, workdi
     older = jobs.save_run_results(spark, tiny, store=store, run_ts=t0).collect()
     assert sorted(first) == sorted(again) == sorted(older)
     assert {r["run_id"] for r in older} == {t1}
-    stored = spark.read.parquet(store)
-    assert stored.where(F.col("run_key").cast("string") == runs.run_key(t1)).count() == len(first)
+    stored = read_versions(spark, store)
+    assert stored.where(F.col("run_key") == runs.run_key(t1)).count() == len(first)
     assert stored.select("run_key").distinct().count() == 2
     metrics = {(r["result"], r["metric"]) for r in first}
     assert ("quality_gate", "dup_id_rate") in metrics and ("baseline_funnel", "purchase_rate") in metrics

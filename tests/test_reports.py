@@ -18,8 +18,8 @@ def test_flat_report_saves_per_run_and_reruns_replace(spark, tiny, workdir):
     again = {r["result"]: r["rows"] for r in reports.flat_funnel_report(spark, tiny, store=store, run_ts=t1).collect()}
     reports.flat_funnel_report(spark, tiny, store=store, run_ts=t2)
     assert first == again and first["quality_gate"] == 1 and first["discover_steps"] > 0
-    inventory = spark.read.parquet(os.path.join(store, "event_inventory"))
-    per_run = {r[0]: r[1] for r in inventory.groupBy(F.col("run_key").cast("string")).count().collect()}
+    inventory = reports.saved_result(spark, store, "event_inventory")
+    per_run = {r[0]: r[1] for r in inventory.groupBy("run_key").count().collect()}
     assert per_run == {runs.run_key(t1): first["event_inventory"], runs.run_key(t2): first["event_inventory"]}
     log = runs.run_history(spark.read.parquet(os.path.join(store, "run_log")))
     assert log.select("run_ts").distinct().count() == 2
@@ -46,3 +46,4 @@ def test_a_rerun_replaces_a_result_that_became_empty(spark, workdir):
     for rows in (3, 0):
         path = reports.save_result(spark.range(rows), os.path.join(workdir, "empties"), "made_up", run_ts)
         assert spark.read.parquet(path).count() == rows
+        assert reports.saved_result(spark, os.path.join(workdir, "empties"), "made_up").count() == rows

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from tracklens.session import scratch_path
 from tracklens.sources import export as export_source
 from tracklens.sources.runs import append_run_metrics, run_key
 from tracklens.sources.tables import table_path
+from tracklens.sources.versions import read_versions, write_version
 
 log = logging.getLogger(__name__)
 
@@ -40,17 +42,21 @@ def audit_gate(gate: DataFrame, max_dup_rate: float | None = None) -> Row:
 
 
 def save_result(df: DataFrame, store: str, name: str, run_ts: dt.datetime) -> str:
-    """Write one result table under the run id, replacing only that run's, also by an empty one."""
-    path = f"{store.rstrip('/')}/{name}"
-    df.write.mode("overwrite").parquet(f"{path}/run_key={run_key(run_ts)}")
-    return path
+    """Save one result table of a run, in place of what the run saved before; returns the folder written."""
+    table = f"{store.rstrip('/')}/{name}"
+    key = run_key(run_ts)
+    return f"{table}/{write_version(df.withColumn('run_key', F.lit(key)), table, key)}"
+
+
+def saved_result(spark: SparkSession, store: str, name: str) -> DataFrame:
+    """A result as every run has saved it, with the ``run_key`` of the run."""
+    return read_versions(spark, f"{store.rstrip('/')}/{name}")
 
 
 def _index(spark: SparkSession, saved: dict[str, str], run_ts: dt.datetime, section: dict[str, str]) -> DataFrame:
     parts = []
     for name, path in saved.items():
-        rows = spark.read.parquet(path).where(F.col("run_key").cast("string") == F.lit(run_key(run_ts)))
-        parts.append(rows.agg(F.count(F.lit(1)).alias("rows")).select(
+        parts.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(run_ts).cast("timestamp_ntz").alias("run_id"), F.lit(section.get(name, "")).alias("section"),
             F.lit(name).alias("result"), "rows", F.lit(path).alias("path")))
     out = parts[0]
@@ -99,10 +105,10 @@ def flat_funnel_report(spark: SparkSession, root: str, start: dt.date = export_s
             window, "traffic_source", final_step=steps[-1] if steps else "purchase")),
     ]
     index = _run(spark, results, store, run_ts)
-    saved = spark.read.parquet(f"{store}/baseline_funnel").where(F.col("run_key").cast("string") == run_key(run_ts))
+    saved = saved_result(spark, store, "baseline_funnel").where(F.col("run_key") == run_key(run_ts))
     metrics = saved.select(F.concat(F.col("step"), F.lit("_rate")).alias("metric"),
                            (F.col("sessions_pct") / F.lit(100.0)).alias("value"))
-    sessions = spark.read.parquet(f"{store}/quality_gate").where(F.col("run_key").cast("string") == run_key(run_ts))
+    sessions = saved_result(spark, store, "quality_gate").where(F.col("run_key") == run_key(run_ts))
     metrics = sessions.select(F.lit("events").alias("metric"), F.col("total_events").cast("double").alias("value")
                               ).unionByName(metrics)
     append_run_metrics(spark, f"{store}/run_log", run_ts, "web_events", metrics)
@@ -115,7 +121,7 @@ def export_funnel_report(spark: SparkSession, root: str, start: dt.date = export
     """The nested-export run: prune shards, flatten once, then inventory, funnel and segments."""
     store = store or scratch_path(spark, "export_funnel_report")
     run_ts = run_ts or dt.datetime.now().replace(microsecond=0)
-    canonical_path = f"{store}/canonical/{run_key(run_ts)}"
+    canonical_path = f"{store}/canonical/{run_key(run_ts)}/{uuid.uuid4().hex}"
     ev = export_source.ingest_export_shards(spark, table_path(root, "export_events"), start, end, output=canonical_path)
     integrity = quality.session_integrity(ev).drop("single_sessions")
     audit_gate(integrity)
@@ -139,7 +145,7 @@ def audit_suite_report(spark: SparkSession, root: str, store: str | None = None,
     store = store or scratch_path(spark, "audit_suite_report")
     run_ts = run_ts or dt.datetime.now().replace(microsecond=0)
     raw, vocab = export_raw(spark, root), roles(spark, root)
-    canonical_path = f"{store}/canonical/{run_key(run_ts)}"
+    canonical_path = f"{store}/canonical/{run_key(run_ts)}/{uuid.uuid4().hex}"
     ev = export_source.ingest_export_shards(spark, table_path(root, "export_events"), None, None, output=canonical_path)
     ptype = discovery.infer_property_type(raw, vocab, type_col="event_name")
     coverage = quality.param_coverage(raw, vocab)

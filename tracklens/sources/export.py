@@ -251,18 +251,12 @@ def ingest_export_shards(
 
     ``start``/``end`` of None load everything.
     With ``output`` the canonical rows are written as Parquet partitioned by
-    ``event_day`` (only the days present are replaced) and the written table is
-    returned; otherwise the lazy canonical frame is returned.
+    ``event_day`` into that new folder and the written table is returned;
+    otherwise the lazy canonical frame is returned.
     """
     ev = flatten_export(scan_export_shards(spark, path, start, end))
     if output is None:
         return ev
-    (ev.write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic")
-       .partitionBy("event_day")
-       .parquet(output))
+    ev.write.partitionBy("event_day").parquet(output)
     written = spark.read.parquet(output)
-    if start is not None and end is not None:
-        # The output may hold days of earlier loads; return those of this window.
-        written = written.where(F.col("event_day").between(F.lit(str(start)).cast("date"), F.lit(str(end)).cast("date")))
     return written.select(*[F.col(n).cast(t).alias(n) for n, t in CANONICAL_COLUMNS])

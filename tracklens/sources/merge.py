@@ -1,31 +1,38 @@
 """Incremental merge of daily export shards into a canonical event table.
 
 Each run takes one shard, flattens it and upserts it by ``event_id``. The
-target is partitioned by the event's own day; an event id always maps to one
-day (the id contains the event time), so an upsert rewrites only the few day
-partitions the shard touches, never the whole table. When rows of one id
+target is kept by the event's own day; an event id always maps to one
+day (the id contains the event time), so an upsert reads and rewrites only the
+few days the shard touches, never the whole table. When rows of one id
 differ between shards, the row from the latest shard wins, so shards may be
 merged in any order and any number of times.
 
+Days are written as new versions (`tracklens.sources.versions`) that become
+current together once all are complete: a merge that stops at any moment leaves
+the table as it was, and no earlier file is replaced.
+
 A ledger of merged shards makes the job resumable: after a stop, the next
 call merges the first shard not in the ledger. The ledger is written after
 the data, so a shard interrupted between the two is simply merged again,
 which changes nothing.
 
-Layout under the target folder: ``events/`` (canonical rows plus ``_shard``,
-partitioned by ``event_day``), ``quarantine/`` (rows without an event id,
-partitioned by ``_shard``) and ``ledger/``.
+Under the target folder, ``events/`` has the canonical rows plus ``_shard``,
+``quarantine/`` the rows without an event id by shard, and ``ledger/`` the shards.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklens.sources.export import CANONICAL_COLUMNS, CANONICAL_NAMES, flatten_export, scan_export_shards
 from tracklens.sources.tables import read_if_written
+from tracklens.sources.versions import read_versions, write_parts, write_version
+
+#: Part of the events whose time is missing.
+NO_DAY = "none"
 
 
 def _paths(target: str) -> tuple[str, str, str]:
@@ -33,16 +40,10 @@ def _paths(target: str) -> tuple[str, str, str]:
     return f"{t}/events", f"{t}/quarantine", f"{t}/ledger"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    return read_if_written(spark, path) is not None
-
-
 def merged_shards(spark: SparkSession, target: str) -> list[str]:
     """Shards already recorded in the ledger, ascending."""
-    ledger = _paths(target)[2]
-    if not _exists(spark, ledger):
-        return []
-    return sorted({r["shard"] for r in spark.read.parquet(ledger).select("shard").distinct().collect()})
+    ledger = read_if_written(spark, _paths(target)[2])
+    return sorted(r["shard"] for r in ledger.select("shard").distinct().collect()) if ledger is not None else []
 
 
 def source_shards(spark: SparkSession, source: str) -> list[str]:
@@ -56,45 +57,28 @@ def canonical_source(spark: SparkSession, source: str) -> DataFrame:
     return flatten_export(scan_export_shards(spark, source, None, None), keep=("event_date",))
 
 
-def merge_shard(spark: SparkSession, source: str, target: str, shard: str, target_exists: bool | None = None,
-                canonical: DataFrame | None = None) -> None:
-    """Upsert one shard into the target table; rerunning the same shard changes nothing.
-
-    Only the target days the shard touches are read (a broadcast semi-join on
-    the partition column, whose size is bounded by the days in one shard,
-    lets Spark prune the other partitions) and only those days are rewritten.
-    Dynamic partition overwrite stages the new files and swaps partitions at
-    commit, so reading and replacing the same days in one job is safe, and a
-    failed job leaves the old partitions in place.
-    """
+def merge_shard(spark: SparkSession, source: str, target: str, shard: str, canonical: DataFrame | None = None) -> None:
+    """Upsert one shard into the target table; rerunning the same shard changes nothing."""
     events_path, quarantine_path, ledger_path = _paths(target)
-    day = dt.datetime.strptime(shard, "%Y%m%d").date()
     flat = canonical if canonical is not None else canonical_source(spark, source)
     rows = (flat.where(F.col("event_date").cast("string") == F.lit(shard))
             .drop("event_date").withColumn("_shard", F.lit(shard)))
-    # The shard comes first, so the greatest row is one of the latest shard, and ties are always settled alike.
-    payload = [F.col("_shard")] + [F.col(c) for c in CANONICAL_NAMES if c != "event_id"]
-    # Counts id-less rows while the upsert runs, so the quarantine is written only when needed.
-    seen = Observation(f"quarantine_{shard}")
-    observed = rows.observe(seen, F.count_if(F.col("event_id").isNull()).alias("without_id"))
-
-    incoming = observed.where(F.col("event_id").isNotNull()).select("event_id", F.struct(*payload).alias("_r"))
-    combined = incoming
-    if target_exists if target_exists is not None else _exists(spark, events_path):
-        days = F.broadcast(rows.select("event_day").distinct())
-        existing = (spark.read.parquet(events_path).join(days, "event_day", "left_semi")
-                    .select("event_id", F.struct(*payload).alias("_r")))
-        combined = existing.unionByName(incoming)
-    latest = (combined.groupBy("event_id").agg(F.max("_r").alias("_r"))
-              .select("event_id", "_r.*"))
-    (latest.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .partitionBy("event_day").parquet(events_path))
-    if seen.get.get("without_id", 1) > 0:
-        (rows.where(F.col("event_id").isNull())
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("_shard").parquet(quarantine_path))
-    spark.createDataFrame([(shard, day, dt.datetime.now())], "shard string, shard_day date, merged_at timestamp_ntz") \
-        .write.mode("append").parquet(ledger_path)
+    day = F.coalesce(F.col("event_day").cast("string"), F.lit(NO_DAY))
+    touched = rows.groupBy(day.alias("day")).agg(F.count("event_id").alias("with_id"), F.count(F.lit(1)).alias("rows")).collect()
+    days = [r["day"] for r in touched if r["with_id"]]
+    if days:
+        # The shard comes first, so the greatest row is one of the latest shard, and ties are always settled alike.
+        payload = F.struct("_shard", *[c for c in CANONICAL_NAMES if c != "event_id"]).alias("_r")
+        combined = rows.where(F.col("event_id").isNotNull()).select("event_id", payload)
+        existing = read_versions(spark, events_path, days)
+        if existing is not None:
+            combined = combined.unionByName(existing.select("event_id", payload))
+        latest = combined.groupBy("event_id").agg(F.max("_r").alias("_r")).select("event_id", "_r.*")
+        write_parts(latest.withColumn("day", day), events_path, "day", days)
+    if any(r["rows"] > r["with_id"] for r in touched):
+        write_version(rows.where(F.col("event_id").isNull()), quarantine_path, shard)
+    entry = (shard, dt.datetime.strptime(shard, "%Y%m%d").date(), dt.datetime.now())
+    spark.createDataFrame([entry], "shard string, shard_day date, merged_at timestamp_ntz").write.mode("append").parquet(ledger_path)
 
 
 def merge_shards(spark: SparkSession, source: str, target: str, shards: list[str] | None = None,
@@ -108,23 +92,23 @@ def merge_shards(spark: SparkSession, source: str, target: str, shards: list[str
     todo = [s for s in (shards if shards is not None else source_shards(spark, source)) if s not in done]
     if limit is not None:
         todo = todo[:limit]
-    exists = _exists(spark, _paths(target)[0])
     flat = canonical_source(spark, source)
     for shard in todo:
-        merge_shard(spark, source, target, shard, target_exists=exists, canonical=flat)
-        exists = exists or _exists(spark, _paths(target)[0])
+        merge_shard(spark, source, target, shard, canonical=flat)
     return todo
 
 
+def _rows(spark: SparkSession, table: str, *more: str) -> DataFrame:
+    found = read_versions(spark, table)
+    schema = ", ".join([f"{n} {t}" for n, t in CANONICAL_COLUMNS] + [f"{n} string" for n in more])
+    return found.select(*CANONICAL_NAMES, *more) if found is not None else spark.createDataFrame([], schema)
+
+
 def merged_events(spark: SparkSession, target: str) -> DataFrame:
-    """The canonical event table as merged so far."""
-    return spark.read.parquet(_paths(target)[0]).select(*CANONICAL_NAMES)
+    """The canonical event table as merged so far (empty before the first shard)."""
+    return _rows(spark, _paths(target)[0])
 
 
 def quarantined_events(spark: SparkSession, target: str) -> DataFrame:
     """Rows without an event id, with the shard they came from (empty if none were quarantined)."""
-    path = _paths(target)[1]
-    if _exists(spark, path):
-        return spark.read.parquet(path)
-    schema = ", ".join(f"{n} {t}" for n, t in CANONICAL_COLUMNS) + ", _shard string"
-    return spark.createDataFrame([], schema)
+    return _rows(spark, _paths(target)[1], "_shard")

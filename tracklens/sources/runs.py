@@ -1,7 +1,7 @@
 """Run results store and run history.
 
-Every run's result tables are kept, partitioned by run; saving a run again
-replaces only that run's partition (dynamic partition overwrite), and the
+Every run's result tables are kept, in one folder for each run; saving a run
+again adds a version that takes the place of that run's earlier one, and the
 newest run is the greatest run timestamp present, whatever the order runs
 were saved in.
 """
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tracklens.functions.columns import ratio
 from tracklens.sources.tables import read_if_written
+from tracklens.sources.versions import current_folders, read_versions, write_version
 
 RUN_KEY_FORMAT = "%Y%m%d%H%M%S"
 
@@ -41,15 +42,13 @@ def save_run_results(results: dict[str, DataFrame], store: str, run_ts: dt.datet
         long = long.unionByName(f)
     out = long.select(F.lit(run_ts).cast("timestamp_ntz").alias("run_id"), "result", "metric", "value",
                       F.lit(run_key(run_ts)).alias("run_key"))
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_key").parquet(store))
+    write_version(out, store, run_key(run_ts))
 
 
 def latest_run(spark: SparkSession, store: str) -> DataFrame:
     """``run_id, result, metric, value`` of the newest run in the store."""
-    saved = spark.read.option("basePath", store).parquet(store).withColumn("run_key", F.col("run_key").cast("string"))
-    newest = saved.agg(F.max("run_key")).scalar()
-    return saved.where(F.col("run_key") == newest).select("run_id", "result", "metric", "value")
+    newest = max(current_folders(spark, store))
+    return read_versions(spark, store, [newest]).select("run_id", "result", "metric", "value")
 
 
 def parse_run_log(log: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ new folder and then adds an entry for it to the table's log; only folders with a
 are read, the newest of each part. A write that stops before its entry changes nothing,
 and no file of an earlier write is touched. One writer at a time is assumed.
 
-Layout: ``data/<version>/`` and ``log/``.
+Layout: ``data/part=<part>/<version>/``, or ``data/<version>/<column>=<part>/`` for parts
+written together, and ``log/``. Folders that are no longer current can be archived at any time.
 """
 
 from __future__ import annotations
@@ -22,12 +23,22 @@ WHOLE = "whole"
 
 def write_version(df: DataFrame, table: str, part: str = WHOLE) -> str:
     """Write all rows of one part and make them current; returns the version's folder."""
-    folder = f"data/{uuid.uuid4().hex}"
+    folder = f"data/part={part}/{uuid.uuid4().hex}"
     df.write.parquet(f"{table.rstrip('/')}/{folder}")
     enter(df.sparkSession, table, {part: folder})
     return folder
 
 
+def write_parts(df: DataFrame, table: str, column: str, parts: list[str]) -> None:
+    """Write several parts in one job and make them current together.
+
+    ``column`` names the part of each row and is not kept; ``parts`` has all its values.
+    """
+    folder = f"data/{uuid.uuid4().hex}"
+    df.write.partitionBy(column).parquet(f"{table.rstrip('/')}/{folder}")
+    enter(df.sparkSession, table, {part: f"{folder}/{column}={part}" for part in parts})
+
+
 def enter(spark: SparkSession, table: str, folders: dict[str, str]) -> None:
     """Make the written folders current for their parts, all at once."""
     log = read_if_written(spark, f"{table.rstrip('/')}/log")
