@@ -99,6 +99,7 @@ def test_scores_match_the_formula(spark, share):
     train = [t for t, x in zip(tokens, learnt) if x]
     counts = Counter(w for t in train for w in t[1:])
     pairs = Counter(p for t in train for p in zip(t, t[1:]))
+    triples = Counter(p for t in train for p in zip(t, t[1:], t[2:]))
     contexts = Counter(w for t in train for w in t[:-1])
     total = sum(counts.values())
 
@@ -106,10 +107,13 @@ def test_scores_match_the_formula(spark, share):
         return max(counts[word], 1) / (total + 1)
 
     got = {r["doc_id"]: r for r in language_model.score_documents(docs, docs.filter("learn"), share).collect()}
-    prior = language_model.PRIOR
+    prior, longer = language_model.PRIOR, language_model.LONGER
     for i, t in enumerate(tokens):
         base = sum(math.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in t[1:])
-        score = sum(math.log10((pairs[c, w] + prior * chance(w)) / (contexts[c] + prior)) for c, w in zip(t, t[1:]))
+        score = sum(
+            math.log10((longer * triples[u, v, w] + pairs[v, w] + prior * chance(w)) / (longer * pairs[u, v] + contexts[v] + prior))
+            for u, v, w in zip([None, *t], t, t[1:])
+        )
         assert (got[i]["n_tokens"], got[i]["train_tokens"]) == (len(t) - 1, total)
         assert got[i]["base_score"] == pytest.approx(base, abs=1e-9)
         assert got[i]["score"] == pytest.approx(score, abs=0.001 * len(t))

@@ -1,15 +1,20 @@
-"""Score documents by a word bigram model of the whole corpus.
+"""Score documents by a word trigram model of the whole corpus.
 
 Word counts are summed by shards of the vocabulary. Frequent words, of which there can
-only be so many, are known to every task. For bigrams, tokens go to a shard where those
-to learn from build a trie and all are looked up in it. A rare word's tokens go to the
+only be so many, are known to every task. For longer contexts, tokens go to a shard where
+those to learn from build a trie and all are looked up in it. A rare word's tokens go to the
 shard that has its count; those of a frequent one, whose count every task knows, are
 spread over all shards by the word before. What comes back is summed by document, so
 neither the model nor a text ever has to be in one place.
 
-P(word | context) = (pair count + PRIOR * P(word)) / (context count + PRIOR). Each word of
-a text, its end included, is the context of one other, so the divisors of a text are
-those of its words and need no count of a context where the pair is.
+With c the count of a word, a pair or a triple, v the word before w, and u the one before v,
+
+    P(w | u v) = (LONGER * c(u v w) + c(v w) + PRIOR * P(w)) / (LONGER * c(u v) + c(v) + PRIOR).
+
+The numerator needs what lies below w in the trie. The divisor needs what lies below v, and
+each word of a text is the nearer context of one other (its end is that of the first word,
+which has no second one). So a text's divisors are summed where its words are looked up, and
+no count ever has to be fetched from another shard.
 """
 
 from __future__ import annotations
@@ -28,10 +33,12 @@ from tracklens.llm.frames import (
 )
 from tracklens.llm.sampling import id_remainder
 from tracklens.llm.textarrays import Block, blocks, mix
-from tracklens.llm.trie import BigramTrie
+from tracklens.llm.trie import Level, NgramTrie
 
 #: How many tokens a word's own probability weighs in each context.
 PRIOR = 500.0
+#: How much more what followed both words before counts than what followed the last one.
+LONGER = 100.0
 #: A word is frequent with at least one in so many tokens; there are no more such words.
 FREQUENT = 1 << 20
 #: Tokens of a shard that are looked up in one trie.
@@ -42,7 +49,7 @@ _NO_ID = -(1 << 63)
 _RARE_BIT = np.uint64(1 << 63)
 
 _COUNTS = {"key": "u8", "n": "i8"}
-_PAIRS = {"context": "u8", "word": "u8", "owner": "i8", "n": "u4", "learn": "u1"}
+_PAIRS = {"context": "u8", "word": "u8", "owner": "i8", "n": "u4", "learn": "u1", "before": "u4"}
 _SUMS = {"doc": "i8", "tokens": "i4", "known": "i4", "base": "f8", "score": "f8"}
 #: All that goes to the shards at once: counts of words, pairs, and sums to pass on.
 _SENT = {"counted": "u8", "count": "i8", **_PAIRS, **_SUMS}
@@ -144,15 +151,21 @@ def frequent_words(counts: DataFrame, share: int = FREQUENT) -> Frequent:
     return Frequent(keys[order], found[order], int(tokens), int(words))
 
 
+def _short(codes: np.ndarray) -> np.ndarray:
+    """Codes of 32 bits, to tell apart the words before one pair; those of frequent words stay."""
+    half = np.uint64(1 << 31)
+    return np.where(codes < _RARE_BIT, codes, codes % half | half).astype(np.uint32)
+
+
 def _route(context: np.ndarray, word: np.ndarray) -> np.ndarray:
     """What has to stay in one place: all tokens of a rare word, with its count, or one pair of a frequent one."""
     return np.where(word < _RARE_BIT, mix(word, 1) ^ mix(context, 2), word ^ _RARE_BIT)
 
 
 def _same_pairs(route: np.ndarray, **x: np.ndarray) -> dict[str, np.ndarray]:
-    """One entry for each pair of words in a document, however often it is there."""
-    pair = mix(x["context"], 2) ^ mix(x["word"], 3) ^ mix(x["owner"].view(np.uint64), 4)
-    codes, _ = pd.factorize(pair)
+    """One entry for each three words in a document, however often they are there."""
+    triple = mix(x["context"], 2) ^ mix(x["word"], 3) ^ mix(x["owner"].view(np.uint64), 4) ^ mix(x["before"].astype(np.uint64), 5)
+    codes, _ = pd.factorize(triple)
     n = np.bincount(codes)
     first = np.empty(len(n), np.int64)
     first[codes[::-1]] = np.arange(len(codes))[::-1]
@@ -170,17 +183,33 @@ def _word_counts(x: dict[str, np.ndarray], known: Frequent) -> np.ndarray:
     return counts
 
 
-def _pair_weights(x: dict[str, np.ndarray], chance: np.ndarray) -> np.ndarray:
-    """log10(pair count + PRIOR * P(word)) of tokens, from a trie of those to learn."""
+def _edges(parents: np.ndarray, children: np.ndarray) -> np.ndarray:
+    return (parents.astype(np.uint64) << np.uint64(32)) | children.astype(np.uint64)
+
+
+def _weights(x: dict[str, np.ndarray], counts: np.ndarray, chance: np.ndarray, end: np.uint64) -> np.ndarray:
+    """What each token adds to the score of its text, from a trie of those to learn.
+
+    That is the numerator of its own probability less the divisor of the next word's.
+    """
     context, word, learn = x["context"], x["word"], np.flatnonzero(x["learn"])
     words, node = np.unique(word, return_inverse=True)
-    contexts, before = np.unique(context, return_inverse=True)
-    pairs, at, codes = np.unique(
-        (node[learn].astype(np.uint64) << np.uint64(32)) | before[learn].astype(np.uint64), return_index=True, return_inverse=True
+    contexts, second = np.unique(context, return_inverse=True)
+    pairs, at, pair = np.unique(_edges(node[learn], second[learn]), return_index=True, return_inverse=True)
+    c_pair, c_word, prior = np.bincount(pair, x["n"][learn], minlength=len(pairs)), counts[learn][at], PRIOR * chance[learn][at]
+    # The first word of a text has only the end before it.
+    inner = context[learn] != end
+    triples, triple = np.unique(_edges(pair[inner], x["before"][learn][inner]), return_inverse=True)
+    c_triple, parent = np.bincount(triple, x["n"][learn][inner], minlength=len(triples)), (triples >> np.uint64(32)).astype(np.int64)
+    longer = np.where(word[learn][at] == end, 0, LONGER)
+    trie = NgramTrie(
+        words, contexts,
+        Level(len(words), pairs, seen=np.log10(c_pair + prior), divisor=np.log10(longer * c_pair + c_word + PRIOR)),
+        Level(len(pairs), triples, seen=np.log10(LONGER * c_triple + c_pair[parent] + prior[parent])),
     )
-    counts = np.bincount(codes, x["n"][learn], minlength=len(pairs))
-    trie = BigramTrie(words, contexts, pairs, np.log10(counts + PRIOR * chance[learn][at]))
-    return trie.weights(context, word, np.log10(PRIOR * chance))
+    pair, triple = trie.find(x["before"], context, word)
+    seen = trie.triples.weights("seen", triple, trie.pairs.weights("seen", pair, np.log10(PRIOR * chance)))
+    return seen - trie.pairs.weights("divisor", pair, np.log10(counts + PRIOR))
 
 
 def score_documents(docs: DataFrame, learn: DataFrame, share: int = FREQUENT) -> DataFrame:
@@ -208,19 +237,23 @@ def score_documents(docs: DataFrame, learn: DataFrame, share: int = FREQUENT) ->
             word = shared.value.codes(keys)
             counts = shared.value.count(word)
             frequent = counts > 0
-            base, divisor = (np.where(frequent, v, 0) for v in (shared.value.base(counts), np.log10(counts + PRIOR)))
+            base = np.where(frequent, shared.value.base(counts), 0)
             yield from note_rows(
                 _SUMS, shards, doc=doc, tokens=np.bincount(rows, minlength=n), known=np.bincount(rows, frequent, minlength=n),
-                base=np.bincount(rows, base, minlength=n), score=-np.bincount(rows, divisor, minlength=n),
+                base=np.bincount(rows, base, minlength=n), score=np.zeros(n),
             )
             # The first word of a text follows the end of another; so all words have as many successors as tokens.
+            firsts = np.flatnonzero(np.diff(rows, prepend=-1))
             context = np.concatenate([word[:1], word[:-1]])
-            context[np.flatnonzero(np.diff(rows, prepend=-1))] = end
+            context[firsts] = end
+            before = _short(np.concatenate([context[:1], context[:-1]]))
+            before[firsts] = 0
             learnt = block.rows.column("learn").to_numpy(zero_copy_only=False)[rows]
-            yield from pairs.add(route=_route(context, word), context=context, word=word, owner=doc[rows], n=np.ones(len(keys)), learn=learnt)
+            yield from pairs.add(route=_route(context, word), context=context, word=word, owner=doc[rows], n=np.ones(len(keys)), learn=learnt, before=before)
         yield from pairs.flush()
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        end = shared.value.codes(np.array([_END]))[0]
         for _, x in gathered(batches, _SENT):
             yield from note_rows(_SUMS, shards, **{k: x[k] for k in _SUMS})
             counts, n, rare = _word_counts(x, shared.value), x["n"], x["word"] >= _RARE_BIT
@@ -232,9 +265,7 @@ def score_documents(docs: DataFrame, learn: DataFrame, share: int = FREQUENT) ->
             for part in range(parts):
                 own = np.flatnonzero(turn == part)
                 if len(own):
-                    found[own] = _pair_weights({k: x[k][own] for k in _PAIRS}, chance[own])
-            # What documents could not know of rare words is added here.
-            found -= np.where(rare, np.log10(counts + PRIOR), 0)
+                    found[own] = _weights({k: x[k][own] for k in _PAIRS}, counts[own], chance[own], end)
             codes, ids = pd.factorize(x["owner"])
             known, base, score = (
                 np.bincount(codes, v * n, minlength=len(ids)) for v in (rare & (counts > 0), np.where(rare, shared.value.base(counts), 0), found)

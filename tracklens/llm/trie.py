@@ -27,6 +27,11 @@ class EliasFano:
         zeros = np.flatnonzero(np.unpackbits(self.upper, count=self.n_bits) == 0)
         return np.concatenate([[0], zeros - np.arange(len(zeros))])
 
+    def values(self) -> np.ndarray:
+        """All numbers."""
+        upper = np.flatnonzero(np.unpackbits(self.upper, count=self.n_bits)) - np.arange(len(self.lower))
+        return (upper.astype(np.uint64) << self.low_bits) | self.lower
+
     def find(self, values: np.ndarray) -> np.ndarray:
         """The index of each value, or -1."""
         starts = self.starts()
@@ -57,23 +62,53 @@ def unpacked(codes: np.ndarray) -> np.ndarray:
     return codes * STEP
 
 
-class BigramTrie:
-    """Words and, below each, the words before it with quantised log10 weights.
+class Level:
+    """The children of each node of the level above, in order below it, with quantised logarithms.
 
-    A pair is stored as word number * 2**32 + context number, so one monotone sequence
-    holds all of them and a search stays below the word.
+    Monotone pointers in Elias-Fano code say where the children of each node begin.
     """
 
-    def __init__(self, words: np.ndarray, contexts: np.ndarray, pairs: np.ndarray, seen: np.ndarray):
-        """``words``, ``contexts`` and ``pairs`` are sorted; ``seen`` has the weight of each pair."""
-        self.words, self.contexts, self.pairs = EliasFano(words), EliasFano(contexts), EliasFano(pairs)
-        self.seen = packed_logs(seen)
-
-    def weights(self, context: np.ndarray, word: np.ndarray, unseen: np.ndarray) -> np.ndarray:
-        """The weight of each pair, or its value in ``unseen``."""
-        node, before = self.words.find(word), self.contexts.find(context)
-        known = np.flatnonzero((node >= 0) & (before >= 0))
-        at = self.pairs.find((node[known].astype(np.uint64) << np.uint64(32)) | before[known].astype(np.uint64))
-        logs, seen = unseen.astype(np.float64), at >= 0
-        logs[known[seen]] = unpacked(self.seen[at[seen]])
+    def __init__(self, n_parents: int, edges: np.ndarray, **logs: np.ndarray):
+        """``edges`` are sorted: the number of the parent * 2**32 + the 32-bit child."""
+        self.pointers = EliasFano(np.searchsorted(edges, np.arange(n_parents + 1, dtype=np.uint64) << np.uint64(32)).astype(np.uint64))
+        self.children = edges.astype(np.uint32)
+        self.logs = {name: packed_logs(values) for name, values in logs.items()}
+
+    def find(self, parents: np.ndarray, children: np.ndarray) -> np.ndarray:
+        """The node of each child, or -1: its successor among the children of that parent only."""
+        pointers = self.pointers.values().astype(np.int64)
+        low, ends = pointers[parents], pointers[parents + 1]
+        found, open_ = np.full(len(low), -1), np.flatnonzero(low < ends)
+        low, high, ends, wanted = low[open_], ends[open_], ends[open_], children[open_]
+        for _ in range(int((high - low).max(initial=0)).bit_length()):
+            middle = (low + high) >> 1
+            less = (self.children[np.minimum(middle, len(self.children) - 1)] < wanted) & (low < high)
+            low, high = np.where(less, middle + 1, low), np.where(less, high, middle)
+        hit = np.flatnonzero(low < ends)
+        hit = hit[self.children[low[hit]] == wanted[hit]]
+        found[open_[hit]] = low[hit]
+        return found
+
+    def weights(self, name: str, nodes: np.ndarray, unseen: np.ndarray) -> np.ndarray:
+        """A logarithm of each node, or its value in ``unseen`` where the node is -1."""
+        logs, seen = unseen.astype(np.float64), nodes >= 0
+        logs[seen] = unpacked(self.logs[name][nodes[seen]])
         return logs
+
+
+class NgramTrie:
+    """Words; below each, the words before it; below those, the words before them."""
+
+    def __init__(self, words: np.ndarray, contexts: np.ndarray, pairs: Level, triples: Level):
+        """``words`` and ``contexts`` are sorted; ``pairs`` has their numbers."""
+        self.words, self.contexts, self.pairs, self.triples = EliasFano(words), EliasFano(contexts), pairs, triples
+
+    def find(self, before: np.ndarray, context: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The nodes of each pair and of each triple of words, -1 for those not seen."""
+        node, second = self.words.find(word), self.contexts.find(context)
+        pair, triple = np.full(len(word), -1), np.full(len(word), -1)
+        known = np.flatnonzero((node >= 0) & (second >= 0))
+        pair[known] = self.pairs.find(node[known], second[known].astype(np.uint32))
+        known = np.flatnonzero(pair >= 0)
+        triple[known] = self.triples.find(pair[known], before[known])
+        return pair, triple
