@@ -235,3 +235,12 @@ def test_exact_median_by_groups_with_null_keys(spark):
     got = {r["g"]: r["median"] for r in exact_median_by(df, ["g"], "x", accuracy=50).collect()}
     c_vals = sorted(float(i % 11) for i in range(501))
     assert got == {"a": 2.5, None: 7.0, "b": 4.0, "c": c_vals[250]}
+
+
+def test_repeated_rows_compares_whole_rows_where_hashes_agree(spark):
+    from tracklens.operators.quality import repeated_rows
+
+    # A NULL adds nothing to a row's hash, so the first two rows have the same one.
+    rows = [(5, None), (None, 5), (7, 7), (7, 7), (7, 7), (None, None), (None, None), (8, 7)]
+    got = repeated_rows(spark.createDataFrame(rows, "a long, b long")).collect()
+    assert sorted(map(tuple, got), key=str) == [(7, 7, 3), (None, None, 2)]

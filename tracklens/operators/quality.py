@@ -1,8 +1,8 @@
 """Data quality and tracking audit.
 
-Data is audited before any funnel is reported. Checks that need exact
-whole-row duplicates group by every raw column once and derive all other
-counts from that grouping, so the table is shuffled a single time.
+Data is audited before any funnel is reported. Exact whole-row duplicates are
+found by a hash of each row; whole rows are only exchanged and compared where
+a hash repeats.
 """
 
 from __future__ import annotations
@@ -65,25 +65,12 @@ def session_integrity(ev: DataFrame, session_col: str = "session_id") -> DataFra
                       F.col("_single").alias("single_sessions"))
 
 
-def whole_row_groups(raw: DataFrame, by: Sequence[Column] = ()) -> DataFrame:
-    """Exact duplicate groups: every raw column (plus ``by``) and ``_copies``."""
-    keys = [F.col(c) for c in raw.columns] + list(by)
-    return raw.groupBy(*keys).agg(F.count(F.lit(1)).alias("_copies"))
-
-
-def _export_defect_counts(groups: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    w = F.col("_copies")
-    session = session_id_column()
-    aggs = [
-        F.sum(w).cast("long").alias("events"),
-        (F.sum(w) - F.count(F.lit(1))).cast("long").alias("dups"),
-        F.sum(F.when(F.col("user_pseudo_id").isNull(), w).otherwise(0)).cast("long").alias("null_pseudo"),
-        F.sum(F.when(session.isNull(), w).otherwise(0)).cast("long").alias("null_session"),
-        F.sum(F.when(F.size("event_params") == 0, w).otherwise(0)).cast("long").alias("zero_param"),
-        F.sum(F.when(F.col("user_id").isNull(), w).otherwise(0)).cast("long").alias("null_user"),
-        F.count_distinct("event_name").cast("long").alias("event_types"),
-    ]
-    return groups.groupBy(*by).agg(*aggs) if by else groups.agg(*aggs)
+def repeated_rows(raw: DataFrame) -> DataFrame:
+    """Each distinct row that occurs more than once, with its number of ``_copies``."""
+    marked = raw.withColumn("_mark", F.xxhash64(*raw.columns))
+    repeated = marked.groupBy("_mark").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+    return (marked.join(repeated, "_mark", "left_semi").groupBy(*raw.columns)
+            .agg(F.count(F.lit(1)).alias("_copies")).where(F.col("_copies") > 1))
 
 
 def quality_checks(raw: DataFrame, session_col: str = "session_id") -> DataFrame:
@@ -93,23 +80,19 @@ def quality_checks(raw: DataFrame, session_col: str = "session_id") -> DataFrame
     are over all rows; session_integrity compares one-event sessions with all
     sessions. A missing login id is only a NOTE.
     """
-    w = F.col("_copies")
-    session = session_id_column()
-    # One chain: exact duplicate groups, then per-session sums of every defect count, then one
-    # global row. The export is read and shuffled once for all six checks.
-    per_session = whole_row_groups(raw).groupBy(session.alias(session_col)).agg(
-        F.sum(w).alias("size"), F.sum(w - F.lit(1)).alias("dups"),
-        F.sum(F.when(F.col("user_pseudo_id").isNull(), w).otherwise(0)).alias("null_pseudo"),
-        F.sum(F.when(F.size("event_params") == 0, w).otherwise(0)).alias("zero_param"),
-        F.sum(F.when(F.col("user_id").isNull(), w).otherwise(0)).alias("null_user"))
+    per_session = raw.groupBy(session_id_column().alias(session_col)).agg(
+        F.count(F.lit(1)).alias("size"), F.count_if(F.col("user_pseudo_id").isNull()).alias("null_pseudo"),
+        F.count_if(F.size("event_params") == 0).alias("zero_param"), F.count_if(F.col("user_id").isNull()).alias("null_user"))
+    dups = repeated_rows(raw).agg(F.sum(F.col("_copies") - 1).alias("dups"))
     known = F.col(session_col).isNotNull()
     counts = per_session.agg(
-        F.sum("size").cast("long").alias("events"), F.sum("dups").cast("long").alias("dups"),
+        F.sum("size").cast("long").alias("events"),
         F.sum("null_pseudo").cast("long").alias("null_pseudo"),
         F.coalesce(F.sum(F.when(~known, F.col("size"))), F.lit(0)).cast("long").alias("null_session"),
         F.sum("zero_param").cast("long").alias("zero_param"), F.sum("null_user").cast("long").alias("null_user"),
         F.count_if(known).alias("sessions"), F.count_if(known & (F.col("size") == 1)).alias("single"),
-        F.count_if(known & (F.col("size") > LONG_SESSION_EVENTS)).alias("long"))
+        F.count_if(known & (F.col("size") > LONG_SESSION_EVENTS)).alias("long")
+    ).select("*", dups.scalar().alias("dups"))
     rows = F.coalesce(F.col("events"), F.lit(0))
 
     def check(name: str, numerator: str, note: bool = False) -> Column:
