@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklens.llm.frames import documents, text_columns
+from tracklens.llm.frames import documents, stored, text_columns
 from tracklens.llm.textarrays import Block, RollingHash, mix
 
 REPEAT_WINDOW = 8
@@ -27,6 +27,7 @@ MEASURES = {
     "n_repeat_words": "long",
     "n_letters": "long",
     "n_upper": "long",
+    "n_lines": "long",
 }
 
 _SYMBOLS = np.zeros(256, dtype=bool)
@@ -57,7 +58,7 @@ def rules() -> list[Rule]:
         Rule(3, "upper_case", 100 * c("n_upper") > 50 * c("n_letters")),
         Rule(4, "long_words", c("word_chars") > 20 * c("n_words")),
         Rule(5, "short_words", 10 * c("word_chars") < 20 * c("n_words")),
-        Rule(6, "repeated_lines", 100 * c("n_dup_lines") > 30 * F.greatest(c("n_words") / 5, F.lit(4))),
+        Rule(6, "repeated_lines", 100 * c("n_dup_lines") > 30 * F.greatest(c("n_lines"), F.lit(4))),
     ]
 
 
@@ -91,8 +92,8 @@ def _repeat_words(codes: np.ndarray, owners: np.ndarray, offsets: np.ndarray, wi
     return _per_row(np.cumsum(covered[:-1]) > 0, offsets)
 
 
-def _duplicate_lines(block: Block) -> np.ndarray:
-    """Lines with a word that equal an earlier line of the same row."""
+def _lines(block: Block) -> tuple[np.ndarray, np.ndarray]:
+    """Lines with a word in each row, and how many of them equal an earlier one."""
     starts, ends, offsets = block.lines
     words = block.words
     filled = np.searchsorted(words.starts, starts) < np.searchsorted(words.ends, ends, side="right")
@@ -100,7 +101,8 @@ def _duplicate_lines(block: Block) -> np.ndarray:
     keys = mix(block.span_hashes(starts[filled], ends[filled]) ^ mix(owners.astype(np.uint64), 1))
     _, first = np.unique(keys, return_index=True)
     rows = len(offsets) - 1
-    return np.bincount(owners, minlength=rows) - np.bincount(owners[first], minlength=rows)
+    n_lines = np.bincount(owners, minlength=rows)
+    return n_lines, n_lines - np.bincount(owners[first], minlength=rows)
 
 
 def _measure(block: Block) -> dict[str, np.ndarray]:
@@ -108,14 +110,16 @@ def _measure(block: Block) -> dict[str, np.ndarray]:
     heads = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
     chars = np.concatenate([[0], np.cumsum(heads[words.ends] - heads[words.starts])])
     codes = block.span_hashes(words.starts, words.ends)
+    n_lines, n_dup_lines = _lines(block)
     return {
         "n_words": words.counts,
         "word_chars": np.diff(chars[words.offsets]),
         "n_symbols": _per_row(_SYMBOLS[data], block.offsets),
-        "n_dup_lines": _duplicate_lines(block),
+        "n_dup_lines": n_dup_lines,
         "n_repeat_words": _repeat_words(codes, words.owners, words.offsets, REPEAT_WINDOW),
         "n_letters": _per_row(_LETTER[data], block.offsets),
         "n_upper": _per_row(_UPPER[data], block.offsets),
+        "n_lines": n_lines,
     }
 
 
@@ -158,8 +162,8 @@ def ablation(ledger: DataFrame, version: str = "v2") -> DataFrame:
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Measurements and verdict for every document."""
-    ledger = apply_policy(quality_ledger(documents(spark, sf_dir).select("doc_id", "text")))
+    """Measurements and verdict for every document, from a ledger that is written first."""
+    ledger = apply_policy(stored(quality_ledger(documents(spark, sf_dir).select("doc_id", "text")), "quality-ledger"))
     base = F.col("failed_rules").bitwiseAND(F.lit(policy_mask("base"))) != 0
     return ledger.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
