@@ -53,3 +53,11 @@ def test_samples_are_bounded_and_span_long_texts(docs):
 def test_empty_table(docs):
     none = docs.limit(0)
     assert language.identify_languages(none, language.fit_languages(none)).count() == 0
+
+
+def test_sample_takes_the_smallest_hashes_of_each_label(spark):
+    docs = spark.range(3000).selectExpr("id AS doc_id", "concat('text ', id) AS text", "if(id % 50 = 0, 'rare', 'frequent') AS label")
+    hashed = sorted((r[1], r[0]) for r in docs.selectExpr("text", "xxhash64(doc_id)", "label").filter("label = 'frequent'").collect())
+    found = sample_texts(docs, docs.select("doc_id", "label"), 400, 100).to_pylist()
+    assert sum(r["label"] == "rare" for r in found) == 60
+    assert sorted(r["text"] for r in found if r["label"] == "frequent") == sorted(t for _, t in hashed[:340])

@@ -6,6 +6,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tracklens.llm.frames import n_shards
+
 #: Into how many passages the sample of a long text is cut.
 PASSAGES = 8
 
@@ -30,8 +32,12 @@ def sample_texts(docs: DataFrame, labels: DataFrame, rows: int, max_chars: int)
     hashes are taken, so the sample is the same each time. Long texts give passages of
     ``max_chars`` in all, which bounds what the driver holds.
     """
-    order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
-    ranked = labels.withColumn("turn", F.row_number().over(order)).filter(F.col("turn") <= rows)
+    # First within parts of each label, so that no task has all ids of a frequent one.
+    part = F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(n_shards(docs.sparkSession)))
+    ranked = labels
+    for group in (["label", part], ["label"]):
+        order = Window.partitionBy(*group).orderBy(F.xxhash64("doc_id"), "doc_id")
+        ranked = ranked.withColumn("turn", F.row_number().over(order)).filter(F.col("turn") <= rows)
     chosen = ranked.orderBy("turn", "label").limit(rows).drop("turn")
     found = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").filter("text IS NOT NULL")
     found = found.withColumn("text", passages_of(F.col("text"), max_chars)).orderBy("doc_id", "text")
