@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import random
+import re
+
+import pytest
 
 from tracklens.functions.columns import pct
 from tracklens.operators.components import connected_components
-from tracklens.operators.quality import param_coverage
+from tracklens.operators.quality import param_coverage, repeated_rows
 from tracklens.plans import jobs
+from tracklens.plans.inputs import export_raw
 
 
 def test_long_chain_with_shuffled_ids_is_one_component(spark):
@@ -40,3 +44,30 @@ def pct_of(a: int, b: int):
 
 def test_redelivered_messages_count_once(spark, odd):
     assert jobs.trial_to_paid(spark, odd).first()["trials"] == 84
+
+
+def exchanged(df) -> str:
+    """The columns that the exchanges of a plan carry."""
+    plan = df._jdf.queryExecution().explainString(df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    found = re.findall(r"\) Exchange\s+Input \[\d+\]: \[(.*)\]", plan)
+    assert found
+    return " ".join(found)
+
+
+def copies(spark, root):
+    return repeated_rows(export_raw(spark, root)).agg({"_copies": "sum"})
+
+
+@pytest.mark.parametrize("job", [copies])
+def test_duplicates_are_counted_without_exchanging_whole_rows(spark, tiny, job):
+    carried = exchanged(job(spark, tiny))
+    assert not re.search(r"\b(event_params|items|device|geo|ecommerce)#", carried)
+
+
+def test_rows_are_repeated_only_if_every_nested_value_is_equal(spark):
+    # Made-up rows: parts moved between fields, a NULL struct against one of NULLs, the text of a NULL, and both zeros.
+    rows = [([("a", "b"), ("c", None)], 0.0), ([("a", None), ("b", "c")], 0.0), ([("a", "b"), ("c", None)], -0.0),
+            ([None], 1.0), ([(None, None)], 1.0), ([], 1.0), (None, 1.0), ([("null", None)], 1.0), ([(None, "null")], 1.0)]
+    df = spark.createDataFrame(rows, "p array<struct<k string, v string>>, x double")
+    got = repeated_rows(df).collect()
+    assert [([tuple(p) for p in r["p"]], r["x"], r["_copies"]) for r in got] == [([("a", "b"), ("c", None)], 0.0, 2)]

@@ -1,8 +1,7 @@
 """Data quality and tracking audit.
 
 Data is audited before any funnel is reported. Exact whole-row duplicates are
-found by a hash of each row; whole rows are only exchanged and compared where
-a hash repeats.
+found by a SHA-256 digest of each row, so that wide rows need not be exchanged.
 """
 
 from __future__ import annotations
@@ -12,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracklens.functions.columns import pct, ratio
+from tracklens.functions.columns import pct, ratio, with_digest
 from tracklens.functions.params import has_param, param_value
 from tracklens.operators.vocabulary import small_lookup
 from tracklens.sources.export import session_id_column
@@ -66,11 +65,13 @@ def session_integrity(ev: DataFrame, session_col: str = "session_id") -> DataFra
 
 
 def repeated_rows(raw: DataFrame) -> DataFrame:
-    """Each distinct row that occurs more than once, with its number of ``_copies``."""
-    marked = raw.withColumn("_mark", F.xxhash64(*raw.columns))
-    repeated = marked.groupBy("_mark").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-    return (marked.join(repeated, "_mark", "left_semi").groupBy(*raw.columns)
-            .agg(F.count(F.lit(1)).alias("_copies")).where(F.col("_copies") > 1))
+    """Each distinct row that occurs more than once, with its number of ``_copies``.
+
+    Rows meet by their digest. Only the columns that the caller goes on to use are exchanged with it.
+    """
+    return (with_digest(raw, "_digest").groupBy("_digest")
+            .agg(*[F.any_value(c).alias(c) for c in raw.columns], F.count(F.lit(1)).alias("_copies"))
+            .where(F.col("_copies") > 1).drop("_digest"))
 
 
 def quality_checks(raw: DataFrame, session_col: str = "session_id") -> DataFrame:

@@ -154,7 +154,8 @@ def audit_suite_report(spark: SparkSession, root: str, store: str | None = None,
     classes = discovery.classify_events(ev, vocab)
     missing = discovery.missing_events(raw, vocab, ptype, type_col="event_name")
     volume = quality.volume_ratio_check(raw, vocab)
-    q_trend, h_trend = trend.quality_trend(raw), trend.health_trend(raw, vocab)
+    # A row for each week; the regression flags take them as saved, without reading all events again.
+    q_trend, h_trend = trend.quality_trend(raw).cache(), trend.health_trend(raw, vocab).cache()
     results = [
         ("audit", "quality_checks", quality.quality_checks(raw)),
         ("audit", "session_integrity", quality.session_integrity(ev).drop("single_sessions")),
