@@ -58,7 +58,7 @@ def copies(spark, root):
     return repeated_rows(export_raw(spark, root)).agg({"_copies": "sum"})
 
 
-@pytest.mark.parametrize("job", [copies, jobs.quality_checks, jobs.regression_flags])
+@pytest.mark.parametrize("job", [copies, jobs.quality_checks, jobs.regression_flags, jobs.quality_trend])
 def test_duplicates_are_counted_without_exchanging_whole_rows(spark, tiny, job):
     carried = exchanged(job(spark, tiny))
     assert not re.search(r"\b(event_params|items|device|geo|ecommerce)#", carried)
