@@ -119,6 +119,21 @@ def test_a_merge_that_stops_before_its_log_entry_changes_nothing(spark, tiny, wo
     assert all(os.path.exists(f) for f in files)
 
 
+def test_merging_several_shards_reads_each_alone(spark, workdir, monkeypatch):
+    source, seen = os.path.join(workdir, "export"), {}
+    # Made-up events, one of them late.
+    rows = [("20250901", 1756700000000000, "page_view", [], "c1"), ("20250902", 1756800000000000, "purchase", [], "c2"),
+            ("20250902", 1756700000000001, "page_view", [], "c1")]
+    params = "array<struct<key string, value struct<string_value string, int_value long, float_value float, double_value double>>>"
+    spark.createDataFrame(rows, f"event_date string, event_timestamp long, event_name string, event_params {params}, user_pseudo_id string").write.parquet(source)
+    monkeypatch.setattr(merge, "merge_shard", lambda spark, source, target, shard, canonical: seen.update({shard: canonical.where(F.col("event_date") == shard)}))
+    assert merge.merge_shards(spark, source, os.path.join(workdir, "merged")) == ["20250901", "20250902"]
+    wanted = merge.canonical_source(spark, source)
+    for shard, found in seen.items():
+        assert "PartitionFilters: [isnotnull(event_date" in found._jdf.queryExecution().executedPlan().toString()
+        assert sorted(found.collect(), key=repr) == sorted(wanted.where(F.col("event_date") == shard).collect(), key=repr)
+
+
 def test_save_run_results_replaces_same_run_and_keeps_newest(spark, tiny, workdir):
     store = os.path.join(workdir, "runs")
     t1, t0 = dt.datetime(2025, 12, 1, 8), dt.datetime(2025, 11, 1, 8)

@@ -14,7 +14,8 @@ the table as it was, and no earlier file is replaced.
 A ledger of merged shards makes the job resumable: after a stop, the next
 call merges the first shard not in the ledger. The ledger is written after
 the data, so a shard interrupted between the two is simply merged again,
-which changes nothing.
+which changes nothing. When several shards are due, the export is first laid
+out by shard, so that it is read once and not once for each of them.
 
 Under the target folder, ``events/`` has the canonical rows plus ``_shard``,
 ``quarantine/`` the rows without an event id by shard, and ``ledger/`` the shards.
@@ -27,6 +28,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracklens.session import scratch_path
 from tracklens.sources.export import CANONICAL_COLUMNS, CANONICAL_NAMES, flatten_export, scan_export_shards
 from tracklens.sources.tables import read_if_written
 from tracklens.sources.versions import read_versions, write_parts, write_version
@@ -57,6 +59,14 @@ def canonical_source(spark: SparkSession, source: str) -> DataFrame:
     return flatten_export(scan_export_shards(spark, source, None, None), keep=("event_date",))
 
 
+def laid_out_by_shard(flat: DataFrame, shards: list[str]) -> DataFrame:
+    """The canonical rows of ``shards``, written once with a folder for each, so that a merge reads its own shard alone."""
+    path = scratch_path(flat.sparkSession, "shards")
+    rows = flat.where(F.col("event_date").cast("string").isin(shards))
+    rows.hint("rebalance", "event_date").write.partitionBy("event_date").parquet(path)
+    return flat.sparkSession.read.schema(flat.schema).parquet(path)
+
+
 def merge_shard(spark: SparkSession, source: str, target: str, shard: str, canonical: DataFrame | None = None) -> None:
     """Upsert one shard into the target table; rerunning the same shard changes nothing."""
     events_path, quarantine_path, ledger_path = _paths(target)
@@ -93,6 +103,8 @@ def merge_shards(spark: SparkSession, source: str, target: str, shards: list[str
     if limit is not None:
         todo = todo[:limit]
     flat = canonical_source(spark, source)
+    if len(todo) > 1:
+        flat = laid_out_by_shard(flat, todo)
     for shard in todo:
         merge_shard(spark, source, target, shard, canonical=flat)
     return todo
